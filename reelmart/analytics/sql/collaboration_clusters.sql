@@ -1,6 +1,7 @@
 -- The connected components of the pairs who share at least two series.
 WITH RECURSIVE links AS (
-    SELECT unnest([person1_id, person2_id]) AS sk_person, unnest([person2_id, person1_id]) AS partner
+    SELECT unnest([person1_id, person2_id]) AS sk_person,
+           unnest([person2_id, person1_id]) AS partner
     FROM series_pairs
     WHERE shared_titles_count >= 2
 ), reached(origin, sk_person) AS (

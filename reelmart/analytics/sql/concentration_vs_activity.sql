@@ -1,6 +1,7 @@
 -- The trend of the Herfindahl index on the amount of work, overall and by main genre.
 WITH points AS (
-    SELECT unnest(['all', 'genre:' || top_genre]) AS scope, participation_count AS x, herfindahl AS y
+    SELECT unnest(['all', 'genre:' || top_genre]) AS scope,
+           participation_count AS x, herfindahl AS y
     FROM genre_concentration
 )
 SELECT scope, count(*) AS people,

@@ -1,7 +1,7 @@
 """Rating arithmetic on whole numbers.
 
 Ratings have one decimal, so they are summed as integer tenths. Results then do not depend on
-the order in which partitions are added up, equal means compare equal, and halves round exactly.
+the order in which partitions are added up, equal means compare equal, and halves are exact.
 """
 
 from __future__ import annotations

@@ -28,7 +28,8 @@ _LINE_COLUMNS = ("line_id", "source_name", "file_name", "line_no", "line_text")
 def _by_source(rule: Callable[[SourceTable], Column]) -> Column:
     """The value of the rule for the table that a line feeds."""
     source = F.col("source_name")
-    return F.coalesce(*[F.when(source == name, rule(table)) for name, table in SOURCE_TABLES.items()])
+    cases = [F.when(source == name, rule(table)) for name, table in SOURCE_TABLES.items()]
+    return F.coalesce(*cases)
 
 
 def _first_fault(table: SourceTable) -> Column:

@@ -106,7 +106,8 @@ def publish(
 
         def load(entry: str) -> int:
             if f"{entry}.rows_after" not in journal:
-                _load_once(target, journal, entry, tables[entry], present[entry], sizes[entry], mode)
+                rows, size = present[entry], sizes[entry]
+                _load_once(target, journal, entry, tables[entry], rows, size, mode)
             return int(journal.note(f"{entry}.rows_after"))
 
         loaded = run_together(spark, load, present)

@@ -87,7 +87,7 @@ def publish_warehouse(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def publish_table_modes(
     spark: SparkSession, catalog_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Write the person dimension by :data:`WRITE_SEQUENCE`, describing the table after each step."""
+    """Write the person dimension by :data:`WRITE_SEQUENCE`, describing it after each step."""
     people = materialize(derive(open_catalog(spark, catalog_dir), "dim_person")["dim_person"])
     target = _database_in(spark, work_dir or new_folder(spark, "publish"))
     table, steps = "Dim_Person", []

@@ -1,6 +1,7 @@
 -- The refused lines, each with the first reason that applies.
 WITH numbered AS (
-    SELECT *, TRY_CAST(regexp_extract(value, '^ *([+-]?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER) AS n
+    SELECT *,
+           TRY_CAST(regexp_extract(value, '^ *([+-]?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER) AS n
     FROM line_fields
 ), judged AS (
     SELECT line_id, source_name, line_text, list(value ORDER BY place) FILTER (is_key) AS key,

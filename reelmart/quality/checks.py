@@ -44,7 +44,9 @@ def foreign_key_values(tables: TableFolder, keys: Sequence[ForeignKey]) -> DataF
 
     def values(table: str, column: str, parent_no: int, key_no: int) -> DataFrame:
         present = tables[table].where(f"{column} IS NOT NULL")
-        return present.selectExpr(f"{parent_no} AS parent", f"{column} AS value", f"{key_no} AS key")
+        return present.selectExpr(
+            f"{parent_no} AS parent", f"{column} AS value", f"{key_no} AS key"
+        )
 
     held = [values(*parent, number, -1) for number, parent in enumerate(parents)]
     wanted = [

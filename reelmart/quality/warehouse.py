@@ -98,7 +98,8 @@ def validate(spark: SparkSession, silver_dir: str, report_dir: str) -> DataFrame
         "duplicate_keys": findings.where(is_repeated),
     }
     report = TableFolder(spark, report_dir)
-    return run_together(spark, lambda name: report.write(name, outputs[name]), outputs)["key_checks"]
+    run_together(spark, lambda name: report.write(name, outputs[name]), outputs)
+    return report["key_checks"]
 
 
 def orphans(spark: SparkSession, silver_dir: str) -> DataFrame:

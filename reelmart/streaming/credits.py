@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmart.operators.pairs import added_pairs
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
+from reelmart.sources.scratch import materialize
+from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
+from reelmart.warehouse.dimensions import series
 
 _CREDITS = SOURCE_TABLES["title_principals"]
 
@@ -45,10 +48,10 @@ class CollaborationCounts:
     the batch's number, so a replayed batch skips what it has already done.
     """
 
-    def __init__(self, spark: SparkSession, root: str, series: DataFrame) -> None:
-        self._spark = spark
+    def __init__(self, catalog: TableFolder, root: str) -> None:
+        self._spark = spark = catalog.spark
         self._root = root
-        self._series = series.select("sk_title")
+        self._series = materialize(series(catalog["title_basics"]).select("sk_title"))
         self.casts = IncrementalTable(spark, f"{root}/casts", "sk_title string, sk_person string")
         self.pairs = IncrementalTable(
             spark,

@@ -9,15 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources.schemas import SOURCE_TABLES
-from reelmart.sources.scratch import materialize, new_folder
+from reelmart.sources.scratch import new_folder
 from reelmart.sources.tables import TableFolder, open_catalog
 from reelmart.streaming.credits import CollaborationCounts, CreditLoad
 from reelmart.streaming.inbox import Inbox, backfill
 from reelmart.streaming.ratings import MonthlySnapshot, RatingFact
 from reelmart.updates.deliveries import by_arrival, by_hash
-from reelmart.warehouse.dimensions import series
-from reelmart.warehouse.facts import episode_participants
-from reelmart.warehouse.star import derive
 
 
 def _in_parts(catalog: TableFolder, name: str) -> list[DataFrame]:
@@ -35,8 +32,7 @@ def stream_load_credits(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def stream_collaborations(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The shared series of every pair of people, counted as the credits arrive."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
-    titles = materialize(series(catalog["title_basics"]).select("sk_title"))
-    job = CollaborationCounts(spark, root, titles)
+    job = CollaborationCounts(catalog, root)
     backfill(_in_parts(catalog, "title_principals"), Inbox(f"{root}/inbox"), job.start)
     return job.read()
 
@@ -44,11 +40,7 @@ def stream_collaborations(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def stream_fact_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The rating fact, extended as the ratings arrive."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
-    star = derive(catalog, "dim_episode", "dim_title", "dim_profession")
-    participants = episode_participants(
-        catalog["title_principals"], star["dim_episode"], star["dim_title"], star["dim_profession"]
-    )
-    job = RatingFact(spark, root, materialize(participants))
+    job = RatingFact(catalog, root)
     backfill(_in_parts(catalog, "title_ratings"), Inbox(f"{root}/inbox"), job.start)
     return job.read()
 
@@ -56,6 +48,6 @@ def stream_fact_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def stream_monthly_snapshot(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Each series' re-rated episodes by month, kept current as the updates arrive."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
-    job = MonthlySnapshot(spark, root, materialize(derive(catalog, "dim_episode")["dim_episode"]))
+    job = MonthlySnapshot(catalog, root)
     backfill(by_arrival(catalog["rating_updates"]).values(), Inbox(f"{root}/inbox"), job.start)
     return job.read()

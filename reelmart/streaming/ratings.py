@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.measures import mean_rating, to_tenths
 from reelmart.operators.frames import join_summary
 from reelmart.sources.incremental import IncrementalTable
+from reelmart.sources.scratch import materialize
+from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
 from reelmart.updates.deliveries import VERSION
-from reelmart.warehouse.facts import rate_participants
-from reelmart.warehouse.star import STAR_TABLES
+from reelmart.warehouse.facts import episode_participants, rate_participants
+from reelmart.warehouse.star import STAR_TABLES, derive
 
 
 class RatingFact:
     """Extends ``fact_ratings`` as episodes receive their rating.
 
-    The stream is joined with the stored ``participants`` of all episodes (see
-    :func:`reelmart.warehouse.facts.episode_participants`) and so needs no state. The file sink's
-    log ensures that a batch is appended once.
+    The participants of all episodes of the catalog are worked out and stored once. The stream
+    is joined with them and needs no state; the file sink's log ensures a batch is appended once.
     """
 
-    def __init__(self, spark: SparkSession, root: str, participants: DataFrame) -> None:
-        self._spark = spark
+    def __init__(self, catalog: TableFolder, root: str) -> None:
+        self._spark = catalog.spark
         self._root = root
-        self._participants = participants
+        names = ("dim_episode", "dim_title", "dim_profession")
+        star = derive(catalog, *names)
+        self._participants = materialize(
+            episode_participants(catalog["title_principals"], *[star[name] for name in names])
+        )
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume following the ratings."""
@@ -48,10 +53,11 @@ class MonthlySnapshot:
     are summed up again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dim_episode: DataFrame) -> None:
-        self._spark = spark
+    def __init__(self, catalog: TableFolder, root: str) -> None:
+        self._spark = spark = catalog.spark
         self._root = root
-        self._episodes = dim_episode.selectExpr("sk_episode AS tconst", "sk_title")
+        episodes = derive(catalog, "dim_episode")["dim_episode"]
+        self._episodes = materialize(episodes.selectExpr("sk_episode AS tconst", "sk_title"))
         self.winners = IncrementalTable(
             spark,
             f"{root}/winners",

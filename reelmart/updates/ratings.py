@@ -36,7 +36,7 @@ class CurrentRatings:
 
 
 class SeasonSnapshot:
-    """The stored ``fact_series_performance``, with a flag on the seasons that were ``refreshed``."""
+    """The stored ``fact_series_performance``, flagging the seasons that were ``refreshed``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         schema = f"{STAR_TABLES['fact_series_performance'].schema}, refreshed boolean"

@@ -1,7 +1,8 @@
 -- Every run of days on which a title was a series with the same tracked values.
 WITH states AS (
     SELECT DISTINCT ON (tconst, dump_date)
-           tconst, dump_date, is_deleted, title_type, is_adult, primary_title, original_title, genres,
+           tconst, dump_date, is_deleted, title_type, is_adult,
+           primary_title, original_title, genres,
            TRY_CAST(regexp_extract(COLUMNS(['start_year', 'end_year', 'runtime_minutes']),
                                    '^ *([+-]?[0-9]{1,9})(\.[0-9]+)? *$', 1) AS INTEGER)
     FROM (

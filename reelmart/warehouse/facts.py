@@ -90,7 +90,8 @@ def measure_seasons(
     """
     episode = F.col("tconst").alias("sk_episode")
     runtimes = title_basics.select(episode, numeric_text("runtime_minutes").alias("minutes"))
-    ratings = title_ratings.select(episode, to_tenths("average_rating").alias("tenths"), "num_votes")
+    tenths = to_tenths("average_rating").alias("tenths")
+    ratings = title_ratings.select(episode, tenths, "num_votes")
     sums = (
         episodes.where("sk_season IS NOT NULL")
         .join(runtimes, "sk_episode", "left")

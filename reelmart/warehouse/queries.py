@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelmart.sources.scratch import new_folder
 from reelmart.sources.tables import open_catalog
-from reelmart.warehouse.star import derive, open_silver
+from reelmart.warehouse.star import derive, look_up_known_titles, open_silver
 
 DEFAULT_PERSON = "nm190000001"
 
@@ -86,11 +85,6 @@ def fact_series_performance(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return _star_table(spark, catalog_dir, "fact_series_performance")
 
 
-def look_up_known_titles(spark: SparkSession, silver_dir: str, person: str) -> DataFrame:
-    """One person's rows of a stored known-titles bridge; the filter reaches the Parquet scan."""
-    return open_silver(spark, silver_dir)["bridge_kwn_titles"].where(F.col("sk_person") == person)
-
-
 def person_known_titles(
     spark: SparkSession, catalog_dir: str, person: str = DEFAULT_PERSON
 ) -> DataFrame:

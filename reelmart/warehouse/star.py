@@ -121,6 +121,12 @@ def open_silver(spark: SparkSession, root: str) -> TableFolder:
     return TableFolder(spark, root, {name: table.schema for name, table in STAR_TABLES.items()})
 
 
+def look_up_known_titles(spark: SparkSession, silver_dir: str, person: str) -> DataFrame:
+    """One person's rows of a stored known-titles bridge; the filter reaches the Parquet scan."""
+    bridge = open_silver(spark, silver_dir)["bridge_kwn_titles"]
+    return bridge.where(bridge.sk_person == person)
+
+
 def with_ancestors(names: Iterable[str]) -> list[str]:
     """The named star tables and all those that they are built from, in build order."""
     needed = set(names)

@@ -151,7 +151,8 @@ class CatalogViews(Views):
             "num_votes",
         )
         episodes = dimensions.episodes(self.catalog["title_episode"])
-        return join_summary(episodes, self.credited_series, ["sk_title"]).join(ratings, "sk_episode")
+        of_series = join_summary(episodes, self.credited_series, ["sk_title"])
+        return of_series.join(ratings, "sk_episode")
 
     @view
     def _professional_credits(self) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -12,8 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from reelmart import statements
-from reelmart.sources.schemas import CATALOG_SCHEMAS
+from reelmart.sources.schemas import CATALOG_SCHEMAS, SOURCE_TABLES
 
+_ZERO = Decimal("0.0")
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -23,6 +25,7 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(3,1)": pa.decimal128(3, 1),
 }
+_PYTHON_TYPES = {"string": str, "int": int, "decimal(3,1)": lambda text: Decimal(text) + _ZERO}
 _SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 
@@ -48,6 +51,26 @@ def stated(name: str, catalog_dir: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statements.compose(name))
 
 
+def stated_columns(name: str, catalog_dir: str) -> list[tuple[str, str]]:
+    """The columns of a SQL statement, with the names that Spark has for their types."""
+    result = stated(name, catalog_dir)
+    types = [str(kind).lower() for kind in result.types]
+    return [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(result.columns, types)]
+
+
+def accepted_tables(catalog_dir: str) -> dict[str, list[tuple]]:
+    """The typed rows of the raw lines that a checked load does not refuse."""
+    refused = {row[0] for row in stated("load_checked_sources", catalog_dir).fetchall()}
+    tables = {name: [] for name in SOURCE_TABLES}
+    for line in pq.read_table(Path(catalog_dir, "dump_lines.parquet")).to_pylist():
+        name = line["source_name"]
+        if name in tables and line["line_no"] > 1 and line["line_id"] not in refused:
+            fields = zip(line["line_text"].split("\t"), SOURCE_TABLES[name].columns.values())
+            row = [None if text == "\\N" else _PYTHON_TYPES[kind](text) for text, kind in fields]
+            tables[name].append(tuple(row))
+    return tables
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -70,7 +93,5 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 def assert_as_stated(result: DataFrame, name: str, catalog_dir: str) -> None:
     """The result has the columns, types and rows of the SQL statement with that name."""
-    expected = stated(name, catalog_dir)
-    types = [_SPARK_TYPES.get(kind, kind) for kind in map(str.lower, map(str, expected.types))]
-    assert result.dtypes == list(zip(expected.columns, types)), result.dtypes
-    assert_rows(result, expected.fetchall())
+    assert result.dtypes == stated_columns(name, catalog_dir), result.dtypes
+    assert_rows(result, stated(name, catalog_dir).fetchall())
