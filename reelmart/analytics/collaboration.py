@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import rounded_ratio
 from reelmart.operators.distributions import histogram, quantile, with_running_counts
-from reelmart.operators.frames import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.pairs import SharedGroups, member_pairs
 from reelmart.operators.ranking import top
 from reelmart.sources.scratch import materialize
@@ -58,7 +58,7 @@ def high_impact_collaborations(views: Views, min_votes: int = 100_000) -> DataFr
     credited = materialize(views.episode_credits.select(*episode, "sk_person").distinct())
     # No pair can draw more votes than either person does, which rules most people out.
     reach = credited.groupBy("sk_person").agg(F.expr("sum(greatest(num_votes, 0)) AS votes"))
-    eligible = join_summary(
+    eligible = join_lookup(
         credited, reach.where(F.col("votes") >= min_votes), ["sk_person"], "left_semi"
     )
     per_series = (
@@ -162,10 +162,15 @@ class GenreCollaborations:
 
     def across_genres(self, min_genres: int = 2) -> DataFrame:
         """The pairs who work together in at least so many genres, with those genres listed."""
-        pairs = self._shared.pairs.groupBy("member1", "member2").agg(
-            F.count("*").alias("total_collabs"),
-            F.count("*").alias("num_genres"),
-            F.expr("array_join(sort_array(collect_list(genre)), ',') AS genres"),
+        listed = self._shared.meetings.groupBy("member1", "member2").agg(
+            F.collect_set("genre").alias("names")
+        )
+        pairs = listed.selectExpr(
+            "member1",
+            "member2",
+            "bigint(size(names)) AS total_collabs",
+            "bigint(size(names)) AS num_genres",
+            "array_join(sort_array(names), ',') AS genres",
         )
         return _with_names(self._views, pairs.where(F.col("num_genres") >= min_genres))
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.analytics.collaboration import genre_casts, shared_series
-from reelmart.operators.frames import join_summary
 from reelmart.operators.graph import communities, connected_components, weighted_page_rank
+from reelmart.operators.joins import join_lookup
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse.views import Views
 
@@ -20,7 +20,7 @@ def _name_after_first_person(people: DataFrame, labels: Sequence[str], noun: str
     named = stored.groupBy(*labels).agg(
         F.min("sk_person").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size")
     )
-    return join_summary(stored, named, labels)
+    return join_lookup(stored, named, labels)
 
 
 def collaboration_clusters(views: Views, min_shared: int = 2) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.joins import hot_values, join_lookup, with_known_size
 from reelmart.operators.ranking import top, top_per_group
 from reelmart.operators.regression import trend_lines
 from reelmart.sources.scratch import materialize
@@ -76,10 +77,11 @@ def top_credited_by_type(
     catalog: TableFolder, title_types: Sequence[str] = ("movie", "tvSeries"), limit: int = 10
 ) -> DataFrame:
     """The people with most credits in each title type, over the whole catalog."""
-    titles = catalog["title_basics"].where(F.col("title_type").isin(*title_types))
+    wanted = catalog["title_basics"].where(F.col("title_type").isin(*title_types))
+    titles = with_known_size(wanted.select("tconst", "title_type"))
+    credits = catalog["title_principals"]
     counts = (
-        catalog["title_principals"]
-        .join(titles, "tconst")
+        join_lookup(credits, titles, ["tconst"], hot=hot_values(credits, "tconst"))
         .selectExpr("title_type", "nconst AS sk_person", "tconst", "ordering_no")
         .groupBy("title_type", "sk_person", "tconst")
         .agg(F.count_distinct("ordering_no").alias("credits"))

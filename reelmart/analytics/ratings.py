@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import mean_rating
-from reelmart.operators.frames import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.ranking import top_per_group, with_previous
 from reelmart.operators.regression import trend_lines
 from reelmart.sources.scratch import materialize
@@ -140,7 +140,7 @@ def series_decline_point(
         F.expr(f"max(latest) FILTER (WHERE below_peak < {drop_tenths}) AS last_high"),
     )
     declines = (
-        join_summary(episodes, peaks, ["sk_title"])
+        join_lookup(episodes, peaks, ["sk_title"])
         .groupBy("sk_title", "peak")
         .agg(F.expr("min(episode) FILTER (WHERE episode > last_high) AS decline"))
     )

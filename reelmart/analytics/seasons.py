@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.bands import LONGEVITIES, SEASON_LENGTHS, TV_ERAS, band, decade
 from reelmart.functions.measures import mean_rating
-from reelmart.operators.frames import join_summary, literal_rows
+from reelmart.operators.frames import literal_rows
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.ranking import top, with_previous
 from reelmart.operators.regression import fit_linear
 from reelmart.sources.scratch import materialize
@@ -243,7 +244,7 @@ def season_rating_model(views: Views, gold: TableFolder) -> DataFrame:
         )
     )
     longevity = seasons.groupBy("sk_title").agg(F.count("*").alias("series_seasons"))
-    rated = join_summary(seasons.where("avg_rating IS NOT NULL"), longevity, ["sk_title"])
+    rated = join_lookup(seasons.where("avg_rating IS NOT NULL"), longevity, ["sk_title"])
     model = fit_linear(rated, MODEL_FEATURES, "avg_rating")
     terms = [("intercept", model.intercept), *model.coefficients.items()]
     gold.write(

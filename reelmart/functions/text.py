@@ -5,17 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMERIC_TEXT = r"\A *([+-]?[0-9]{1,9})(?:\.[0-9]+)? *\z"
+_NUMERIC_TEXT = r"\A *[+-]?[0-9]{1,9}(?:\.[0-9]+)? *\z"
+
+_ONE_PLAIN_NAME = r'\A\["[^"\\\x00-\x1f]*+"\]\z'
+_EMPTY_ARRAY = r"\A[ \t\r\n]*+\[[ \t\r\n]*+\][ \t\r\n]*+\z"
 
 # from_json also takes numbers, nested arrays and trailing text, so the shape is checked first.
 # The quantifiers are possessive to keep matching linear and free of recursion on long texts.
-_ELEMENT = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|null)"""
-_STRING_ARRAY = rf"\A\s*+\[\s*+(?:{_ELEMENT}\s*+(?:,\s*+{_ELEMENT}\s*+)*+)?\]\s*+\z"
+_ELEMENT = r"""\s*+(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|null)\s*+"""
+_STRING_ARRAY = rf"\A\s*+\[{_ELEMENT}(?:,{_ELEMENT})*+\][ \t\r\n]*+\z"
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
 
 
 def numeric_text(text: Column | str) -> Column:
     """Read ``07``, `` 7`` or ``7.5`` as the integer 7, and text such as ``tba`` as null."""
-    return F.nullif(F.regexp_extract(text, _NUMERIC_TEXT, 1), F.lit("")).cast("int")
+    text = _column(text)
+    return F.when(text.rlike(_NUMERIC_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def list_items(text: Column | str) -> Column:
@@ -28,8 +36,13 @@ def character_names(text: Column | str) -> Column:
 
     A JSON array of strings, in double or single quotes, gives its elements. Any other text
     names a single character. A null or an empty array gives one null character, so that the
-    credit still counts.
+    credit still counts. Nine lists in ten hold one plain name and are spared the JSON parser.
     """
-    listed = F.when(F.rlike(text, F.lit(_STRING_ARRAY)), F.from_json(text, "array<string>"))
-    names = F.coalesce(listed, F.array(text))
-    return F.when(F.size(names) > 0, names).otherwise(F.expr("array(string(null))"))
+    text = _column(text)
+    parsed = F.coalesce(F.from_json(text, "array<string>"), F.array(text))
+    return (
+        F.when(text.rlike(_ONE_PLAIN_NAME), F.array(F.split_part(text, F.lit('"'), F.lit(2))))
+        .when(text.rlike(_STRING_ARRAY), parsed)
+        .when(text.rlike(_EMPTY_ARRAY), F.expr("array(string(NULL))"))
+        .otherwise(F.array(text))
+    )

@@ -34,9 +34,9 @@ def row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     return dict.fromkeys(tables, 0) | dict(tagged.groupBy("name").count().collect())
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
-    """Ask for a broadcast after counting the rows; a larger frame is joined by a shuffle."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the frame's session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -45,19 +45,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     The partition count is explicit because adaptive execution would otherwise merge the
     partitions again, judging them by their size before the rows multiply.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join a per-key aggregate to rows among which one key may be hot.
-
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which
-    an aggregate on the join key does not. Rebalancing the summary restores that.
-    """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def number_copies(rows: DataFrame, name: str, per_task: int = COPIES_PER_TASK) -> DataFrame:

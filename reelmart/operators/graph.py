@@ -13,8 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import join_summary
-from reelmart.sources.scratch import materialize
+from reelmart.operators.joins import join_lookup
+from reelmart.sources.scratch import materialize, materialize_measuring
 
 LINKS_PER_TASK = 1_000_000
 
@@ -25,37 +25,47 @@ _ITERATIONS_PER_PLAN = 4
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Each ``node`` of the edges with a ``component`` label that it shares with all it reaches.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour that comes first in a fresh hash order. The graph shrinks by a constant factor each
-    time, so the number of passes is logarithmic even for a single long chain.
+    This is Borůvka's contraction. Every node points to the neighbour that comes first in a fresh
+    hash order. The pointers soon lead to two nodes that point at each other, and all nodes that
+    arrive at the same two are merged. Each pass shrinks the graph by a constant factor, so their
+    number is logarithmic even for a single long chain.
     """
+
+    def look_up(rows: DataFrame, column: str, pointers: DataFrame, name: str) -> DataFrame:
+        return join_lookup(rows, pointers.toDF(column, name), [column])
+
     links = edges.selectExpr(f"{source} AS one", f"{target} AS other")
     merges: list[DataFrame] = []
     for seed in count():
-        turns = [f"struct(xxhash64({seed}, {end}) AS turn, {end} AS id)" for end in links.columns]
-        ends = links.selectExpr(
-            "explode(array(one, other)) AS node", f"least({', '.join(turns)}) AS first"
-        )
-        merged = materialize(ends.groupBy("node").agg(F.expr("min(first).id AS component")))
+        ends = links.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
+        first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS first")
+        steps = materialize(ends.groupBy("node").agg(first))
+        walked = look_up(look_up(steps, "first", steps, "second"), "second", steps, "third")
+        merged = materialize(walked.selectExpr("node", "least(second, third) AS component"))
         merges.append(merged)
-        links = materialize(
-            links.join(merged.selectExpr("node AS one", "component AS a"), "one")
-            .join(merged.selectExpr("node AS other", "component AS b"), "other")
-            .where("a != b")
-            .selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
-            .distinct()
-        )
-        if links.isEmpty():
+        between = look_up(look_up(links, "one", merged, "a"), "other", merged, "b").where("a != b")
+        ordered = between.selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
+        links, remaining = materialize_measuring(ordered.distinct(), "count(*)")
+        if not remaining:
             break
     labels = merges.pop()
     for earlier in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS final")
-        labels = earlier.join(onward, "component", "left").selectExpr(
+        labels = join_lookup(earlier, onward, ["component"], "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
 
 
+def _numbered(summary: DataFrame, end: str, links: str, per_task: int) -> DataFrame:
+    """Add a whole-number key for one end of the links, and how many parts its links make."""
+    return summary.selectExpr(
+        "*",
+        f"monotonically_increasing_id() AS {end}",
+        f"int(ceil({links} / {per_task})) AS {end}_parts",
+    )
+
+
 def _pass_on(values: DataFrame, links: DataFrame, end: str) -> DataFrame:
     """Join the ``value`` of one end to its links, copying it to each of the end's parts."""
     copies = values.selectExpr(end, "value", f"explode(sequence(0, {end}_parts - 1)) AS {end}_part")
@@ -67,53 +77,35 @@ def weighted_page_rank(
 ) -> DataFrame:
     """The PageRank ``score`` of each ``member`` with a partner; links weigh their shared groups.
 
-    A member offers score / strength to each group, and receives the sum of each group's offers
-    less their own. That deduction is one more *hub* next to the groups, private to the member
-    and with a negative ``sign``, so that an iteration reads the previous scores only once.
+    A member (*node*) offers score / strength to each group (*hub*), and receives the sum of each
+    group's offers less their own. That deduction is one more hub, private to the member and with
+    a negative ``weight``, so that an iteration reads the previous scores only once. The links of
+    busy members and large groups are salted into parts of about ``per_task``.
     """
     sizes = members.groupBy("group_id").agg(F.count("*").alias("size")).where("size > 1")
-    shared = join_summary(members, sizes, ["group_id"])
-    people = materialize(
-        shared.groupBy("member").agg(F.expr("sum(size - 1) AS strength"), F.expr("count(*) AS own"))
+    seats = members.join(materialize(_numbered(sizes, "hub", "size", per_task)), "group_id")
+    totals = seats.groupBy("member").agg(
+        F.expr("sum(size - 1) AS strength"), F.expr("count(*) AS groups")
     )
-    to_groups = shared.join(people, "member").selectExpr(
-        "member", "strength", "own", "size", "concat('group:', group_id) AS hub", "1L AS sign"
-    )
-    to_self = people.selectExpr(
-        "member", "strength", "own", "1L AS size", "concat('self:', member) AS hub", "-own AS sign"
-    )
-    # Busy members and large groups are salted into parts of about per_task links.
-    links = materialize(
-        to_groups.unionByName(to_self)
-        .withColumns(
-            {
-                "member_parts": F.expr(f"int(ceil(own / {per_task}))"),
-                "hub_parts": F.expr(f"int(ceil(size / {per_task}))"),
-            }
-        )
-        .withColumns(
-            {
-                "member_part": F.expr("pmod(hash(hub), member_parts)"),
-                "hub_part": F.expr("pmod(hash(member), hub_parts)"),
-            }
-        )
-    )
-    equal_share = 1 / max(people.count(), 1)
-    scores = links.where("sign < 0").select(
-        "member", "strength", "member_parts", F.lit(equal_share).alias("score")
+    nodes, population = materialize_measuring(
+        _numbered(totals, "node", "groups", per_task), "count(*)"
     )
+    node = ["node", "node_parts", "strength"]
+    to_groups = seats.join(nodes, "member").selectExpr(*node, "hub", "hub_parts", "1L AS weight")
+    to_self = nodes.selectExpr(*node, "-1 - node AS hub", "1 AS hub_parts", "-groups AS weight")
+    salts = ("pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
+    links = materialize(to_groups.unionByName(to_self).selectExpr("*", *salts))
+
+    equal_share = 1 / max(population, 1)
+    received = F.expr("sum(weight * value)") * damping + (1 - damping) * equal_share
+    scores = nodes.select(*node, F.lit(equal_share).alias("score"))
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        offered = _pass_on(scores.selectExpr("*", "score / strength AS value"), links, "member")
+        offered = _pass_on(scores.selectExpr("*", "score / strength AS value"), links, "node")
         pooled = offered.groupBy("hub", "hub_parts").agg(F.sum("value").alias("value"))
-        received = F.expr("sum(sign * value)") * damping + (1 - damping) * equal_share
-        scores = (
-            _pass_on(pooled, links, "hub")
-            .groupBy("member", "strength", "member_parts")
-            .agg(received.alias("score"))
-        )
-    return scores.select("member", "score")
+        scores = _pass_on(pooled, links, "hub").groupBy(*node).agg(received.alias("score"))
+    return scores.join(nodes, "node").select("member", "score")
 
 
 def _plurality(votes: DataFrame, voters: list[str]) -> DataFrame:
@@ -127,29 +119,30 @@ def communities(
     members: DataFrame,
     scope: Sequence[str] = (),
     busy_factor: float = 8.0,
-    max_iterations: int = 10,
+    tolerance: float = 0.005,
+    max_iterations: int = 20,
 ) -> DataFrame:
     """Split the members of each scope into close-knit communities by label propagation.
 
     Every group starts with a label of its own. In turns, each member takes the most common label
     of their groups, and each group takes the label that most of its members bring from their
-    other groups, until nothing changes. Two rules keep well-connected people from merging
-    communities: it takes two members to change a group's label, and a member has no say in a
-    group if they are in ``busy_factor`` times more groups than is typical there (the geometric
-    mean of its members).
+    other groups, until no more than the share ``tolerance`` of the groups still moves. Two rules
+    keep well-connected people from merging communities: it takes two members to change a group's
+    label, and a member has no say in a group if they are in ``busy_factor`` times more groups than
+    is typical there (the geometric mean of its members).
 
     Returns each ``member`` who has a partner with their ``label``, their number of ``groups``,
     and how many of those carry the label (``votes``).
     """
     person, group = [*scope, "member"], [*scope, "group_id"]
     sizes = members.groupBy(*group).count().where("count > 1")
-    shared = materialize(join_summary(members, sizes, group, "left_semi"))
+    shared = materialize(join_lookup(members, sizes, group, "left_semi"))
     activity = materialize(shared.groupBy(*person).agg(F.count("*").alias("groups")))
-    active = shared.join(activity, person)
+    active = join_lookup(shared, activity, person)
     typical = active.groupBy(*group).agg(F.expr("exp(avg(log(groups))) AS typical"))
     # Members of a single group can bring it no other label, so they sit out the iterations.
     seats = materialize(
-        join_summary(active.where("groups > 1"), typical, group).selectExpr(
+        join_lookup(active.where("groups > 1"), typical, group).selectExpr(
             *group, "member", f"groups <= round({busy_factor} * typical, 6) AS has_say"
         )
     )
@@ -163,16 +156,17 @@ def communities(
     moves = None
     for _ in range(max_iterations):
         seated = labelled(seats, moves)
-        brought = join_summary(
+        brought = join_lookup(
             seated.withColumnRenamed("label", "held"), _plurality(seated, person), person
         )
         tally = brought.groupBy(*group, "held", "label").agg(
             F.expr("-count_if(has_say AND (label != held OR votes > 1)) AS fewer")
         )
         winner = "min(struct(fewer, label)) FILTER (WHERE fewer <= -2)"
-        moves = materialize(
-            tally.groupBy(*group, "held").agg(F.expr(f"coalesce(({winner}).label, held) AS label"))
+        chosen = F.expr(f"coalesce(({winner}).label, held) AS label")
+        moves, moving = materialize_measuring(
+            tally.groupBy(*group, "held").agg(chosen), "avg(int(label != held))"
         )
-        if moves.where("label != held").isEmpty():
+        if moving <= tolerance:
             break
     return _plurality(labelled(shared, moves), person).join(activity, person)

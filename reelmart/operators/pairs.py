@@ -14,7 +14,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import join_summary, spread
+from reelmart.operators.frames import spread
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
 
@@ -108,7 +109,7 @@ def added_pairs(
     def flagged(members: DataFrame, is_new: bool) -> DataFrame:
         return members.selectExpr(*keys, f"struct({member} AS id, {is_new} AS is_new) AS member")
 
-    joined = old.join(new.select(*keys).distinct(), keys, "left_semi")
+    joined = join_lookup(old, new.select(*keys).distinct(), keys, "left_semi")
     rows = materialize(flagged(new, True).unionByName(flagged(joined, False)))
     return (
         _expand(rows, keys, _large_groups(rows, keys, block_size), block_size, "member.is_new")
@@ -141,17 +142,21 @@ class SharedGroups:
         self._block_size = block_size
         self._large = _large_groups(self.members, self._keys, block_size)
 
+    @cached_property
+    def meetings(self) -> DataFrame:
+        """Every pair of every scope at least once. Its size is quadratic in a large group."""
+        return _expand(self.members, self._keys, self._large, self._block_size).select(*self._pair)
+
     @cached_property
     def pairs(self) -> DataFrame:
-        """Every pair. This is the only result whose size is quadratic in a large group."""
-        expanded = _expand(self.members, self._keys, self._large, self._block_size)
-        return expanded.groupBy(*self._pair).agg(F.count("*").alias("shared"))
+        """Every pair of every scope exactly once. Its size is quadratic in a large group."""
+        return self.meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
 
-    def store_pairs(self) -> SharedGroups:
+    def store_pairs(self) -> None:
         """Compute :attr:`pairs` once and answer all later questions from them."""
         self.pairs = self._listed = materialize(self.pairs)
+        self.meetings = self.pairs.drop("shared")
         self._large = None
-        return self
 
     @cached_property
     def _listed(self) -> DataFrame:
@@ -235,7 +240,7 @@ class SharedGroups:
         if self._large is None:
             return listed
         whole = (
-            join_summary(self.members, self._sizes().where("size > 1"), self._keys)
+            join_lookup(self.members, self._sizes().where("size > 1"), self._keys)
             .groupBy("member")
             .agg(F.expr("sum(size - 1) AS whole"))
         )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.frames import literal_rows, row_counts
 from reelmart.sources import storage
 from reelmart.sources.journal import Journal, last_run
+from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.tables import IncompleteTableError, open_catalog
 from reelmart.warehouse.star import STAR_TABLES, assemble, open_silver, with_ancestors
 
@@ -18,7 +19,7 @@ def _journal_folder(silver_dir: str) -> str:
 
 
 def build_silver(
-    spark: SparkSession, catalog_dir: str, silver_dir: str, tables: Iterable[str] = STAR_TABLES
+    spark: SparkSession, catalog_dir: str, silver_dir: str, tables: Collection[str] = STAR_TABLES
 ) -> dict[str, DataFrame]:
     """Write the star tables, and those that they need, as snappy Parquet; return them as stored.
 
@@ -26,9 +27,8 @@ def build_silver(
     recorded tables if the source files are unchanged; any other run replaces every table.
     """
     catalog, silver = open_catalog(spark, catalog_dir), open_silver(spark, silver_dir)
-    names = with_ancestors(tables)
-    sources = {feed for name in names for feed in STAR_TABLES[name].inputs} - STAR_TABLES.keys()
-    inputs = storage.fingerprint(spark, [catalog.path(source) for source in sources])
+    sources = [catalog.path(name) for name in with_ancestors(tables) if name in SOURCE_TABLES]
+    inputs = storage.fingerprint(spark, sources)
 
     with Journal(spark, _journal_folder(silver_dir), inputs) as journal:
 
@@ -38,7 +38,7 @@ def build_silver(
                 journal.record(name)
             return silver[name]
 
-        return assemble(catalog, names, store)
+        return assemble(catalog, tables, store)
 
 
 def finished_build(spark: SparkSession, silver_dir: str) -> str:

@@ -12,9 +12,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import join_summary, literal_rows, union_all
+from reelmart.concurrency import run_together
+from reelmart.operators.frames import literal_rows, union_all
+from reelmart.operators.joins import join_lookup
 from reelmart.quality.checks import as_number, is_outside
-from reelmart.session import run_together
 from reelmart.sources.schemas import SOURCE_TABLES, SourceTable
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder, open_catalog
@@ -88,7 +89,7 @@ def load_checked(lines: DataFrame, bronze_dir: str) -> TableFolder:
         .where("claims > 1")
     )
     duplicates = (
-        join_summary(sound, contested, ["source_name", "key"])
+        join_lookup(sound, contested, ["source_name", "key"])
         .where("line_id != first_id")
         .select(*_LINE_COLUMNS, F.lit("duplicate").alias("reason"))
     )

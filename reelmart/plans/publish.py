@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, row_counts
-from reelmart.session import run_together
 from reelmart.sources import storage
 from reelmart.sources.journal import Journal
 from reelmart.sources.targets import Target

@@ -21,9 +21,9 @@ from reelmart.analytics import (
     seasons,
     specialization,
 )
+from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows
 from reelmart.plans.build import finished_build
-from reelmart.session import run_together
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.tables import IncompleteTableError, TableFolder
 from reelmart.warehouse.views import StarViews, Views

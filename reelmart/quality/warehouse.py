@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, union_all
 from reelmart.quality.checks import ForeignKey, foreign_key_values
-from reelmart.session import run_together
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 from reelmart.warehouse.star import open_silver

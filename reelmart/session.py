@@ -1,25 +1,28 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""The session settings that the jobs are tuned for."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 DEFAULT_SETTINGS = {
     # Split the partition of a hot join key even if that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of keys, so it is kept off the heap.
+    # Hash instead of sorting when every partition of one join side was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state grows with the keys: keep it off the heap, and do not pay for counting it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# These can only be chosen at start-up. They cut the cost of planning many short steps.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -33,18 +36,5 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and its resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName("reelmart").config(map=dict(settings or {}))
-    return apply_defaults(builder.getOrCreate())
-
-
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run ``action`` on all items at once, so that small jobs fill the gaps left by large ones.
-
-    Every action runs to its end before the first failure is raised.
-    """
-    items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return {item: job.result() for item, job in zip(items, running)}
+    builder = SparkSession.builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return apply_defaults(builder.appName("reelmart").getOrCreate())

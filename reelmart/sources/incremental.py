@@ -6,7 +6,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,8 +27,8 @@ class IncrementalTable:
 
     A commit replaces all rows of the keys that it holds; without a ``key`` it only adds rows.
     It counts once its marker file exists, so a stop leaves the last complete state readable, and
-    its label tells a restarted job that the work is done. After ``compact_after`` commits the
-    current rows become a new base. Older folders are left to the storage's retention rules.
+    its label tells a restarted job that the work is done. After ``compact_after`` commits, a keyed
+    table's current rows become a new base. Older folders are left to the storage's retention rules.
     """
 
     def __init__(
@@ -97,20 +97,20 @@ class IncrementalTable:
         if label in self:
             return
         self._write(label, rows)
-        if len(self._live()) > self._compact_after:
+        if self.key and len(self._live()) > self._compact_after:
             self._write(_COMPACTED, self.read())
 
-    def upsert(self, label: str, updates: DataFrame, version: Sequence[str]) -> None:
+    def upsert(
+        self, label: str, updates: DataFrame, version: Sequence[str], within: Column | str = "true"
+    ) -> None:
         """Commit each key's greatest ``version`` among the updates, if it beats the stored one.
 
         Late and repeated updates lose, so the outcome does not depend on their order or on how
-        they are cut into commits. A stored row without a version always loses.
+        they are cut into commits. A stored row without a version always loses. If all updated
+        keys meet a condition, pass it as ``within``: files without such keys are skipped.
         """
         offered = latest(updates.select(*self.columns), self.key, version)
-        stored = (
-            self.read()
-            .where(F.col(version[0]).isNotNull())
-            .select(*self.key, F.struct(*version).alias("stored"))
-        )
+        rivals = self.read().where(within).where(f"{version[0]} IS NOT NULL")
+        stored = rivals.select(*self.key, F.struct(*version).alias("stored"))
         wins = F.col("stored").isNull() | (F.struct(*version) > F.col("stored"))
         self.commit(label, offered.join(stored, self.key, "left").where(wins))

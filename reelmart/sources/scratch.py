@@ -11,7 +11,8 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.sources import storage
 
@@ -48,3 +49,10 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = f"{_intermediates_folder(spark)}/{uuid4().hex}"
     frame.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_measuring(frame: DataFrame, aggregate: str) -> tuple[DataFrame, float]:
+    """Like :func:`materialize`, and give a SQL aggregate of the rows without a second pass."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, F.expr(aggregate).alias("measure")))
+    return stored, observation.get["measure"] or 0

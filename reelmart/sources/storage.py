@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MAX_FILES_TO_MEASURE = 64
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,6 +33,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def reads_more_than(frame: DataFrame, limit: int) -> bool:
+    """Whether the frame's files hold more bytes than the limit, or are too many to add up."""
+    files = frame.inputFiles()
+    if len(files) > _MAX_FILES_TO_MEASURE:
+        return True
+    resolved = (_resolve(frame.sparkSession, unquote(file)) for file in files)
+    return sum(system.getFileStatus(location).getLen() for system, location in resolved) > limit
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     file_system, location = _resolve(spark, folder)

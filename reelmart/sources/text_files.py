@@ -11,7 +11,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import broadcast_if_small, literal_rows, union_all
+from reelmart.operators.frames import literal_rows, union_all
+from reelmart.operators.joins import broadcast_if_small
 from reelmart.sources import storage
 from reelmart.sources.schemas import FEED_SCHEMAS, SOURCE_TABLES, SourceTable
 from reelmart.sources.scratch import materialize
@@ -31,7 +32,8 @@ def data_lines(lines: DataFrame) -> DataFrame:
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add the array ``fields``, on which the other expressions of this module work."""
-    return lines.withColumn("fields", F.split("line_text", r"\t"))
+    # As a plain column, the split would be copied into a later filter once for every use.
+    return lines.withColumn("fields", F.explode(F.array(F.split("line_text", "\t"))))
 
 
 def _field_text(table: SourceTable, column: str) -> str:

@@ -2,21 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.pairs import added_pairs
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
-from reelmart.warehouse.dimensions import series
+from reelmart.warehouse.dimensions import select_series
 
 _CREDITS = SOURCE_TABLES["title_principals"]
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, before any shuffle.
+
+    Streaming deduplication has no partial step, and would send all copies of a row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class CreditLoad:
     """Appends each arriving credit to a stored table once.
 
@@ -31,7 +49,8 @@ class CreditLoad:
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume the load."""
-        fresh = inbox.read(self._spark, "title_principals").dropDuplicates(list(_CREDITS.key))
+        arriving = _thin_out_copies(inbox.read(self._spark, "title_principals"))
+        fresh = arriving.dropDuplicates(list(_CREDITS.key))
         writer = fresh.writeStream.format("parquet").option("path", f"{self._root}/credits")
         return inbox.start(writer, self._root)
 
@@ -51,7 +70,7 @@ class CollaborationCounts:
     def __init__(self, catalog: TableFolder, root: str) -> None:
         self._spark = spark = catalog.spark
         self._root = root
-        self._series = materialize(series(catalog["title_basics"]).select("sk_title"))
+        self._series = materialize(select_series(catalog["title_basics"]).select("sk_title"))
         self.casts = IncrementalTable(spark, f"{root}/casts", "sk_title string, sk_person string")
         self.pairs = IncrementalTable(
             spark,
@@ -66,8 +85,8 @@ class CollaborationCounts:
         if label in self.pairs:
             return
         known = self.casts.read(before=label)
-        arrived = credits.selectExpr("tconst AS sk_title", "nconst AS sk_person")
-        members = arrived.join(self._series, "sk_title", "left_semi").distinct()
+        arrived = credits.selectExpr("tconst AS sk_title", "nconst AS sk_person").distinct()
+        members = join_lookup(arrived, self._series, ["sk_title"], "left_semi")
         self.casts.commit(label, members.join(known, self.casts.columns, "left_anti"))
         gains = (
             added_pairs(self.casts.changes(label), known, ["sk_title"], "sk_person")

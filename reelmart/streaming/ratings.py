@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.measures import mean_rating, to_tenths
-from reelmart.operators.frames import join_summary
+from reelmart.operators.joins import join_lookup
+from reelmart.operators.ranking import latest
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
 from reelmart.updates.deliveries import VERSION
-from reelmart.warehouse.facts import episode_participants, rate_participants
+from reelmart.warehouse.facts import episode_participants, with_ratings
 from reelmart.warehouse.star import STAR_TABLES, derive
 
 
@@ -35,7 +36,7 @@ class RatingFact:
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume following the ratings."""
-        rows = rate_participants(self._participants, inbox.read(self._spark, "title_ratings"))
+        rows = with_ratings(self._participants, inbox.read(self._spark, "title_ratings"))
         writer = rows.writeStream.format("parquet").option("path", f"{self._root}/fact_ratings")
         return inbox.start(writer, self._root)
 
@@ -80,11 +81,13 @@ class MonthlySnapshot:
             "month_start": F.trunc("dump_date", "month"),
             "rating_tenths": to_tenths("average_rating"),
         }
-        updates = rating_updates.join(self._episodes, "tconst").withColumns(derived)
-        self.winners.upsert(label, updates, VERSION)
+        updates = rating_updates.withColumns(derived)
+        recent = F.col("month_start") >= F.lit(updates.agg(F.min("month_start")).first()[0])
+        of_series = latest(updates, self.winners.key, VERSION).join(self._episodes, "tconst")
+        self.winners.upsert(label, of_series, VERSION, within=recent)
         changed = self.winners.changes(label).select(*self.snapshot.key).distinct()
         totals = (
-            join_summary(self.winners.read(), changed, self.snapshot.key, "left_semi")
+            join_lookup(self.winners.read().where(recent), changed, self.snapshot.key, "left_semi")
             .groupBy(*self.snapshot.key)
             .agg(
                 F.count("*").alias("episodes_updated"),

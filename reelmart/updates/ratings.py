@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import join_summary
+from reelmart.operators.joins import join_lookup
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.updates.deliveries import START, VERSION
@@ -56,7 +56,7 @@ class SeasonSnapshot:
         season = ["sk_title", "sk_season"]
         updated = rating_updates.selectExpr("tconst AS sk_episode").distinct()
         touched = dim_episode.join(updated, "sk_episode", "left_semi").select(*season).distinct()
-        episodes = join_summary(dim_episode, touched, season, "left_semi")
+        episodes = join_lookup(dim_episode, touched, season, "left_semi")
         measured = measure_seasons(episodes, title_basics, self.ratings.read())
         keys = self.read().select("sk_season_id", "sk_time", "sk_genre")
         rows = measured.withColumn("sk_season_id", season_key()).join(keys, "sk_season_id")

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, row_counts
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.ranking import latest
-from reelmart.session import run_together
 from reelmart.sources import storage
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
@@ -69,7 +70,8 @@ def cascade_deletes(catalog: TableFolder, output_dir: str) -> DataFrame:
     def write(name: str) -> DataFrame:
         kept = rows = catalog[name]
         for column in CASCADES[name]:
-            kept = kept.join(withdrawn.toDF(column), column, "left_anti")
+            hot = hot_values(rows, column)
+            kept = join_lookup(kept, withdrawn.toDF(column), [column], "left_anti", hot)
         return remaining.write(name, kept.select(*rows.columns))
 
     after = row_counts(run_together(spark, write, CASCADES))

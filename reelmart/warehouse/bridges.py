@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.text import list_items
 from reelmart.operators.numbering import with_surrogate_key
 from reelmart.sources.scratch import materialize
-from reelmart.warehouse.dimensions import series
 
 
 def _share_out(owners: DataFrame, items: str, item: str, weight: str) -> DataFrame:
@@ -17,12 +16,10 @@ def _share_out(owners: DataFrame, items: str, item: str, weight: str) -> DataFra
     return shared.selectExpr("*", f"explode({items}) AS {item}")
 
 
-def bridge_genres(
-    title_basics: DataFrame, dim_title: DataFrame, dim_genres: DataFrame
-) -> DataFrame:
+def bridge_genres(series: DataFrame, dim_title: DataFrame, dim_genres: DataFrame) -> DataFrame:
     """One row per credited series and genre."""
     groups = dim_title.where("sk_genre_group IS NOT NULL").select("sk_title", "sk_genre_group")
-    owners = series(title_basics).join(groups, "sk_title")
+    owners = series.join(groups, "sk_title")
     return (
         _share_out(owners, "genre_names", "genre_nm", "weight_factor_gen")
         .join(dim_genres, "genre_nm")

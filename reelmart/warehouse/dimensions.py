@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.bands import PERIODS, TV_ERAS, band, decade
 from reelmart.functions.text import character_names, list_items, numeric_text
-from reelmart.operators.frames import join_summary, number_copies
+from reelmart.operators.frames import number_copies
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.numbering import with_surrogate_key
 
 SERIES_TYPE = "tvSeries"
@@ -21,6 +22,8 @@ FIRST_SERIES_YEAR = 2000
 FIRST_YEAR = 1900
 LAST_YEAR = 2030
 
+_TITLE_TYPE = f"'{SERIES_TYPE}' AS title_type"
+
 
 def is_series() -> Column:
     """Whether a row with the columns of ``title_basics`` belongs in the warehouse."""
@@ -38,13 +41,12 @@ def season_key() -> Column:
     return F.expr("concat(sk_title, '_s', string(sk_season))")
 
 
-def series(title_basics: DataFrame) -> DataFrame:
+def select_series(title_basics: DataFrame) -> DataFrame:
     """One row per series, with typed numbers and its genres as the array ``genre_names``."""
     numbers = ("start_year", "end_year", "runtime_minutes")
     return title_basics.where(is_series()).select(
         F.col("tconst").alias("sk_title"),
         "title_type",
-        "is_adult",
         "primary_title",
         "original_title",
         *[numeric_text(name).alias(name) for name in numbers],
@@ -52,10 +54,15 @@ def series(title_basics: DataFrame) -> DataFrame:
     )
 
 
-def series_credits(title_basics: DataFrame, title_principals: DataFrame) -> DataFrame:
-    """Every credit on a series itself, repeats too, with the columns of the series."""
-    credits = title_principals.withColumnsRenamed({"tconst": "sk_title", "nconst": "sk_person"})
-    return credits.join(series(title_basics), "sk_title")
+def series_credits(title_principals: DataFrame, series: DataFrame) -> DataFrame:
+    """Every credit on a series itself, repeats too."""
+    credits = all_credits(title_principals)
+    return join_lookup(credits, series, ["sk_title"], "left_semi", hot_values(credits, "sk_title"))
+
+
+def all_credits(title_principals: DataFrame) -> DataFrame:
+    """Every credit on any title, under the warehouse's key names."""
+    return title_principals.withColumnsRenamed({"tconst": "sk_title", "nconst": "sk_person"})
 
 
 def episodes(title_episode: DataFrame) -> DataFrame:
@@ -81,15 +88,15 @@ def profession_names(name_basics: DataFrame) -> DataFrame:
     return name_basics.select(names.alias("profession_nm")).distinct()
 
 
-def dim_filter(title_basics: DataFrame, title_principals: DataFrame) -> DataFrame:
+def dim_filter(series_credits: DataFrame) -> DataFrame:
     """The master filter: each series with each person who is credited on it."""
-    credits = series_credits(title_basics, title_principals)
-    return credits.select("sk_title", "title_type", "is_adult", "sk_person").distinct()
+    casts = series_credits.select("sk_title", "sk_person").distinct()
+    return casts.selectExpr("sk_title", _TITLE_TYPE, "0 AS is_adult", "sk_person")
 
 
-def dim_genres(title_basics: DataFrame) -> DataFrame:
+def dim_genres(series: DataFrame) -> DataFrame:
     """The genres of all series, numbered in name order."""
-    names = series(title_basics).selectExpr("explode(genre_names) AS genre_nm").distinct()
+    names = series.selectExpr("explode(genre_names) AS genre_nm").distinct()
     return with_surrogate_key(names, "genre_nm", "sk_genre", "gen_")
 
 
@@ -99,13 +106,12 @@ def dim_profession(name_basics: DataFrame) -> DataFrame:
     return with_surrogate_key(names, "profession_nm", "sk_profession", "prf_")
 
 
-def dim_title(title_basics: DataFrame, dim_filter: DataFrame) -> DataFrame:
+def dim_title(series: DataFrame, dim_filter: DataFrame) -> DataFrame:
     """Every series. All with genres are numbered, but only credited ones show their group."""
-    titles = series(title_basics)
-    with_genres = titles.where("genre_names IS NOT NULL").select("sk_title")
+    with_genres = series.where("genre_names IS NOT NULL").select("sk_title")
     groups = with_surrogate_key(with_genres, "sk_title", "sk_genre_group", "g_grp_")
     shown = groups.join(dim_filter.select("sk_title").distinct(), "sk_title", "left_semi")
-    return titles.drop("is_adult", "genre_names").join(shown, "sk_title", "left")
+    return series.drop("genre_names").join(shown, "sk_title", "left")
 
 
 def dim_person(name_basics: DataFrame, dim_filter: DataFrame) -> DataFrame:
@@ -115,13 +121,10 @@ def dim_person(name_basics: DataFrame, dim_filter: DataFrame) -> DataFrame:
     return numbered.join(dim_filter.select("sk_person").distinct(), "sk_person", "left_semi")
 
 
-def dim_roles(title_basics: DataFrame, title_principals: DataFrame) -> DataFrame:
+def dim_roles(series_credits: DataFrame) -> DataFrame:
     """One row per character of a series credit. A repeated credit continues the count."""
-    credits = series_credits(title_basics, title_principals).select(
-        "sk_person", "sk_title", "ordering_no", "title_type", "category", "job", "character_list"
-    )
     roles = (
-        number_copies(credits, "copy_no")
+        number_copies(series_credits, "copy_no")
         .withColumn("names", character_names("character_list"))
         .selectExpr("*", "size(names) AS listed")
         .selectExpr("*", "posexplode_outer(names) AS (place, characters)")
@@ -131,7 +134,7 @@ def dim_roles(title_basics: DataFrame, title_principals: DataFrame) -> DataFrame
         "concat_ws('_', sk_person, sk_title, string(ordering_no), string(char_rank)) AS sk_role",
         "sk_person",
         "sk_title",
-        "title_type",
+        _TITLE_TYPE,
         "category",
         "job",
         "characters",
@@ -142,7 +145,8 @@ def dim_roles(title_basics: DataFrame, title_principals: DataFrame) -> DataFrame
 def dim_episode(title_episode: DataFrame, dim_filter: DataFrame) -> DataFrame:
     """The episodes of credited series."""
     credited = dim_filter.select("sk_title").distinct()
-    kept = join_summary(episodes(title_episode), credited, ["sk_title"], "left_semi")
+    longest = hot_values(title_episode, "parent_tconst")
+    kept = join_lookup(episodes(title_episode), credited, ["sk_title"], "left_semi", longest)
     return kept.select("sk_episode", "sk_title", "sk_season", "episode_num")
 
 

@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import rounded_quotient, stddev_hundredths, to_tenths
 from reelmart.functions.text import numeric_text
-from reelmart.warehouse.dimensions import LAST_YEAR, season_key, series, time_key
+from reelmart.operators.joins import hot_values, join_lookup
+from reelmart.warehouse.dimensions import LAST_YEAR, season_key, time_key
 
 
 def fact_participations(
     dim_roles: DataFrame, dim_title: DataFrame, dim_person: DataFrame, bridge_kwn_titles: DataFrame
 ) -> DataFrame:
     """The factless fact: one row per role, with names and group keys attached."""
-    joined = (
-        dim_roles.drop("title_type")
-        .join(dim_title, "sk_title", "left")
-        .join(dim_person, "sk_person", "left")
-        .join(bridge_kwn_titles, ["sk_title", "sk_person"], "left")
-    )
+    titled = join_lookup(dim_roles.drop("title_type"), dim_title, ["sk_title"], "left")
+    named = join_lookup(titled, dim_person, ["sk_person"], "left")
+    joined = join_lookup(named, bridge_kwn_titles, ["sk_title", "sk_person"], "left")
     return joined.selectExpr(
         "sk_person",
         "primary_name",
@@ -48,25 +48,26 @@ def professional_credits(title_principals: DataFrame, professions: DataFrame) ->
 
 def episode_participants(
     title_principals: DataFrame,
-    dim_episode: DataFrame,
+    episodes: DataFrame,
     dim_title: DataFrame,
     dim_profession: DataFrame,
+    measures: Sequence[str] = (),
 ) -> DataFrame:
-    """The keys of the rating fact for every episode, rated or not."""
-    episodes = dim_episode.join(dim_title, "sk_title", "left")
-    return (
-        professional_credits(title_principals, dim_profession)
-        .join(episodes, "sk_episode")
-        .select("sk_episode", "sk_person", "sk_profession", "sk_genre_group")
+    """The keys of the rating fact for every credit on the episodes, and the episodes' measures."""
+    grouped = join_lookup(episodes, dim_title, ["sk_title"], "left")
+    credits = professional_credits(title_principals, dim_profession)
+    crowded = hot_values(title_principals, "tconst")
+    return join_lookup(credits, grouped, ["sk_episode"], hot=crowded).select(
+        "sk_episode", "sk_person", "sk_profession", "sk_genre_group", *measures
     )
 
 
-def rate_participants(participants: DataFrame, title_ratings: DataFrame) -> DataFrame:
-    """Give each participant row its episode's rating. The ratings may be a stream."""
+def with_ratings(rows: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """The rows whose ``sk_episode`` is rated, with that rating. The ratings may be a stream."""
     ratings = title_ratings.selectExpr(
         "tconst AS sk_episode", "double(average_rating) AS average_rating", "num_votes"
     )
-    return participants.join(ratings, "sk_episode")
+    return rows.join(ratings, "sk_episode")
 
 
 def fact_ratings(
@@ -77,8 +78,8 @@ def fact_ratings(
     dim_profession: DataFrame,
 ) -> DataFrame:
     """One row per credit on a rated episode. Votes repeat with the credits: do not sum them."""
-    participants = episode_participants(title_principals, dim_episode, dim_title, dim_profession)
-    return rate_participants(participants, title_ratings)
+    rated, measures = with_ratings(dim_episode, title_ratings), ["average_rating", "num_votes"]
+    return episode_participants(title_principals, rated, dim_title, dim_profession, measures)
 
 
 def measure_seasons(
@@ -134,12 +135,15 @@ def snapshot_columns() -> list[Column | str]:
 
 
 def fact_series_performance(
-    title_basics: DataFrame, title_ratings: DataFrame, dim_episode: DataFrame, dim_genres: DataFrame
+    title_basics: DataFrame,
+    title_ratings: DataFrame,
+    series: DataFrame,
+    dim_episode: DataFrame,
+    dim_genres: DataFrame,
 ) -> DataFrame:
     """The periodic snapshot: each season's full measures, once for every genre of its series."""
     keys = (
-        series(title_basics)
-        .where(f"start_year <= {LAST_YEAR}")
+        series.where(f"start_year <= {LAST_YEAR}")
         .select(
             "sk_title",
             time_key("start_year").alias("sk_time"),

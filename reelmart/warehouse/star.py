@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.concurrency import once_per_key, run_together
+from reelmart.operators.joins import with_known_size
+from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 from reelmart.warehouse import bridges, dimensions, facts
@@ -33,12 +34,12 @@ STAR_TABLES = {
     ),
     "dim_filter": StarTable(
         dimensions.dim_filter,
-        ("title_basics", "title_principals"),
+        ("series_credits",),
         "sk_title string, title_type string, is_adult int, sk_person string",
     ),
     "dim_genres": StarTable(
         dimensions.dim_genres,
-        ("title_basics",),
+        ("series",),
         "genre_nm string, sk_genre string",
     ),
     "dim_profession": StarTable(
@@ -48,13 +49,13 @@ STAR_TABLES = {
     ),
     "dim_roles": StarTable(
         dimensions.dim_roles,
-        ("title_basics", "title_principals"),
+        ("series_credits",),
         "sk_role string, sk_person string, sk_title string, title_type string, category string, "
         "job string, characters string, char_rank int",
     ),
     "dim_title": StarTable(
         dimensions.dim_title,
-        ("title_basics", "dim_filter"),
+        ("series", "dim_filter"),
         "sk_title string, title_type string, primary_title string, original_title string, "
         "start_year int, end_year int, runtime_minutes int, sk_genre_group string",
     ),
@@ -76,7 +77,7 @@ STAR_TABLES = {
     ),
     "bridge_genres": StarTable(
         bridges.bridge_genres,
-        ("title_basics", "dim_title", "dim_genres"),
+        ("series", "dim_title", "dim_genres"),
         "sk_title string, sk_genre string, sk_genre_group string, weight_factor_gen double",
     ),
     "bridge_profession_group": StarTable(
@@ -106,13 +107,22 @@ STAR_TABLES = {
     ),
     "fact_series_performance": StarTable(
         facts.fact_series_performance,
-        ("title_basics", "title_ratings", "dim_episode", "dim_genres"),
+        ("title_basics", "title_ratings", "series", "dim_episode", "dim_genres"),
         "sk_title string, sk_season_id string, sk_time int, sk_genre string, num_episodes bigint, "
         "total_runtime_min bigint, total_votes bigint, avg_rating double, rating_max double, "
         "rating_min double, stddev_rating double",
     ),
 }
 
+# What every table is made from. Two stages lie between the sources and the star schema, so that
+# the titles and the credits, which are the largest source, are each filtered only once.
+_INPUTS = {
+    **dict.fromkeys(SOURCE_TABLES, ()),
+    "series": ("title_basics",),
+    "series_credits": ("title_principals", "series"),
+    **{name: table.inputs for name, table in STAR_TABLES.items()},
+}
+
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
 
@@ -128,37 +138,47 @@ def look_up_known_titles(spark: SparkSession, silver_dir: str, person: str) -> D
 
 
 def with_ancestors(names: Iterable[str]) -> list[str]:
-    """The named star tables and all those that they are built from, in build order."""
+    """The named star tables and all tables and stages that they are built from, in build order."""
     needed = set(names)
     if unknown := needed - STAR_TABLES.keys():
         raise ValueError(f"not in the star schema: {', '.join(sorted(unknown))}")
-    for name in reversed(STAR_TABLES):
+    for name in reversed(_INPUTS):
         if name in needed:
-            needed.update(STAR_TABLES[name].inputs)
-    return [name for name in STAR_TABLES if name in needed]
+            needed.update(_INPUTS[name])
+    return [name for name in _INPUTS if name in needed]
+
 
+def _readers(names: Collection[str]) -> Counter[str]:
+    """How often each table is read in building the named ones, and by their caller."""
+    return Counter([*names, *(feed for name in with_ancestors(names) for feed in _INPUTS[name])])
 
-def assemble(catalog: TableFolder, names: Iterable[str], keep: Keep) -> dict[str, DataFrame]:
-    """Build the named tables and their ancestors, each as soon as its inputs are ready.
+
+def assemble(catalog: TableFolder, names: Collection[str], keep: Keep) -> dict[str, DataFrame]:
+    """Build the named star tables and those that they need, each as soon as its inputs are ready.
 
     ``keep`` receives a table's name and a function that builds it, and returns the frame that
-    later tables read: it decides whether the table is stored, reused or left as a plan.
+    later tables read: it decides whether the table is stored, reused or left as a plan. Nothing
+    is computed for the sake of a table that is reused.
     """
-    spark = catalog.spark
-    started: dict[str, Future[DataFrame]] = {}
+    readers = _readers(names)
+
+    def build(name: str) -> DataFrame:
+        inputs = run_together(catalog.spark, produce, _INPUTS[name]).values()
+        return STAR_TABLES[name].build(*inputs or [catalog.spark])
 
+    @once_per_key
     def produce(name: str) -> DataFrame:
-        table = STAR_TABLES[name]
-        inputs = [
-            started[needed].result() if needed in STAR_TABLES else catalog[needed]
-            for needed in table.inputs
-        ]
-        return keep(name, lambda: table.build(*inputs or [spark]))
+        if name in STAR_TABLES:
+            return keep(name, lambda: build(name))
+        if name == "series":
+            return with_known_size(dimensions.select_series(catalog["title_basics"]))
+        if name == "series_credits":
+            credits = dimensions.series_credits(catalog["title_principals"], produce("series"))
+            return materialize(credits) if readers[name] > 1 else credits
+        return catalog[name]
 
-    with ThreadPoolExecutor(len(STAR_TABLES)) as pool:
-        for name in with_ancestors(names):
-            started[name] = pool.submit(inheritable_thread_target(spark)(produce), name)
-    return {name: table.result() for name, table in started.items()}
+    wanted = [name for name in with_ancestors(names) if name in STAR_TABLES]
+    return run_together(catalog.spark, produce, wanted)
 
 
 def derive(catalog: TableFolder, *names: str) -> dict[str, DataFrame]:
@@ -166,8 +186,7 @@ def derive(catalog: TableFolder, *names: str) -> dict[str, DataFrame]:
 
     A table with several readers is computed once; the others stay part of their reader's plan.
     """
-    readers = Counter(feed for name in with_ancestors(names) for feed in STAR_TABLES[name].inputs)
-    readers.update(names)
+    readers = _readers(names)
 
     def keep(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return materialize(build()) if readers[name] > 1 else build()

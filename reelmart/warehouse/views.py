@@ -7,16 +7,17 @@ for the reports. Both give every analysis the same result, and Spark prunes the
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from threading import Lock
+from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import once_per_key
 from reelmart.functions.measures import to_tenths
 from reelmart.functions.text import character_names
-from reelmart.operators.frames import join_summary
+from reelmart.operators.joins import hot_values, join_lookup, with_known_size
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import open_catalog
 from reelmart.warehouse import bridges, dimensions, facts
@@ -25,22 +26,14 @@ from reelmart.warehouse.star import open_silver
 
 def view(define: Callable[[Any], DataFrame]) -> property:
     """A property that is defined once, even if several threads ask for it at the same time."""
-
-    def get(views: Views) -> DataFrame:
-        with views._locks.setdefault(define, Lock()):
-            if define not in views._defined:
-                views._defined[define] = define(views)
-        return views._defined[define]
-
-    return property(get, doc=define.__doc__)
+    return property(lambda views: views._defined(define), doc=define.__doc__)
 
 
 class Views(ABC):
     """The views. Those said to have *series columns* carry all columns of :attr:`series`."""
 
     def __init__(self) -> None:
-        self._locks: dict[Callable, Lock] = {}
-        self._defined: dict[Callable, DataFrame] = {}
+        self._defined = once_per_key(lambda define: define(self))
 
     @property
     @abstractmethod
@@ -106,15 +99,23 @@ class CatalogViews(Views):
         super().__init__()
         self.catalog = open_catalog(spark, catalog_dir)
 
+    @cached_property
+    def _most_credited(self) -> list[str]:
+        return hot_values(self.catalog["title_principals"], "tconst")
+
+    def _with_series(self, episodes: DataFrame) -> DataFrame:
+        longest = hot_values(self.catalog["title_episode"], "parent_tconst")
+        return join_lookup(episodes, self.credited_series, ["sk_title"], hot=longest)
+
     @view
     def series(self) -> DataFrame:
-        return dimensions.series(self.catalog["title_basics"])
+        return with_known_size(dimensions.select_series(self.catalog["title_basics"]))
 
     @view
     def credited_series(self) -> DataFrame:
         """The series that have a credit of their own."""
         credited = self.catalog["title_principals"].selectExpr("tconst AS sk_title").distinct()
-        return self.series.join(credited, "sk_title")
+        return self.series.join(credited, "sk_title", "left_semi")
 
     @view
     def people(self) -> DataFrame:
@@ -122,10 +123,10 @@ class CatalogViews(Views):
 
     @view
     def participations(self) -> DataFrame:
-        credits = dimensions.series_credits(
-            self.catalog["title_basics"], self.catalog["title_principals"]
-        )
-        return credits.withColumn("participation_count", F.size(character_names("character_list")))
+        credits = dimensions.all_credits(self.catalog["title_principals"])
+        characters = F.size(character_names("character_list"))
+        on_series = join_lookup(credits, self.series, ["sk_title"], hot=self._most_credited)
+        return on_series.withColumn("participation_count", characters)
 
     @view
     def known_titles(self) -> DataFrame:
@@ -142,17 +143,16 @@ class CatalogViews(Views):
         covered = f"genre_names IS NOT NULL AND start_year <= {dimensions.LAST_YEAR}"
         return measured.join(self.credited_series.where(covered), "sk_title")
 
+    @view
+    def _all_rated_episodes(self) -> DataFrame:
+        episodes = dimensions.episodes(self.catalog["title_episode"])
+        rated = facts.with_ratings(episodes, self.catalog["title_ratings"])
+        return rated.withColumn("rating_tenths", to_tenths("average_rating"))
+
     @view
     def rated_episodes(self) -> DataFrame:
         """Every rated episode of a credited series, whether or not anyone is credited on it."""
-        ratings = self.catalog["title_ratings"].select(
-            F.col("tconst").alias("sk_episode"),
-            to_tenths("average_rating").alias("rating_tenths"),
-            "num_votes",
-        )
-        episodes = dimensions.episodes(self.catalog["title_episode"])
-        of_series = join_summary(episodes, self.credited_series, ["sk_title"])
-        return of_series.join(ratings, "sk_episode")
+        return self._with_series(self._all_rated_episodes)
 
     @view
     def _professional_credits(self) -> DataFrame:
@@ -162,14 +162,16 @@ class CatalogViews(Views):
 
     @view
     def episode_credits(self) -> DataFrame:
-        return self._professional_credits.join(self.rated_episodes, "sk_episode")
+        return join_lookup(
+            self._professional_credits, self.rated_episodes, ["sk_episode"], hot=self._most_credited
+        )
 
     @view
     def credited_episodes(self) -> DataFrame:
         counts = self._professional_credits.groupBy("sk_episode").agg(
             F.count("*").alias("fact_rows")
         )
-        return counts.join(self.rated_episodes, "sk_episode")
+        return self._with_series(counts.join(self._all_rated_episodes, "sk_episode"))
 
 
 class StarViews(Views):
@@ -203,7 +205,7 @@ class StarViews(Views):
         roles = self.silver["fact_participations"].select(
             "sk_title", "sk_person", "category", "participation_count"
         )
-        return roles.join(self.series, "sk_title")
+        return join_lookup(roles, self.series, ["sk_title"], hot=hot_values(roles, "sk_title"))
 
     @view
     def known_titles(self) -> DataFrame:
@@ -223,15 +225,16 @@ class StarViews(Views):
         numbered = measured.join(self.silver["dim_season"], "sk_season_id").drop("sk_season_id")
         return materialize(numbered.join(self.series, "sk_title"))
 
-    def _describe_episodes(self, ratings: DataFrame) -> DataFrame:
-        episodes = self.silver["dim_episode"].join(self.series, "sk_title")
+    def _describe_episodes(self, ratings: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
+        episodes = join_lookup(self.silver["dim_episode"], self.series, ["sk_title"])
         in_tenths = ratings.withColumn("rating_tenths", to_tenths("average_rating"))
-        return in_tenths.join(episodes, "sk_episode")
+        return join_lookup(in_tenths, episodes, ["sk_episode"], hot=hot)
 
     @view
     def episode_credits(self) -> DataFrame:
-        credits = self.silver["fact_ratings"].join(self.silver["dim_profession"], "sk_profession")
-        return self._describe_episodes(credits)
+        ratings = self.silver["fact_ratings"]
+        credits = ratings.join(self.silver["dim_profession"], "sk_profession")
+        return self._describe_episodes(credits, hot_values(ratings, "sk_episode"))
 
     @view
     def credited_episodes(self) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.distributions import histogram, quantile, with_running_counts
 from reelmart.operators.frames import literal_rows, number_copies, row_counts
+from reelmart.operators.joins import join_lookup
 from reelmart.operators.numbering import with_surrogate_key
 from reelmart.operators.ranking import latest, top_per_group, with_previous
 from reelmart.operators.regression import fit_linear, trend_lines
@@ -34,6 +35,40 @@ def test_copies_are_numbered_across_tasks(spark):
     assert len({task for name, task in tasks if name == "hot"}) > 3
 
 
+def test_a_hot_key_is_split_between_two_aggregations_on_it(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 9 > 0, -1, id) AS key", "id")
+    lowest = rows.groupBy("key").agg(F.min("id").alias("lowest"))
+    tasks = join_lookup(rows, lowest, ["key"]).selectExpr("*", "spark_partition_id() AS task")
+    per_key = tasks.groupBy("key").agg(F.collect_set("task"), F.expr("max(id - lowest)")).collect()
+    _, hot_tasks, span = min(per_key)
+    assert len(hot_tasks) > 3 and span == 89_998
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_row(spark, settings, how):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+    keys = "array('hot', 'hot', 'unmatched', 'unmatched', NULL, string(id))[id % 6] AS key"
+    rows = spark.range(0, 600, 1, 8).selectExpr(keys)
+    lookup = literal_rows(spark, [("hot", 1), ("5", 2), ("unused", 3)], "key string, value int")
+    joined = join_lookup(rows, lookup, ["key"], how, hot=["hot", "unmatched"])
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    tasks = joined.select("key", F.spark_partition_id()).collect()
+    assert len({task for key, task in tasks if key in ("hot", "unmatched")}) > 3
+
+
 def test_top_per_group_limits_before_the_shuffle(spark):
     values = [(number % 3, number) for number in range(50)]
     rows = literal_rows(spark, values, "part int, value int").repartition(4)

@@ -14,6 +14,7 @@ from reelmart.registry import QUERIES
 from tests.support import accepted_tables, assert_rows, stated, stated_columns, write_catalog
 
 CATALOGS = ["awkward", "generated", "empty"]
+SLOW_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
 def check_reach_estimates(rows, catalog_dir, _):
@@ -87,7 +88,7 @@ def answers(request, spark):
 
     def answer(name, catalog_dir):
         result = QUERIES[name](spark, catalog_dir)
-        return result.dtypes, result.collect()
+        return result.dtypes, result.collect(), result._jdf.queryExecution().toString()
 
     selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
     pool = ThreadPoolExecutor(6)
@@ -104,7 +105,8 @@ def answers(request, spark):
 @pytest.mark.parametrize("catalog", CATALOGS)
 def test_query(request, answers, tmp_path, catalog, name):
     catalog_dir = request.getfixturevalue(catalog)
-    columns, rows = answers[name, catalog].result()
+    columns, rows, plan = answers[name, catalog].result()
+    assert not [step for step in SLOW_STEPS if step in plan]
     if name in statements.names():
         assert columns == stated_columns(name, catalog_dir)
         assert_rows(rows, stated(name, catalog_dir).fetchall())

@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from reelmart.cli import main
-from reelmart.session import apply_defaults, run_together
+from reelmart.concurrency import run_together
+from reelmart.session import apply_defaults
 from reelmart.sources.scratch import materialize, shared_folder
 from tests.support import assert_as_stated
 
