@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import rounded_ratio
 from reelmart.operators.distributions import histogram, quantile, with_running_counts
 from reelmart.operators.joins import join_lookup
-from reelmart.operators.pairs import SharedGroups, member_pairs
+from reelmart.operators.pairs import SharedGroups
 from reelmart.operators.ranking import top
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse.views import Views
@@ -54,15 +54,17 @@ def strongest_collaborations(views: Views, limit: int = 30) -> DataFrame:
 
 def high_impact_collaborations(views: Views, min_votes: int = 100_000) -> DataFrame:
     """The pairs whose shared episodes drew at least so many votes, with their mean rating."""
-    episode = ["sk_episode", "sk_title", "num_votes", "rating_tenths"]
-    credited = materialize(views.episode_credits.select(*episode, "sk_person").distinct())
+    details = ["sk_title", "num_votes", "rating_tenths"]
+    credits = views.episode_credits.select("sk_episode", "sk_person", *details)
+    credited = materialize(credits.distinct())
     # No pair can draw more votes than either person does, which rules most people out.
     reach = credited.groupBy("sk_person").agg(F.expr("sum(greatest(num_votes, 0)) AS votes"))
     eligible = join_lookup(
         credited, reach.where(F.col("votes") >= min_votes), ["sk_person"], "left_semi"
     )
+    shared = SharedGroups(eligible, "sk_episode", "sk_person", details=details)
     per_series = (
-        member_pairs(eligible, episode, "sk_person")
+        shared.meetings_that_matter(minor=f"num_votes < {min_votes}")
         .groupBy("member1", "member2", "sk_title")
         .agg(
             F.count("*").alias("episodes"),

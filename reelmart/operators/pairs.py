@@ -21,6 +21,8 @@ from reelmart.sources.scratch import materialize
 
 BLOCK_SIZE = 512
 
+_IDS = ("member1.id AS member1", "member2.id AS member2")
+
 
 def _large_groups(members: DataFrame, keys: list[str], block_size: int) -> DataFrame | None:
     """The keys and ``size`` of the groups that exceed a block, or None if there are none."""
@@ -81,6 +83,7 @@ def _expand(
     block_size: int,
     is_new: str = "true",
 ) -> DataFrame:
+    """The ``keys`` of each group with each of its pairs ``member1`` < ``member2``."""
     if large is None:
         return _pairs_in_task(members, keys)
     in_task = _pairs_in_task(members.join(large, keys, "left_anti"), keys)
@@ -88,41 +91,36 @@ def _expand(
     return in_task.unionByName(in_tiles)
 
 
-def member_pairs(
-    members: DataFrame, keys: Sequence[str], member: str, block_size: int = BLOCK_SIZE
+def _measure_and_expand(
+    members: DataFrame, keys: list[str], block_size: int, is_new: str = "true"
 ) -> DataFrame:
-    """The ``keys`` of each group with each of its pairs ``member1`` < ``member2``.
-
-    ``members`` holds each member of a group once and has no null keys. It is read repeatedly.
-    """
-    keys = list(keys)
-    rows = members.select(*keys, F.col(member).alias("member"))
-    return _expand(rows, keys, _large_groups(rows, keys, block_size), block_size)
+    return _expand(members, keys, _large_groups(members, keys, block_size), block_size, is_new)
 
 
 def added_pairs(
     new: DataFrame, old: DataFrame, keys: Sequence[str], member: str, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Like :func:`member_pairs`, but only the pairs formed by ``new`` members joining ``old``."""
+    """The pairs ``member1`` < ``member2`` that form when ``new`` members join the ``old`` ones.
+
+    A group is told by its ``keys``. Together, the two frames hold each of its members once.
+    """
     keys = list(keys)
 
     def flagged(members: DataFrame, is_new: bool) -> DataFrame:
         return members.selectExpr(*keys, f"struct({member} AS id, {is_new} AS is_new) AS member")
 
     joined = join_lookup(old, new.select(*keys).distinct(), keys, "left_semi")
-    rows = materialize(flagged(new, True).unionByName(flagged(joined, False)))
-    return (
-        _expand(rows, keys, _large_groups(rows, keys, block_size), block_size, "member.is_new")
-        .where("member1.is_new OR member2.is_new")
-        .selectExpr(*keys, "member1.id AS member1", "member2.id AS member2")
-    )
+    members = materialize(flagged(new, True).unionByName(flagged(joined, False)))
+    pairs = _measure_and_expand(members, keys, block_size, "member.is_new")
+    return pairs.where("member1.is_new OR member2.is_new").selectExpr(*keys, *_IDS)
 
 
 class SharedGroups:
     """How many groups each two members share, separately for each value of the ``scope`` columns.
 
-    ``members`` holds each member of a group once and has no null keys. Results name the two
-    sides of a pair ``member1`` < ``member2`` and their number of common groups ``shared``.
+    ``members`` holds each member of a group once, and no nulls. Its ``details`` columns describe
+    the group and are carried along. Results name the two sides of a pair ``member1`` <
+    ``member2`` and their number of common groups ``shared``.
     """
 
     def __init__(
@@ -131,72 +129,74 @@ class SharedGroups:
         group: str,
         member: str,
         scope: Sequence[str] = (),
+        details: Sequence[str] = (),
         block_size: int = BLOCK_SIZE,
     ) -> None:
         self.scope = list(scope)
         self.members = materialize(
-            members.selectExpr(*scope, f"{group} AS group_id", f"{member} AS member")
+            members.selectExpr(*scope, f"{group} AS group_id", *details, f"{member} AS member")
         )
-        self._keys = [*scope, "group_id"]
+        self._group = ["group_id", *details]
+        self._keys = [*scope, *self._group]
         self._pair = [*scope, "member1", "member2"]
         self._block_size = block_size
         self._large = _large_groups(self.members, self._keys, block_size)
 
-    @cached_property
-    def meetings(self) -> DataFrame:
-        """Every pair of every scope at least once. Its size is quadratic in a large group."""
-        return _expand(self.members, self._keys, self._large, self._block_size).select(*self._pair)
+    def _counted(self, meetings: DataFrame) -> DataFrame:
+        return meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
 
     @cached_property
-    def pairs(self) -> DataFrame:
-        """Every pair of every scope exactly once. Its size is quadratic in a large group."""
-        return self.meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
-
-    def store_pairs(self) -> None:
-        """Compute :attr:`pairs` once and answer all later questions from them."""
-        self.pairs = self._listed = materialize(self.pairs)
-        self.meetings = self.pairs.drop("shared")
-        self._large = None
+    def meetings(self) -> DataFrame:
+        """Every pair with each ``group_id`` that it shares; quadratic in a large group."""
+        return _expand(self.members, self._keys, self._large, self._block_size)
 
-    @cached_property
-    def _listed(self) -> DataFrame:
-        """Exact counts of all pairs, except some that share nothing but one large group.
+    def meetings_that_matter(self, minor: str = "true") -> DataFrame:
+        """All :attr:`meetings`, except of some pairs who share nothing but one large group.
 
-        Each member sets aside their largest large group. Two members with several common groups
-        still meet in the smallest of them, and at most one common group goes uncounted: the
-        smaller of the two that they set aside. A lookup tells whether the other is in it.
+        Only a group that meets the SQL condition ``minor`` may be passed over. Each member sets
+        aside the largest such group of theirs, so a giant one is never expanded. Two members with
+        several common groups still meet, and at most one common group is missed: the smaller of
+        the two that they set aside. A lookup tells whether the other member is in it.
         """
         if self._large is None:
-            return self.pairs
+            return self.meetings
         person = [*self.scope, "member"]
-        aside = (
-            self.members.join(self._large, self._keys)
-            .groupBy(*person)
-            .agg(F.expr("max(struct(size, group_id)) AS aside"))
-        )
-        kept = (
-            self.members.join(materialize(aside), person, "left")
+        in_minor = self.members.join(self._large.where(minor), self._keys)
+        aside = in_minor.groupBy(*person).agg(F.max(F.struct("size", *self._group)).alias("aside"))
+        kept = materialize(
+            join_lookup(self.members, aside, person, "left")
             .where("aside IS NULL OR aside.group_id != group_id")
             .selectExpr(*self._keys, "struct(member AS id, aside) AS member")
         )
-        met = (
-            member_pairs(materialize(kept), self._keys, "member", self._block_size)
-            .groupBy(*self._pair)
-            .agg(F.count("*").alias("met"))
+        met = _measure_and_expand(kept, self._keys, self._block_size)
+        first_is_smaller = "member1.aside <= member2.aside"
+        missed = (
+            met.where("member1.aside IS NOT NULL AND member2.aside IS NOT NULL")
+            .select(*self._pair)
+            .distinct()
             .selectExpr(
-                *self.scope,
-                "member1.id AS member1",
-                "member2.id AS member2",
-                "met",
-                "if(member1.aside <= member2.aside, member1.aside, member2.aside) AS smaller",
-                "if(member1.aside <= member2.aside, member2.id, member1.id) AS member",
+                "*",
+                f"if({first_is_smaller}, member1, member2).aside AS smaller",
+                f"if({first_is_smaller}, member2, member1).id AS member",
             )
-            .withColumn("group_id", F.col("smaller.group_id"))
-        )
-        in_large = self.members.join(self._large, self._keys)
-        return met.join(in_large, [*self._keys, "member"], "left").selectExpr(
-            *self._pair, "met + int(size IS NOT NULL) AS shared"
+            .select(*self._pair, "member", "smaller.*")
+            .join(in_minor, [*self._keys, "member"], "left_semi")
         )
+        return met.union(missed.select(*met.columns)).selectExpr(*self._keys, *_IDS)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """Every pair once with its count; quadratic in a large group."""
+        return self._counted(self.meetings)
+
+    @cached_property
+    def _listed(self) -> DataFrame:
+        """Pairs with their exact counts. Any pair that is not listed shares exactly one group."""
+        return self._counted(self.meetings_that_matter())
+
+    def store_pairs(self) -> None:
+        """Compute :attr:`pairs` once, and derive the summaries from them from now on."""
+        self.pairs = self._listed = materialize(self.pairs)
 
     def _sizes(self) -> DataFrame:
         return self.members.groupBy(*self._keys).agg(F.count("*").alias("size"))

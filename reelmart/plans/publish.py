@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, row_counts
+from reelmart.plans.build import finished_build
 from reelmart.sources import storage
 from reelmart.sources.journal import Journal
 from reelmart.sources.targets import Target
@@ -96,6 +97,7 @@ def publish(
     if len(set(tables.values())) < len(manifest):
         raise ValueError("each manifest entry needs a file and a table of its own")
     spark = target.spark
+    finished_build(spark, silver_dir)
     silver = open_silver(spark, silver_dir)
     present = {entry: silver[entry] for entry in tables if silver.has_files(entry)}
     sizes = row_counts(present)

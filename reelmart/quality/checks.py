@@ -8,19 +8,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import numeric_text
+from reelmart.functions.text import list_items, numeric_text
 from reelmart.operators.frames import union_all
 from reelmart.sources.schemas import Range, SourceTable
 from reelmart.sources.tables import TableFolder
 
 
 class ForeignKey(NamedTuple):
-    """A text column whose values must occur in a column of another table."""
+    """A column whose values, or the items of whose lists, must occur in another table."""
 
     child: str
     column: str
     parent: str
     parent_column: str
+    is_list: bool = False
 
 
 def as_number(table: SourceTable, column: str, value: Column) -> Column:
@@ -42,15 +43,20 @@ def foreign_key_values(tables: TableFolder, keys: Sequence[ForeignKey]) -> DataF
     """
     parents = list(dict.fromkeys((key.parent, key.parent_column) for key in keys))
 
-    def values(table: str, column: str, parent_no: int, key_no: int) -> DataFrame:
-        present = tables[table].where(f"{column} IS NOT NULL")
-        return present.selectExpr(
-            f"{parent_no} AS parent", f"{column} AS value", f"{key_no} AS key"
-        )
+    def tagged(values: DataFrame, parent_no: int, key_no: int) -> DataFrame:
+        present = values.toDF("value").where("value IS NOT NULL")
+        return present.selectExpr(f"{parent_no} AS parent", "string(value)", f"{key_no} AS key")
 
-    held = [values(*parent, number, -1) for number, parent in enumerate(parents)]
+    def used(key: ForeignKey) -> DataFrame:
+        value = F.explode(list_items(key.column)) if key.is_list else key.column
+        return tables[key.child].select(value)
+
+    held = [
+        tagged(tables[table].select(column), number, -1)
+        for number, (table, column) in enumerate(parents)
+    ]
     wanted = [
-        values(key.child, key.column, parents.index((key.parent, key.parent_column)), number)
+        tagged(used(key), parents.index((key.parent, key.parent_column)), number)
         for number, key in enumerate(keys)
     ]
     uses = ", ".join(

@@ -27,7 +27,12 @@ def source_check_violations(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 def source_orphans(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The title and person ids that source rows point to but that the catalog lacks."""
-    return sources.orphans(open_catalog(spark, catalog_dir))
+    return sources.orphans(open_catalog(spark, catalog_dir), sources.FOREIGN_KEYS)
+
+
+def source_list_orphans(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """The ids in known-for, director and writer lists that the catalog lacks."""
+    return sources.orphans(open_catalog(spark, catalog_dir), sources.LIST_KEYS)
 
 
 def validate_warehouse(spark: SparkSession, catalog_dir: str) -> DataFrame:
@@ -41,4 +46,12 @@ def warehouse_orphans(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """Store the participation star and check its foreign keys."""
     silver_dir = new_folder(spark, "silver")
     build_silver(spark, catalog_dir, silver_dir, warehouse.CHECKED_TABLES)
-    return warehouse.orphans(spark, silver_dir)
+    return warehouse.orphans(spark, silver_dir, warehouse.PARTICIPATION_KEYS)
+
+
+def rating_star_orphans(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Store the two rating stars and check their foreign keys."""
+    silver_dir = new_folder(spark, "silver")
+    tables = {table for key in warehouse.RATING_KEYS for table in (key.child, key.parent)}
+    build_silver(spark, catalog_dir, silver_dir, tables)
+    return warehouse.orphans(spark, silver_dir, warehouse.RATING_KEYS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ FOREIGN_KEYS = [
     for name, table in SOURCE_TABLES.items()
     for column, parent in table.parents.items()
 ]
+LIST_KEYS = [
+    ForeignKey("name_basics", "known_for_titles", "title_basics", "tconst", is_list=True),
+    ForeignKey("title_crew", "directors", "name_basics", "nconst", is_list=True),
+    ForeignKey("title_crew", "writers", "name_basics", "nconst", is_list=True),
+]
 
 
 def required_nulls(catalog: TableFolder) -> DataFrame:
@@ -63,10 +70,10 @@ def check_violations(catalog: TableFolder) -> DataFrame:
     return union_all(findings)
 
 
-def orphans(catalog: TableFolder) -> DataFrame:
+def orphans(catalog: TableFolder, keys: Sequence[ForeignKey]) -> DataFrame:
     """The title and person ids that rows point to but that the catalog lacks."""
     return (
-        foreign_key_values(catalog, FOREIGN_KEYS)
+        foreign_key_values(catalog, keys)
         .where("is_orphan")
         .selectExpr("child_table AS table_name", "column_name", "value AS missing_id", "row_count")
     )

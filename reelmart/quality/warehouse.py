@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +48,26 @@ _KEY_USERS = {
     ("sk_genre", "dim_genres"): ("bridge_genres",),
     ("sk_kwn_title_group", "bridge_kwn_titles"): ("fact_participations",),
 }
-FOREIGN_KEYS = [
+PARTICIPATION_KEYS = [
     ForeignKey(child, column, parent, column)
     for (column, parent), children in _KEY_USERS.items()
     for child in children
 ]
+RATING_KEYS = [
+    ForeignKey(child, column, parent, column)
+    for child, column, parent in (
+        ("fact_ratings", "sk_episode", "dim_episode"),
+        ("fact_ratings", "sk_person", "dim_person"),
+        ("fact_ratings", "sk_profession", "dim_profession"),
+        ("fact_ratings", "sk_genre_group", "bridge_genres"),
+        ("fact_series_performance", "sk_title", "dim_title"),
+        ("fact_series_performance", "sk_season_id", "dim_season"),
+        ("fact_series_performance", "sk_time", "dim_time"),
+        ("fact_series_performance", "sk_genre", "dim_genres"),
+        ("dim_episode", "sk_title", "dim_title"),
+        ("dim_season", "sk_title", "dim_title"),
+    )
+]
 
 
 def _key_findings(silver: TableFolder) -> DataFrame:
@@ -102,10 +119,10 @@ def validate(spark: SparkSession, silver_dir: str, report_dir: str) -> DataFrame
     return report["key_checks"]
 
 
-def orphans(spark: SparkSession, silver_dir: str) -> DataFrame:
-    """For each of :data:`FOREIGN_KEYS`, the rows checked and the rows and values without parent."""
+def orphans(spark: SparkSession, silver_dir: str, keys: Sequence[ForeignKey]) -> DataFrame:
+    """For each foreign key, the rows checked and the rows and values that have no parent."""
     counts = (
-        foreign_key_values(open_silver(spark, silver_dir), FOREIGN_KEYS)
+        foreign_key_values(open_silver(spark, silver_dir), keys)
         .groupBy("child_table", "column_name")
         .agg(
             F.expr("sum(row_count) AS checked_rows"),
@@ -115,7 +132,7 @@ def orphans(spark: SparkSession, silver_dir: str) -> DataFrame:
     )
     declared = literal_rows(
         spark,
-        [(key.child, key.column, key.parent) for key in FOREIGN_KEYS],
+        [(key.child, key.column, key.parent) for key in keys],
         "child_table string, column_name string, parent_table string",
     )
     return declared.join(counts, ["child_table", "column_name"], "left").fillna(0)

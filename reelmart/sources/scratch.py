@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,6 +20,9 @@ from reelmart.sources import storage
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a single-machine session may go without one."""
@@ -36,11 +41,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/reelmart-{purpose}-{uuid4().hex}"
 
 
-@cache
 def _intermediates_folder(spark: SparkSession) -> str:
-    folder = new_folder(spark, "intermediates")
-    storage.make_transient_folder(spark, folder)
-    return folder
+    if folder := _short_lived_folder.get():
+        return folder
+    parent = shared_folder(spark)
+    place = (spark.sparkContext.applicationId, parent)
+    if place not in _application_folders:
+        _application_folders[place] = storage.application_folder(spark, parent)
+    return _application_folders[place]
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread materialises in the block at its end; for jobs that never stop."""
+    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:

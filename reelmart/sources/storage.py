@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,13 +58,27 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+def _make_own_folder(spark: SparkSession, parent: str):
+    file_system, made = _resolve(spark, f"{parent}/reelmart-intermediates-{uuid4().hex}")
+    file_system.mkdirs(made)
+    return file_system, made
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder that is removed again when the application ends."""
+    file_system, made = _make_own_folder(spark, parent)
+    file_system.deleteOnExit(made)
+    return made.toString()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder that is removed again at the end of the block."""
+    file_system, made = _make_own_folder(spark, parent)
+    try:
+        yield made.toString()
+    finally:
+        file_system.delete(made, True)
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:

@@ -13,7 +13,7 @@ from reelmart.operators.joins import join_lookup
 from reelmart.operators.pairs import added_pairs
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
 from reelmart.warehouse.dimensions import select_series
@@ -88,15 +88,13 @@ class CollaborationCounts:
         arrived = credits.selectExpr("tconst AS sk_title", "nconst AS sk_person").distinct()
         members = join_lookup(arrived, self._series, ["sk_title"], "left_semi")
         self.casts.commit(label, members.join(known, self.casts.columns, "left_anti"))
-        gains = (
-            added_pairs(self.casts.changes(label), known, ["sk_title"], "sk_person")
-            .groupBy(F.col("member1").alias("person1_id"), F.col("member2").alias("person2_id"))
-            .agg(F.count("*").alias("gain"))
-        )
-        totals = gains.join(self.pairs.read(), self.pairs.key, "left").withColumn(
-            "shared_titles_count", F.expr("coalesce(shared_titles_count, 0) + gain")
-        )
-        self.pairs.commit(label, totals)
+        with short_lived_intermediates(self._spark):
+            added = added_pairs(self.casts.changes(label), known, ["sk_title"], "sk_person")
+            gains = added.groupBy("member1", "member2").count().toDF(*self.pairs.key, "gain")
+            totals = gains.join(self.pairs.read(), self.pairs.key, "left").withColumn(
+                "shared_titles_count", F.expr("coalesce(shared_titles_count, 0) + gain")
+            )
+            self.pairs.commit(label, totals)
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume following the credits."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +11,25 @@ VERSION = ("dump_date", "update_id")
 # The label of the commit that holds a table's starting rows.
 START = "start"
 
-DELIVERIES = 3
 
+def by_arrival(feed: DataFrame, period: str = "quarter") -> dict[str, DataFrame]:
+    """All rows of the feed by calendar period of ``received_at``, labelled and in order.
 
-def by_arrival(feed: DataFrame, count: int = DELIVERIES) -> dict[str, DataFrame]:
-    """All rows of the feed in equally long periods of ``received_at``, labelled and in order."""
-    span = feed.selectExpr("unix_micros(min(received_at))", "unix_micros(max(received_at))")
-    first, last = span.first()
-    if first is None:
-        return {}
-    bounds = sorted({first + (last + 1 - first) * step // count for step in range(count + 1)})
+    A label changes only if its period gains rows. A job that runs again on a feed that has
+    grown therefore skips the periods that it has already applied.
+    """
+    periods = feed.groupBy(F.date_trunc(period, "received_at").alias("period")).agg(
+        F.unix_micros(F.min("received_at")), F.unix_micros(F.max("received_at")), F.count("*")
+    )
     return {
-        f"received-{start}-{end}": feed.where(
-            f"received_at >= timestamp_micros({start}) AND received_at < timestamp_micros({end})"
+        f"received-{first}-{last}-{rows}": feed.where(
+            f"received_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
         )
-        for start, end in pairwise(bounds)
+        for first, last, rows in sorted(periods.drop("period").collect())
     }
 
 
-def by_hash(table: DataFrame, key: tuple[str, ...], count: int = DELIVERIES) -> list[DataFrame]:
+def by_hash(table: DataFrame, key: tuple[str, ...], count: int = 3) -> list[DataFrame]:
     """All rows of a table that records no arrival times, dealt out evenly by their key."""
     hand = F.pmod(F.xxhash64(*key), F.lit(count))
     return [table.where(hand == number) for number in range(count)]

@@ -98,7 +98,7 @@ def _feed(random: Random, changes: list[tuple]) -> list[tuple]:
     days = [date(2025, 12, 31) + timedelta(days) for days in (0, 1, 2, 31, 32, 59, 100)]
     rows = []
     for update_id, change in enumerate(changes):
-        arrival = datetime(2026, 4, 15, tzinfo=UTC) + timedelta(hours=update_id)
+        arrival = datetime(2026, 4, 15, tzinfo=UTC) + timedelta(days=update_id)
         rows += [(update_id, random.choice(days), arrival, *change)] * random.choice([1, 1, 2])
     return rows
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from decimal import Decimal
 
 import pytest
 
@@ -16,15 +17,20 @@ from tests.support import assert_as_stated, stated, write_catalog
 
 @pytest.fixture(scope="module")
 def lopsided(awkward, tmp_path_factory) -> str:
-    """The awkward catalog with two much-copied credits, a long series and a cast of 600."""
+    """The awkward catalog with two much-copied credits, a long series and casts of 600."""
     rated = stated("rating_rows", awkward).filter("genres IS NOT NULL")
     episode, series = min(rated.select("sk_episode, sk_title").fetchall())
     tables = awkward_tables()
     for tconst in (episode, series):
         tables["title_principals"] += [(tconst, 99, "nm1", "actor", None, '["A","B"]')] * 1500
+    crowded = [series, *(f"tt_more{number}" for number in range(3))]
     tables["title_principals"] += [
-        (series, 100 + number, f"nm{number}", "actor", None, None) for number in range(600)
+        (tconst, 100 + number, f"nm{number}", "actor", None, None)
+        for place, tconst in enumerate(crowded)
+        for number in range(600)
+        if place < 2 or number % 2 == place % 2
     ]
+    tables["title_ratings"] += [(tconst, Decimal("7.0"), 60_000) for tconst in crowded[1:]]
     tables["title_episode"] += [(f"tt_more{number}", series, "1", "1") for number in range(900)]
     return write_catalog(tmp_path_factory.mktemp("lopsided"), tables)
 
@@ -39,7 +45,9 @@ def large_table_plans(settings, monkeypatch):
 
 @pytest.mark.usefixtures("large_table_plans")
 def test_results_do_not_depend_on_the_plan(spark, lopsided):
-    assert len(joins.hot_values(open_catalog(spark, lopsided)["title_principals"], "tconst")) == 2
+    credits = open_catalog(spark, lopsided)["title_principals"]
+    hot = credits.groupBy("tconst").count().where(f"count >= {joins.HOT_KEY_ROWS}").collect()
+    assert hot and set(joins.hot_values(credits, "tconst")) == set(dict(hot))
     names = [
         "fact_participations",
         "fact_ratings",
@@ -52,6 +60,7 @@ def test_results_do_not_depend_on_the_plan(spark, lopsided):
         "collab_genre_stats",
         "collab_network_edges",
         "prolific_collaborators",
+        "high_impact_collaborations",
         "cascade_title_deletes",
         "market_report",
     ]

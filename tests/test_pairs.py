@@ -64,6 +64,14 @@ def test_strongest_pairs(shared, limit):
     assert_rows(shared.strongest(limit), [row for rows in ranked.values() for row in rows[:limit]])
 
 
+def test_only_pairs_of_a_single_minor_group_are_passed_over(shared):
+    everything = {tuple(row) for row in shared.meetings.collect()}
+    kept = shared.meetings_that_matter(minor="group_id != 't11'").collect()
+    assert len(set(kept)) == len(kept) and everything.issuperset(kept)
+    for genre, title, *pair in everything.difference(kept):
+        assert title != "t11" and EXPECTED[genre, *pair] == 1
+
+
 def test_frequencies(shared):
     expected = Counter((genre, count) for (genre, _, _), count in EXPECTED.items())
     assert_rows(shared.frequencies(), [(*key, pairs) for key, pairs in expected.items()])

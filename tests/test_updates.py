@@ -46,8 +46,8 @@ def test_a_commit_without_its_marker_is_invisible_and_done_again(spark, tmp_path
 
 def test_deliveries_hold_every_row_once_in_order_of_arrival(spark, awkward):
     feed = open_catalog(spark, awkward)["rating_updates"]
-    parts = [part.collect() for part in by_arrival(feed, count=4).values()]
-    assert len(parts) == 4
+    parts = [part.collect() for part in by_arrival(feed, "month").values()]
+    assert len(parts) == 9
     assert_rows([row for part in parts for row in part], feed.collect())
     arrivals = [time for part in parts for time in sorted(row.received_at for row in part)]
     assert arrivals == sorted(arrivals)
