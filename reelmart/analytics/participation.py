@@ -54,23 +54,29 @@ def top_active_people(views: Views, limit: int = 10) -> DataFrame:
     )
 
 
+def _per_series(views: Views, *series_columns: str) -> DataFrame:
+    """Each person's ``participations`` in each series, and whether it ``is_known`` for them."""
+    key = ["sk_title", "sk_person"]
+    counts = _participations_by(views.participations, [*key, *series_columns], "participations")
+    return counts.join(views.known_for.withColumn("is_known", F.lit(True)), key, "left")
+
+
 def top_active_known_titles(views: Views, limit: int = 10) -> DataFrame:
     """The named series that the most active people are known for."""
-    counts = _participations_by(views.participations, ["sk_person"], "total_participations")
-    leaders = counts.orderBy(F.desc("total_participations"), "sk_person").limit(limit)
-    return (
-        leaders.join(views.known_titles, "sk_person")
-        .join(views.series.where("primary_title IS NOT NULL"), "sk_title")
-        .join(views.people, "sk_person", "left")
-        .select(
-            "sk_person",
-            *_PERSON_DETAILS,
-            "total_participations",
-            "sk_title",
-            "title_type",
-            "primary_title",
+    # The collected series stem from the list in one source row, which bounds their number.
+    known = "collect_list(struct(sk_title, title_type, primary_title))"
+    people = (
+        _per_series(views, "title_type", "primary_title")
+        .groupBy("sk_person")
+        .agg(
+            F.expr("sum(participations) AS total_participations"),
+            F.expr(f"{known} FILTER (WHERE is_known AND primary_title IS NOT NULL) AS known"),
         )
     )
+    leaders = people.orderBy(F.desc("total_participations"), "sk_person").limit(limit)
+    return leaders.join(views.people, "sk_person", "left").select(
+        "sk_person", *_PERSON_DETAILS, "total_participations", F.inline("known")
+    )
 
 
 def top_credited_by_type(
@@ -124,9 +130,15 @@ def runtime_leaders(views: Views, limit: int = 20) -> DataFrame:
 
 
 def _known_and_actual(views: Views) -> DataFrame:
-    known = views.known_titles.groupBy("sk_person").agg(F.count("*").alias("known_title_count"))
-    actual = _participations_by(views.participations, ["sk_person"], "actual_participation_count")
-    return known.join(actual, "sk_person")
+    return (
+        _per_series(views)
+        .groupBy("sk_person")
+        .agg(
+            F.count("is_known").alias("known_title_count"),
+            F.sum("participations").alias("actual_participation_count"),
+        )
+        .where("known_title_count > 0")
+    )
 
 
 def _best_known(people: DataFrame, limit: int) -> DataFrame:

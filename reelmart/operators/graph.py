@@ -110,9 +110,31 @@ def weighted_page_rank(
 
 def _plurality(votes: DataFrame, voters: list[str]) -> DataFrame:
     """Each voter's most frequent ``label``, the smallest on ties, and its number of ``votes``."""
-    tally = votes.groupBy(*voters, "label").agg(F.expr("-count(*) AS fewer"))
-    best = tally.groupBy(*voters).agg(F.expr("min(struct(fewer, label)) AS best"))
-    return best.selectExpr(*voters, "best.label", "-best.fewer AS votes")
+    tally = votes.groupBy(*voters, "label").count()
+    return tally.groupBy(*voters).agg(
+        F.expr("min(struct(-count, label)).label AS label"), F.max("count").alias("votes")
+    )
+
+
+def _labelled(seats: DataFrame, moves: DataFrame | None, group: list[str]) -> DataFrame:
+    """Add the ``label`` that each seat's group holds: its own id until it has moved."""
+    if moves is None:
+        return seats.selectExpr("*", "group_id AS label")
+    moved = join_lookup(seats, moves, group, "left")
+    return moved.selectExpr(*seats.columns, "coalesce(label, group_id) AS label")
+
+
+def _move_groups(seats: DataFrame, person: list[str], group: list[str]) -> DataFrame:
+    """The label that each group ``held``, and the ``label`` that its members now vote for."""
+    brought = join_lookup(
+        seats.withColumnRenamed("label", "held"), _plurality(seats, person), person
+    )
+    # A member who has a label from this group alone would only echo it.
+    tally = brought.groupBy(*group, "held", "label").agg(
+        F.expr("count_if(has_say AND (label != held OR votes > 1)) AS backers")
+    )
+    winner = "min(struct(-backers, label)) FILTER (WHERE backers >= 2)"
+    return tally.groupBy(*group, "held").agg(F.expr(f"coalesce(({winner}).label, held) AS label"))
 
 
 def communities(
@@ -146,27 +168,10 @@ def communities(
             *group, "member", f"groups <= round({busy_factor} * typical, 6) AS has_say"
         )
     )
-
-    def labelled(rows: DataFrame, moves: DataFrame | None) -> DataFrame:
-        if moves is None:
-            return rows.selectExpr("*", "group_id AS label")
-        moved = rows.join(moves, group, "left")
-        return moved.selectExpr(*rows.columns, "coalesce(label, group_id) AS label")
-
     moves = None
     for _ in range(max_iterations):
-        seated = labelled(seats, moves)
-        brought = join_lookup(
-            seated.withColumnRenamed("label", "held"), _plurality(seated, person), person
-        )
-        tally = brought.groupBy(*group, "held", "label").agg(
-            F.expr("-count_if(has_say AND (label != held OR votes > 1)) AS fewer")
-        )
-        winner = "min(struct(fewer, label)) FILTER (WHERE fewer <= -2)"
-        chosen = F.expr(f"coalesce(({winner}).label, held) AS label")
-        moves, moving = materialize_measuring(
-            tally.groupBy(*group, "held").agg(chosen), "avg(int(label != held))"
-        )
+        voted = _move_groups(_labelled(seats, moves, group), person, group)
+        moves, moving = materialize_measuring(voted, "avg(int(label != held))")
         if moving <= tolerance:
             break
-    return _plurality(labelled(shared, moves), person).join(activity, person)
+    return _plurality(_labelled(shared, moves, group), person).join(activity, person)

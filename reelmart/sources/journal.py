@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote, unquote
+
 from pyspark.sql import SparkSession
 
 from reelmart.sources import storage
@@ -31,7 +33,8 @@ class Journal:
             run = f"{int(number) + 1:08d}-{inputs}"
         self._spark = spark
         self._folder = f"{folder}/{run}"
-        self._notes = dict(name.split("=") for name in storage.list_names(spark, self._folder))
+        markers = (name.partition("=") for name in storage.list_names(spark, self._folder))
+        self._notes = {unquote(step): note for step, _, note in markers}
 
     def __contains__(self, step: str) -> bool:
         return step in self._notes
@@ -42,7 +45,7 @@ class Journal:
 
     def record(self, step: str, note: str = "done") -> None:
         """Record that a step is over."""
-        storage.write_marker(self._spark, f"{self._folder}/{step}={note}")
+        storage.write_marker(self._spark, f"{self._folder}/{quote(step, safe='')}={note}")
         self._notes[step] = note
 
     def __enter__(self) -> Journal:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from contextlib import closing
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.sources import storage
+
 BATCH_SIZE = 25_000
 
 
@@ -48,25 +51,39 @@ def _backquoted(name: str) -> str:
 
 
 class CatalogTarget(Target):
-    """Parquet tables in a database of the session's catalog, which is created if it is absent."""
+    """Parquet tables in a database of the session's catalog, which is created if it is absent.
+
+    Each table has an explicit path, because Spark would refuse to create a managed table over
+    the files that a stopped write left behind.
+    """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
-        self.address = database
-        create = f"CREATE DATABASE IF NOT EXISTS {_backquoted(database)}"
+        self._database = _backquoted(database)
+        create = f"CREATE DATABASE IF NOT EXISTS {self._database}"
         if location is None:
             spark.sql(create)
         else:
-            spark.sql(create + " LOCATION {location}", location=location)
+            spark.sql(create + " LOCATION {folder}", folder=storage.qualified(spark, location))
+        self.address = unquote(spark.catalog.getDatabase(self._database).locationUri)
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            self._register_stored_tables()
+
+    def _register_stored_tables(self) -> None:
+        """Find the tables of earlier applications, which a catalog without metastore forgets."""
+        for table in set(storage.list_names(self.spark, self.address)) - set(self.table_names()):
+            if storage.exists(self.spark, f"{self.address}/{table}/_SUCCESS"):
+                path = f"{self.address}/{table}"
+                self.spark.catalog.createTable(self._qualified(table), path, "parquet")
 
     def _qualified(self, table: str) -> str:
-        return f"{_backquoted(self.address)}.{_backquoted(table)}"
+        return f"{self._database}.{_backquoted(table)}"
 
     def __contains__(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(table))
 
     def table_names(self) -> list[str]:
-        listed = self.spark.sql(f"SHOW TABLES IN {_backquoted(self.address)}").collect()
+        listed = self.spark.sql(f"SHOW TABLES IN {self._database}").collect()
         return sorted(table.tableName for table in listed if not table.isTemporary)
 
     def read(self, table: str) -> DataFrame:
@@ -76,10 +93,11 @@ class CatalogTarget(Target):
         return self.read(table).count()
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="overwrite")
+        path = f"{self.address}/{table}"
+        rows.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(table), format="parquet", mode="append")
+        rows.write.saveAsTable(self._qualified(table), "parquet", "append")
 
 
 class JdbcTarget(Target):

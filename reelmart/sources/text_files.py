@@ -84,8 +84,6 @@ def write_files(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FIL
 
 
 def _source_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(root)
     paths: dict[str, list[str]] = {}
     for entry in storage.list_names(spark, root):
         named = _SOURCE_ENTRY.match(entry)
@@ -143,7 +141,12 @@ def read_files(spark: SparkSession, root: str, line_end: str = "\n") -> DataFram
 
 
 def open_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The raw lines at a path: a Parquet table of lines, or a folder of export files."""
+    """The raw lines at a path: a Parquet table of lines, or a folder of export files.
+
+    A folder without any export is taken for a mistake, because loading it would empty every table.
+    """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(FEED_SCHEMAS["dump_lines"]).parquet(path)
+    if not _source_paths(spark, path):
+        raise FileNotFoundError(f"no export files in {path}")
     return read_files(spark, path)

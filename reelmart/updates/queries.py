@@ -67,6 +67,6 @@ def refresh_series_performance(
     star = derive(catalog, "fact_series_performance", "dim_episode")
     snapshot = SeasonSnapshot(spark, work_dir or new_folder(spark, "snapshot"))
     snapshot.start(star["fact_series_performance"], catalog["title_ratings"])
-    for label, delivery in by_arrival(catalog["rating_updates"], count=1).items():
+    for label, delivery in by_arrival(catalog["rating_updates"], period="year").items():
         snapshot.apply(label, delivery, star["dim_episode"], catalog["title_basics"])
     return snapshot.read()

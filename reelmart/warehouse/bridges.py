@@ -42,13 +42,12 @@ def bridge_profession_group(
     )
 
 
-def known_titles(name_basics: DataFrame, casts: DataFrame) -> DataFrame:
-    """The pairs of ``sk_title`` and ``sk_person`` in ``casts`` that the person is known for."""
-    claimed = name_basics.select(
+def known_for(name_basics: DataFrame) -> DataFrame:
+    """Each ``sk_title`` that a ``sk_person`` is listed as known for, credited or not."""
+    return name_basics.select(
         F.explode(list_items("known_for_titles")).alias("sk_title"),
         F.col("nconst").alias("sk_person"),
     )
-    return claimed.join(casts, ["sk_title", "sk_person"], "left_semi")
 
 
 def bridge_kwn_titles(name_basics: DataFrame, dim_filter: DataFrame) -> DataFrame:
@@ -56,7 +55,8 @@ def bridge_kwn_titles(name_basics: DataFrame, dim_filter: DataFrame) -> DataFram
 
     The rows come sorted by person, so a lookup in the stored table skips most of each file.
     """
-    known = materialize(known_titles(name_basics, dim_filter))
+    credited = known_for(name_basics).join(dim_filter, ["sk_title", "sk_person"], "left_semi")
+    known = materialize(credited)
     titles = known.select("sk_title").distinct()
     groups = with_surrogate_key(titles, "sk_title", "sk_kwn_title_group", "kwn_t_grp_")
     # A person's rows stem from the list in one source row, which bounds the window.

@@ -55,8 +55,9 @@ class Views(ABC):
 
     @property
     @abstractmethod
-    def known_titles(self) -> DataFrame:
-        """Each ``sk_person`` with each ``sk_title`` that they are known for and credited on."""
+    def known_for(self) -> DataFrame:
+        """Each ``sk_person`` with each ``sk_title`` that they are known for, at least with the
+        series on which they are credited."""
 
     @property
     @abstractmethod
@@ -129,8 +130,8 @@ class CatalogViews(Views):
         return on_series.withColumn("participation_count", characters)
 
     @view
-    def known_titles(self) -> DataFrame:
-        return bridges.known_titles(self.catalog["name_basics"], self.casts())
+    def known_for(self) -> DataFrame:
+        return bridges.known_for(self.catalog["name_basics"])
 
     @view
     def seasons(self) -> DataFrame:
@@ -208,7 +209,7 @@ class StarViews(Views):
         return join_lookup(roles, self.series, ["sk_title"], hot=hot_values(roles, "sk_title"))
 
     @view
-    def known_titles(self) -> DataFrame:
+    def known_for(self) -> DataFrame:
         return self.silver["bridge_kwn_titles"].select("sk_title", "sk_person")
 
     @view

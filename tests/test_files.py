@@ -13,7 +13,7 @@ from reelmart.plans import ingest
 from reelmart.sources.csv_files import write_csv
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.tables import open_catalog
-from reelmart.sources.text_files import data_lines, read_files, write_files
+from reelmart.sources.text_files import data_lines, open_lines, read_files, write_files
 from tests.awkward import NAMES
 from tests.support import accepted_tables, assert_rows
 
@@ -57,9 +57,10 @@ def test_compressed_exports_with_dotted_names_and_other_headers(spark, tmp_path)
     assert bronze["title_crew"].isEmpty()
 
 
-def test_a_missing_raw_folder_is_an_error(spark, tmp_path):
+@pytest.mark.parametrize("folder", ["absent", "."])
+def test_a_raw_folder_without_exports_is_an_error(spark, tmp_path, folder):
     with pytest.raises(FileNotFoundError):
-        read_files(spark, str(tmp_path / "absent"))
+        open_lines(spark, str(tmp_path / folder))
 
 
 def test_a_repeated_checked_load_holds_each_accepted_line_once(spark, awkward, tmp_path):

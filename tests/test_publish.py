@@ -92,6 +92,16 @@ def test_a_torn_append_is_reported_instead_of_repeated(silver, target, monkeypat
     assert target.row_count("second") == 4
 
 
+def test_a_new_application_finds_stored_tables_and_writes_over_torn_ones(spark, silver, tmp_path):
+    location = tmp_path / "two words"
+    (location / "second" / "_temporary").mkdir(parents=True)
+    for _ in range(2):
+        target = CatalogTarget(spark, f"test_{uuid4().hex}", str(location))
+        publish(silver, target, MANIFEST)
+    assert_rows(inventory(target), [("first_table", 6), ("second", 6)])
+    assert spark.read.parquet(str(location / "second")).count() == 6
+
+
 def test_a_half_written_entry_fails_the_job(silver, target, tmp_path):
     (tmp_path / "silver" / "absent.parquet" / "_temporary").mkdir(parents=True)
     with pytest.raises(IncompleteTableError):
