@@ -21,8 +21,8 @@ def top(rows: DataFrame, order: Ordering, limit: int, rank: str = "rank_no") ->
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Ordering, limit: int) -> DataFrame:
     """The first rows of every group by a total order, with ``rank_no`` from 1.
 
-    Spark applies the limit on both sides of the shuffle (``WindowGroupLimit``), so a group's
-    task receives at most ``limit`` rows from each input partition.
+    Spark applies a limit of up to 1,000 on both sides of the shuffle (``WindowGroupLimit``), so a
+    group's task receives at most ``limit`` rows from each input partition.
     """
     if not group:
         return top(rows, order, limit)

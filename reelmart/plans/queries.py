@@ -1,7 +1,7 @@
 """The multi-step jobs as queries over a folder of catalog tables.
 
-Each works in ``work_dir``, by default a new folder under ``spark.checkpoint.dir``, and returns
-the job's own account of what it wrote.
+Each works in a new folder under ``spark.checkpoint.dir`` unless it is given a ``work_dir``, and
+returns the job's own account of what it wrote.
 """
 
 from __future__ import annotations

@@ -25,10 +25,12 @@ class _Commit(NamedTuple):
 class IncrementalTable:
     """A base and later commits, each in a folder of its own, for one writer at a time.
 
-    A commit replaces all rows of the keys that it holds; without a ``key`` it only adds rows.
-    It counts once its marker file exists, so a stop leaves the last complete state readable, and
-    its label tells a restarted job that the work is done. After ``compact_after`` commits, a keyed
-    table's current rows become a new base. Older folders are left to the storage's retention rules.
+    A commit replaces all rows of the keys that it holds. In an ``additive`` table its values are
+    added to theirs instead, and without a ``key`` it only adds rows.
+
+    A commit counts once its marker file exists, so a stop leaves the last complete state readable,
+    and its label tells a restarted job that the work is done. After ``compact_after`` commits, a
+    keyed table's current rows become a new base. Older folders are left to retention rules.
     """
 
     def __init__(
@@ -37,6 +39,7 @@ class IncrementalTable:
         root: str,
         schema: str,
         key: Sequence[str] = (),
+        additive: bool = False,
         compact_after: int = 24,
     ) -> None:
         self.spark = spark
@@ -44,6 +47,7 @@ class IncrementalTable:
         self.key = list(key)
         self.columns = StructType.fromDDL(schema).names
         self._schema = schema
+        self._additive = additive
         self._compact_after = compact_after
 
     def _commits(self) -> list[_Commit]:
@@ -80,7 +84,10 @@ class IncrementalTable:
         if not live:
             return literal_rows(self.spark, [], self._schema)
         rows = self._scan(live)
-        if self.key and len(live) > 1:
+        if self._additive and len(live) > 1:
+            values = [name for name in self.columns if name not in self.key]
+            rows = rows.groupBy(*self.key).agg(*[F.sum(name).alias(name) for name in values])
+        elif self.key and len(live) > 1:
             newest = self._scan(live[1:]).groupBy(*self.key).agg(F.max("commit_no").alias("newest"))
             rows = rows.join(newest, self.key, "left").where("newest IS NULL OR commit_no = newest")
         return rows.select(*self.columns)

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import join_lookup
@@ -63,8 +62,8 @@ class CollaborationCounts:
     """Keeps the number of series that each two people share current.
 
     A batch stores the cast members that are new, pairs them with each other and with the stored
-    members of their casts, and rewrites only the pairs whose count has grown. Both writes carry
-    the batch's number, so a replayed batch skips what it has already done.
+    members of their casts, and adds those pairs to the pair table without reading it. Both writes
+    carry the batch's number, so a replayed batch skips what it has already done.
     """
 
     def __init__(self, catalog: TableFolder, root: str) -> None:
@@ -77,6 +76,7 @@ class CollaborationCounts:
             f"{root}/pairs",
             "person1_id string, person2_id string, shared_titles_count bigint",
             ["person1_id", "person2_id"],
+            additive=True,
         )
 
     def apply(self, credits: DataFrame, batch_no: int) -> None:
@@ -86,15 +86,14 @@ class CollaborationCounts:
             return
         known = self.casts.read(before=label)
         arrived = credits.selectExpr("tconst AS sk_title", "nconst AS sk_person").distinct()
-        members = join_lookup(arrived, self._series, ["sk_title"], "left_semi")
-        self.casts.commit(label, members.join(known, self.casts.columns, "left_anti"))
         with short_lived_intermediates(self._spark):
+            members = materialize(join_lookup(arrived, self._series, ["sk_title"], "left_semi"))
+            # A semi-join lets a small batch be broadcast, so the stored casts are not shuffled.
+            repeated = known.join(members, self.casts.columns, "left_semi")
+            self.casts.commit(label, members.join(repeated, self.casts.columns, "left_anti"))
             added = added_pairs(self.casts.changes(label), known, ["sk_title"], "sk_person")
-            gains = added.groupBy("member1", "member2").count().toDF(*self.pairs.key, "gain")
-            totals = gains.join(self.pairs.read(), self.pairs.key, "left").withColumn(
-                "shared_titles_count", F.expr("coalesce(shared_titles_count, 0) + gain")
-            )
-            self.pairs.commit(label, totals)
+            gains = added.groupBy("member1", "member2").count()
+            self.pairs.commit(label, gains.toDF(*self.pairs.columns))
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume following the credits."""

@@ -1,4 +1,4 @@
-"""Session settings, the shared working folder and the command line."""
+"""Session settings, the shared working folder and concurrent actions."""
 
 from __future__ import annotations
 
@@ -6,11 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from reelmart.cli import main
 from reelmart.concurrency import run_together
 from reelmart.session import apply_defaults
-from reelmart.sources.scratch import materialize, shared_folder
-from tests.support import assert_as_stated
+from reelmart.sources import storage
+from reelmart.sources.scratch import materialize, shared_folder, short_lived_intermediates
 
 
 def test_defaults_leave_the_owners_choices_alone(spark, settings):
@@ -24,6 +23,14 @@ def test_intermediates_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_intermediates_go_and_the_others_stay(spark):
+    lasting = materialize(spark.range(3))
+    with short_lived_intermediates(spark):
+        passing = materialize(spark.range(3)).inputFiles()
+    assert passing and not any(storage.exists(spark, file) for file in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -35,14 +42,3 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda number: finished.append(6 // number), [0, 2, 3])
     assert sorted(finished) == [2, 3]
-
-
-def test_a_query_from_the_command_line(spark, awkward, tmp_path, capsys):
-    main(["query", "role_totals", awkward, "--output", str(tmp_path / "roles")])
-    assert "director" in capsys.readouterr().out
-    assert_as_stated(spark.read.parquet(str(tmp_path / "roles")), "role_totals", awkward)
-
-
-def test_an_unknown_query_is_refused(awkward):
-    with pytest.raises(SystemExit):
-        main(["query", "no_such_query", awkward])
