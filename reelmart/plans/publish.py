@@ -63,7 +63,7 @@ def _load_once(
     """Load one entry so that a stop at any point, and a restart, double no row.
 
     The table's size is recorded first. An append is all or nothing, so on a restart the present
-    size tells whether it happened. A table that was empty is simply written again.
+    size tells whether it happened. A table that is new or being replaced is just written again.
     """
     step = f"{entry}.rows_before"
     if step not in journal:
@@ -78,6 +78,7 @@ def _load_once(
     if found != expected:
         raise PublishError(f"{table} holds {found} rows after loading {entry}, not {expected}")
     journal.record(f"{entry}.rows_after", str(found))
+    _log.info("Loaded %d rows into %s", size, table)
 
 
 def publish(
@@ -100,6 +101,8 @@ def publish(
     finished_build(spark, silver_dir)
     silver = open_silver(spark, silver_dir)
     present = {entry: silver[entry] for entry in tables if silver.has_files(entry)}
+    for entry in sorted(tables.keys() - present.keys()):
+        _log.warning("Skipped %s, which has no files", silver.path(entry))
     sizes = row_counts(present)
     job = hashlib.sha256(repr((target.address, sorted(tables.items()), mode)).encode())
     inputs = storage.fingerprint(spark, [silver.path(entry) for entry in present])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -16,6 +17,8 @@ from reelmart.sources import storage
 
 _COMPACTED = "_compacted"
 
+_log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     number: int
@@ -52,7 +55,8 @@ class IncrementalTable:
 
     def _commits(self) -> list[_Commit]:
         markers = storage.list_names(self.spark, f"{self.root}/_commits")
-        return [_Commit(int(name[:10]), name[11:]) for name in markers]
+        parts = (name.split("-", 1) for name in markers)
+        return [_Commit(int(number), label) for number, label in parts]
 
     def _live(self, before: str | None = None) -> list[_Commit]:
         """The newest base and the commits that follow it."""
@@ -74,6 +78,7 @@ class IncrementalTable:
         number = max((commit.number for commit in self._commits()), default=-1) + 1
         rows.select(*self.columns).write.parquet(f"{self.root}/commit_no={number}", "overwrite")
         storage.write_marker(self.spark, f"{self.root}/_commits/{number:010d}-{label}")
+        _log.info("Committed %s to %s", label, self.root)
 
     def __contains__(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits())
@@ -102,6 +107,7 @@ class IncrementalTable:
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label):
             raise ValueError(f"a label must be usable as a file name: {label!r}")
         if label in self:
+            _log.info("Skipped %s, which %s already holds", label, self.root)
             return
         self._write(label, rows)
         if self.key and len(self._live()) > self._compact_after:

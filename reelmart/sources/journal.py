@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,8 @@ from reelmart.sources import storage
 
 _CLOSED = "_closed"
 
+_log = logging.getLogger(__name__)
+
 
 def last_run(spark: SparkSession, folder: str) -> tuple[str, bool] | None:
     """The name of the newest run recorded in the folder and whether it reached its end."""
@@ -49,7 +52,9 @@ class Journal:
         self._notes[step] = note
 
     def __enter__(self) -> Journal:
-        if "opened" not in self:
+        if "opened" in self:
+            _log.info("Resuming the run %s", self._folder)
+        else:
             self.record("opened")
         return self
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from reelmart.session import apply_defaults
 from reelmart.sources import storage
 from reelmart.sources.schemas import CATALOG_SCHEMAS
 
+_log = logging.getLogger(__name__)
+
 
 class IncompleteTableError(RuntimeError):
     """A table is needed whose write has not finished."""
@@ -59,7 +62,9 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table with the rows, and return what was stored."""
-        rows.write.parquet(self.path(name), mode="overwrite", compression="snappy")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self.path(name), mode="overwrite", compression="snappy")
+        _log.info("Wrote %s", self.path(name))
         self._opened[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._opened[name]
 

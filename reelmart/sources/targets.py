@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from contextlib import closing
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.sources import storage
+from reelmart.sources.scratch import materialize
 
 BATCH_SIZE = 25_000
 
@@ -153,20 +154,30 @@ class JdbcTarget(Target):
         counted = f"(SELECT COUNT(*) AS row_count FROM {self._qualified(table)}) counted"
         return int(self._select(counted).first()[0])
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        self._insert(self._qualified(table), rows, "overwrite")
+    @contextmanager
+    def _staged(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """Load the rows into a new staging table, and give the statement that moves them on.
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        # Tasks commit one by one, so they fill a new staging table that one statement then moves.
-        staging = f"staging_{uuid4().hex}"
+        Tasks commit one by one, and one whose executor is lost after its commit runs again. The
+        rows are therefore numbered beforehand, and the one atomic statement takes each once.
+        """
+        staging = self._qualified(f"staging_{uuid4().hex}")
+        numbered = materialize(rows.withColumn("staged_row_id", F.monotonically_increasing_id()))
         columns = ", ".join(self._quote(name) for name in rows.columns)
         try:
-            self._insert(self._qualified(staging), rows, "errorifexists")
-            if self.row_count(staging) != rows.count():
-                raise RuntimeError(f"a repeated task staged rows for {table} twice")
-            self._execute(
+            self._insert(staging, numbered, "errorifexists")
+            yield (
                 f"INSERT INTO {self._qualified(table)} ({columns})"
-                f" SELECT {columns} FROM {self._qualified(staging)}"
+                f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
             )
         finally:
-            self._execute(f"DROP TABLE IF EXISTS {self._qualified(staging)}")
+            self._execute(f"DROP TABLE IF EXISTS {staging}")
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        with self._staged(table, rows) as move:
+            self._insert(self._qualified(table), rows.limit(0), "overwrite")
+            self._execute(move)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        with self._staged(table, rows) as move:
+            self._execute(move)

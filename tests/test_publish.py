@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+import duckdb
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -116,32 +117,29 @@ def test_appends_match_columns_by_name_and_refuse_others(spark, target):
     assert_rows(target.read("mixed_case"), ROWS * 2)
 
 
-@pytest.fixture
-def database(spark, monkeypatch):
-    """A JDBC target that records its writes and statements in ``calls`` and connects nowhere."""
+def test_database_writes_are_batched_and_unharmed_by_repeated_tasks(spark, monkeypatch):
+    """DuckDB stands in for the far side of the connection, and every task commits twice."""
+    database = duckdb.connect()
+    options_used = []
+
+    def insert_twice(writer, url, relation, mode, options):
+        options_used.append(options)
+        database.register("sent", writer._df.toArrow())
+        database.execute(f"CREATE OR REPLACE TABLE {relation} AS FROM sent UNION ALL FROM sent")
+        database.unregister("sent")
+
     # The address and the user are made up for the test.
-    target = JdbcTarget(spark, "jdbc:postgresql://example.invalid/shows", {"user": "loader"})
-    target.calls = []
-    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda _, url, *call: target.calls.append(call))
-    monkeypatch.setattr(target, "_execute", lambda *statements: target.calls.append(statements))
-    return target
-
-
-def test_a_database_append_is_staged_in_batches(spark, database, monkeypatch):
-    monkeypatch.setattr(database, "row_count", lambda table: len(ROWS))
-    database.append("people", literal_rows(spark, ROWS, SCHEMA))
-    (staging, _, options), (move,), (drop,) = database.calls
-    assert options == {"user": "loader", "batchsize": "25000", "numPartitions": "8"}
-    columns = '"no", "name"'
-    assert move == f'INSERT INTO "public"."people" ({columns}) SELECT {columns} FROM {staging}'
-    assert drop == f"DROP TABLE IF EXISTS {staging}"
-
-
-def test_rows_staged_twice_never_reach_the_database_table(spark, database, monkeypatch):
-    monkeypatch.setattr(database, "row_count", lambda table: len(ROWS) + 1)
-    with pytest.raises(RuntimeError):
-        database.append("people", literal_rows(spark, ROWS, SCHEMA))
-    assert not any("people" in call[0] for call in database.calls)
+    target = JdbcTarget(spark, "jdbc:postgresql://example.invalid/db", {"user": "loader"}, "main")
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
+    monkeypatch.setattr(target, "_execute", database.execute)
+    rows = literal_rows(spark, ROWS, SCHEMA)
+    target.replace("people", rows)
+    target.replace("people", rows)
+    target.append("people", rows.select("name", "no"))
+
+    assert_rows(database.sql("FROM people").fetchall(), ROWS * 2)
+    assert database.sql("SHOW TABLES").fetchall() == [("people",)]
+    assert options_used[0] == {"user": "loader", "batchsize": "25000", "numPartitions": "8"}
 
 
 def test_the_whole_run_restarts_after_its_finished_stages(awkward, target, tmp_path, monkeypatch):
