@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import rounded_ratio
 from reelmart.operators.distributions import histogram, quantile, with_running_counts
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.pairs import SharedGroups
 from reelmart.operators.ranking import top
 from reelmart.sources.scratch import materialize
@@ -55,13 +55,11 @@ def strongest_collaborations(views: Views, limit: int = 30) -> DataFrame:
 def high_impact_collaborations(views: Views, min_votes: int = 100_000) -> DataFrame:
     """The pairs whose shared episodes drew at least so many votes, with their mean rating."""
     details = ["sk_title", "num_votes", "rating_tenths"]
-    credits = views.episode_credits.select("sk_episode", "sk_person", *details)
-    credited = materialize(credits.distinct())
-    # No pair can draw more votes than either person does, which rules most people out.
-    reach = credited.groupBy("sk_person").agg(F.expr("sum(greatest(num_votes, 0)) AS votes"))
-    eligible = join_lookup(
-        credited, reach.where(F.col("votes") >= min_votes), ["sk_person"], "left_semi"
-    )
+    credits = materialize(views.episode_credits.select("sk_episode", "sk_person", *details))
+    # No pair can draw more votes than all credits of either person, which rules most people out.
+    reach = credits.groupBy("sk_person").agg(F.expr("sum(greatest(num_votes, 0D)) AS votes"))
+    popular, busy = reach.where(F.col("votes") >= min_votes), hot_values(credits, "sk_person")
+    eligible = join_lookup(credits, popular, ["sk_person"], "left_semi", busy).distinct()
     shared = SharedGroups(eligible, "sk_episode", "sk_person", details=details)
     per_series = (
         shared.meetings_that_matter(minor=f"num_votes < {min_votes}")

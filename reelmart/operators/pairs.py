@@ -136,6 +136,9 @@ class SharedGroups:
         self.members = materialize(
             members.selectExpr(*scope, f"{group} AS group_id", *details, f"{member} AS member")
         )
+        # Joins would add these filters to some readers only, who could then share no shuffle.
+        for name in self.members.columns:
+            self.members = self.members.where(f"{name} IS NOT NULL")
         self._group = ["group_id", *details]
         self._keys = [*scope, *self._group]
         self._pair = [*scope, "member1", "member2"]
