@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.joins import join_lookup
-from reelmart.sources.scratch import materialize, materialize_measuring
+from reelmart.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
@@ -45,8 +45,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         merges.append(merged)
         between = look_up(look_up(links, "one", merged, "a"), "other", merged, "b").where("a != b")
         ordered = between.selectExpr("least(a, b) AS one", "greatest(a, b) AS other")
-        links, remaining = materialize_measuring(ordered.distinct(), "count(*)")
-        if not remaining:
+        links = materialize(ordered.distinct())
+        if links.isEmpty():
             break
     labels = merges.pop()
     for earlier in reversed(merges):
@@ -87,16 +87,14 @@ def weighted_page_rank(
     totals = seats.groupBy("member").agg(
         F.expr("sum(size - 1) AS strength"), F.expr("count(*) AS groups")
     )
-    nodes, population = materialize_measuring(
-        _numbered(totals, "node", "groups", per_task), "count(*)"
-    )
+    nodes = materialize(_numbered(totals, "node", "groups", per_task))
     node = ["node", "node_parts", "strength"]
     to_groups = seats.join(nodes, "member").selectExpr(*node, "hub", "hub_parts", "1L AS weight")
     to_self = nodes.selectExpr(*node, "-1 - node AS hub", "1 AS hub_parts", "-groups AS weight")
     salts = ("pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
     links = materialize(to_groups.unionByName(to_self).selectExpr("*", *salts))
 
-    equal_share = 1 / max(population, 1)
+    equal_share = 1 / max(nodes.count(), 1)
     received = F.expr("sum(weight * value)") * damping + (1 - damping) * equal_share
     scores = nodes.select(*node, F.lit(equal_share).alias("score"))
     for iteration in range(iterations):
@@ -170,8 +168,8 @@ def communities(
     )
     moves = None
     for _ in range(max_iterations):
-        voted = _move_groups(_labelled(seats, moves, group), person, group)
-        moves, moving = materialize_measuring(voted, "avg(int(label != held))")
-        if moving <= tolerance:
+        moves = materialize(_move_groups(_labelled(seats, moves, group), person, group))
+        moved, voting = moves.selectExpr("count_if(label != held)", "count(*)").first()
+        if moved <= tolerance * voting:
             break
     return _plurality(_labelled(shared, moves, group), person).join(activity, person)

@@ -7,6 +7,7 @@ returns the job's own account of what it wrote.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,8 +53,9 @@ def ingest_source_files(
 ) -> DataFrame:
     """Lay the raw lines out as files, load these into bronze tables and profile every column."""
     work_dir = work_dir or new_folder(spark, "ingest")
-    text_files.write_files(open_catalog(spark, catalog_dir)["dump_lines"], f"{work_dir}/raw")
-    lines = text_files.read_files(spark, f"{work_dir}/raw")
+    raw_dir = f"{work_dir}/raw-{uuid4().hex}"
+    text_files.write_files(open_catalog(spark, catalog_dir)["dump_lines"], raw_dir)
+    lines = text_files.read_files(spark, raw_dir)
     return ingest.profile(ingest.load_typed(lines, f"{work_dir}/bronze"))
 
 

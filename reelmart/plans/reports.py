@@ -89,7 +89,7 @@ def _deliver(views: StarViews, gold_dir: str, outputs: Mapping[str, Output]) ->
     def write(name: str) -> tuple[str, str, int, int]:
         analysis, control, file_format = outputs[name]
         if file_format == "csv":
-            stored = write_csv(analysis(views), f"{gold.root}/{name}.csv")
+            stored = write_csv(analysis(views), gold.root, name)
         else:
             stored = gold.write(name, analysis(views))
         rows, total = stored.selectExpr("count(*)", f"coalesce(sum({control}), 0)").first()

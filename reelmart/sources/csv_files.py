@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 _FORMAT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 # The reader takes both a bare and a quoted empty field for null unless it is given another token.
-_UNUSED_NULL_TOKEN = "￿"
+_UNUSED_NULL_TOKEN = chr(0xFFFF)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -16,12 +16,13 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.csv(path, schema, multiLine=True, nullValue=_UNUSED_NULL_TOKEN, **_FORMAT)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the export at the path, and return what was stored.
+def write_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the export ``<name>.csv`` in the folder, and return what was stored.
 
     Each partition becomes a file with a header; the file names keep the order of sorted rows.
     Outer spaces are kept, which Spark's writer does not do by default.
     """
+    path = f"{folder}/{name}.csv"
     rows.write.csv(
         path,
         mode="overwrite",

@@ -22,7 +22,8 @@ LINES_PER_FILE = 1_000_000
 
 _NUMBER_FORMATS = {"int": r"\A-?[0-9]+\z", "decimal(3,1)": r"\A-?[0-9]{1,2}(\.[0-9])?\z"}
 _SOURCE_ENTRY = re.compile(r"(?:source_name=)?([a-z]+)[._]([a-z]+)\b")
-_MAX_BROADCAST_SPLITS = 2_000_000
+_NAME_INDEX = "index.parquet"
+_MAX_BROADCAST_SPLITS = 1_000_000
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -57,14 +58,17 @@ def is_well_formed(table: SourceTable) -> Column:
 
 
 def write_files(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> None:
-    """Lay a table of lines out as text files, with one folder per source.
+    """Lay a table of lines out as text files in a new folder, with one subfolder per source.
 
     A long file is cut into parts that different tasks write, each under a header of its own.
+    File names come from the data and may not be valid in a path, so a file's folder is named by
+    a digest, and a small index beside the sources keeps the names.
     """
-    place = ["source_name", "file_name", "part"]
-    body = data_lines(lines).selectExpr(
-        "source_name", "file_name", f"line_no div {lines_per_file} AS part", "line_no", "line_text"
+    place = ["source_name", "file", "part"]
+    placed = data_lines(lines).selectExpr(
+        "*", "md5(file_name) AS file", f"line_no div {lines_per_file} AS part"
     )
+    body = placed.select(*place, "line_no", "line_text")
     header = F.coalesce(
         *[
             F.when(F.col("source_name") == name, "\t".join(table.columns))
@@ -77,10 +81,11 @@ def write_files(lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FIL
         .repartition(*place)
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
         .drop("line_no")
-        .write.mode("overwrite")
-        .partitionBy(*place)
+        .write.partitionBy(*place)
         .text(root, lineSep="\n")
     )
+    names = lines.select("file_name").distinct().selectExpr("md5(file_name) AS file", "file_name")
+    names.write.parquet(f"{root}/{_NAME_INDEX}")
 
 
 def _source_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
@@ -92,16 +97,15 @@ def _source_paths(spark: SparkSession, root: str) -> dict[str, list[str]]:
     return paths
 
 
-def _original_file_name() -> Column:
-    """The name that :func:`write_files` put into the path, or else the file's own."""
-    name = F.expr(
-        "coalesce(nullif(regexp_extract(path, '/file_name=([^/]*)/part=[^/]*/[^/]*$', 1), ''),"
-        " replace(substring_index(path, '/', -1), '%25', '%2525'))"
-    )
-    # The name is escaped twice, as a partition value and as part of a URI.
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return name
+def _with_file_name(splits: DataFrame, root: str) -> DataFrame:
+    """Add the name that :func:`write_files` noted for a ``path``, or else the file's own."""
+    spark, index = splits.sparkSession, f"{root}/{_NAME_INDEX}"
+    if not storage.exists(spark, index):
+        own_name = "url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))"
+        return splits.selectExpr("*", f"{own_name} AS file_name")
+    digests = splits.withColumn("file", F.regexp_extract("path", "/file=([0-9a-f]+)/part=", 1))
+    names = spark.read.schema("file string, file_name string").parquet(index)
+    return digests.join(names, "file", "left")
 
 
 def read_files(spark: SparkSession, root: str, line_end: str = "\n") -> DataFrame:
@@ -130,12 +134,12 @@ def read_files(spark: SparkSession, root: str, line_end: str = "\n") -> DataFram
         F.expr(shift.format("ORDER BY path, start")).alias("id_shift"),
         F.expr(shift.format("PARTITION BY path ORDER BY start")).alias("no_shift"),
     )
-    shifts = broadcast_if_small(materialize(splits.drop("path", "start")), _MAX_BROADCAST_SPLITS)
-    return lines.join(shifts, "split").select(
-        F.expr("slot + id_shift AS line_id"),
+    named = materialize(_with_file_name(splits, root).drop("path", "start", "file"))
+    return lines.join(broadcast_if_small(named, _MAX_BROADCAST_SPLITS), "split").selectExpr(
+        "slot + id_shift AS line_id",
         "source_name",
-        _original_file_name().alias("file_name"),
-        F.expr("slot + no_shift AS line_no"),
+        "file_name",
+        "slot + no_shift AS line_no",
         "line_text",
     )
 

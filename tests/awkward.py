@@ -111,7 +111,7 @@ def _title_change(random: Random, title: tuple) -> tuple:
 def _dump_lines(random: Random, tables: dict[str, list[tuple]]) -> list[tuple]:
     lines = [("unknown_source", "other.tsv", line_no, "a\tb") for line_no in (1, 2)]
     for name, rows in tables.items():
-        files = {f"{name} 1+1%.tsv": ["any header"], f"{name}-b.tsv": [""]}
+        files = {f"../{name}: 1+1%.tsv": ["any header"], "é" * 300: [""]}
         for row in [*rows, *rows[:5], tuple(SOURCE_TABLES[name].columns)]:
             fields = ["\\N" if value is None else str(value).replace("\n", "\r") for value in row]
             if random.random() < 0.1:

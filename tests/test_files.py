@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import gzip
-from pathlib import Path
 
 import pytest
 
@@ -73,8 +72,8 @@ def test_a_repeated_checked_load_holds_each_accepted_line_once(spark, awkward, t
 
 def test_names_survive_a_csv_export(spark, tmp_path):
     rows = list(enumerate([*NAMES, '"', "\\", 'ends in \\"', "#hash", " ", "\\N", "a\r\nb"]))
-    path = str(tmp_path / "names.csv")
-    assert_rows(write_csv(literal_rows(spark, rows, "no int, name string").coalesce(1), path), rows)
-    with next(Path(path).glob("*.csv")).open(encoding="utf-8", newline="") as file:
+    names = literal_rows(spark, rows, "no int, name string").coalesce(1)
+    assert_rows(write_csv(names, str(tmp_path), "names"), rows)
+    with next(tmp_path.glob("names.csv/*.csv")).open(encoding="utf-8", newline="") as file:
         plain = list(csv.reader(file))
     assert plain == [["no", "name"], *([str(number), name or ""] for number, name in rows)]

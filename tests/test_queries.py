@@ -88,7 +88,7 @@ def answers(request, spark):
 
     def answer(name, catalog_dir):
         result = QUERIES[name](spark, catalog_dir)
-        return result.dtypes, result.collect(), result._jdf.queryExecution().toString()
+        return result.dtypes, result.collect(), result._jdf.queryExecution().simpleString()
 
     selected = [item.callspec.params for item in request.session.items if item.obj is test_query]
     pool = ThreadPoolExecutor(6)
