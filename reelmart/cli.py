@@ -11,10 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans import build, end_to_end, ingest, publish, reports
-from reelmart.quality.warehouse import validate
+from reelmart.quality.warehouse import PARTICIPATION_KEYS, RATING_KEYS, orphans, validate
 from reelmart.registry import QUERIES
 from reelmart.session import get_session
-from reelmart.sources.tables import open_catalog
+from reelmart.sources.tables import TableFolder, open_catalog
 from reelmart.sources.targets import BATCH_SIZE, CatalogTarget, JdbcTarget, Target
 from reelmart.sources.text_files import open_lines
 from reelmart.streaming.credits import CollaborationCounts, CreditLoad
@@ -66,6 +66,9 @@ def _build(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the keys of a stored star schema."""
+    if args.foreign_keys:
+        found = orphans(spark, args.silver, PARTICIPATION_KEYS + RATING_KEYS)
+        TableFolder(spark, args.report).write("foreign_keys", found).show(args.rows, truncate=False)
     return validate(spark, args.silver, args.report)
 
 
@@ -136,7 +139,9 @@ def _parser() -> ArgumentParser:
         "--checked", action="store_true", help="also enforce required columns, ranges and keys"
     )
     command(_build, "catalog", "silver")
-    command(_validate, "silver", "report")
+    command(_validate, "silver", "report").add_argument(
+        "--foreign-keys", action="store_true", help="also look for values without a parent"
+    )
     loading = with_target(command(_publish, "silver"))
     loading.add_argument("--manifest", help="a JSON file that maps silver tables to target tables")
     loading.add_argument("--mode", choices=["append", "replace"], default="append")

@@ -12,18 +12,20 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_ACTIONS = 16
+
 
 def run_together(
     spark: SparkSession, action: Callable[[Key], Result], keys: Iterable[Key]
 ) -> dict[Key, Result]:
-    """Run ``action`` on all keys at once, so that small jobs fill the gaps left by large ones.
+    """Run ``action`` on the keys at once, so that small jobs fill the gaps left by large ones.
 
     Every action runs to its end before the first failure is raised.
     """
     keys = list(keys)
     if len(keys) < 2:
         return {key: action(key) for key in keys}
-    with ThreadPoolExecutor(len(keys)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), key) for key in keys]
     return {key: job.result() for key, job in zip(keys, running)}
 

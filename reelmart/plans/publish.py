@@ -21,6 +21,8 @@ WRITE_MODES = ("replace", "append", "fail")
 # A manifest maps the name of a table in the silver folder to its name in the target.
 FULL_MANIFEST = {name: name for name in STAR_TABLES}
 
+_NO_TABLE = "none"
+
 _log = logging.getLogger(__name__)
 
 
@@ -58,27 +60,32 @@ def write_table(
 
 
 def _load_once(
-    target: Target, journal: Journal, entry: str, table: str, rows: DataFrame, size: int, mode: str
-) -> None:
-    """Load one entry so that a stop at any point, and a restart, double no row.
+    target: Target, journal: Journal, table: str, rows: DataFrame, size: int, mode: str
+) -> int:
+    """Load one table and return its size. A stop at any point and a restart double no row.
 
     The table's size is recorded first. An append is all or nothing, so on a restart the present
     size tells whether it happened. A table that is new or being replaced is just written again.
     """
-    step = f"{entry}.rows_before"
-    if step not in journal:
+    begun, finished = f"{table}.rows_before", f"{table}.rows_after"
+    if finished in journal:
+        return int(journal.note(finished))
+    if begun not in journal:
         appending = mode == "append" and table in target
-        journal.record(step, str(target.row_count(table) if appending else -1))
-    before = int(journal.note(step))
-    if before < 0:
+        journal.record(begun, str(target.row_count(table)) if appending else _NO_TABLE)
+    if journal.note(begun) == _NO_TABLE:
+        before = 0
         target.replace(table, rows)
-    elif target.row_count(table) == before:
-        target.append(table, rows)
-    expected, found = max(before, 0) + size, target.row_count(table)
-    if found != expected:
-        raise PublishError(f"{table} holds {found} rows after loading {entry}, not {expected}")
-    journal.record(f"{entry}.rows_after", str(found))
+    else:
+        before = int(journal.note(begun))
+        if target.row_count(table) == before:
+            target.append(table, rows)
+    found = target.row_count(table)
+    if found != before + size:
+        raise PublishError(f"{table} holds {found} rows after its load, not {before + size}")
+    journal.record(finished, str(found))
     _log.info("Loaded %d rows into %s", size, table)
+    return found
 
 
 def publish(
@@ -104,16 +111,15 @@ def publish(
     for entry in sorted(tables.keys() - present.keys()):
         _log.warning("Skipped %s, which has no files", silver.path(entry))
     sizes = row_counts(present)
-    job = hashlib.sha256(repr((target.address, sorted(tables.items()), mode)).encode())
-    inputs = storage.fingerprint(spark, [silver.path(entry) for entry in present])
+    # Replacing starts over if the files have changed. Appending must not: it would double rows.
+    paths = [silver.path(entry) for entry in present]
+    inputs = storage.fingerprint(spark, paths) if mode == "replace" else mode
+    destination = hashlib.sha256(target.address.encode()).hexdigest()[:16]
 
-    with Journal(spark, f"{silver.root}/_loads/{job.hexdigest()[:16]}", inputs) as journal:
+    with Journal(spark, f"{silver.root}/_loads/{destination}", inputs) as journal:
 
         def load(entry: str) -> int:
-            if f"{entry}.rows_after" not in journal:
-                rows, size = present[entry], sizes[entry]
-                _load_once(target, journal, entry, tables[entry], rows, size, mode)
-            return int(journal.note(f"{entry}.rows_after"))
+            return _load_once(target, journal, tables[entry], present[entry], sizes[entry], mode)
 
         loaded = run_together(spark, load, present)
 

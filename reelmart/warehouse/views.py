@@ -157,8 +157,7 @@ class CatalogViews(Views):
 
     @view
     def _professional_credits(self) -> DataFrame:
-        # Stored, so that the planner knows how few they are before it shuffles credits by category.
-        professions = materialize(dimensions.profession_names(self.catalog["name_basics"]))
+        professions = with_known_size(dimensions.profession_names(self.catalog["name_basics"]))
         return facts.professional_credits(self.catalog["title_principals"], professions)
 
     @view

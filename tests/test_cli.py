@@ -7,7 +7,7 @@ import json
 import pytest
 
 from reelmart.cli import main
-from tests.support import accepted_tables, assert_as_stated, write_catalog
+from tests.support import accepted_tables, assert_as_stated, assert_rows, stated, write_catalog
 
 
 def test_the_layers_one_command_at_a_time(spark, awkward, tmp_path):
@@ -17,7 +17,7 @@ def test_the_layers_one_command_at_a_time(spark, awkward, tmp_path):
 
     main(["ingest", f"{awkward}/dump_lines.parquet", bronze, "--checked"])
     main(["build", bronze, silver])
-    main(["validate", silver, gold])
+    main(["validate", silver, gold, "--foreign-keys"])
     main(["publish", silver, "from_the_command_line", "--manifest", str(manifest)])
     main(["report", "participation", silver, gold])
     main(["query", "role_totals", bronze, "--output", f"{gold}/roles"])
@@ -31,6 +31,9 @@ def test_the_layers_one_command_at_a_time(spark, awkward, tmp_path):
     }
     for name, result in results.items():
         assert_as_stated(result, name, accepted)
+    stars = ("warehouse_orphans", "rating_star_orphans")
+    expected = [row for name in stars for row in stated(name, accepted).fetchall()]
+    assert_rows(spark.read.parquet(f"{gold}/foreign_keys.parquet"), expected)
 
 
 def test_an_unknown_query_is_refused(awkward):

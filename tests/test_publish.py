@@ -83,6 +83,15 @@ def test_a_restart_appends_no_row_twice(silver, target, monkeypatch, earlier_loa
         assert_rows(target.read(table), ROWS * (earlier_loads + 1))
 
 
+def test_repairing_a_file_before_the_restart_doubles_no_other(spark, silver, target, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_second_table(patch, target, 0)
+        publish(silver, target, MANIFEST)
+    TableFolder(spark, silver).write("second", literal_rows(spark, ROWS[:2], SCHEMA))
+    publish(silver, target, MANIFEST)
+    assert_rows(inventory(target), [("first_table", 3), ("second", 2)])
+
+
 def test_a_torn_append_is_reported_instead_of_repeated(silver, target, monkeypatch):
     publish(silver, target, MANIFEST)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
