@@ -40,9 +40,14 @@ def binary_rows(matrix: np.ndarray) -> pa.Array:
     return binary_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
-def byte_matrix(values: pa.Array) -> np.ndarray:
-    """The inverse of :func:`binary_rows`, for at least one value."""
-    return bytes_of(values)[0].reshape(len(values), -1)
+def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column without nulls. Binary values or lists of one length become a matrix."""
+    whole = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    if whole.type in (pa.binary(), pa.large_binary()):
+        return bytes_of(whole)[0].reshape(len(whole), -1)
+    if pa.types.is_nested(whole.type):
+        return whole.flatten().to_numpy().reshape(len(whole), -1)
+    return whole.to_numpy(zero_copy_only=False)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import string
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -21,9 +23,12 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
-def plain_words(text: Column) -> Column:
-    """The runs of letters and digits, in lower case and in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+def plain_words(text: Column, spellings: Mapping[str, str] | None = None) -> Column:
+    """The runs of letters and digits in order, in lower case and with some spellings replaced."""
+    lowered = F.lower(text)
+    for variant, usual in (spellings or {}).items():
+        lowered = F.replace(lowered, F.lit(variant), F.lit(usual))
+    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -51,9 +56,13 @@ def running_sums(numbers: Column) -> Column:
     return bind(numbers, scan)
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a helper column that none of the frame's own columns has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
+def constant_lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function from a string to its value, or null, that can be used inside a lambda.
+
+    Spark searches a map from its start, so the entries are dealt into many tiny maps by a checksum.
+    """
+    maps: list[dict[str, object]] = [{} for _ in range(len(values) + 1)]
+    for key, value in values.items():
+        maps[zlib.crc32(key.encode()) % len(maps)][key] = value
+    table = F.from_json(F.lit(json.dumps(maps)), f"array<map<string, {value_type}>>")
+    return lambda key: table[(F.crc32(key) % len(maps)).cast("int")][key]

@@ -16,7 +16,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import bind, plain_words, whole_text
+from reelmart.llm.columns import bind, constant_lookup, plain_words, whole_text
 from reelmart.llm.license_texts import Template, common_templates
 
 # A name, a year or an address inside a licence breaks at most about this many bigrams in a row.
@@ -37,7 +37,7 @@ def _bigrams(text: Column) -> Column:
         later = F.slice(words, 2, F.size(words))
         return F.transform(later, lambda word, at: F.concat(words[at], F.lit(" "), word))
 
-    return bind(plain_words(F.replace(F.lower(text), F.lit("licence"), F.lit("license"))), pair_up)
+    return bind(plain_words(text, {"licence": "license"}), pair_up)
 
 
 def _dice(shared: Column, one: Column, other: Column) -> Column:
@@ -98,7 +98,7 @@ def scan_licenses(
     if not all(entry["bigrams"] for entry in entries):
         raise ValueError("a template needs at least two words")
     catalog = F.from_json(F.lit(json.dumps(entries)), _CATALOG)
-    wording = sorted({bigram for entry in entries for bigram in entry["bigrams"]})
+    is_wording = constant_lookup({x: True for entry in entries for x in entry["bigrams"]}, "boolean")
     text = whole_text()
 
     def within_reach(known: Column) -> Column:
@@ -126,7 +126,7 @@ def scan_licenses(
             known = F.array_distinct(F.transform(places, lambda place: bigrams[place]))
             return bind(bind(known, within_reach), lambda x: match_passages(bigrams, places, x))
 
-        places = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(wording), at))
+        places = F.transform(bigrams, lambda bigram, at: F.when(is_wording(bigram), at))
         return bind(F.array_compact(places), scan_from)
 
     return docs.select("doc_id", bind(_bigrams(text), scan).alias("licenses"))

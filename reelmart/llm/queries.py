@@ -10,7 +10,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.llm import articles, bpe, licenses, lines, secrets
+from reelmart.llm import articles, bpe, licenses, lines, mixing, neighbours, secrets, toxicity
+from reelmart.llm.columns import whole_text, word_count
+from reelmart.llm.embedding_duplicates import group_embeddings
+from reelmart.llm.near_duplicates import MinMaxHash, group_near_duplicates
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -27,6 +31,22 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> bpe.Tokenizer:
     return bpe.Tokenizer(bpe.read_ranks(os.path.join(folder, VOCABULARY_FILE)))
 
 
+def cyclic_weights(sources: list[str | None]) -> list[int]:
+    """Weights of 1, 2 and 3 in turn."""
+    return [1 + at % 3 for at in range(len(sources))]
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept for judging the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def train_toxicity(docs: DataFrame, corpus_dir: str) -> toxicity.ToxicityModel:
+    """A classifier learnt from the corpus's labels of the documents that are not held out."""
+    labels = open_corpus(docs.sparkSession, corpus_dir)["labels"]
+    return toxicity.train(docs, labels.where(~is_held_out()))
+
+
 def token_digests() -> list[Column]:
     """The number of tokens of a round trip, and digests of its ids and of its decoded bytes."""
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
@@ -37,6 +57,27 @@ def token_digests() -> list[Column]:
     ]
 
 
+def embedding_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return group_embeddings(open_corpus(spark, corpus_dir)["embeddings"])
+
+
+def source_mix(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The words taken of every document when the sources weigh 1, 2 and 3 in turn."""
+    docs = open_corpus(spark, corpus_dir)["documents"]
+    sizes = materialize(docs.select("doc_id", "source", word_count(whole_text()).alias("words")))
+    return mixing.mix_sources(sizes, cyclic_weights, F.col("words")).selectExpr(
+        "document.doc_id", "size", "source_size", "target", "size * copies taken", "rate", "copies"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """The ten nearest of all vectors to each vector whose id is divisible by 100."""
+    embeddings = open_corpus(spark, corpus_dir)["embeddings"]
+    index = neighbours.build_index(embeddings)
+    return neighbours.nearest_neighbours(index, embeddings.where("vec_id % 100 = 0"))
+
+
 def token_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document encoded into byte-pair tokens and decoded again."""
     coded = bpe.round_trip(open_corpus(spark, corpus_dir)["documents"], load_tokenizer())
@@ -68,6 +109,11 @@ def deduplicated_lines(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's group of texts linked by sharing 80% of their word pairs."""
+    return group_near_duplicates(open_corpus(spark, corpus_dir)["documents"], MinMaxHash(words=2))
+
+
 def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document's best-matching licence, null if it has none, and the ids of all it has."""
     best = F.get("licenses", 0)
@@ -79,6 +125,14 @@ def document_licenses(spark: SparkSession, corpus_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learnt without the labels of the held-out ones."""
+    docs = open_corpus(spark, corpus_dir)["documents"]
+    return toxicity.score_documents(docs, train_toxicity(docs, corpus_dir)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def page_articles(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every page's main text and its length in code points."""
     extracted = articles.extract_articles(open_corpus(spark, corpus_dir)["pages"])

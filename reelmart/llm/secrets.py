@@ -121,18 +121,15 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
+    def same(one: Column, other: Column) -> Column:
+        return one.eqNullSafe(other).cast("int")
+
     def slide_over(symbols: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
             entering, leaving = symbols[at], F.get(symbols, at - window)
-            stays = entering.eqNullSafe(leaving).cast("int")
-            gained = gains[before.counts[entering] - stays]
-            lost = F.ifnull(gains[before.counts[leaving] - 1], F.lit(0))
-            counts = F.transform(
-                before.counts,
-                lambda count, symbol: (
-                    count + (symbol == entering).cast("int") - symbol.eqNullSafe(leaving).cast("int")
-                ),
-            )
+            gained = gains[before.counts[entering] - same(entering, leaving)]
+            lost = F.when(at < window, 0).otherwise(gains[before.counts[leaving] - 1])
+            counts = F.transform(before.counts, lambda n, x: n + same(x, entering) - same(x, leaving))
             mass = before.mass + gained - lost
             return state(counts, mass, F.when(at >= window - 1, F.least(before.least, mass)))
 
