@@ -28,9 +28,12 @@ ARTICLE_WORDS = frozenset("article main content entry post story body text".spli
 # Elements that are part of a flow of text, and so never the container of an article.
 PARAGRAPH_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figcaption".split())
 
-ARTICLE_POINTS = 25
+# What a container starts with: any element, and one that is marked as an article.
+CONTAINER_POINTS = 5
+ARTICLE_POINTS = 30
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 SIBLING_SHARE = 0.2
+MIN_SIBLING_POINTS = 10
 FULL_PARAGRAPH_CHARS = 25
 LONE_PARAGRAPH_CHARS = 80
 MAX_LINK_DENSITY = 0.5
@@ -90,14 +93,15 @@ def _chosen(elements: list[Element], blocks: list[Block]) -> set[Element]:
     density, points = _link_densities(elements, blocks), _points(elements, blocks)
 
     def score(element: Element) -> float:
-        marks = (element.tag in ARTICLE_TAGS) + bool(element.words & ARTICLE_WORDS)
-        return (points[element] + ARTICLE_POINTS * bool(marks)) * (1 - density[element])
+        is_marked = element.tag in ARTICLE_TAGS or element.words & ARTICLE_WORDS
+        start = ARTICLE_POINTS if is_marked else CONTAINER_POINTS if element.parent else 0
+        return (start + points[element]) * (1 - density[element])
 
     best = max(points, key=score)
     # One section of an article can outscore the whole, which gets only a share of its points.
     best = next((element for element in best.lineage() if element.tag == "article"), best)
     chosen = {best}
-    enough = max(SIBLING_SHARE * score(best), len(ANCESTOR_SHARES) * 2)
+    enough = max(SIBLING_SHARE * score(best), MIN_SIBLING_POINTS)
     for element in elements:
         if element.parent is best.parent and (best.tag != "article" or element.tag == "article"):
             is_alike = best.words and (element.tag, element.words) == (best.tag, best.words)
