@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,25 @@ HOT_KEY_ROWS = 2_000_000
 HOT_TABLE_BYTES = 128 * 2**20
 _MAX_SALTED_KEYS = 1_000
 
+# Hashes of this many keys take about 0.5 GB on each executor.
+MAX_BROADCAST_HASHES = 10_000_000
 
-def hot_values(rows: DataFrame, column: str) -> list[str]:
+_known_hot_values: WeakKeyDictionary[DataFrame, dict[str, list]] = WeakKeyDictionary()
+
+
+def hot_values(rows: DataFrame, column: str) -> list:
     """The commonest hot values in a column of a stored table, to be salted by :func:`join_lookup`.
 
     They are estimated from a sample. That can only change how evenly a join runs, not its result.
+    A frame's column is sampled only once.
     """
+    known = _known_hot_values.setdefault(rows, {})
+    if column not in known:
+        known[column] = _sample_hot_values(rows, column)
+    return known[column]
+
+
+def _sample_hot_values(rows: DataFrame, column: str) -> list:
     if not storage.reads_more_than(rows, HOT_TABLE_BYTES):
         return []
     sightings = 100
@@ -38,7 +52,8 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot: Sequence[str] = (),
+    hot: Sequence = (),
+    is_sorted_table: bool = False,
 ) -> DataFrame:
     """Join rows among which a key may be hot with a table that has one row per key.
 
@@ -47,17 +62,32 @@ def join_lookup(
     through ``greatest(key, key)`` hides any partitioning of the lookup and of the result.
 
     It also goes by compressed bytes, and so overlooks a key whose rows are mostly copies. Where
-    those can occur, name the ``hot`` values of the first key: their rows are salted instead.
+    those can occur, name the ``hot`` values of the first key: their rows are salted instead,
+    by the partition that they are in. In a stored table that is sorted by the key they would all be
+    in one, so there they are salted by their position, which is as stable when a task is repeated.
     """
     same_keys = {key: F.expr(f"greatest({key}, {key})") for key in keys}
     if not hot:
         return rows.join(lookup.withColumns(same_keys), list(keys), how).withColumns(same_keys)
     salts = F.when(F.col(keys[0]).isin(*hot), shuffle_partitions(rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    place = F.monotonically_increasing_id() if is_sorted_table else F.spark_partition_id()
+    salted = rows.withColumn("_salt", place % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def thinned(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Drop, before any shuffle, the rows of a large table that a join with the lookup would drop.
+
+    The hashes of a lookup's keys can be broadcast long after its rows cannot. If a count shows
+    that even they are too many, the rows are left to the join.
+    """
+    if not storage.reads_more_than(rows, HOT_TABLE_BYTES) or lookup.count() > MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(lookup.select(F.xxhash64(key).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def with_known_size(selection: DataFrame) -> DataFrame:
     """Prepare a small selection from a table for being joined with a large table.
 

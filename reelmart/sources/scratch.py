@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,20 +51,30 @@ def _intermediates_folder(spark: SparkSession) -> str:
     return _application_folders[place]
 
 
+def _store(folder: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    path = f"{folder}/{uuid4().hex}"
+    frame.write.parquet(path, partitionBy=partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
-def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove what this thread materialises in the block at its end; for jobs that never stop."""
+def short_lived_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove what this thread materialises in the block at its end.
+
+    The block is given a function that materialises a result which is to outlast it.
+    """
+    keep = partial(_store, _intermediates_folder(spark))
     with storage.temporary_folder(spark, shared_folder(spark)) as folder:
         outer = _short_lived_folder.set(folder)
         try:
-            yield
+            yield keep
         finally:
             _short_lived_folder.reset(outer)
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute the frame once and cut its lineage. The copy lasts as long as the application."""
-    spark = frame.sparkSession
-    path = f"{_intermediates_folder(spark)}/{uuid4().hex}"
-    frame.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    """Compute the frame once and cut its lineage.
+
+    The copy lasts as long as the application, or the enclosing :func:`short_lived_intermediates`.
+    """
+    return _store(_intermediates_folder(frame.sparkSession), frame, partition_by)

@@ -6,11 +6,11 @@ import os
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from reelmart.session import get_session
 from tests.awkward import awkward_tables
-from tests.support import write_catalog
+from tests.support import plan_of, write_catalog
 
 # Thousands of tiny jobs end before the optimising compiler would pay off.
 SHORT_JOB_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -53,9 +53,25 @@ def settings(spark: SparkSession):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(scope="module")
+def written_plans() -> Iterator[list[str]]:
+    """The plan of everything that the module's tests write as Parquet, intermediates included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def generated() -> str:
     """The smallest generated catalog."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the generated catalogs")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 

@@ -71,6 +71,18 @@ def accepted_tables(catalog_dir: str) -> dict[str, list[tuple]]:
     return tables
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def busiest_share(result: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last step produces."""
+    tasks = result.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    counts = [rows for _, rows in tasks.collect()]
+    return max(counts) / sum(counts)
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
@@ -14,7 +15,7 @@ from reelmart.registry import QUERIES
 from tests.support import accepted_tables, assert_rows, stated, stated_columns, write_catalog
 
 CATALOGS = ["awkward", "generated", "empty"]
-SLOW_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+SLOW_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "Python", "Pandas", "Arrow"]
 
 
 def check_reach_estimates(rows, catalog_dir, _):
@@ -83,7 +84,7 @@ CHECKS_WITHOUT_SQL = {
 
 
 @pytest.fixture(scope="module")
-def answers(request, spark):
+def answers(request, spark, written_plans):
     """The selected queries, started together because each alone leaves the machine idle."""
 
     def answer(name, catalog_dir):
@@ -97,6 +98,7 @@ def answers(request, spark):
             answer, case["name"], request.getfixturevalue(case["catalog"])
         )
         for case in selected
+        if case["catalog"] != "generated" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
@@ -114,3 +116,7 @@ def test_query(request, answers, tmp_path, catalog, name):
         CHECKS_WITHOUT_SQL[name](rows, catalog_dir, tmp_path)
     if catalog == "awkward":
         assert rows, "the awkward catalog should exercise every query"
+
+
+def test_no_stored_step_of_those_queries_is_slow_either(written_plans):
+    assert not [step for plan in written_plans for step in SLOW_STEPS if step in plan]

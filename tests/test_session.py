@@ -25,10 +25,11 @@ def test_intermediates_go_to_the_shared_folder(spark):
 
 def test_short_lived_intermediates_go_and_the_others_stay(spark):
     lasting = materialize(spark.range(3))
-    with short_lived_intermediates(spark):
+    with short_lived_intermediates(spark) as keep:
+        kept = keep(materialize(spark.range(2)))
         passing = materialize(spark.range(3)).inputFiles()
     assert passing and not any(storage.exists(spark, file) for file in passing)
-    assert lasting.count() == 3
+    assert (lasting.count(), kept.count()) == (3, 2)
 
 
 def test_a_cluster_must_name_its_shared_folder():
