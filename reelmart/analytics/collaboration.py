@@ -162,7 +162,7 @@ class GenreCollaborations:
 
     def across_genres(self, min_genres: int = 2) -> DataFrame:
         """The pairs who work together in at least so many genres, with those genres listed."""
-        listed = self._shared.meetings.groupBy("member1", "member2").agg(
+        listed = self._shared.scopes_met().groupBy("member1", "member2").agg(
             F.collect_set("genre").alias("names")
         )
         pairs = listed.selectExpr(

@@ -4,18 +4,22 @@ A group of *n* members holds n(n-1)/2 pairs, so one giant group can outweigh all
 Groups are therefore measured first. One of at most ``block_size`` members is expanded inside a
 task. A larger one is counted by arithmetic where possible, and where its pairs are themselves
 the result they are produced in tiles of bounded size all over the cluster. Nothing is capped.
+
+For the arithmetic, the members who are in exactly the same large groups form a *crowd*. All pairs
+between two crowds share the same number of large groups, however many such pairs there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.frames import spread
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
 
@@ -32,7 +36,8 @@ def _large_groups(members: DataFrame, keys: list[str], block_size: int) -> DataF
 
 def _pairs_in_task(members: DataFrame, keys: list[str]) -> DataFrame:
     """The pairs of groups that are known to be small."""
-    groups = members.groupBy(*keys).agg(F.expr("sort_array(collect_list(member)) AS members"))
+    listed = F.expr("sort_array(collect_list(member)) AS members")
+    groups = spread(members, *keys).groupBy(*keys).agg(listed)
     firsts = groups.selectExpr("*", "posexplode(members) AS (place, member1)")
     later = F.expr("explode(slice(members, place + 2, size(members))) AS member2")
     return firsts.select(*keys, "member1", later)
@@ -115,6 +120,18 @@ def added_pairs(
     return pairs.where("member1.is_new OR member2.is_new").selectExpr(*keys, *_IDS)
 
 
+class _Crowds(NamedTuple):
+    """What the large groups contribute. A crowd is named after its smallest member."""
+
+    # Each ``member`` of a large group with their ``crowd``.
+    members: DataFrame
+    # The crowds ``crowd1`` <= ``crowd2``, of ``heads1`` and ``heads2`` members, whose pairs have
+    # ``shared`` large groups, at least two.
+    overlaps: DataFrame
+    # The pairs who meet in a small group: all groups ``shared``, and how many are ``large``.
+    pairs: DataFrame
+
+
 class SharedGroups:
     """How many groups each two members share, separately for each value of the ``scope`` columns.
 
@@ -144,6 +161,7 @@ class SharedGroups:
         self._pair = [*scope, "member1", "member2"]
         self._block_size = block_size
         self._large = _large_groups(self.members, self._keys, block_size)
+        self._has_stored_pairs = False
 
     def _counted(self, meetings: DataFrame) -> DataFrame:
         return meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
@@ -163,11 +181,11 @@ class SharedGroups:
         """
         if self._large is None:
             return self.meetings
-        person = [*self.scope, "member"]
+        person = ["member", *self.scope]
         in_minor = self.members.join(self._large.where(minor), self._keys)
         aside = in_minor.groupBy(*person).agg(F.max(F.struct("size", *self._group)).alias("aside"))
         kept = materialize(
-            join_lookup(self.members, aside, person, "left")
+            join_lookup(self.members, aside, person, "left", hot_values(self.members, "member"))
             .where("aside IS NULL OR aside.group_id != group_id")
             .selectExpr(*self._keys, "struct(member AS id, aside) AS member")
         )
@@ -192,61 +210,184 @@ class SharedGroups:
         """Every pair once with its count; quadratic in a large group."""
         return self._counted(self.meetings)
 
-    @cached_property
-    def _listed(self) -> DataFrame:
-        """Pairs with their exact counts. Any pair that is not listed shares exactly one group."""
-        return self._counted(self.meetings_that_matter())
-
     def store_pairs(self) -> None:
         """Compute :attr:`pairs` once, and derive the summaries from them from now on."""
-        self.pairs = self._listed = materialize(self.pairs)
+        self.pairs = materialize(self.pairs)
+        self._crowds = None
+        self._has_stored_pairs = True
+
+    def scopes_met(self) -> DataFrame:
+        """Every pair with each scope in which it meets, at least once; the cheapest such list."""
+        return (self.pairs if self._has_stored_pairs else self.meetings).select(*self._pair)
+
+    def _of_both(self, pairs: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+        """Add the lookup's columns for both sides of the pairs, ending in 1 and 2."""
+        busy = hot_values(self.members, "member")
+        for side in "12":
+            own = lookup.toDF(*(x if x in self.scope else x + side for x in lookup.columns))
+            pairs = join_lookup(pairs, own, [key + side, *self.scope], how, busy)
+        return pairs
+
+    @cached_property
+    def _crowds(self) -> _Crowds | None:
+        """None if :attr:`pairs` is cheap enough to answer everything."""
+        if self._large is None:
+            return None
+        in_large = self.members.join(self._large, self._keys, "left_semi")
+        own_groups = F.expr("sort_array(collect_list(group_id)) AS groups")
+        signed = materialize(in_large.groupBy(*self.scope, "member").agg(own_groups))
+        alike = ["groups", *self.scope]
+        crowds = materialize(
+            signed.groupBy(*alike).agg(F.min("member").alias("crowd"), F.count("*").alias("heads"))
+        )
+        members = materialize(
+            join_lookup(signed, crowds, alike).selectExpr(
+                *self.scope, "member", "crowd", "size(groups) AS reach"
+            )
+        )
+        seats = crowds.select(*self.scope, "crowd", F.explode("groups").alias("group_id"))
+        in_small = self.members.join(self._large, self._keys, "left_anti")
+        met = self._counted(_pairs_in_task(in_small, self._keys))
+        pairs = materialize(self._of_both(met, members, "member", "left"))
+        return _Crowds(members, self._overlaps(crowds, seats), self._with_large(pairs, seats))
+
+    def _overlaps(self, crowds: DataFrame, seats: DataFrame) -> DataFrame:
+        among = SharedGroups(seats, "group_id", "crowd", self.scope, block_size=self._block_size)
+        counted = among._counted(among.meetings_that_matter()).where("shared > 1")
+        heads = crowds.selectExpr(*self.scope, "crowd AS member", "heads")
+        between = self._of_both(counted, heads, "member", "inner").selectExpr(
+            *self.scope, "member1 AS crowd1", "member2 AS crowd2", "heads1", "heads2", "shared"
+        )
+        within = crowds.where("heads > 1 AND size(groups) > 1").selectExpr(
+            *self.scope, "crowd", "crowd", "heads", "heads", "size(groups)"
+        )
+        return materialize(between.union(within))
+
+    def _with_large(self, pairs: DataFrame, seats: DataFrame) -> DataFrame:
+        """Count in the pairs' large groups, by looking up those of the crowd that has fewer."""
+        both, first_has_fewer = [*self.scope, "crowd1", "crowd2"], "reach1 <= reach2"
+        asked = pairs.dropna(subset=both).selectExpr(
+            *both,
+            f"if({first_has_fewer}, crowd1, crowd2) AS crowd",
+            f"if({first_has_fewer}, crowd2, crowd1) AS other",
+        )
+        common = (
+            asked.distinct()
+            .join(seats, [*self.scope, "crowd"])
+            .selectExpr(*both, "group_id", "other AS crowd")
+            .join(seats, seats.columns, "left_semi")
+        )
+        counted = join_lookup(pairs, common.groupBy(*both).count(), both, "left").fillna(0, "count")
+        return counted.selectExpr(*self._pair, "shared + count AS shared", "count AS large")
 
     def _sizes(self) -> DataFrame:
         return self.members.groupBy(*self._keys).agg(F.count("*").alias("size"))
 
+    def _spelt_out(self, overlaps: DataFrame, members: DataFrame) -> DataFrame:
+        """The pairs that some members of overlapping crowds form, by their large groups alone."""
+        lookup = members.select(*self.scope, "crowd", "member")
+        pairs = self._of_both(overlaps, lookup, "crowd", "inner")
+        return pairs.where("crowd1 != crowd2 OR member1 < member2").selectExpr(
+            *self.scope, "least(member1, member2)", "greatest(member1, member2)", "shared"
+        )
+
+    def _with_exact(self, *lower_bounds: DataFrame) -> DataFrame:
+        """The pairs who meet in a small group, and those of the lower bounds who do not."""
+        pairs = self._crowds.pairs.drop("large")
+        for more in lower_bounds:
+            pairs = pairs.union(more)
+        return pairs.groupBy(*self._pair).agg(F.max("shared").alias("shared"))
+
+    def _summed_over_partners(self, worth: Callable[[Column], Column]) -> DataFrame:
+        """Rows whose ``part`` adds up, for each ``member``, to the worth of all their pairs.
+
+        The worth is a function of the groups shared. With crowds, it must be 0 below two.
+        """
+        ends, crowds = F.explode(F.array("member1", "member2")).alias("member"), self._crowds
+        if crowds is None:
+            return self.pairs.select(ends, worth(F.col("shared")).alias("part"))
+        beyond_large = worth(F.col("shared")) - worth(F.col("large"))
+        sides = crowds.overlaps.selectExpr(
+            "*",
+            "stack(2, crowd1, heads2, crowd2, if(crowd1 = crowd2, -1L, heads1)) AS (crowd, partners)",
+        )
+        crowd = ["crowd", *self.scope]
+        parts = sides.groupBy(*crowd).agg(F.sum(worth(sides.shared) * sides.partners).alias("part"))
+        by_crowd = join_lookup(crowds.members, parts, crowd).select("member", "part")
+        return by_crowd.union(crowds.pairs.select(ends, beyond_large))
+
     def repeated(self, at_least: int = 2) -> DataFrame:
-        """The pairs that share at least so many groups."""
-        return (self._listed if at_least > 1 else self.pairs).where(F.col("shared") >= at_least)
+        """The pairs that share at least so many groups; quadratic where large groups overlap."""
+        listed = self._counted(self.meetings_that_matter()) if at_least > 1 else self.pairs
+        return listed.where(F.col("shared") >= at_least)
+
+    def network(self, at_least: int = 2) -> tuple[DataFrame, DataFrame]:
+        """Links that connect the members just as :meth:`repeated` does, and each one's ``partners``.
+
+        The members of a crowd are linked only through its first, so the links are never quadratic.
+        """
+        crowds = self._crowds if at_least > 1 else None
+        if crowds is None:
+            links = materialize(self.repeated(at_least))
+            parts = links.selectExpr("explode(array(member1, member2)) AS member", "1L AS part")
+        else:
+            close = crowds.overlaps.where(F.col("shared") >= at_least)
+            linked = close.selectExpr(*self.scope, "explode(array(crowd1, crowd2)) AS crowd")
+            inside = crowds.members.join(linked.distinct(), linked.columns, "left_semi")
+            links = materialize(
+                crowds.pairs.where(F.col("shared") >= at_least)
+                .select(*self._pair)
+                .union(close.select(*self.scope, "crowd1", "crowd2"))
+                .union(inside.select(*self.scope, "crowd", "member"))
+                .where("member1 != member2")
+            )
+            parts = self._summed_over_partners(lambda shared: (shared >= at_least).cast("long"))
+        partners = parts.groupBy("member").agg(F.sum("part").alias("partners"))
+        return links.select(*self._pair), partners.where("partners > 0")
 
     def strongest(self, limit: int) -> DataFrame:
         """The pairs of each scope that share most, ties to the smaller ids, with ``rank_no``."""
-        candidates = self._listed
-        if self._large is not None:
-            # An unlisted pair shares one group and ranks by its ids alone, so it can only make
-            # the list if both are among that group's first limit + 1 members.
+        if self._crowds is None:
+            candidates = self.pairs
+        else:
+            # The pairs within a large group, and those between two crowds, rank by their ids
+            # unless they share more. Only the first limit + 1 members can thus make the list.
+            members, overlaps, _ = self._crowds
             in_large = self.members.join(self._large, self._keys, "left_semi")
             firsts = top_per_group(in_large, self._keys, ["member"], limit + 1)
-            singles = _pairs_in_task(firsts, self._keys).selectExpr(*self._pair, "1L AS shared")
-            both = candidates.unionByName(singles)
-            candidates = both.groupBy(*self._pair).agg(F.max("shared").alias("shared"))
+            singles = _pairs_in_task(firsts, self._keys).selectExpr(*self._pair, "1L")
+            kinds = overlaps.withColumn("is_within", F.expr("crowd1 = crowd2"))
+            by_first_pair = [F.desc("shared"), "crowd1", "crowd2"]
+            closest = top_per_group(kinds, [*self.scope, "is_within"], by_first_pair, limit)
+            heads = top_per_group(members, [*self.scope, "crowd"], ["member"], limit + 1)
+            candidates = self._with_exact(singles, self._spelt_out(closest, heads))
         order = [F.desc("shared"), "member1", "member2"]
         return top_per_group(candidates, self.scope, order, limit)
 
     def frequencies(self) -> DataFrame:
         """For each scope and value of ``shared`` that occurs, its number of ``pairs``."""
-        counted = self._listed.groupBy(*self.scope, "shared").agg(F.count("*").alias("pairs"))
-        if self._large is None:
-            return counted
-        # Whatever the listed pairs leave of the groups' n(n-1)/2 are pairs that share one group.
+        if self._crowds is None:
+            return self.pairs.groupBy(*self.scope, "shared").agg(F.count("*").alias("pairs"))
+        _, overlaps, pairs = self._crowds
+        between = "if(crowd1 = crowd2, heads1 * (heads1 - 1) div 2, heads1 * heads2)"
+        moved = pairs.selectExpr(*self.scope, "stack(2, shared, 1L, large, -1L) AS (shared, pairs)")
+        several = moved.union(overlaps.selectExpr(*self.scope, "shared", between)).where("shared > 1")
+        # Whatever these pairs leave of the groups' n(n-1)/2 are pairs that share one group.
+        explained = several.selectExpr(
+            *self.scope, "stack(2, shared, pairs, 1L, -shared * pairs) AS (shared, pairs)"
+        )
         possible = self._sizes().selectExpr(*self.scope, "1L", "size * (size - 1) div 2")
-        explained = counted.selectExpr(*self.scope, "1L", "-shared * pairs")
-        balance = counted.union(possible).union(explained).groupBy(*self.scope, "shared")
+        balance = explained.union(possible).groupBy(*self.scope, "shared")
         return balance.agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
     def member_totals(self) -> DataFrame:
         """Over all scopes, each ``member``'s number of ``pairs`` and their summed ``strength``."""
-        listed = (
-            self._listed.selectExpr("explode(array(member1, member2)) AS member", "shared")
-            .groupBy("member")
-            .agg(F.count("*").alias("pairs"), F.sum("shared").alias("strength"))
-        )
-        if self._large is None:
-            return listed
-        whole = (
-            join_lookup(self.members, self._sizes().where("size > 1"), self._keys)
-            .groupBy("member")
-            .agg(F.expr("sum(size - 1) AS whole"))
-        )
-        return whole.join(listed, "member", "left").selectExpr(
-            "member", "whole - coalesce(strength - pairs, 0) AS pairs", "whole AS strength"
+        if self._crowds is None:
+            each = self._summed_over_partners(lambda shared: shared).groupBy("member")
+            return each.agg(F.count("*").alias("pairs"), F.sum("part").alias("strength"))
+        seats = join_lookup(self.members, self._sizes().where("size > 1"), self._keys)
+        repeats = self._summed_over_partners(lambda shared: F.greatest(shared - 1, F.lit(0)))
+        parts = seats.selectExpr("member", "size - 1 AS pairs", "size - 1 AS strength").union(
+            repeats.selectExpr("member", "-part", "0L")
         )
+        return parts.groupBy("member").agg(*(F.sum(x).alias(x) for x in ("pairs", "strength")))

@@ -10,7 +10,7 @@ import pytest
 
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.pairs import SharedGroups, added_pairs
-from tests.support import assert_rows
+from tests.support import assert_rows, busiest_share
 
 SCHEMA = "genre string, title string, person string"
 
@@ -20,11 +20,13 @@ def memberships() -> list[tuple[str, str, str]]:
     random = Random(6)
     people = [f"p{number}" for number in range(60)]
     sizes = {"mixed": [1, 2, 2, 3, 4, 4, 5, 9, 9, 17, 30, 30], "": [3, 12], "single": [25]}
+    casts = {genre: [random.sample(people, n) for n in own] for genre, own in sizes.items()}
+    casts["spin-offs"] = [people[:20], people[:20], people[10:30], people[15:40], people[18:22]]
     return [
         (genre, f"t{number}", person)
-        for genre, casts in sizes.items()
-        for number, size in enumerate(casts)
-        for person in random.sample(people, size)
+        for genre, own in casts.items()
+        for number, cast in enumerate(own)
+        for person in cast
     ]
 
 
@@ -56,6 +58,21 @@ def test_repeated_pairs(shared, at_least):
     assert_rows(shared.repeated(at_least), expected)
 
 
+@pytest.mark.parametrize("at_least", [2, 3])
+def test_the_network_connects_like_the_repeated_pairs(shared, at_least):
+    def clusters(pairs):
+        reached = defaultdict(set)
+        for genre, *people in pairs:
+            merged = {(genre, x) for x in people}.union(*(reached[genre, x] for x in people))
+            reached.update(dict.fromkeys(merged, merged))
+        return set(map(frozenset, reached.values()))
+
+    repeated = [pair for pair, count in EXPECTED.items() if count >= at_least]
+    links, partners = shared.network(at_least)
+    assert clusters(links.collect()) == clusters(repeated)
+    assert_rows(partners, Counter(person for _, *pair in repeated for person in pair).items())
+
+
 @pytest.mark.parametrize("limit", [1, 7, 400])
 def test_strongest_pairs(shared, limit):
     ranked = defaultdict(list)
@@ -105,3 +122,21 @@ def test_a_giant_cast_is_summarised_without_listing_its_pairs(spark):
     assert_rows(shared.strongest(3), [(1, 5, 9, 2), (2, 0, 1, 1), (3, 0, 2, 1)])
     totals = shared.member_totals().groupBy("pairs", "strength").count()
     assert_rows(totals, [(size - 1, size - 1, size - 2), (size - 1, size, 2)])
+
+
+def test_two_equal_giant_casts_are_summarised_without_listing_their_pairs(spark):
+    size = 50_000
+    titles = "explode(array('giant', 'spin-off', concat('duo', id div 2))) AS title"
+    shared = SharedGroups(spark.range(size).selectExpr(titles, "id AS person"), "title", "person")
+    assert_rows(shared.frequencies(), [(2, size * (size - 2) // 2), (3, size // 2)])
+    assert_rows(shared.strongest(2), [(1, 0, 1, 3), (2, 2, 3, 3)])
+    totals = shared.member_totals().groupBy("pairs", "strength").count()
+    assert_rows(totals, [(size - 1, 2 * size - 1, size)])
+    links, partners = shared.network(2)
+    assert links.count() < 2 * size
+    assert_rows(partners.groupBy("partners").count(), [(size - 1, size)])
+
+
+def test_many_casts_that_just_fit_a_block_are_expanded_by_many_tasks(spark):
+    casts = spark.range(200 * 512).selectExpr("id div 512 AS title", "id AS person")
+    assert busiest_share(SharedGroups(casts, "title", "person").meetings) < 0.25
