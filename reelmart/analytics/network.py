@@ -9,33 +9,26 @@ from pyspark.sql import functions as F
 
 from reelmart.analytics.collaboration import genre_casts, shared_series
 from reelmart.operators.graph import communities, connected_components, weighted_page_rank
-from reelmart.operators.joins import join_lookup
-from reelmart.sources.scratch import materialize
+from reelmart.operators.joins import hot_values, join_lookup
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 from reelmart.warehouse.views import Views
 
 
 def _name_after_first_person(people: DataFrame, labels: Sequence[str], noun: str) -> DataFrame:
-    """Add the smallest ``sk_person`` and the number of people with each label."""
-    stored = materialize(people)
-    named = stored.groupBy(*labels).agg(
+    """Add the smallest ``sk_person`` and the number of people with each label, to stored rows."""
+    named = people.groupBy(*labels).agg(
         F.min("sk_person").alias(f"{noun}_id"), F.count("*").alias(f"{noun}_size")
     )
-    return join_lookup(stored, named, labels)
+    return join_lookup(people, named, labels, hot=hot_values(people, labels[0]))
 
 
 def collaboration_clusters(views: Views, min_shared: int = 2) -> DataFrame:
     """The groups of people connected by chains of pairs who share at least so many series."""
-    links = materialize(shared_series(views).repeated(min_shared))
-    degrees = (
-        links.selectExpr("explode(array(member1, member2)) AS node")
-        .groupBy("node")
-        .agg(F.count("*").alias("link_count"))
-    )
-    people = (
-        connected_components(links, "member1", "member2")
-        .join(degrees, "node")
-        .withColumnRenamed("node", "sk_person")
-    )
+    shared = shared_series(views)
+    with short_lived_intermediates(shared.members.sparkSession) as keep:
+        links, partners = shared.network(min_shared)
+        components = connected_components(links, "member1", "member2").toDF("sk_person", "component")
+        people = keep(components.join(partners.toDF("sk_person", "link_count"), "sk_person"))
     return _name_after_first_person(people, ["component"], "cluster").select(
         "sk_person", "cluster_id", "cluster_size", "link_count"
     )
@@ -44,7 +37,8 @@ def collaboration_clusters(views: Views, min_shared: int = 2) -> DataFrame:
 def collaboration_influence(views: Views, iterations: int = 10, damping: float = 0.85) -> DataFrame:
     """Each person's PageRank, with links weighted by shared series. The scores add up to 1."""
     shared = shared_series(views)
-    scores = weighted_page_rank(shared.members, iterations, damping)
+    with short_lived_intermediates(shared.members.sparkSession) as keep:
+        scores = keep(weighted_page_rank(shared.members, iterations, damping))
     return scores.join(shared.member_totals(), "member").selectExpr(
         "member AS sk_person", "pairs AS partners", "strength", "score"
     )
@@ -58,8 +52,10 @@ def collaboration_communities(views: Views) -> DataFrame:
     1 for someone who never leaves it, and near 0 for a busy person who visits many.
     """
     casts = genre_casts(views).selectExpr("genre", "sk_title AS group_id", "sk_person AS member")
-    people = communities(materialize(casts), ["genre"]).withColumnRenamed("member", "sk_person")
-    return _name_after_first_person(people, ["genre", "label"], "community").selectExpr(
+    with short_lived_intermediates(casts.sparkSession) as keep:
+        found = communities(materialize(casts), ["genre"])
+        people = keep(found.withColumnRenamed("member", "sk_person"))
+    return _name_after_first_person(people, ["label", "genre"], "community").selectExpr(
         "genre",
         "sk_person",
         "community_id",

@@ -13,7 +13,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.frames import union_all
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -83,13 +84,15 @@ def weighted_page_rank(
     busy members and large groups are salted into parts of about ``per_task``.
     """
     sizes = members.groupBy("group_id").agg(F.count("*").alias("size")).where("size > 1")
-    seats = members.join(materialize(_numbered(sizes, "hub", "size", per_task)), "group_id")
+    hubs = materialize(_numbered(sizes, "hub", "size", per_task))
+    seats = join_lookup(members, hubs, ["group_id"], hot=hot_values(members, "group_id"))
     totals = seats.groupBy("member").agg(
         F.expr("sum(size - 1) AS strength"), F.expr("count(*) AS groups")
     )
     nodes = materialize(_numbered(totals, "node", "groups", per_task))
     node = ["node", "node_parts", "strength"]
-    to_groups = seats.join(nodes, "member").selectExpr(*node, "hub", "hub_parts", "1L AS weight")
+    seated = join_lookup(seats, nodes, ["member"], hot=hot_values(members, "member"))
+    to_groups = seated.selectExpr(*node, "hub", "hub_parts", "1L AS weight")
     to_self = nodes.selectExpr(*node, "-1 - node AS hub", "1 AS hub_parts", "-groups AS weight")
     salts = ("pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
     links = materialize(to_groups.unionByName(to_self).selectExpr("*", *salts))
@@ -114,62 +117,81 @@ def _plurality(votes: DataFrame, voters: list[str]) -> DataFrame:
     )
 
 
-def _labelled(seats: DataFrame, moves: DataFrame | None, group: list[str]) -> DataFrame:
-    """Add the ``label`` that each seat's group holds: its own id until it has moved."""
-    if moves is None:
-        return seats.selectExpr("*", "group_id AS label")
-    moved = join_lookup(seats, moves, group, "left")
-    return moved.selectExpr(*seats.columns, "coalesce(label, group_id) AS label")
+class _Propagation:
+    """The steps of label propagation over some memberships, with their hot keys salted."""
 
+    def __init__(self, members: DataFrame, scope: Sequence[str]) -> None:
+        self.person, self.group = ["member", *scope], ["group_id", *scope]
+        self._busy, self._crowded = hot_values(members, "member"), hot_values(members, "group_id")
 
-def _move_groups(seats: DataFrame, person: list[str], group: list[str]) -> DataFrame:
-    """The label that each group ``held``, and the ``label`` that its members now vote for."""
-    brought = join_lookup(
-        seats.withColumnRenamed("label", "held"), _plurality(seats, person), person
-    )
-    # A member who has a label from this group alone would only echo it.
-    tally = brought.groupBy(*group, "held", "label").agg(
-        F.expr("count_if(has_say AND (label != held OR votes > 1)) AS backers")
-    )
-    winner = "min(struct(-backers, label)) FILTER (WHERE backers >= 2)"
-    return tally.groupBy(*group, "held").agg(F.expr(f"coalesce(({winner}).label, held) AS label"))
+    def by_person(self, seats: DataFrame, lookup: DataFrame) -> DataFrame:
+        return join_lookup(seats, lookup, self.person, hot=self._busy)
+
+    def by_group(self, seats: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return join_lookup(seats, lookup, self.group, how, self._crowded)
+
+    def labelled(self, seats: DataFrame, moves: DataFrame | None) -> DataFrame:
+        """Add the ``label`` of each seat's group, at first its id, and all that it has ``tried``."""
+        if moves is None:
+            return seats.selectExpr("*", "group_id AS label", "array(group_id) AS tried")
+        return self.by_group(seats, moves, "left").selectExpr(
+            *seats.columns, "coalesce(label, group_id) AS label", "tried"
+        )
+
+    def move(self, seats: DataFrame, moves: DataFrame | None) -> DataFrame:
+        """The label that each group ``held``, and the ``label`` that its members now vote for."""
+        seats = self.labelled(seats, moves)
+        brought = self.by_person(
+            seats.withColumnRenamed("label", "held"), _plurality(seats, self.person)
+        )
+        # A member who has a label from this group alone would only echo it.
+        tally = brought.groupBy(*self.group, "held", "tried", "label").agg(
+            F.expr("count_if(has_say AND (label != held OR votes > 1)) AS backers")
+        )
+        is_open = "backers >= 2 AND (label <= held OR NOT array_contains(tried, label))"
+        winner = f"coalesce((min(struct(-backers, label)) FILTER (WHERE {is_open})).label, held)"
+        moved = tally.groupBy(*self.group, "held", "tried").agg(F.expr(winner).alias("label"))
+        return moved.withColumn("tried", F.array_union("tried", F.array("label")))
 
 
 def communities(
-    members: DataFrame,
-    scope: Sequence[str] = (),
-    busy_factor: float = 8.0,
-    tolerance: float = 0.005,
-    max_iterations: int = 20,
+    members: DataFrame, scope: Sequence[str] = (), busy_factor: float = 8.0
 ) -> DataFrame:
     """Split the members of each scope into close-knit communities by label propagation.
 
     Every group starts with a label of its own. In turns, each member takes the most common label
     of their groups, and each group takes the label that most of its members bring from their
-    other groups, until no more than the share ``tolerance`` of the groups still moves. Two rules
-    keep well-connected people from merging communities: it takes two members to change a group's
-    label, and a member has no say in a group if they are in ``busy_factor`` times more groups than
-    is typical there (the geometric mean of its members).
+    other groups. Two rules keep well-connected people from merging communities: it takes two
+    members to change a group's label, and a member has no say in a group if they are in
+    ``busy_factor`` times more groups than is typical there (the geometric mean of its members).
+
+    A group returns to a label that it has left only if that is smaller than its present one, so
+    the labels cannot cycle. A scope takes part until none of its groups moves, and its communities
+    do not depend on any other scope.
 
     Returns each ``member`` who has a partner with their ``label``, their number of ``groups``,
     and how many of those carry the label (``votes``).
     """
-    person, group = [*scope, "member"], [*scope, "group_id"]
+    if not scope:
+        return communities(members.withColumn("_all", F.lit(0)), ["_all"], busy_factor).drop("_all")
+    steps, scope = _Propagation(members, scope), list(scope)
+    person, group = steps.person, steps.group
     sizes = members.groupBy(*group).count().where("count > 1")
-    shared = materialize(join_lookup(members, sizes, group, "left_semi"))
+    shared = materialize(steps.by_group(members, sizes, "left_semi"))
     activity = materialize(shared.groupBy(*person).agg(F.count("*").alias("groups")))
-    active = join_lookup(shared, activity, person)
+    active = steps.by_person(shared, activity)
     typical = active.groupBy(*group).agg(F.expr("exp(avg(log(groups))) AS typical"))
     # Members of a single group can bring it no other label, so they sit out the iterations.
     seats = materialize(
-        join_lookup(active.where("groups > 1"), typical, group).selectExpr(
+        steps.by_group(active.where("groups > 1"), typical).selectExpr(
             *group, "member", f"groups <= round({busy_factor} * typical, 6) AS has_say"
         )
     )
-    moves = None
-    for _ in range(max_iterations):
-        moves = materialize(_move_groups(_labelled(seats, moves, group), person, group))
-        moved, voting = moves.selectExpr("count_if(label != held)", "count(*)").first()
-        if moved <= tolerance * voting:
-            break
-    return _plurality(_labelled(shared, moves, group), person).join(activity, person)
+    moves, settled = materialize(steps.move(seats, None)), []
+    while not moves.where("label != held").isEmpty():
+        restless = materialize(moves.where("label != held").select(*scope).distinct())
+        settled.append(moves.join(restless, scope, "left_anti"))
+        open_seats, open_moves = (x.join(restless, scope, "left_semi") for x in (seats, moves))
+        moves = materialize(steps.move(open_seats, open_moves))
+    labelled = steps.labelled(shared, union_all([moves, *settled]))
+    return _plurality(labelled, person).join(activity, person)

@@ -69,3 +69,22 @@ def test_one_shared_person_does_not_merge_two_casts(spark):
     casts = [["a", "b", "c", "both"], ["x", "y", "z", "both"], ["loner"]]
     found = communities(as_members(spark, casts)).select("member", "label").collect()
     assert partition(found) == {frozenset(casts[0]), frozenset("xyz")}
+
+
+def test_a_genre_is_split_the_same_beside_a_large_one_that_settles_at_once(spark):
+    random = Random(10)
+    teams = [[f"team{team}-{seat}" for seat in range(12)] for team in range(10)]
+    small = as_members(spark, [random.sample(team, 5) for team in teams for _ in range(14)])
+    large = spark.range(60_000).selectExpr("string(id div 2)", "string((id + 1) div 2)", "'large'")
+    both = communities(small.selectExpr("*", "'small' AS genre").union(large), ["genre"])
+    beside = both.where("genre = 'small'").select("member", "label").collect()
+    assert_rows(communities(small).select("member", "label"), beside)
+    assert partition(beside) == set(map(frozenset, teams))
+
+
+def test_casts_that_would_trade_labels_for_ever_come_to_rest(spark):
+    random = Random(11)
+    people = [f"p{number}" for number in range(40)]
+    casts = [random.sample(people, random.randint(2, 6)) for _ in range(60)]
+    found = communities(as_members(spark, casts)).collect()
+    assert sorted(row.member for row in found) == sorted({x for cast in casts for x in cast})
