@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.operators.frames import literal_rows, row_counts
 from reelmart.sources import storage
-from reelmart.sources.journal import Journal, last_run
+from reelmart.sources.journal import Journal, last_run, recorded_steps
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.tables import IncompleteTableError, open_catalog
 from reelmart.warehouse.star import STAR_TABLES, assemble, open_silver, with_ancestors
@@ -41,11 +41,19 @@ def build_silver(
         return assemble(catalog, tables, store)
 
 
-def finished_build(spark: SparkSession, silver_dir: str) -> str:
-    """The name of the build that the silver folder holds. It fails while one is under way."""
-    run, closed = last_run(spark, _journal_folder(silver_dir)) or ("", True)
+def finished_build(spark: SparkSession, silver_dir: str, tables: Iterable[str] = ()) -> str:
+    """The name of the build that the silver folder holds.
+
+    It fails while a build is under way, or if one of the star ``tables`` is not from the last
+    build: a table left from an earlier one may hold other surrogate keys.
+    """
+    folder = _journal_folder(silver_dir)
+    run, closed = last_run(spark, folder) or ("", True)
     if not closed:
         raise IncompleteTableError(f"the last build of {silver_dir} has not finished")
+    if run and (older := (STAR_TABLES.keys() & tables) - recorded_steps(spark, folder, run).keys()):
+        names = ", ".join(sorted(older))
+        raise IncompleteTableError(f"the last build of {silver_dir} left out {names}")
     return run
 
 

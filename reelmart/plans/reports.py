@@ -6,7 +6,7 @@ rows and the sum of a control column, by which a consumer can check what they re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -75,9 +75,9 @@ MARKET_OUTPUTS = {
 
 
 @contextmanager
-def _one_state(spark: SparkSession, silver_dir: str) -> Iterator[StarViews]:
+def _one_state(spark: SparkSession, silver_dir: str, tables: Sequence[str]) -> Iterator[StarViews]:
     """Views of a finished build. It is an error if another build starts while they are in use."""
-    build = finished_build(spark, silver_dir)
+    build = finished_build(spark, silver_dir, tables)
     yield StarViews(spark, silver_dir)
     if finished_build(spark, silver_dir) != build:
         raise IncompleteTableError(f"{silver_dir} was rebuilt during the report")
@@ -104,13 +104,13 @@ def _deliver(views: StarViews, gold_dir: str, outputs: Mapping[str, Output]) ->
 
 def write_participation_report(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write the gold tables on activity, runtime, collaborations and careers."""
-    with _one_state(spark, silver_dir) as views:
+    with _one_state(spark, silver_dir, PEOPLE_TABLES) as views:
         return _deliver(views, gold_dir, PARTICIPATION_OUTPUTS).drop("file_format")
 
 
 def write_market_report(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
     """Write the gold tables behind the dashboards on fatigue, genres, engagement and talent."""
-    with _one_state(spark, silver_dir) as views:
+    with _one_state(spark, silver_dir, MARKET_TABLES) as views:
         return _deliver(views, gold_dir, MARKET_OUTPUTS).drop("file_format")
 
 
@@ -119,7 +119,7 @@ def write_collaboration_report(spark: SparkSession, silver_dir: str, gold_dir: s
 
     The returned summary, which also gives the number of participants, is kept as ``run_summary``.
     """
-    with _one_state(spark, silver_dir) as views:
+    with _one_state(spark, silver_dir, PEOPLE_TABLES) as views:
         network = collaboration.GenreCollaborations(views).stored()
 
         def export(rows: DataFrame, control: str, *order: Column | str) -> Output:

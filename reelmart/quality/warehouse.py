@@ -1,4 +1,7 @@
-"""Checks of the stored star schema. A failed check is reported and stops nothing."""
+"""Checks of the stored star schema. A failed check is reported and stops nothing.
+
+Tables that are not all from one finished build are refused, for their keys need not agree.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, union_all
+from reelmart.plans.build import finished_build
 from reelmart.quality.checks import ForeignKey, foreign_key_values
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
@@ -97,6 +101,7 @@ def validate(spark: SparkSession, silver_dir: str, report_dir: str) -> DataFrame
     ``key_nulls``, and every repeated key with its number of rows as ``duplicate_keys``.
     """
     check = ["table_name", "key_columns"]
+    finished_build(spark, silver_dir, CHECKED_TABLES)
     findings = materialize(_key_findings(open_silver(spark, silver_dir)))
     is_repeated = "key IS NOT NULL AND row_count > 1"
     missing = "if(key IS NULL, 0, size(key) - size(array_compact(key)))"
@@ -121,6 +126,7 @@ def validate(spark: SparkSession, silver_dir: str, report_dir: str) -> DataFrame
 
 def orphans(spark: SparkSession, silver_dir: str, keys: Sequence[ForeignKey]) -> DataFrame:
     """For each foreign key, the rows checked and the rows and values that have no parent."""
+    finished_build(spark, silver_dir, [table for key in keys for table in (key.child, key.parent)])
     counts = (
         foreign_key_values(open_silver(spark, silver_dir), keys)
         .groupBy("child_table", "column_name")

@@ -22,6 +22,12 @@ def last_run(spark: SparkSession, folder: str) -> tuple[str, bool] | None:
     return runs[-1], storage.exists(spark, f"{folder}/{runs[-1]}/{_CLOSED}")
 
 
+def recorded_steps(spark: SparkSession, folder: str, run: str) -> dict[str, str]:
+    """The steps that a run has finished, with their notes."""
+    markers = (name.partition("=") for name in storage.list_names(spark, f"{folder}/{run}"))
+    return {unquote(step): note for step, _, note in markers}
+
+
 class Journal:
     """One run of a job, kept as a folder with an empty marker file for each finished step.
 
@@ -36,8 +42,7 @@ class Journal:
             run = f"{int(number) + 1:08d}-{inputs}"
         self._spark = spark
         self._folder = f"{folder}/{run}"
-        markers = (name.partition("=") for name in storage.list_names(spark, self._folder))
-        self._notes = {unquote(step): note for step, _, note in markers}
+        self._notes = recorded_steps(spark, folder, run)
 
     def __contains__(self, step: str) -> bool:
         return step in self._notes

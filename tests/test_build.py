@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from reelmart.analytics import queries as analytics
 from reelmart.operators.frames import literal_rows
 from reelmart.plans import reports
 from reelmart.plans.build import build_silver, finished_build
-from reelmart.quality.warehouse import CHECKED_TABLES, validate
+from reelmart.quality.warehouse import CHECKED_TABLES, RATING_KEYS, orphans, validate
 from reelmart.sources.csv_files import read_csv
 from reelmart.sources.tables import IncompleteTableError, TableFolder
 from reelmart.warehouse.star import STAR_TABLES, look_up_known_titles, open_silver
@@ -89,6 +90,23 @@ def test_a_restart_on_changed_sources_starts_over(spark, tmp_path, monkeypatch):
     assert_as_stated(built["dim_season"], "dim_season", catalog)
 
 
+def test_checks_refuse_a_build_that_is_unfinished_or_mixed(
+    spark, awkward, silver, tmp_path, monkeypatch
+):
+    def assert_refused(reason):
+        with pytest.raises(IncompleteTableError, match=reason):
+            validate(spark, copy, str(tmp_path / "report"))
+        with pytest.raises(IncompleteTableError, match=reason):
+            orphans(spark, copy, RATING_KEYS)
+
+    copy = shutil.copytree(silver, str(tmp_path / "silver"))
+    stop_at_seasons(spark, awkward, copy, monkeypatch)
+    assert_refused("has not finished")
+    build_silver(spark, awkward, copy, ["dim_season"])
+    assert_refused("left out")
+    assert finished_build(spark, copy, ["dim_season", "dim_episode"])
+
+
 def test_a_lookup_is_pushed_into_the_stored_bridge(spark, silver):
     unknown = look_up_known_titles(spark, silver, "nm_nobody")
     assert unknown.collect() == []
