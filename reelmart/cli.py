@@ -15,7 +15,7 @@ from reelmart.quality.warehouse import PARTICIPATION_KEYS, RATING_KEYS, orphans,
 from reelmart.registry import QUERIES
 from reelmart.session import get_session
 from reelmart.sources.tables import TableFolder, open_catalog
-from reelmart.sources.targets import BATCH_SIZE, CatalogTarget, JdbcTarget, Target
+from reelmart.sources.targets import BATCH_SIZE, CatalogTarget, Declaration, JdbcTarget, Target
 from reelmart.sources.text_files import open_lines
 from reelmart.streaming.credits import CollaborationCounts, CreditLoad
 from reelmart.streaming.inbox import Inbox
@@ -42,7 +42,7 @@ STREAMS = {
 }
 
 
-def _read_json(path: str) -> dict[str, str]:
+def _read_json(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
@@ -50,7 +50,11 @@ def _target(spark: SparkSession, args: Namespace) -> Target:
     if args.jdbc_url is None:
         return CatalogTarget(spark, args.database, args.location)
     properties = _read_json(args.jdbc_properties) if args.jdbc_properties else {}
-    return JdbcTarget(spark, args.jdbc_url, properties, args.database, args.batch_size)
+    tables = _read_json(args.jdbc_tables) if args.jdbc_tables else {}
+    declarations = {table: Declaration(**declared) for table, declared in tables.items()}
+    return JdbcTarget(
+        spark, args.jdbc_url, properties, args.database, args.batch_size, declarations=declarations
+    )
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,6 +136,7 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--location", help="where a new catalog database keeps its tables")
         sub.add_argument("--jdbc-url", help="publish over JDBC instead of to Spark's catalog")
         sub.add_argument("--jdbc-properties", help="a JSON file of connection properties")
+        sub.add_argument("--jdbc-tables", help="a JSON file of each table's column types and key")
         sub.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="rows per JDBC batch")
         return sub
 

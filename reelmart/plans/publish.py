@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Mapping, Sequence
+from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +14,7 @@ from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, row_counts
 from reelmart.plans.build import finished_build
 from reelmart.sources import storage
-from reelmart.sources.journal import Journal
+from reelmart.sources.journal import Journal, last_run, recorded_steps
 from reelmart.sources.targets import Target
 from reelmart.warehouse.star import STAR_TABLES, open_silver
 
@@ -27,7 +29,7 @@ _log = logging.getLogger(__name__)
 
 
 class PublishError(RuntimeError):
-    """A target table does not hold the rows that it should."""
+    """A load cannot go on without losing or doubling rows."""
 
 
 def write_table(
@@ -59,33 +61,63 @@ def write_table(
     return True
 
 
+def _digest(described: object) -> str:
+    return hashlib.sha256(str(described).encode()).hexdigest()[:16]
+
+
 def _load_once(
-    target: Target, journal: Journal, table: str, rows: DataFrame, size: int, mode: str
-) -> int:
-    """Load one table and return its size. A stop at any point and a restart double no row.
+    target: Target, journal: Journal, table: str, rows: DataFrame, size: int, version: str, mode: str
+) -> tuple[str, int, int]:
+    """Load one table; return its status, the rows loaded and its size. No stop doubles a row.
 
-    The table's size is recorded first. An append is all or nothing, so on a restart the present
-    size tells whether it happened. A table that is new or being replaced is just written again.
+    The table's size is recorded first, and each attempt with the ``size`` and ``version`` of its
+    files. A restart lets the target finish a torn append, after which the table's size tells
+    whether the last attempt happened. A table that is new or being replaced is just written again.
     """
     begun, finished = f"{table}.rows_before", f"{table}.rows_after"
-    if finished in journal:
-        return int(journal.note(finished))
     if begun not in journal:
         appending = mode == "append" and table in target
         journal.record(begun, str(target.row_count(table)) if appending else _NO_TABLE)
-    if journal.note(begun) == _NO_TABLE:
-        before = 0
-        target.replace(table, rows)
-    else:
-        before = int(journal.note(begun))
-        if target.row_count(table) == before:
-            target.append(table, rows)
-    found = target.row_count(table)
-    if found != before + size:
-        raise PublishError(f"{table} holds {found} rows after its load, not {before + size}")
-    journal.record(finished, str(found))
-    _log.info("Loaded %d rows into %s", size, table)
-    return found
+    is_new = journal.note(begun) == _NO_TABLE
+    before = 0 if is_new else int(journal.note(begun))
+    attempts = next(number for number in count() if f"{table}.attempt{number}" not in journal)
+    attempt = journal.note(f"{table}.attempt{attempts - 1}") if attempts else ""
+    if finished not in journal:
+        if attempt and not is_new:
+            target.finish_append(table, attempt)
+        if is_new or not attempt or target.row_count(table) == before:
+            attempt = f"{size}-{version}-{uuid4().hex}"
+            journal.record(f"{table}.attempt{attempts}", attempt)
+            if is_new:
+                target.replace(table, rows)
+            else:
+                target.append(table, rows, attempt)
+        found, expected = target.row_count(table), before + int(attempt.partition("-")[0])
+        if found != expected:
+            raise PublishError(f"{table} holds {found} rows after its load, not {expected}")
+        journal.record(finished, str(found))
+        _log.info("Loaded %d rows into %s", found - before, table)
+    after = int(journal.note(finished))
+    return "loaded" if attempt.split("-")[1] == version else "outdated", after - before, after
+
+
+def _open_journal(
+    silver_dir: str, target: Target, tables: Mapping[str, str], mode: str, files: str
+) -> Journal:
+    """The journal of this very load. A stopped append must not be forgotten for another one."""
+    folder = f"{silver_dir}/_loads/{_digest(target.address)}"
+    # Replacing starts over if the files have changed. Appending must not: it would double rows.
+    load = f"{mode}-{_digest((sorted(tables.items()), mode == 'replace' and files))}"
+    run, closed = last_run(target.spark, folder) or ("", True)
+    stopped = "" if closed else run.partition("-")[2]
+    if stopped.startswith("append") and stopped != load:
+        begun = {step.rpartition(".")[0] for step in recorded_steps(target.spark, folder, run)}
+        if at_risk := begun - {""} - (set(tables.values()) if mode == "replace" else set()):
+            raise PublishError(
+                f"an append to {', '.join(sorted(at_risk))} has stopped; publish its manifest again"
+                " or replace these tables before any other load"
+            )
+    return Journal(target.spark, folder, load)
 
 
 def publish(
@@ -97,7 +129,10 @@ def publish(
     """Append each manifest entry to its table, or replace the table; report one row per entry.
 
     An entry without files is skipped and reported as ``missing``. A failed write fails the job,
-    and the next call goes on with the entries that are still due.
+    and the next call with the same manifest goes on with the entries that are still due. If an
+    entry was appended before the stop and its files have changed since, it is reported as
+    ``outdated`` instead of ``loaded``. Until a stopped append is complete, other loads from the
+    folder to the target are refused, unless they replace all tables that it has touched.
     """
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be append or replace, not {mode!r}")
@@ -105,28 +140,23 @@ def publish(
     if len(set(tables.values())) < len(manifest):
         raise ValueError("each manifest entry needs a file and a table of its own")
     spark = target.spark
-    finished_build(spark, silver_dir)
     silver = open_silver(spark, silver_dir)
-    present = {entry: silver[entry] for entry in tables if silver.has_files(entry)}
-    for entry in sorted(tables.keys() - present.keys()):
+    present = [entry for entry in tables if silver.has_files(entry)]
+    finished_build(spark, silver_dir, present)
+    for entry in sorted(tables.keys() - present):
         _log.warning("Skipped %s, which has no files", silver.path(entry))
-    sizes = row_counts(present)
-    # Replacing starts over if the files have changed. Appending must not: it would double rows.
-    paths = [silver.path(entry) for entry in present]
-    inputs = storage.fingerprint(spark, paths) if mode == "replace" else mode
-    destination = hashlib.sha256(target.address.encode()).hexdigest()[:16]
+    sizes = row_counts({entry: silver[entry] for entry in present})
+    versions = run_together(spark, lambda x: storage.fingerprint(spark, [silver.path(x)]), present)
 
-    with Journal(spark, f"{silver.root}/_loads/{destination}", inputs) as journal:
+    with _open_journal(silver.root, target, tables, mode, str(sorted(versions.items()))) as journal:
 
-        def load(entry: str) -> int:
-            return _load_once(target, journal, tables[entry], present[entry], sizes[entry], mode)
+        def load(entry: str) -> tuple[str, int, int]:
+            source = silver[entry], sizes[entry], versions[entry]
+            return _load_once(target, journal, tables[entry], *source, mode)
 
         loaded = run_together(spark, load, present)
 
-    report = [
-        (table, "loaded" if entry in loaded else "missing", sizes.get(entry), loaded.get(entry))
-        for entry, table in tables.items()
-    ]
+    report = [(name, *loaded.get(entry, ("missing", None, None))) for entry, name in tables.items()]
     return literal_rows(
         spark, report, "table_name string, status string, source_rows bigint, target_rows bigint"
     )

@@ -58,6 +58,13 @@ def write_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move_file(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file another, unused path on its file system."""
+    file_system, location = _resolve(spark, source)
+    if not file_system.rename(location, _resolve(spark, destination)[1]):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def _make_own_folder(spark: SparkSession, parent: str):
     file_system, made = _resolve(spark, f"{parent}/reelmart-intermediates-{uuid4().hex}")
     file_system.mkdirs(made)

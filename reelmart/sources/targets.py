@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -40,8 +42,12 @@ class Target(ABC):
         """Make the rows the whole table, creating it if need be."""
 
     @abstractmethod
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add all of the rows or none to an existing table, matching columns by name."""
+    def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add the rows to an existing table, matching columns by name."""
+
+    @abstractmethod
+    def finish_append(self, table: str, load_id: str) -> None:
+        """Make sure that an append which has stopped leaves all of its rows in the table or none."""
 
     def __contains__(self, table: str) -> bool:
         return table in self.table_names()
@@ -97,15 +103,57 @@ class CatalogTarget(Target):
         path = f"{self.address}/{table}"
         rows.write.saveAsTable(self._qualified(table), "parquet", "overwrite", path=path)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.saveAsTable(self._qualified(table), "parquet", "append")
+    def _plain_folder(self, table: str) -> str | None:
+        """The table's location, if all Parquet files in it are the table and it has no layout."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._qualified(table)} AS JSON")
+        details = json.loads(described.first()[0])
+        has_layout = details.get("partition_columns") or details.get("bucket_columns")
+        is_plain = details.get("provider") == "parquet" and not has_layout
+        return details["location"] if is_plain else None
+
+    def _staging(self, load_id: str) -> str:
+        return f"{self.address}/_appends/{load_id}"
+
+    def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """With a ``load_id``, the files are written aside first and then moved into the table."""
+        if load_id is None or self._plain_folder(table) is None:
+            rows.write.saveAsTable(self._qualified(table), "parquet", "append")
+        else:
+            writer = rows.to(self.read(table).schema).write
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.parquet(self._staging(load_id))
+            self.finish_append(table, load_id)
+
+    def finish_append(self, table: str, load_id: str) -> None:
+        staging = self._staging(load_id)
+        names = storage.list_names(self.spark, staging)
+        if "_SUCCESS" in names:
+            folder = self._plain_folder(table)
+            for name in names:
+                if name.endswith(".parquet"):
+                    storage.move_file(self.spark, f"{staging}/{name}", f"{folder}/{name}")
+            self.spark.catalog.refreshTable(self._qualified(table))
+
+
+@dataclass(frozen=True)
+class Declaration:
+    """How a database table is created.
+
+    ``columns`` gives definitions such as ``NUMERIC(3,1) NOT NULL``; the others get Spark's usual
+    type for the database. ``key`` names the columns of the primary key.
+    """
+
+    columns: Mapping[str, str] = field(default_factory=dict)
+    key: Sequence[str] = ()
 
 
 class JdbcTarget(Target):
     """Tables in one schema of a relational database such as PostgreSQL or MySQL.
 
     The caller gives the URL and the connection ``properties``. Executors insert in batches of
-    ``batch_size`` rows, over at most ``connections`` connections for each table.
+    ``batch_size`` rows, over at most ``connections`` connections for each table. A table that is
+    created follows its entry in ``declarations``. One that exists with the same columns keeps its
+    own types, keys and grants: its rows are replaced in one transaction.
     """
 
     def __init__(
@@ -116,6 +164,7 @@ class JdbcTarget(Target):
         schema: str = "public",
         batch_size: int = BATCH_SIZE,
         connections: int = 8,
+        declarations: Mapping[str, Declaration] | None = None,
     ) -> None:
         self.spark = spark
         self.address = f"{url} {schema}"
@@ -123,7 +172,9 @@ class JdbcTarget(Target):
         self._properties = dict(properties or {})
         self._schema = schema
         self._write_options = {"batchsize": str(batch_size), "numPartitions": str(connections)}
-        self._quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        self._declarations = dict(declarations or {})
+        self._dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+        self._quote = self._dialect.quoteIdentifier
 
     def _qualified(self, table: str) -> str:
         return f"{self._quote(self._schema)}.{self._quote(table)}"
@@ -131,16 +182,38 @@ class JdbcTarget(Target):
     def _select(self, relation: str) -> DataFrame:
         return self.spark.read.jdbc(self._url, relation, properties=self._properties)
 
-    def _insert(self, relation: str, rows: DataFrame, mode: str) -> None:
-        rows.write.jdbc(self._url, relation, mode, self._properties | self._write_options)
-
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
+        """Run the statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self._properties.items():
             properties.setProperty(name, value)
         with closing(java.sql.DriverManager.getConnection(self._url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+    def _creation(self, table: str, rows: DataFrame) -> str:
+        declared = self._declarations.get(table, Declaration())
+        if unknown := {*declared.columns, *declared.key} - set(rows.columns):
+            raise ValueError(f"{table} has no column {', '.join(sorted(unknown))}")
+        jdbc = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        usual = {
+            column.name(): jdbc.getJdbcType(column.dataType(), self._dialect)
+            for column in rows._jdf.schema().fields()
+        }
+        parts = [
+            f"{self._quote(name)} {declared.columns.get(name) or kind.databaseTypeDefinition()}"
+            for name, kind in usual.items()
+        ]
+        if declared.key:
+            parts.append(f"PRIMARY KEY ({', '.join(map(self._quote, declared.key))})")
+        return f"CREATE TABLE {self._qualified(table)} ({', '.join(parts)})"
 
     def table_names(self) -> list[str]:
         tables = self._select("information_schema.tables")
@@ -159,25 +232,33 @@ class JdbcTarget(Target):
         """Load the rows into a new staging table, and give the statement that moves them on.
 
         Tasks commit one by one, and one whose executor is lost after its commit runs again. The
-        rows are therefore numbered beforehand, and the one atomic statement takes each once.
+        rows are therefore numbered beforehand. If a count shows that this has happened, the
+        statement takes each of them once; otherwise the database is spared that work.
         """
-        staging = self._qualified(f"staging_{uuid4().hex}")
+        name = f"staging_{uuid4().hex}"
+        staging = self._qualified(name)
         numbered = materialize(rows.withColumn("staged_row_id", F.monotonically_increasing_id()))
-        columns = ", ".join(self._quote(name) for name in rows.columns)
+        columns = ", ".join(map(self._quote, rows.columns))
         try:
-            self._insert(staging, numbered, "errorifexists")
-            yield (
-                f"INSERT INTO {self._qualified(table)} ({columns})"
-                f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
-            )
+            numbered.write.jdbc(self._url, staging, "error", self._properties | self._write_options)
+            is_exact = self.row_count(name) == numbered.count()
+            source = staging if is_exact else f"(SELECT DISTINCT * FROM {staging}) staged"
+            yield f"INSERT INTO {self._qualified(table)} ({columns}) SELECT {columns} FROM {source}"
         finally:
             self._execute(f"DROP TABLE IF EXISTS {staging}")
 
     def replace(self, table: str, rows: DataFrame) -> None:
+        qualified = self._qualified(table)
+        if table in self and set(self.read(table).columns) == set(rows.columns):
+            clearing = [f"DELETE FROM {qualified}"]
+        else:
+            clearing = [f"DROP TABLE IF EXISTS {qualified}", self._creation(table, rows)]
         with self._staged(table, rows) as move:
-            self._insert(self._qualified(table), rows.limit(0), "overwrite")
-            self._execute(move)
+            self._execute(*clearing, move)
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
         with self._staged(table, rows) as move:
             self._execute(move)
+
+    def finish_append(self, table: str, load_id: str) -> None:
+        """An append is one transaction, so there is never anything to finish."""

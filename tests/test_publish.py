@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
 from uuid import uuid4
 
 import duckdb
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrameWriter
 from reelmart.operators.frames import literal_rows
 from reelmart.plans import end_to_end
 from reelmart.plans.publish import PublishError, inventory, publish, write_table
+from reelmart.sources import storage
 from reelmart.sources.tables import IncompleteTableError, TableFolder
-from reelmart.sources.targets import CatalogTarget, JdbcTarget
+from reelmart.sources.targets import CatalogTarget, Declaration, JdbcTarget
 from reelmart.warehouse.star import STAR_TABLES
 from tests.support import accepted_tables, assert_as_stated, assert_rows, write_catalog
 
@@ -42,9 +44,9 @@ def stop_second_table(patch, target, rows_written):
     """Make the writes to the second table stop after so many rows."""
 
     def stopping(write):
-        def stop(table, rows):
+        def stop(table, rows, *load_id):
             if table != "second":
-                return write(table, rows)
+                return write(table, rows, *load_id)
             if rows_written:
                 write(table, rows.limit(rows_written))
             raise Stopped
@@ -92,7 +94,46 @@ def test_repairing_a_file_before_the_restart_doubles_no_other(spark, silver, tar
     assert_rows(inventory(target), [("first_table", 3), ("second", 2)])
 
 
-def test_a_torn_append_is_reported_instead_of_repeated(silver, target, monkeypatch):
+def test_an_entry_that_changed_after_its_append_is_not_called_loaded(
+    spark, silver, target, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_second_table(patch, target, 0)
+        publish(silver, target, MANIFEST)
+    TableFolder(spark, silver).write("first", literal_rows(spark, ROWS[:2], SCHEMA))
+    assert ("first_table", "outdated", 3, 3) in publish(silver, target, MANIFEST).collect()
+
+
+def test_another_manifest_cannot_take_over_a_stopped_append(spark, silver, target, monkeypatch):
+    TableFolder(spark, silver).write("third", literal_rows(spark, [(3, "c")] * 10, SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_second_table(patch, target, 0)
+        publish(silver, target, MANIFEST)
+    for mode in ("append", "replace"):
+        with pytest.raises(PublishError):
+            publish(silver, target, {"third": "first_table"}, mode)
+    publish(silver, target, MANIFEST)
+    report = publish(silver, target, {"third": "first_table"})
+    assert_rows(report, [("first_table", "loaded", 10, 13)])
+    assert_rows(inventory(target), [("first_table", 13), ("second", 3)])
+
+
+def test_an_append_torn_between_its_files_is_finished(spark, silver, target, monkeypatch):
+    def move_one_and_stop(*arguments, move=storage.move_file):
+        move(*arguments)
+        raise Stopped
+
+    TableFolder(spark, silver).write("numbers", spark.range(0, 40, 1, 4))
+    publish(silver, target, {"numbers": "numbers"})
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(storage, "move_file", move_one_and_stop)
+        publish(silver, target, {"numbers": "numbers"})
+    assert 40 < spark.read.parquet(f"{target.address}/numbers").count() < 80
+    assert_rows(publish(silver, target, {"numbers": "numbers"}), [("numbers", "loaded", 40, 80)])
+    assert_rows(target.read("numbers"), zip([*range(40)] * 2))
+
+
+def test_rows_that_no_append_accounts_for_are_reported_instead_of_repeated(silver, target, monkeypatch):
     publish(silver, target, MANIFEST)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_second_table(patch, target, 1)
@@ -126,29 +167,58 @@ def test_appends_match_columns_by_name_and_refuse_others(spark, target):
     assert_rows(target.read("mixed_case"), ROWS * 2)
 
 
-def test_database_writes_are_batched_and_unharmed_by_repeated_tasks(spark, monkeypatch):
-    """DuckDB stands in for the far side of the connection, and every task commits twice."""
-    database = duckdb.connect()
-    options_used = []
+def stand_in_database(spark, monkeypatch, commits_per_task, **settings):
+    """A JDBC target whose far side is DuckDB in this process, and a record of what it was sent."""
+    far = SimpleNamespace(database=duckdb.connect(), options=[], statements=[])
 
-    def insert_twice(writer, url, relation, mode, options):
-        options_used.append(options)
-        database.register("sent", writer._df.toArrow())
-        database.execute(f"CREATE OR REPLACE TABLE {relation} AS FROM sent UNION ALL FROM sent")
-        database.unregister("sent")
+    def insert(writer, url, relation, mode, options):
+        far.options.append(options)
+        far.database.register("sent", writer._df.toArrow())
+        copies = " UNION ALL ".join(["FROM sent"] * commits_per_task)
+        far.database.execute(f"CREATE TABLE {relation} AS {copies}")
+        far.database.unregister("sent")
+
+    def execute(*statements):
+        far.statements += statements
+        with far.database.cursor() as cursor:
+            cursor.execute(";".join(["BEGIN", *statements, "COMMIT"]))
+
+    def select(relation):
+        return spark.createDataFrame(far.database.sql(f"FROM {relation}").to_arrow_table())
 
     # The address and the user are made up for the test.
-    target = JdbcTarget(spark, "jdbc:postgresql://example.invalid/db", {"user": "loader"}, "main")
-    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice)
-    monkeypatch.setattr(target, "_execute", database.execute)
+    url = "jdbc:postgresql://example.invalid/db"
+    target = JdbcTarget(spark, url, {"user": "loader"}, "main", **settings)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert)
+    monkeypatch.setattr(target, "_execute", execute)
+    monkeypatch.setattr(target, "_select", select)
+    return target, far
+
+
+@pytest.mark.parametrize("commits_per_task", [1, 2])
+def test_database_writes_are_batched_and_unharmed_by_repeated_tasks(
+    spark, monkeypatch, commits_per_task
+):
+    target, far = stand_in_database(spark, monkeypatch, commits_per_task)
     rows = literal_rows(spark, ROWS, SCHEMA)
-    target.replace("people", rows)
+    target.replace("people", rows.toDF("old", "columns"))
     target.replace("people", rows)
     target.append("people", rows.select("name", "no"))
 
-    assert_rows(database.sql("FROM people").fetchall(), ROWS * 2)
-    assert database.sql("SHOW TABLES").fetchall() == [("people",)]
-    assert options_used[0] == {"user": "loader", "batchsize": "25000", "numPartitions": "8"}
+    assert_rows(far.database.sql("FROM people").fetchall(), ROWS * 2)
+    assert target.table_names() == ["people"]
+    assert far.options[0] == {"user": "loader", "batchsize": "25000", "numPartitions": "8"}
+    assert any("DISTINCT" in statement for statement in far.statements) == (commits_per_task > 1)
+
+
+def test_declared_types_and_keys_outlast_a_replacement_and_guard_it(spark, monkeypatch):
+    declared = {"people": Declaration({"no": "SMALLINT NOT NULL"}, key=["no"])}
+    target, far = stand_in_database(spark, monkeypatch, 1, declarations=declared)
+    target.replace("people", literal_rows(spark, [(1, "a")], SCHEMA))
+    target.replace("people", literal_rows(spark, [(2, "b")], SCHEMA))
+    with pytest.raises(duckdb.ConstraintException):
+        target.replace("people", literal_rows(spark, [(3, "c"), (3, "d")], SCHEMA))
+    assert far.database.sql("SELECT *, typeof(no) FROM people").fetchall() == [(2, "b", "SMALLINT")]
 
 
 def test_the_whole_run_restarts_after_its_finished_stages(awkward, target, tmp_path, monkeypatch):
