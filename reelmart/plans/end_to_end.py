@@ -8,6 +8,7 @@ from reelmart.plans.publish import publish
 from reelmart.quality.warehouse import validate
 from reelmart.sources import storage
 from reelmart.sources.journal import Journal
+from reelmart.sources.scratch import short_lived_intermediates
 from reelmart.sources.targets import Target
 from reelmart.sources.text_files import open_lines
 
@@ -29,6 +30,7 @@ def load_warehouse(raw_path: str, work_dir: str, target: Target) -> None:
     with Journal(spark, f"{work_dir}/_runs", storage.fingerprint(spark, [raw_path])) as journal:
         for name, run in stages.items():
             if name not in journal:
-                run()
+                with short_lived_intermediates(spark):
+                    run()
                 journal.record(name)
         publish(silver, target, mode="replace")

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows, union_all
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.quality.checks import as_number, is_outside
 from reelmart.sources.schemas import SOURCE_TABLES, SourceTable
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 from reelmart.sources.tables import TableFolder, open_catalog
 from reelmart.sources.text_files import data_lines, is_well_formed, typed_field, with_fields
 
 QUARANTINE = "quarantine"
+MAX_BROADCAST_REFUSALS = 1_000_000
 
 _LINE_COLUMNS = ("line_id", "source_name", "file_name", "line_no", "line_text")
 
@@ -47,28 +48,49 @@ def _primary_key(table: SourceTable) -> Column:
     return F.concat_ws("\t", *[typed_field(table, column).cast("string") for column in table.key])
 
 
-def _write_tables(accepted: DataFrame, bronze: TableFolder) -> None:
+def _write(bronze: TableFolder, accepted: Callable[[str], DataFrame], refused: DataFrame) -> None:
+    """Write each source's ``accepted`` lines, which come with their fields, and the quarantine."""
+
     def write(name: str) -> None:
-        table = SOURCE_TABLES[name]
-        own = with_fields(accepted.where(F.col("source_name") == name))
-        typed = own.select(*[typed_field(table, column) for column in table.columns])
-        bronze.write(name, typed.toDF(*table.columns))
+        if name == QUARANTINE:
+            bronze.write(name, refused.select(*_LINE_COLUMNS, "reason"))
+        else:
+            table = SOURCE_TABLES[name]
+            typed = [typed_field(table, column).alias(column) for column in table.columns]
+            bronze.write(name, accepted(name).select(*typed))
 
-    run_together(bronze.spark, write, SOURCE_TABLES)
+    run_together(bronze.spark, write, [QUARANTINE, *SOURCE_TABLES])
 
 
-def _load(lines: DataFrame, refused: DataFrame, bronze_dir: str) -> TableFolder:
-    bronze = open_catalog(lines.sparkSession, bronze_dir)
-    quarantine = bronze.write(QUARANTINE, refused.select(*_LINE_COLUMNS, "reason"))
-    _write_tables(lines.join(quarantine.select("line_id"), "line_id", "left_anti"), bronze)
-    return bronze
+def _fields_of(lines: DataFrame, source: str) -> DataFrame:
+    return with_fields(lines.where(F.col("source_name") == source))
 
 
 def load_typed(lines: DataFrame, bronze_dir: str) -> TableFolder:
-    """Replace the bronze tables with all well-formed lines, repeats too."""
-    body = data_lines(lines)
+    """Replace the bronze tables with all well-formed lines, repeats too. Nothing is shuffled."""
+    bronze, body = open_catalog(lines.sparkSession, bronze_dir), data_lines(lines)
     malformed = with_fields(body).where(~_by_source(is_well_formed))
-    return _load(body, malformed.withColumn("reason", F.lit("malformed")), bronze_dir)
+    _write(
+        bronze,
+        lambda name: _fields_of(body, name).where(is_well_formed(SOURCE_TABLES[name])),
+        malformed.withColumn("reason", F.lit("malformed")),
+    )
+    return bronze
+
+
+def _refusals(body: DataFrame) -> DataFrame:
+    """The ``line_id`` and ``reason`` of every refused line, found without moving any text."""
+    verdicts = _by_source(_first_fault).alias("reason"), _by_source(_primary_key).alias("key")
+    judged = materialize(with_fields(body).select("line_id", "source_name", *verdicts))
+    sound, claim = judged.where("reason IS NULL"), ["key", "source_name"]
+    contested = (
+        sound.groupBy(*claim)
+        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("claims"))
+        .where("claims > 1")
+    )
+    rivals = join_lookup(sound, contested, claim, hot=hot_values(sound, "key"))
+    duplicates = rivals.where("line_id != first_id").selectExpr("line_id", "'duplicate'")
+    return judged.where("reason IS NOT NULL").select("line_id", "reason").union(duplicates)
 
 
 def load_checked(lines: DataFrame, bronze_dir: str) -> TableFolder:
@@ -77,24 +99,19 @@ def load_checked(lines: DataFrame, bronze_dir: str) -> TableFolder:
     A line is refused for the first ``reason`` that applies: it is ``malformed``, has a ``null``
     in a required column, fails a range ``check``, or is a ``duplicate`` of the primary key of a
     sound line that was delivered earlier. Foreign keys are not enforced.
+
+    If the refusals are few enough to broadcast, the text is not shuffled; otherwise it is, once.
     """
-    verdicts = {"reason": _by_source(_first_fault), "key": _by_source(_primary_key)}
-    judged = materialize(
-        with_fields(data_lines(lines)).withColumns(verdicts).drop("fields"), "source_name"
-    )
-    sound = judged.where("reason IS NULL")
-    contested = (
-        sound.groupBy("source_name", "key")
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("claims"))
-        .where("claims > 1")
-    )
-    duplicates = (
-        join_lookup(sound, contested, ["source_name", "key"])
-        .where("line_id != first_id")
-        .select(*_LINE_COLUMNS, F.lit("duplicate").alias("reason"))
-    )
-    faulty = judged.where("reason IS NOT NULL").select(*_LINE_COLUMNS, "reason")
-    return _load(sound, faulty.unionByName(duplicates), bronze_dir)
+    bronze, body = open_catalog(lines.sparkSession, bronze_dir), data_lines(lines)
+    with short_lived_intermediates(bronze.spark):
+        refusals = materialize(_refusals(body))
+        if refusals.count() <= MAX_BROADCAST_REFUSALS:
+            marked = body.join(F.broadcast(refusals), "line_id", "left")
+        else:
+            marked = materialize(body.join(refusals, "line_id", "left"), "source_name")
+        accepted = marked.where("reason IS NULL")
+        _write(bronze, lambda name: _fields_of(accepted, name), marked.where("reason IS NOT NULL"))
+    return bronze
 
 
 def profile(bronze: TableFolder) -> DataFrame:

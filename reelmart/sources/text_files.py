@@ -48,7 +48,7 @@ def typed_field(table: SourceTable, column: str) -> Column:
 
 def is_well_formed(table: SourceTable) -> Column:
     """Whether a line has the table's number of fields and each number fits its type."""
-    conditions = [f"size(fields) = {len(table.columns)}"]
+    conditions = [f"size(fields) <=> {len(table.columns)}"]
     for column, kind in table.columns.items():
         if kind in _NUMBER_FORMATS:
             text = _field_text(table, column)
