@@ -81,13 +81,11 @@ def top_rated_people(views: Views, limit: int = 10, min_votes: int = 100_000) ->
     person = ["profession_nm", "sk_person"]
     episodes = views.episode_credits.groupBy(*person, "sk_episode", "rating_tenths", "num_votes")
     people = _totals(episodes.agg(F.count("*").alias("fact_rows")), person)
-    leaders = top_per_group(
-        people.where(F.col("corrected_votes") >= min_votes),
-        ["profession_nm"],
-        [F.desc("avg_rating"), "sk_person"],
-        limit,
-    )
-    return leaders.join(views.credited_people, "sk_person", "left").select(
+    eligible = people.where(F.col("corrected_votes") >= min_votes)
+    order = [F.desc("avg_rating"), "sk_person"]
+    leaders = materialize(top_per_group(eligible, ["profession_nm"], order, limit))
+    names = views.credited_people(among=leaders.select("sk_person"))
+    return leaders.join(names, "sk_person", "left").select(
         "profession_nm",
         "rank_no",
         "sk_person",

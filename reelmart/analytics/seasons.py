@@ -79,7 +79,7 @@ def top_voted_series(views: Views, limit: int = 10) -> DataFrame:
 
 def top_series_season_curves(views: Views, limit: int = 50) -> DataFrame:
     """The rating of each season of the most voted series, and its change from the one before."""
-    seasons = materialize(views.seasons.drop("total_runtime_min"))
+    seasons = materialize(views.seasons)
     leaders = _most_voted(seasons, limit).selectExpr("sk_title", "rank_no AS series_rank")
     curves = with_previous(
         seasons.join(leaders, "sk_title"), ["sk_title"], "sk_season", "rating_tenths"
@@ -218,7 +218,7 @@ def season_length_impact(views: Views) -> DataFrame:
 def weighted_genre_totals(views: Views) -> DataFrame:
     """Votes, episodes and runtime shared out equally among a series' genres."""
     return (
-        _by_genre(views.seasons)
+        _by_genre(views.timed_seasons)
         .groupBy("genre_nm")
         .agg(
             F.expr("sum(total_votes) AS unweighted_votes"),

@@ -57,7 +57,7 @@ class SeasonSnapshot:
         updated = rating_updates.selectExpr("tconst AS sk_episode").distinct()
         touched = dim_episode.join(updated, "sk_episode", "left_semi").select(*season).distinct()
         episodes = join_lookup(dim_episode, touched, season, "left_semi")
-        measured = measure_seasons(episodes, title_basics, self.ratings.read())
+        measured = measure_seasons(episodes, self.ratings.read(), title_basics)
         keys = self.read().select("sk_season_id", "sk_time", "sk_genre")
         rows = measured.withColumn("sk_season_id", season_key()).join(keys, "sk_season_id")
         self.table.commit(label, rows.select(*snapshot_columns(), F.lit(True).alias("refreshed")))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.bands import PERIODS, TV_ERAS, band, decade
 from reelmart.functions.text import character_names, list_items, numeric_text
 from reelmart.operators.frames import number_copies
-from reelmart.operators.joins import hot_values, join_lookup
+from reelmart.operators.joins import hot_values, join_lookup, thinned
 from reelmart.operators.numbering import with_surrogate_key
 
 SERIES_TYPE = "tvSeries"
@@ -54,10 +54,12 @@ def select_series(title_basics: DataFrame) -> DataFrame:
     )
 
 
-def series_credits(title_principals: DataFrame, series: DataFrame) -> DataFrame:
-    """Every credit on a series itself, repeats too."""
-    credits = all_credits(title_principals)
-    return join_lookup(credits, series, ["sk_title"], "left_semi", hot_values(credits, "sk_title"))
+def series_credits(
+    title_principals: DataFrame, series: DataFrame, how: str = "left_semi"
+) -> DataFrame:
+    """Every credit on a series itself, repeats too; an ``inner`` join adds the series' columns."""
+    credits = thinned(all_credits(title_principals), series, "sk_title")
+    return join_lookup(credits, series, ["sk_title"], how, hot_values(title_principals, "tconst"))
 
 
 def all_credits(title_principals: DataFrame) -> DataFrame:

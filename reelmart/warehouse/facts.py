@@ -14,12 +14,20 @@ from reelmart.warehouse.dimensions import LAST_YEAR, season_key, time_key
 
 
 def fact_participations(
-    dim_roles: DataFrame, dim_title: DataFrame, dim_person: DataFrame, bridge_kwn_titles: DataFrame
+    dim_roles: DataFrame,
+    dim_title: DataFrame,
+    dim_person: DataFrame,
+    bridge_kwn_titles: DataFrame,
+    title_principals: DataFrame,
 ) -> DataFrame:
-    """The factless fact: one row per role, with names and group keys attached."""
-    titled = join_lookup(dim_roles.drop("title_type"), dim_title, ["sk_title"], "left")
-    named = join_lookup(titled, dim_person, ["sk_person"], "left")
-    joined = join_lookup(named, bridge_kwn_titles, ["sk_title", "sk_person"], "left")
+    """The factless fact: one row per role, with names and group keys attached.
+
+    The credits that the roles come from only tell which series and people to salt.
+    """
+    crowded, busy = (hot_values(title_principals, column) for column in ("tconst", "nconst"))
+    titled = join_lookup(dim_roles.drop("title_type"), dim_title, ["sk_title"], "left", crowded)
+    named = join_lookup(titled, dim_person, ["sk_person"], "left", busy)
+    joined = join_lookup(named, bridge_kwn_titles, ["sk_title", "sk_person"], "left", crowded)
     return joined.selectExpr(
         "sk_person",
         "primary_name",
@@ -62,12 +70,16 @@ def episode_participants(
     )
 
 
-def with_ratings(rows: DataFrame, title_ratings: DataFrame) -> DataFrame:
-    """The rows whose ``sk_episode`` is rated, with that rating. The ratings may be a stream."""
-    ratings = title_ratings.selectExpr(
+def episode_ratings(title_ratings: DataFrame) -> DataFrame:
+    """The ratings under the names and types of the rating fact."""
+    return title_ratings.selectExpr(
         "tconst AS sk_episode", "double(average_rating) AS average_rating", "num_votes"
     )
-    return rows.join(ratings, "sk_episode")
+
+
+def with_ratings(episodes: DataFrame, title_ratings: DataFrame) -> DataFrame:
+    """The episodes that are rated, with their rating."""
+    return episodes.join(episode_ratings(title_ratings), "sk_episode")
 
 
 def fact_ratings(
@@ -83,24 +95,27 @@ def fact_ratings(
 
 
 def measure_seasons(
-    episodes: DataFrame, title_basics: DataFrame, title_ratings: DataFrame
+    episodes: DataFrame, title_ratings: DataFrame, title_basics: DataFrame | None = None
 ) -> DataFrame:
     """One row of measures per ``sk_title`` and ``sk_season`` of the episodes.
 
     The mean rating is rounded to ``rating_tenths`` and the deviation to ``stddev_hundredths``.
+    The runtime takes a join with all titles, so it is measured only if these are given.
     """
     episode = F.col("tconst").alias("sk_episode")
-    runtimes = title_basics.select(episode, numeric_text("runtime_minutes").alias("minutes"))
     tenths = to_tenths("average_rating").alias("tenths")
     ratings = title_ratings.select(episode, tenths, "num_votes")
+    numbered, runtime = episodes.where("sk_season IS NOT NULL"), []
+    if title_basics is not None:
+        minutes = title_basics.select(episode, numeric_text("runtime_minutes").alias("minutes"))
+        numbered = numbered.join(minutes, "sk_episode", "left")
+        runtime = [F.expr("coalesce(sum(minutes), 0) AS total_runtime_min")]
     sums = (
-        episodes.where("sk_season IS NOT NULL")
-        .join(runtimes, "sk_episode", "left")
-        .join(ratings, "sk_episode", "left")
+        numbered.join(ratings, "sk_episode", "left")
         .groupBy("sk_title", "sk_season")
         .agg(
             F.expr("count(*) AS num_episodes"),
-            F.expr("coalesce(sum(minutes), 0) AS total_runtime_min"),
+            *runtime,
             F.expr("coalesce(sum(num_votes), 0) AS total_votes"),
             F.expr("max(tenths) / 10 AS rating_max"),
             F.expr("min(tenths) / 10 AS rating_min"),
@@ -151,5 +166,5 @@ def fact_series_performance(
         )
         .join(dim_genres, "genre_nm")
     )
-    seasons = measure_seasons(dim_episode, title_basics, title_ratings)
+    seasons = measure_seasons(dim_episode, title_ratings, title_basics)
     return seasons.join(keys, "sk_title").select(*snapshot_columns())

@@ -93,7 +93,7 @@ STAR_TABLES = {
     ),
     "fact_participations": StarTable(
         facts.fact_participations,
-        ("dim_roles", "dim_title", "dim_person", "bridge_kwn_titles"),
+        ("dim_roles", "dim_title", "dim_person", "bridge_kwn_titles", "title_principals"),
         "sk_person string, primary_name string, sk_title string, title_type string, "
         "primary_title string, runtime_minutes int, sk_genre_group string, sk_role string, "
         "category string, job string, characters string, sk_profession_group string, "

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +62,12 @@ class Views(ABC):
     @abstractmethod
     def seasons(self) -> DataFrame:
         """Each season of the snapshot once: ``sk_season``, ``num_episodes``, ``total_votes``,
-        ``total_runtime_min``, ``rating_tenths``, ``stddev_hundredths`` and series columns."""
+        ``rating_tenths``, ``stddev_hundredths`` and series columns."""
+
+    @property
+    @abstractmethod
+    def timed_seasons(self) -> DataFrame:
+        """The :attr:`seasons` with their ``total_runtime_min``, which may cost a large join."""
 
     @property
     @abstractmethod
@@ -78,10 +82,13 @@ class Views(ABC):
         :attr:`episode_credits` with the count ``fact_rows`` in place of person and profession."""
 
     @property
-    def credited_people(self) -> DataFrame:
-        """Exactly those :attr:`people` who are credited on a series."""
-        credited = self.participations.select("sk_person").distinct()
-        return self.people.join(credited, "sk_person", "left_semi")
+    @abstractmethod
+    def busy_people(self) -> list[str]:
+        """The people with so many credits that joins on them are salted."""
+
+    @abstractmethod
+    def credited_people(self, among: DataFrame) -> DataFrame:
+        """Those :attr:`people` who are credited on a series and are in a small stored frame."""
 
     def casts(self, *series_columns: str) -> DataFrame:
         """Each ``sk_title`` once with each ``sk_person`` credited on it."""
@@ -90,7 +97,8 @@ class Views(ABC):
     def with_name(self, rows: DataFrame, person: str, name: str) -> DataFrame:
         """Add column ``name`` for the people in column ``person``; null for unknown people."""
         names = self.people.selectExpr(f"sk_person AS {person}", f"primary_name AS {name}")
-        return rows.join(names, person, "left").select(*rows.columns, name)
+        named = join_lookup(rows, names, [person], "left", self.busy_people)
+        return named.select(*rows.columns, name)
 
 
 class CatalogViews(Views):
@@ -100,9 +108,16 @@ class CatalogViews(Views):
         super().__init__()
         self.catalog = open_catalog(spark, catalog_dir)
 
-    @cached_property
-    def _most_credited(self) -> list[str]:
-        return hot_values(self.catalog["title_principals"], "tconst")
+    @property
+    def busy_people(self) -> list[str]:
+        return hot_values(self.catalog["title_principals"], "nconst")
+
+    def credited_people(self, among: DataFrame) -> DataFrame:
+        credits = dimensions.all_credits(self.catalog["title_principals"])
+        theirs = credits.join(among, "sk_person", "left_semi").select("sk_title", "sk_person")
+        credited = theirs.distinct().join(self.series, "sk_title", "left_semi")
+        people = self.people.join(among, "sk_person", "left_semi")
+        return people.join(credited.select("sk_person").distinct(), "sk_person", "left_semi")
 
     def _with_series(self, episodes: DataFrame) -> DataFrame:
         longest = hot_values(self.catalog["title_episode"], "parent_tconst")
@@ -124,26 +139,28 @@ class CatalogViews(Views):
 
     @view
     def participations(self) -> DataFrame:
-        credits = dimensions.all_credits(self.catalog["title_principals"])
-        characters = F.size(character_names("character_list"))
-        on_series = join_lookup(credits, self.series, ["sk_title"], hot=self._most_credited)
-        return on_series.withColumn("participation_count", characters)
+        credits = dimensions.series_credits(self.catalog["title_principals"], self.series, "inner")
+        return credits.withColumn("participation_count", F.size(character_names("character_list")))
 
     @view
     def known_for(self) -> DataFrame:
         return bridges.known_for(self.catalog["name_basics"])
 
-    @view
-    def seasons(self) -> DataFrame:
+    def _measured_seasons(self, title_basics: DataFrame | None) -> DataFrame:
         # Episodes are summed up before they meet their series, so a long-runner is no hot key.
-        measured = facts.measure_seasons(
-            dimensions.episodes(self.catalog["title_episode"]),
-            self.catalog["title_basics"],
-            self.catalog["title_ratings"],
-        )
+        episodes = dimensions.episodes(self.catalog["title_episode"])
+        measured = facts.measure_seasons(episodes, self.catalog["title_ratings"], title_basics)
         covered = f"genre_names IS NOT NULL AND start_year <= {dimensions.LAST_YEAR}"
         return measured.join(self.credited_series.where(covered), "sk_title")
 
+    @view
+    def seasons(self) -> DataFrame:
+        return self._measured_seasons(None)
+
+    @view
+    def timed_seasons(self) -> DataFrame:
+        return self._measured_seasons(self.catalog["title_basics"])
+
     @view
     def _all_rated_episodes(self) -> DataFrame:
         episodes = dimensions.episodes(self.catalog["title_episode"])
@@ -162,9 +179,8 @@ class CatalogViews(Views):
 
     @view
     def episode_credits(self) -> DataFrame:
-        return join_lookup(
-            self._professional_credits, self.rated_episodes, ["sk_episode"], hot=self._most_credited
-        )
+        hot = hot_values(self.catalog["title_principals"], "tconst")
+        return join_lookup(self._professional_credits, self.rated_episodes, ["sk_episode"], hot=hot)
 
     @view
     def credited_episodes(self) -> DataFrame:
@@ -198,7 +214,12 @@ class StarViews(Views):
     def people(self) -> DataFrame:
         return self.silver["dim_person"].drop("sk_profession_group")
 
-    credited_people = people
+    @property
+    def busy_people(self) -> list[str]:
+        return hot_values(self.silver["fact_participations"], "sk_person")
+
+    def credited_people(self, among: DataFrame) -> DataFrame:
+        return self.people.join(among, "sk_person", "left_semi")
 
     @view
     def participations(self) -> DataFrame:
@@ -225,8 +246,11 @@ class StarViews(Views):
         numbered = measured.join(self.silver["dim_season"], "sk_season_id").drop("sk_season_id")
         return materialize(numbered.join(self.series, "sk_title"))
 
+    timed_seasons = seasons
+
     def _describe_episodes(self, ratings: DataFrame, hot: Sequence[str] = ()) -> DataFrame:
-        episodes = join_lookup(self.silver["dim_episode"], self.series, ["sk_title"])
+        longest = hot_values(self.silver["dim_episode"], "sk_title")
+        episodes = join_lookup(self.silver["dim_episode"], self.series, ["sk_title"], hot=longest)
         in_tenths = ratings.withColumn("rating_tenths", to_tenths("average_rating"))
         return join_lookup(in_tenths, episodes, ["sk_episode"], hot=hot)
 
