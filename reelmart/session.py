@@ -11,11 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of one join side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state grows with the keys: keep it off the heap, and do not pay for counting it.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Sketches for every genre and year fit in memory. Beyond this many groups Spark sorts its input.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
 # These can only be chosen at start-up. They cut the cost of planning many short steps.

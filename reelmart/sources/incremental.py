@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.ranking import latest
 from reelmart.sources import storage
+from reelmart.sources.shards import SHARD, around, sharded
 
 _COMPACTED = "_compacted"
 
@@ -24,6 +26,14 @@ class _Commit(NamedTuple):
     number: int
     label: str
 
+    @property
+    def merged(self) -> tuple[int, int]:
+        """The number of the first commit that this one stands for, and its level of compaction."""
+        if not self.label.startswith(_COMPACTED):
+            return self.number, 0
+        first, level = self.label.split("-")[1:] or (0, 1)
+        return int(first), int(level)
+
 
 class IncrementalTable:
     """A base and later commits, each in a folder of its own, for one writer at a time.
@@ -33,7 +43,10 @@ class IncrementalTable:
 
     A commit counts once its marker file exists, so a stop leaves the last complete state readable,
     and its label tells a restarted job that the work is done. After ``compact_after`` commits, a
-    keyed table's current rows become a new base. Older folders are left to retention rules.
+    keyed table's current rows become a new base. A table without a key merges just those commits,
+    and in time as many merged ones, so a row is rewritten only a logarithmic number of times.
+    Older folders are left to retention rules. With ``shard_by``, the files are laid out for reading
+    only the part of the table that is ``near`` some values of that column.
     """
 
     def __init__(
@@ -44,6 +57,7 @@ class IncrementalTable:
         key: Sequence[str] = (),
         additive: bool = False,
         compact_after: int = 24,
+        shard_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.root = root
@@ -52,43 +66,72 @@ class IncrementalTable:
         self._schema = schema
         self._additive = additive
         self._compact_after = compact_after
+        self._shard_by = shard_by
+        self._known: list[_Commit] = []
+
+    def _next_folder(self) -> str:
+        return f"{self.root}/commit_no={len(self._known)}"
 
     def _commits(self) -> list[_Commit]:
-        markers = storage.list_names(self.spark, f"{self.root}/_commits")
-        parts = (name.split("-", 1) for name in markers)
-        return [_Commit(int(number), label) for number, label in parts]
+        """All commits. The markers are listed again only if someone else has begun another."""
+        if not self._known or storage.exists(self.spark, self._next_folder()):
+            markers = storage.list_names(self.spark, f"{self.root}/_commits")
+            parts = (name.split("-", 1) for name in markers)
+            self._known = [_Commit(int(number), label) for number, label in parts]
+        return self._known
 
     def _live(self, before: str | None = None) -> list[_Commit]:
-        """The newest base and the commits that follow it."""
+        """The commits that no later one stands for."""
         live: list[_Commit] = []
         for commit in self._commits():
             if commit.label == before:
                 break
-            if commit.label == _COMPACTED:
-                live.clear()
+            while live and live[-1].number >= commit.merged[0]:
+                live.pop()
             live.append(commit)
         return live
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, commit_no int")
+        shard = f", {SHARD} int" if self._shard_by else ""
+        reader = self.spark.read.schema(f"{self._schema}, commit_no int{shard}")
         paths = [f"{self.root}/commit_no={commit.number}" for commit in commits]
         return reader.option("basePath", self.root).parquet(*paths)
 
     def _write(self, label: str, rows: DataFrame) -> None:
-        number = max((commit.number for commit in self._commits()), default=-1) + 1
-        rows.select(*self.columns).write.parquet(f"{self.root}/commit_no={number}", "overwrite")
-        storage.write_marker(self.spark, f"{self.root}/_commits/{number:010d}-{label}")
+        commit, rows = _Commit(len(self._commits()), label), rows.select(*self.columns)
+        if self._shard_by:
+            sharded(rows, self._shard_by).write.parquet(self._next_folder(), "overwrite", SHARD)
+        else:
+            rows.write.parquet(self._next_folder(), "overwrite")
+        storage.write_marker(self.spark, f"{self.root}/_commits/{commit.number:010d}-{label}")
+        self._known.append(commit)
         _log.info("Committed %s to %s", label, self.root)
 
+    def _compact(self) -> None:
+        if self.key:
+            if len(self._live()) > self._compact_after:
+                self._write(_COMPACTED, self.read())
+            return
+        for level in count():
+            alike = [commit for commit in self._live() if commit.merged[1] == level]
+            if len(alike) <= self._compact_after:
+                return
+            self._write(f"{_COMPACTED}-{alike[0].merged[0]}-{level + 1}", self._scan(alike))
+
     def __contains__(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the commit with some label."""
+    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before the commit with some label.
+
+        With ``near``, rows may be left out unless their ``shard_by`` value is in that frame.
+        """
         live = self._live(before)
         if not live:
             return literal_rows(self.spark, [], self._schema)
         rows = self._scan(live)
+        if near is not None:
+            rows = rows.where(around(near, self._shard_by))
         if self._additive and len(live) > 1:
             values = [name for name in self.columns if name not in self.key]
             rows = rows.groupBy(*self.key).agg(*[F.sum(name).alias(name) for name in values])
@@ -110,8 +153,7 @@ class IncrementalTable:
             _log.info("Skipped %s, which %s already holds", label, self.root)
             return
         self._write(label, rows)
-        if self.key and len(self._live()) > self._compact_after:
-            self._write(_COMPACTED, self.read())
+        self._compact()
 
     def upsert(
         self, label: str, updates: DataFrame, version: Sequence[str], within: Column | str = "true"

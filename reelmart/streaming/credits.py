@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.operators.joins import join_lookup
@@ -20,42 +18,45 @@ from reelmart.warehouse.dimensions import select_series
 _CREDITS = SOURCE_TABLES["title_principals"]
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, before any shuffle.
-
-    Streaming deduplication has no partial step, and would send all copies of a row to one task.
-    """
+def _unseen(rows: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key is not known. A small batch is broadcast to the known keys."""
 
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+    def matching(one: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        keys = other.select(F.struct(*key).alias("_key"))
+        return one.join(keys, F.struct(*key) == F.col("_key"), how)
 
-    return rows.mapInArrow(distinct, rows.schema)
+    return matching(rows, matching(known, rows, "left_semi"), "left_anti")
 
 
 class CreditLoad:
     """Appends each arriving credit to a stored table once.
 
-    A copy may come at any time, so no watermark applies: the keys seen so far stay in the state
-    store, and a batch costs the same however large the table is. The file sink's log hides the
-    files of a batch that was cut short.
+    A copy may come at any time, so no watermark applies. Instead of keeping every key as state, a
+    batch looks its keys up in the part of the table that can hold them. Its commit carries its
+    number, so a replayed batch adds nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root
+        self.table = IncrementalTable(spark, f"{root}/credits", _CREDITS.schema, shard_by="tconst")
+
+    def apply(self, credits: DataFrame, batch_no: int) -> None:
+        """Take in one batch of credits."""
+        label, key = f"batch-{batch_no}", list(_CREDITS.key)
+        if label not in self.table:
+            with short_lived_intermediates(self._spark):
+                arrived = materialize(credits.dropDuplicates(key))
+                self.table.commit(label, _unseen(arrived, self.table.read(near=arrived), key))
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume the load."""
-        arriving = _thin_out_copies(inbox.read(self._spark, "title_principals"))
-        fresh = arriving.dropDuplicates(list(_CREDITS.key))
-        writer = fresh.writeStream.format("parquet").option("path", f"{self._root}/credits")
-        return inbox.start(writer, self._root)
+        credits = inbox.read(self._spark, "title_principals")
+        return inbox.start(credits.writeStream.foreachBatch(self.apply), self._root)
 
     def read(self) -> DataFrame:
         """The credits loaded so far."""
-        return self._spark.read.schema(_CREDITS.schema).parquet(f"{self._root}/credits")
+        return self.table.read()
 
 
 class CollaborationCounts:
@@ -70,7 +71,9 @@ class CollaborationCounts:
         self._spark = spark = catalog.spark
         self._root = root
         self._series = materialize(select_series(catalog["title_basics"]).select("sk_title"))
-        self.casts = IncrementalTable(spark, f"{root}/casts", "sk_title string, sk_person string")
+        self.casts = IncrementalTable(
+            spark, f"{root}/casts", "sk_title string, sk_person string", shard_by="sk_title"
+        )
         self.pairs = IncrementalTable(
             spark,
             f"{root}/pairs",
@@ -84,13 +87,12 @@ class CollaborationCounts:
         label = f"batch-{batch_no}"
         if label in self.pairs:
             return
-        known = self.casts.read(before=label)
         arrived = credits.selectExpr("tconst AS sk_title", "nconst AS sk_person").distinct()
         with short_lived_intermediates(self._spark):
             members = materialize(join_lookup(arrived, self._series, ["sk_title"], "left_semi"))
-            # A semi-join lets a small batch be broadcast, so the stored casts are not shuffled.
-            repeated = known.join(members, self.casts.columns, "left_semi")
-            self.casts.commit(label, members.join(repeated, self.casts.columns, "left_anti"))
+            stored = self.casts.read(before=label, near=members)
+            known = materialize(stored.join(members.select("sk_title").distinct(), "sk_title"))
+            self.casts.commit(label, members.join(known, self.casts.columns, "left_anti"))
             added = added_pairs(self.casts.changes(label), known, ["sk_title"], "sk_person")
             gains = added.groupBy("member1", "member2").count()
             self.pairs.commit(label, gains.toDF(*self.pairs.columns))

@@ -8,24 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.scratch import new_folder
-from reelmart.sources.tables import TableFolder, open_catalog
+from reelmart.sources.tables import open_catalog
 from reelmart.streaming.credits import CollaborationCounts, CreditLoad
 from reelmart.streaming.inbox import Inbox, backfill
 from reelmart.streaming.ratings import MonthlySnapshot, RatingFact
-from reelmart.updates.deliveries import by_arrival, by_hash
-
-
-def _in_parts(catalog: TableFolder, name: str) -> list[DataFrame]:
-    return by_hash(catalog[name], SOURCE_TABLES[name].key)
+from reelmart.updates.deliveries import by_arrival, by_position
 
 
 def stream_load_credits(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The credits, loaded batch by batch with each key stored once."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
     job = CreditLoad(spark, root)
-    backfill(_in_parts(catalog, "title_principals"), Inbox(f"{root}/inbox"), job.start)
+    backfill(by_position(catalog["title_principals"]), Inbox(f"{root}/inbox"), job.start)
     return job.read()
 
 
@@ -33,7 +28,7 @@ def stream_collaborations(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The shared series of every pair of people, counted as the credits arrive."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
     job = CollaborationCounts(catalog, root)
-    backfill(_in_parts(catalog, "title_principals"), Inbox(f"{root}/inbox"), job.start)
+    backfill(by_position(catalog["title_principals"]), Inbox(f"{root}/inbox"), job.start)
     return job.read()
 
 
@@ -41,7 +36,7 @@ def stream_fact_ratings(spark: SparkSession, catalog_dir: str) -> DataFrame:
     """The rating fact, extended as the ratings arrive."""
     catalog, root = open_catalog(spark, catalog_dir), new_folder(spark, "stream")
     job = RatingFact(catalog, root)
-    backfill(_in_parts(catalog, "title_ratings"), Inbox(f"{root}/inbox"), job.start)
+    backfill(by_position(catalog["title_ratings"]), Inbox(f"{root}/inbox"), job.start)
     return job.read()
 
 

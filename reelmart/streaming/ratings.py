@@ -7,43 +7,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.functions.measures import mean_rating, to_tenths
-from reelmart.operators.joins import join_lookup
+from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.ranking import latest
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.scratch import materialize
+from reelmart.sources.shards import SHARD, around, sharded
 from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
 from reelmart.updates.deliveries import VERSION
-from reelmart.warehouse.facts import episode_participants, with_ratings
+from reelmart.warehouse.facts import episode_participants, episode_ratings
 from reelmart.warehouse.star import STAR_TABLES, derive
 
 
 class RatingFact:
     """Extends ``fact_ratings`` as episodes receive their rating.
 
-    The participants of all episodes of the catalog are worked out and stored once. The stream
-    is joined with them and needs no state; the file sink's log ensures a batch is appended once.
+    The participants of all episodes of the catalog are worked out once and stored by episode. A
+    batch reads only the part of them that it can match, and crowded episodes are salted. Its commit
+    carries its number, so a replayed batch adds nothing.
     """
 
     def __init__(self, catalog: TableFolder, root: str) -> None:
-        self._spark = catalog.spark
+        self._spark = spark = catalog.spark
         self._root = root
-        names = ("dim_episode", "dim_title", "dim_profession")
+        names, credits = ("dim_episode", "dim_title", "dim_profession"), catalog["title_principals"]
         star = derive(catalog, *names)
-        self._participants = materialize(
-            episode_participants(catalog["title_principals"], *[star[name] for name in names])
+        participants = episode_participants(credits, *[star[name] for name in names])
+        self._participants = materialize(sharded(participants, "sk_episode"), SHARD)
+        self._crowded = hot_values(credits, "tconst")
+        schema = STAR_TABLES["fact_ratings"].schema
+        self.table = IncrementalTable(spark, f"{root}/fact_ratings", schema)
+
+    def apply(self, title_ratings: DataFrame, batch_no: int) -> None:
+        """Take in one batch of ratings."""
+        ratings = episode_ratings(title_ratings)
+        participants = self._participants.where(around(ratings, "sk_episode"))
+        rows = join_lookup(
+            participants, ratings, ["sk_episode"], hot=self._crowded, is_sorted_table=True
         )
+        self.table.commit(f"batch-{batch_no}", rows)
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume following the ratings."""
-        rows = with_ratings(self._participants, inbox.read(self._spark, "title_ratings"))
-        writer = rows.writeStream.format("parquet").option("path", f"{self._root}/fact_ratings")
-        return inbox.start(writer, self._root)
+        ratings = inbox.read(self._spark, "title_ratings")
+        return inbox.start(ratings.writeStream.foreachBatch(self.apply), self._root)
 
     def read(self) -> DataFrame:
         """The fact rows appended so far."""
-        reader = self._spark.read.schema(STAR_TABLES["fact_ratings"].schema)
-        return reader.parquet(f"{self._root}/fact_ratings")
+        return self.table.read()
 
 
 class MonthlySnapshot:

@@ -29,6 +29,12 @@ def by_arrival(feed: DataFrame, period: str = "quarter") -> dict[str, DataFrame]
     }
 
 
+def by_position(table: DataFrame, count: int = 3) -> list[DataFrame]:
+    """All rows of a Parquet table dealt out in turn, so that copies of a row can arrive apart."""
+    hand = F.col("_metadata.row_index") % count
+    return [table.where(hand == number) for number in range(count)]
+
+
 def by_hash(table: DataFrame, key: tuple[str, ...], count: int = 3) -> list[DataFrame]:
     """All rows of a table that records no arrival times, dealt out evenly by their key."""
     hand = F.pmod(F.xxhash64(*key), F.lit(count))

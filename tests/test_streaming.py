@@ -9,9 +9,10 @@ import pytest
 
 from reelmart.cli import STREAMS
 from reelmart.sources.tables import open_catalog
-from reelmart.streaming.credits import CollaborationCounts
+from reelmart.streaming.credits import CollaborationCounts, CreditLoad
 from reelmart.streaming.inbox import Inbox
 from reelmart.streaming.ratings import MonthlySnapshot
+from reelmart.updates.deliveries import by_position
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated, write_catalog
 
@@ -76,3 +77,18 @@ def test_a_stop_between_the_two_writes_of_a_batch(
     assert job.read().isEmpty()
     job.apply(catalog[source], 0)
     assert_as_stated(job.read(), statement, awkward)
+
+
+def test_a_small_batch_reads_only_a_part_of_the_stored_credits(spark, awkward, tmp_path):
+    credits, job = open_catalog(spark, awkward)["title_principals"], CreditLoad(spark, str(tmp_path))
+    job.apply(credits, 0)
+    title = credits.first().tconst
+    near = job.table.read(near=credits.where(credits.tconst == title))
+    assert set(near.collect()) == set(credits.where(credits.tconst == title).collect())
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1 < len(job.read().inputFiles())
+
+
+def test_a_backfill_delivers_some_copies_in_a_later_batch(spark, awkward):
+    first, *later = by_position(open_catalog(spark, awkward)["title_principals"])
+    assert any(set(first.collect()) & set(part.collect()) for part in later)

@@ -35,6 +35,16 @@ def test_commits_replace_whole_keys_across_compactions(spark, tmp_path):
     assert_rows(table.changes("step-1"), commits[1])
 
 
+def test_a_table_without_a_key_compacts_in_levels(spark, tmp_path):
+    table, reader = (IncrementalTable(spark, str(tmp_path), SCHEMA, compact_after=1) for _ in "ab")
+    rows = [("a", number // 2) for number in range(5)]
+    for number, row in enumerate(rows):
+        table.commit(f"step-{number}", literal_rows(spark, [row], SCHEMA))
+        assert_rows(reader.read(), rows[: number + 1])
+    assert len({file.rpartition("/")[0] for file in reader.read().inputFiles()}) == 2
+    assert_rows(reader.read(before="step-3"), rows[:3])
+
+
 def test_a_commit_without_its_marker_is_invisible_and_done_again(spark, tmp_path):
     table = IncrementalTable(spark, str(tmp_path), SCHEMA, ["name"])
     table.commit("start", literal_rows(spark, [("a", 1)], SCHEMA))
