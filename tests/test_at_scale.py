@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import re
 from decimal import Decimal
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
+from reelmart.analytics.ratings import approx_reach_by_genre_year
 from reelmart.concurrency import run_together
 from reelmart.operators import joins
+from reelmart.operators.frames import number_copies
+from reelmart.plans import ingest
 from reelmart.registry import QUERIES
 from reelmart.sources.tables import open_catalog
+from reelmart.streaming.ratings import RatingFact
+from reelmart.warehouse import dimensions
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, stated, write_catalog
+from tests.support import assert_as_stated, busiest_share, plan_of, stated, write_catalog
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +68,7 @@ def test_results_do_not_depend_on_the_plan(spark, lopsided):
         "collab_network_edges",
         "prolific_collaborators",
         "high_impact_collaborations",
+        "stream_fact_ratings",
         "cascade_title_deletes",
         "market_report",
     ]
@@ -78,3 +86,77 @@ def test_filters_and_column_choices_reach_the_scans(spark, awkward, settings):
         "tconst:string,nconst:string",
         "tconst:string,title_type:string,is_adult:int,start_year:string",
     }
+
+
+@pytest.mark.usefixtures("large_table_plans")
+@pytest.mark.parametrize("hot", ["busy person", "long series", "copied credit"])
+def test_no_task_gets_all_of_a_hot_key(spark, settings, tmp_path, monkeypatch, hot):
+    """Half of the credits on series, and half of those on episodes, have the hot key."""
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    titles = range(200)
+    tables = {
+        "title_basics": [(f"t{n}", "tvSeries", "", "", 0, "2010", None, None, "A") for n in titles],
+        "name_basics": [(f"n{n}", "", None, None, "actor", f"t{n}") for n in titles],
+        "title_episode": [(f"e{n}", f"t{n}", "1", "1") for n in titles],
+        "title_ratings": [(f"e{n}", Decimal("7.0"), 1) for n in titles],
+    }
+    folder = write_catalog(tmp_path, tables)
+    title = "id div 40" if hot == "busy person" else "if(id % 2 = 0, 0, id div 40)"
+    person = "id" if hot == "long series" else "if(id % 2 = 0, 0, id)"
+    credits = spark.range(0, 8_000, 1, 8).selectExpr(
+        f"explode(array(concat('t', {title}), concat('e', {title}))) AS tconst",
+        f"int({person}) AS ordering_no",
+        f"concat('n', {person}) AS nconst",
+        "'actor' AS category",
+    )
+    open_catalog(spark, folder).write("title_principals", credits)
+    monkeypatch.setattr(dimensions, "number_copies", partial(number_copies, per_task=100))
+    assert busiest_share(QUERIES["fact_participations"](spark, folder)) < 0.4
+    catalog, batches = open_catalog(spark, folder), []
+    job = RatingFact(catalog, str(tmp_path / "stream"))
+    monkeypatch.setattr(job.table, "commit", lambda label, rows: batches.append(rows))
+    job.apply(catalog["title_ratings"], 0)
+    assert busiest_share(batches[0]) < 0.4
+
+
+def test_loads_move_the_raw_text_at_most_once(
+    spark, awkward, settings, tmp_path, monkeypatch, written_plans
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(ingest, "MAX_BROADCAST_REFUSALS", 0)
+    lines = open_catalog(spark, awkward)["dump_lines"]
+    written_plans.clear()
+    ingest.load_typed(lines, str(tmp_path / "typed"))
+    assert len(written_plans) == 8 and not any("Exchange" in plan for plan in written_plans)
+    written_plans.clear()
+    refused = QUERIES["load_checked_sources"](spark, awkward)
+    assert sum("Exchange" in plan and "line_text" in plan for plan in written_plans) == 1
+    assert_as_stated(refused, "load_checked_sources", awkward)
+
+
+@pytest.mark.parametrize(
+    "name",
+    """season_rating_trend top_voted_series top_series_season_curves largest_season_drop
+    genre_decade_dominance consistency_by_longevity engagement_by_year season_length_impact
+    genre_year_heatmap season_rating_model""".split(),
+)
+def test_season_analyses_read_the_titles_only_for_their_series(
+    spark, awkward, settings, written_plans, name
+):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    written_plans.clear()
+    plans = "\n".join([plan_of(QUERIES[name](spark, awkward)), *written_plans])
+    scans = [line for line in plans.splitlines() if "title_basics.parquet" in line]
+    assert scans and all("EqualTo(title_type,tvSeries)" in scan for scan in scans)
+
+
+def test_sketches_of_a_thousand_cells_do_not_fall_back_to_sorting(spark, settings):
+    settings({"spark.sql.adaptive.enabled": False})
+    credits = spark.range(0, 5_000, 1, 1).selectExpr(
+        "array(string(id % 25)) genre_names", "id % 41 start_year", "id sk_person", "id sk_episode"
+    )
+    result = approx_reach_by_genre_year(SimpleNamespace(episode_credits=credits))
+    assert len(result.collect()) == 25 * 41
+    final = result._jdf.queryExecution().executedPlan()
+    for step in (final, final.child()):
+        assert step.metrics().apply("numTasksFallBacked").value() == 0
