@@ -19,7 +19,7 @@ from reelmart.llm.batches import binary_rows, map_values, to_numpy
 from reelmart.llm.binary_codes import HammingIndex, fit_index
 from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
 from reelmart.llm.lookups import look_up
-from reelmart.llm.tiles import BLOCK_ROWS, TILE, Rows, deal_tiles, map_tiles, pairs_where
+from reelmart.llm.tiles import BLOCK_ROWS, TILE, Rows, deal_tiles, involved, map_tiles, pairs_where
 from reelmart.sources.scratch import materialize
 
 _SEAT = [*TILE, "block", "node", "code"]
@@ -51,10 +51,7 @@ class _Search:
 
     def retrieve(self, left: Rows, right: Rows) -> list[np.ndarray]:
         """The seats that are part of a candidate pair."""
-        one, other = map(np.unique, self.candidates(left, right))
-        if left is right:
-            one, other = np.union1d(one, other), other[:0]
-        return [np.concatenate([left[name][one], right[name][other]]) for name in _SEAT]
+        return involved(left, right, *self.candidates(left, right), _SEAT)
 
     def rerank(self, left: Rows, right: Rows) -> list[np.ndarray]:
         """Each linked node, the number of vectors it links with, and a node for all it reaches."""

@@ -7,7 +7,8 @@
 4. Where a bucket still holds several groups, those outside the largest meet all other members. So
    no bucket is capped and no link in it is lost.
 
-In both rounds, short summaries rule out most pairs, and only the texts of the rest are read again.
+Both rounds work in tiles of bounded size. Short summaries first show which members may have a link
+in a tile; only their texts are sent there, and a tile reports one link per member, never its pairs.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.llm import tiles
 from reelmart.llm.batches import binary_rows, map_values, slices
 from reelmart.llm.columns import whole_text
-from reelmart.llm.groups import FINGERPRINT, label_components, with_leaders
+from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
 from reelmart.llm.lookups import look_up
 from reelmart.llm.shingles import min_max_signatures, scramble, shingle_sets
-from reelmart.llm.tiles import BLOCK_ROWS, TILE, Rows, deal_tiles, map_tiles, pairs_where
-from reelmart.operators.frames import shuffle_partitions
+from reelmart.llm.tiles import TILE, Rows
 from reelmart.sources.scratch import materialize
 
-SHINGLES_PER_CALL = 4_000_000
+# A block of long texts has fewer rows, so that it holds about this many shingles at most.
+BLOCK_SHINGLES = 500_000
 
 # What finds a row again: its id with 0 for null, and a hash of its id and text.
 _ROW_KEY = ["row_hash", "row_id"]
@@ -51,7 +53,7 @@ class MinMaxHash:
     bands: int = 40
     permutations_per_band: int = 3
     seed: int = 0
-    block_rows: int = BLOCK_ROWS
+    block_rows: int = tiles.BLOCK_ROWS
 
     @property
     def signature_length(self) -> int:
@@ -69,8 +71,8 @@ class MinMaxHash:
         summary = np.packbits(np.hstack([padded & 1, padded & 2]), axis=1)
         return [np.diff(offsets), *halves, binary_rows(signature), binary_rows(summary)]
 
-    def plausible_pairs(self, left: Rows, right: Rows) -> list[np.ndarray]:
-        """The pairs from different groups whose sizes and summaries do not rule out a link."""
+    def screen(self, left: Rows, right: Rows) -> list[np.ndarray]:
+        """The seats for which sizes and summaries do not rule out a link with another group."""
         chance = (1 - self.threshold) * 3 / 4
         expected = self.signature_length * chance
         ours, theirs = (side["summary"].view(np.uint64).T for side in (left, right))
@@ -81,37 +83,41 @@ class MinMaxHash:
             differing += np.bitwise_count(unequal)
         is_close = differing <= expected + 4.5 * math.sqrt(expected * (1 - chance))
         is_open = left["component"][:, None] != right["component"]
-        one, other = pairs_where(is_close & is_open, left, right)
+        one, other = tiles.pairs_where(is_close & is_open, left, right)
         sizes = left["n_shingles"][one], right["n_shingles"][other]
         fits = np.minimum(*sizes) >= np.floor(self.threshold * np.maximum(*sizes))
-        found = left["node"][one], right["node"][other], left["block"][one], np.add(*sizes)
-        return [column[fits] for column in found]
-
-    def confirmed_links(self, pairs: pa.Table, texts: pa.Table) -> pa.Table:
-        """The pairs whose whole sets are similar enough, but for those already joined by others."""
-        found: list[np.ndarray] = []
-        for chunk in filter(len, texts["text"].chunks):
-            for part in slices(chunk):
-                shingles, offsets = shingle_sets(chunk[part], self.words)
-                found += [shingles[start:stop] for start, stop in pairwise(offsets.tolist())]
-        sets = dict(zip(texts["node"].to_pylist(), found))
-        parent = {node: node for node in sets}
-
-        def root(node: int) -> int:
-            while parent[node] != node:
-                parent[node] = node = parent[parent[node]]
-            return node
-
+        seat = ["anchor", *TILE[1:], "block", "node"]
+        return tiles.involved(left, right, one[fits], other[fits], seat)
+
+    def read_sets(self, batch: pa.RecordBatch) -> Rows:
+        """Seats with the ``set`` of shingles in place of their text."""
+        texts, sets = batch["text"], []
+        for part in slices(texts):
+            shingles, offsets = shingle_sets(texts[part], self.words)
+            sets += [shingles[start:stop] for start, stop in pairwise(offsets.tolist())]
+        return tiles.as_rows(batch.drop_columns("text")) | {"set": np.fromiter(sets, object)}
+
+    def confirm(self, left: Rows, right: Rows) -> list[np.ndarray]:
+        """Links that join the nodes just as all pairs whose whole sets are similar enough do."""
+        sets, nodes = left["set"], left["node"]
+        if left is not right:
+            sets, nodes = np.append(sets, right["set"]), np.append(nodes, right["node"])
+        sizes = np.array([len(own) for own in sets])
+        offsets = np.append(0, np.cumsum(sizes))
+        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        is_ours = np.zeros(len(distinct), bool)
         needed, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        linked = []
-        for at, (one, other) in enumerate(zip(pairs["one"].to_pylist(), pairs["other"].to_pylist())):
-            if root(one) != root(other):
-                merged = np.sort(np.concatenate([sets[one], sets[other]]), kind="stable")
-                shared = int(np.count_nonzero(merged[1:] == merged[:-1]))
-                if whole * shared >= needed * (len(merged) - shared):
-                    parent[root(one)] = root(other)
-                    linked.append(at)
-        return pairs.select(["one", "other"]).take(pa.array(linked, pa.int64()))
+        links = []
+        for one in range(min(len(left["node"]), len(nodes) - 1)):
+            first = one + 1 if left is right else len(left["node"])
+            ours, theirs = codes[offsets[one] : offsets[one + 1]], codes[offsets[first] :]
+            is_ours[ours] = True
+            shared = np.add.reduceat(is_ours[theirs], offsets[first:-1] - offsets[first], dtype=int)
+            is_ours[ours] = False
+            others = np.flatnonzero(whole * shared >= needed * (sizes[one] + sizes[first:] - shared))
+            links.append([np.full(len(others), one), first + others])
+        reached = nodes[roots(len(nodes), *np.hstack(links))]
+        return [nodes[reached != nodes], reached[reached != nodes]]
 
 
 def _keyed(docs: DataFrame, *kept: str | Column) -> DataFrame:
@@ -129,17 +135,20 @@ def _shared_seats(nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
     width = 2 * hashing.permutations_per_band
     bands = nodes.selectExpr("*", f"explode(sequence(0, {hashing.bands - 1})) AS band")
     bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
-    seats = bands.selectExpr(bucket, "node")
+    seats = bands.selectExpr(bucket, "node", "n_shingles")
     buckets = seats.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min("node").alias("anchor"), F.max("node").alias("last")
+        F.count("*").alias("members"),
+        F.min("node").alias("anchor"),
+        F.max("node").alias("last"),
+        F.sum("n_shingles").alias("load"),
     )
     # Two nodes that are alone together in many bands need to meet only once.
     alike = buckets.where("members > 1").groupBy(
-        "members", "anchor", "last", F.expr("if(members > 2, bucket, NULL)")
+        "members", "anchor", "last", "load", F.expr("if(members > 2, bucket, NULL)")
     )
-    shared = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "members", "anchor")
+    shared = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "members", "anchor", "load")
     seated = look_up(seats, materialize(shared), ["bucket"])
-    return materialize(seated.join(nodes.select("node", "n_shingles", "summary"), "node"))
+    return materialize(seated.join(nodes.select("node", "summary"), "node"))
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
@@ -150,21 +159,16 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def _links(tiled: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """The confirmed links in the tiles. A text is sent once to each call that has pairs with it."""
-    compared = tiled.select(*TILE, "block", "node", "component", "n_shingles", "summary")
-    found = map_tiles(compared, hashing.plausible_pairs, "one long, other long, block int, size long")
-    pairs = materialize(
-        found.groupBy("one", "other").agg(F.expr("min(block) block"), F.expr("min(size) size"))
-    )
-    shingles = pairs.agg(F.sum("size")).first()[0]
-    if not shingles:
-        return pairs.select("one", "other")
-    calls = max(shuffle_partitions(pairs), math.ceil(shingles / SHINGLES_PER_CALL))
-    dealt = pairs.selectExpr("one", "other", f"pmod(xxhash64(other, block), {calls}) AS call")
-    needs = dealt.selectExpr("explode(array(one, other)) AS node", "call AS text_call").distinct()
-    sent = texts.join(needs, "node").select("text_call", "node", whole_text().alias("text"))
-    together = dealt.groupBy("call").cogroup(sent.groupBy("text_call"))
-    return together.applyInArrow(lambda x, y: hashing.confirmed_links(x, y), "one long, other long")
+    """The confirmed links in the tiles.
+
+    Buckets with the same anchor, of which there is at most one per band, have much the same
+    members. Their tiles are laid over each other after the screening, so that a text goes there once.
+    """
+    compared = tiled.select(*TILE, "block", "node", "anchor", "component", "n_shingles", "summary")
+    fields = "bucket long, left_block int, right_block int, block int, node long"
+    seats = tiles.map_tiles(compared, hashing.screen, fields).distinct()
+    sent = texts.join(seats, "node").select(*seats.columns, whole_text().alias("text"))
+    return tiles.map_tiles(sent, hashing.confirm, "one long, other long", hashing.read_sets)
 
 
 def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -172,7 +176,8 @@ def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataF
     texts = _texts_of(docs, nodes, seats)
     members, is_anchor = F.col("members"), F.col("node") == F.col("anchor")
     apart = seats.withColumn("component", F.col("node"))
-    stars = deal_tiles(apart, is_anchor, F.lit(1), members - 1, hashing.block_rows)
+    block_rows = F.least(F.ceil(BLOCK_SHINGLES * members / F.col("load")), F.lit(hashing.block_rows))
+    stars = tiles.deal_tiles(apart, is_anchor, F.lit(1), members - 1, block_rows)
     labels = label_components(_links(stars, texts, hashing))
 
     labelled = look_up(seats, labels, ["node"], "left")
@@ -183,7 +188,7 @@ def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataF
     )
     mixed = look_up(labelled, materialize(tally.where("n > 1").select("bucket", "top.*")), ["bucket"])
     settled, is_outside = F.col("settled"), F.col("component") != F.col("largest")
-    rest = deal_tiles(mixed, is_outside, members - settled, settled, hashing.block_rows)
+    rest = tiles.deal_tiles(mixed, is_outside, members - settled, settled, block_rows)
     return label_components(_links(rest, texts, hashing).union(labels))
 
 

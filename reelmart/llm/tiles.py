@@ -28,11 +28,11 @@ Compare = Callable[[Rows, Rows], Sequence[np.ndarray]]
 
 
 def deal_tiles(
-    seats: DataFrame, is_probe: Column, probes: Column, others: Column, block_rows: int
+    seats: DataFrame, is_probe: Column, probes: Column, others: Column, block_rows: Column | int
 ) -> DataFrame:
     """Copy each seat (``bucket``, ``node``) to its tiles, given its bucket's two head counts."""
     probe_blocks, other_blocks = (F.ceil(n / block_rows).cast("int") for n in (probes, others))
-    draw = F.hash("node", "bucket")
+    draw = F.hash("node")
     block = F.when(is_probe, F.pmod(draw, probe_blocks))
     block = block.otherwise(probe_blocks + F.pmod(draw, F.greatest(other_blocks, F.lit(1))))
     partners = probe_blocks + F.when(is_probe, other_blocks).otherwise(0)
@@ -43,11 +43,15 @@ def deal_tiles(
     return dealt.withColumns({x: end("block", "partner") for x, end in sides.items()}).drop("partner")
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Rows, list[int]]]:
+def as_rows(batch: pa.RecordBatch) -> Rows:
+    """The columns by name. Binary and list columns must have one length, and become matrices."""
+    return {name: to_numpy(batch[name]) for name in batch.schema.names}
+
+
+def _whole_tiles(batches: Iterator[Rows]) -> Iterator[tuple[Rows, list[int]]]:
     """Regroup sorted batches so that no tile is divided, and list where the tiles start and end."""
     rest: Rows = {}
-    for batch in batches:
-        rows = {name: to_numpy(batch[name]) for name in batch.schema.names}
+    for rows in batches:
         if rest:
             rows = {name: np.concatenate([rest[name], rows[name]]) for name in rows}
         changes = np.any([rows[key][1:] != rows[key][:-1] for key in TILE], axis=0)
@@ -58,11 +62,16 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Rows, list
         yield rest, [0, len(rest["block"])]
 
 
-def map_tiles(tiled: DataFrame, compare: Compare, results: str) -> DataFrame:
+def map_tiles(
+    tiled: DataFrame,
+    compare: Compare,
+    results: str,
+    read: Callable[[pa.RecordBatch], Rows] = as_rows,
+) -> DataFrame:
     """Call ``compare(left, right)`` on the two blocks of each tile, for columns of ``results``.
 
-    A block that meets itself is passed as the same object twice. Binary and list columns must have
-    a fixed length, and are matrices on both ways.
+    A block that meets itself is passed as the same object twice. A matrix of bytes in the results
+    becomes a binary column.
     """
     schema = StructType.fromDDL(results)
     arrow_schema = to_arrow_schema(schema)
@@ -84,7 +93,7 @@ def map_tiles(tiled: DataFrame, compare: Compare, results: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, count = [], 0
-        for rows, bounds in _whole_tiles(batches):
+        for rows, bounds in _whole_tiles(map(read, batches)):
             for found in findings(rows, bounds):
                 if len(found[0]):
                     waiting.append(found)
@@ -102,3 +111,13 @@ def pairs_where(is_pair: np.ndarray, left: Rows, right: Rows) -> tuple[np.ndarra
     """The places in both blocks of the pairs marked in a matrix, each pair once."""
     one, other = np.nonzero(is_pair)
     return (one[one < other], other[one < other]) if left is right else (one, other)
+
+
+def involved(
+    left: Rows, right: Rows, one: np.ndarray, other: np.ndarray, columns: Sequence[str]
+) -> list[np.ndarray]:
+    """Some columns of the rows that are part of any of the pairs, each row once."""
+    one, other = np.unique(one), np.unique(other)
+    if left is right:
+        one, other = np.union1d(one, other), other[:0]
+    return [np.concatenate([left[name][one], right[name][other]]) for name in columns]
