@@ -41,22 +41,26 @@ MAX_LINK_DENSITY = 0.5
 
 def _is_furniture(element: Element) -> bool:
     marks = (element.words & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-    is_headline = marks == {"header"} and element.in_article
-    return bool(marks) and not is_headline and element.tag != "main"
+    is_headline = element.in_article and (marks == {"header"} or element.tag in HEADINGS)
+    return bool(marks) and not is_headline
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks outside furniture. If that leaves nothing, furniture around the article stays."""
+    """The blocks outside furniture.
 
-    def remaining(spared: set[Element]) -> list[Block]:
-        dropped: set[Element] = set()
+    What wraps the page's main element is layout, whatever it is called. If nothing would be left,
+    so is what wraps its first article.
+    """
+
+    def remaining(wrapped: str) -> list[Block]:
+        first = next((element for element in elements if element.tag == wrapped), None)
+        spared, dropped = set(first.lineage()) if first else set(), set()
         for element in elements:
             if element.parent in dropped or (_is_furniture(element) and element not in spared):
                 dropped.add(element)
         return [block for block in blocks if block.element not in dropped]
 
-    article = next((element for element in elements if element.tag in ARTICLE_TAGS), None)
-    return remaining(set()) or (remaining(set(article.lineage())) if article else [])
+    return remaining("main") or remaining("article")
 
 
 def _link_densities(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
@@ -80,7 +84,8 @@ def _points(elements: list[Element], blocks: list[Block]) -> dict[Element, float
         commas = text.count(",") + text.count("，") + text.count("、") + text.count("،")
         earned = min(len(text) / FULL_PARAGRAPH_CHARS, 1) + commas + min(len(text) // 100, 3)
         # A division without blocks inside is written in place of a paragraph.
-        ancestor = container[element.parent if element.is_leaf and element.tag == "div" else element]
+        is_paragraph = element.is_leaf and element.tag == "div"
+        ancestor = container[element.parent if is_paragraph else element]
         for share in ANCESTOR_SHARES:
             received[ancestor] = received.get(ancestor, 0) + earned * share
             if (ancestor := container[ancestor.parent]) is None:

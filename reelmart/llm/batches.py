@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2**20
 
+Rows = dict[str, np.ndarray]
+
 
 def offsets_of(values: pa.Array) -> np.ndarray:
     """Where each text or list of an array starts in its buffer, and where the last one ends."""
@@ -50,6 +52,11 @@ def to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.to_numpy(zero_copy_only=False)
 
 
+def as_rows(batch: pa.RecordBatch) -> Rows:
+    """All columns of a batch by name, each through :func:`to_numpy`."""
+    return {name: to_numpy(batch[name]) for name in batch.schema.names}
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut an array into runs of about ``size`` bytes or elements. No value is ever divided."""
     offsets = offsets_of(values)

@@ -15,7 +15,8 @@ import numpy as np
 
 from reelmart.llm.vectors import random_rotation, unit
 
-MIN_CODE_BITS = 256
+# Hamming distances are taken over this many first bits. The rest of a code only feeds more tables.
+HEAD_BITS = 256
 MAX_COMPONENTS = 128
 BUCKET_ROWS = 256
 MIN_KEY_BITS, MAX_KEY_BITS = 4, 24
@@ -41,15 +42,16 @@ class HammingIndex:
         return np.packbits((unit(vectors) - self.centre) @ self.projection > 0, axis=1)
 
     def buckets(self, codes: np.ndarray) -> np.ndarray:
-        """Each code's bucket in each table: the table's number, followed by the substring."""
-        bits = np.unpackbits(codes, axis=1)[:, : self.tables * self.key_bits]
-        keys = bits.reshape(len(codes), self.tables, self.key_bits) @ 2 ** np.arange(self.key_bits)
-        return (np.arange(self.tables) << self.key_bits) + keys
+        """A code's bucket in each table that it reaches: the table's number and the substring."""
+        tables = min(self.tables, 8 * codes.shape[1] // max(self.key_bits, 1))
+        bits = np.unpackbits(codes, axis=1)[:, : tables * self.key_bits]
+        keys = bits.reshape(len(codes), tables, self.key_bits) @ 2 ** np.arange(self.key_bits)
+        return (np.arange(tables) << self.key_bits) + keys
 
     def within_radius(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """A matrix that marks the pairs of codes whose Hamming distance is small enough."""
         distances = np.zeros((len(ours), len(theirs)), np.uint16)
-        for one, other in zip(ours.view(np.uint64).T, theirs.view(np.uint64).T):
+        for one, other in zip(ours.view(np.uint64).T[: HEAD_BITS // 64], theirs.view(np.uint64).T):
             distances += np.bitwise_count(one[:, None] ^ other)
         return distances <= self.radius
 
@@ -67,7 +69,8 @@ def _projection(centred: np.ndarray, bits: int, random: np.random.Generator) ->
     """The principal axes under as many learnt rotations as it takes to give that many bits."""
     axes = np.linalg.eigh(centred.T @ centred)[1][:, -MAX_COMPONENTS:]
     count = math.ceil(bits / axes.shape[1])
-    return np.hstack([axes @ learn_rotation(centred @ axes, random) for _ in range(count)])[:, :bits]
+    rotations = [learn_rotation(centred @ axes, random) for _ in range(count)]
+    return axes @ np.hstack(rotations)[:, :bits]
 
 
 def _pairs_at(
@@ -80,7 +83,9 @@ def _pairs_at(
     return own, cosine * own + math.sqrt(1 - cosine**2) * sideways
 
 
-def fit_index(sample: np.ndarray, rows: int, cosine: float, recall: float, seed: int) -> HammingIndex:
+def fit_index(
+    sample: np.ndarray, rows: int, cosine: float, recall: float, seed: int
+) -> HammingIndex:
     """An index for ``rows`` vectors that finds the share ``recall`` of the pairs at ``cosine``.
 
     Half of the sample fits the rotations and the other half tries them. Keys are as long as it
@@ -94,7 +99,7 @@ def fit_index(sample: np.ndarray, rows: int, cosine: float, recall: float, seed:
     longest = min(max(round(math.log2(rows / BUCKET_ROWS)), MIN_KEY_BITS), MAX_KEY_BITS)
     collision = (1 - math.acos(cosine) / math.pi) ** longest
     spare_tables = 2 * -math.log(1 - recall) / collision
-    bits = min(max(64 * math.ceil(spare_tables * longest / 64), MIN_CODE_BITS), 2**15)
+    bits = min(max(64 * math.ceil(spare_tables * longest / 64), HEAD_BITS), 2**15)
     trial = HammingIndex(centre, _projection(fitting - centre, bits, random), 0, 1, bits)
     ours, theirs = map(trial.encode, _pairs_at(cosine, held_out, random))
     for key_bits in range(longest, 0, -1):
@@ -103,7 +108,7 @@ def fit_index(sample: np.ndarray, rows: int, cosine: float, recall: float, seed:
         if (suffices := is_found.mean(axis=0) >= recall).any():
             trial = replace(widest, tables=int(suffices.argmax()) + 1)
             break
-    used = max(64 * math.ceil(trial.tables * trial.key_bits / 64), MIN_CODE_BITS)
-    distances = np.bitwise_count(ours ^ theirs)[:, : used // 8].sum(axis=1)
-    radius = math.ceil(distances.max() + math.sqrt(used) / 2)
+    used = max(64 * math.ceil(trial.tables * trial.key_bits / 64), HEAD_BITS)
+    distances = np.bitwise_count(ours ^ theirs)[:, : HEAD_BITS // 8].sum(axis=1)
+    radius = math.ceil(distances.max() + math.sqrt(HEAD_BITS) / 2)
     return replace(trial, projection=trial.projection[:, :used], radius=radius)

@@ -1,8 +1,8 @@
 """Groups of nearly equal embeddings: retrieved by binary codes, decided by the exact cosine.
 
-Equal vectors become one *node* first. The Hamming tables then hold only codes; a vector travels
-only to the tiles in which its code has a close partner. A pair belongs to the first table that
-brings it together, so links are counted where they are found, and none is ever listed.
+Equal vectors become one *node* first. The Hamming tables then hold only the heads of the codes; a
+vector travels only to the tiles in which it has a close partner. A pair belongs to the first table
+that brings it together, so links are counted where they are found, and none is ever listed.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm import vectors
-from reelmart.llm.batches import binary_rows, map_values, to_numpy
-from reelmart.llm.binary_codes import HammingIndex, fit_index
+from reelmart.llm.batches import Rows, binary_rows, to_numpy
+from reelmart.llm.binary_codes import HEAD_BITS, HammingIndex, fit_index
 from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
 from reelmart.llm.lookups import look_up
-from reelmart.llm.tiles import BLOCK_ROWS, TILE, Rows, deal_tiles, involved, map_tiles, pairs_where
-from reelmart.sources.scratch import materialize
+from reelmart.llm.tiles import BLOCK_ROWS, TILE, deal_tiles, involved, map_tiles, pairs_where
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 
-_SEAT = [*TILE, "block", "node", "code"]
-_SEAT_FIELDS = "bucket long, left_block int, right_block int, block int, node long, code binary"
+_SEAT = [*TILE, "block", "node"]
+_SEAT_FIELDS = "bucket long, left_block int, right_block int, block int, node long"
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,15 @@ class _Search:
 def _findings(nodes: DataFrame, search: _Search, block_rows: int) -> DataFrame:
     """For each tile and linked ``node`` in it: its ``links`` there, and a ``root`` it reaches."""
     fields = "code binary, buckets array<long>"
-    coded = materialize(map_values(nodes, ["node"], F.col("embedding"), search.encode, fields, 2**17))
-    seats = coded.select("node", "code", F.explode("buckets").alias("bucket"))
+    coded = materialize(vectors.map_vectors(nodes, ["node"], search.encode, fields))
+    head = F.substring("code", 1, HEAD_BITS // 8).alias("code")
+    seats = coded.select("node", head, F.explode("buckets").alias("bucket"))
     crowded = materialize(seats.groupBy("bucket").count().where(F.col("count") > block_rows))
     counted = look_up(seats, crowded, ["bucket"], "left")
     tiled = deal_tiles(counted, F.lit(True), F.coalesce("count", F.lit(1)), F.lit(0), block_rows)
-    retrieved = map_tiles(tiled.select(*_SEAT), search.retrieve, _SEAT_FIELDS)
-    loaded = retrieved.join(nodes.select("node", "copies", "embedding"), "node")
+    retrieved = map_tiles(tiled.select(*_SEAT, "code"), search.retrieve, _SEAT_FIELDS)
+    whole = nodes.select("node", "copies", "embedding").join(coded.drop("buckets"), "node")
+    loaded = retrieved.join(whole, "node")
     return materialize(map_tiles(loaded, search.rerank, "node long, links long, root long"))
 
 
@@ -109,14 +111,16 @@ def group_embeddings(
     hashes = {name: F.xxhash64(F.lit(n), "embedding") for n, name in enumerate(FINGERPRINT)}
     equal = given.where(vectors.is_usable(length)).groupBy("embedding")
     distinct = equal.agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumns(hashes | {"node": F.monotonically_increasing_id()}))
-    sample = vectors.sample_vectors(nodes, sample_rows)
-    index = fit_index(sample, nodes.count(), threshold, recall, seed)
-
-    findings = _findings(nodes, _Search(index, threshold), block_rows)
-    labels = label_components(findings.where("node != root").select("node", "root"))
-    degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    leaders = with_leaders(nodes.drop("embedding"), materialize(labels.join(degrees, "node")))
+    numbered = distinct.withColumns(hashes | {"node": F.monotonically_increasing_id()})
+    with short_lived_intermediates(given.sparkSession) as keep:
+        nodes = materialize(numbered)
+        sample = vectors.sample_vectors(nodes, sample_rows)
+        index = fit_index(sample, nodes.count(), threshold, recall, seed)
+        findings = _findings(nodes, _Search(index, threshold), block_rows)
+        labels = label_components(findings.where("node != root").select("node", "root"))
+        degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
+        linked = materialize(labels.join(degrees, "node"))
+        leaders = keep(with_leaders(nodes.drop("embedding"), linked))
     rows = given.select("vec_id", *(F.when(vectors.is_usable(length), x) for x in hashes.values()))
     return look_up(rows.toDF("vec_id", *FINGERPRINT), leaders, FINGERPRINT, "left").selectExpr(
         "vec_id",

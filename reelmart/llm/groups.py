@@ -54,11 +54,11 @@ def label_components(links: DataFrame, per_task: int = LINKS_PER_TASK) -> DataFr
 
 
 def with_leaders(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """A stored table of the nodes with links or several ``copies``, and their group's ``leader``.
+    """The nodes with links or several ``copies``, and their group's ``leader``.
 
     That is the least ``first`` of all nodes in the group.
     """
     labelled = look_up(nodes, labels, ["node"], "left").where("copies > 1 OR component IS NOT NULL")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     leaders = materialize(members.groupBy("component").agg(F.min("first").alias("leader")))
-    return materialize(look_up(members, leaders, ["component"]).drop("component", "node", "first"))
+    return look_up(members, leaders, ["component"]).drop("component", "node", "first")

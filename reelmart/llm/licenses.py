@@ -52,7 +52,8 @@ def _stretches(bigrams: Column, places: Column) -> Column:
 
     firsts = F.filter(places, lambda place, at: is_far(place, F.get(places, at - 1)))
     lasts = F.filter(places, lambda place, at: is_far(place, F.get(places, at + 1)))
-    return F.zip_with(firsts, lasts, lambda a, b: F.transform(F.sequence(a, b), lambda n: bigrams[n]))
+    spans = F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last))
+    return F.transform(spans, lambda span: F.transform(span, lambda place: bigrams[place]))
 
 
 def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
@@ -98,7 +99,8 @@ def scan_licenses(
     if not all(entry["bigrams"] for entry in entries):
         raise ValueError("a template needs at least two words")
     catalog = F.from_json(F.lit(json.dumps(entries)), _CATALOG)
-    is_wording = constant_lookup({x: True for entry in entries for x in entry["bigrams"]}, "boolean")
+    wording = {bigram: True for entry in entries for bigram in entry["bigrams"]}
+    is_wording = constant_lookup(wording, "boolean")
     text = whole_text()
 
     def within_reach(known: Column) -> Column:

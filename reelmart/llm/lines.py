@@ -15,7 +15,7 @@ from reelmart.llm.line_runs import LINE_HASH, LineRuns
 from reelmart.llm.lookups import look_up
 from reelmart.operators.frames import union_all
 from reelmart.sources import storage
-from reelmart.sources.scratch import materialize, shared_folder
+from reelmart.sources.scratch import materialize, shared_folder, short_lived_intermediates
 
 MIN_KEY_LENGTH = 20
 
@@ -94,12 +94,14 @@ def dedup_lines(
     """
     spark = docs.sparkSession
     hashed = _hashed_lines(docs, min_length).withColumn("batch", _batch_number(docs, batches))
-    lines = materialize(hashed, partition_by="batch")
-    with storage.temporary_folder(spark, shared_folder(spark)) as folder:
-        runs = LineRuns(spark, folder)
+    with (
+        short_lived_intermediates(spark) as keep,
+        storage.temporary_folder(spark, shared_folder(spark)) as folder,
+    ):
+        lines, runs = materialize(hashed, partition_by="batch"), LineRuns(spark, folder)
         for number in range(batches):
             runs.add(number, lines.where(F.col("batch") == number))
-        borrowed = materialize(_borrowed(lines, union_all(map(runs.read, runs.live()))))
+        borrowed = keep(_borrowed(lines, union_all(map(runs.read, runs.live()))))
     borrowers = borrowed.groupBy(*LINE_HASH).agg(F.expr("count(DISTINCT struct(doc_id)) AS docs"))
     common = materialize(borrowers.where(F.col("docs") + 1 >= min_docs).select(*LINE_HASH))
     return _without(docs, look_up(borrowed, common, LINE_HASH, "left_semi"))

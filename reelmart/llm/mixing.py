@@ -61,7 +61,7 @@ def _source_totals(lots: DataFrame) -> pa.Table:
         F.expr("sum(docs * size) AS tokens"),
         F.expr("coalesce(min(nullif(size, 0)), 1) AS shortest"),
         F.expr("greatest(max(size), 1) AS longest"),
-        F.expr("coalesce(try_divide(sum(double(docs) * size * size), sum(docs * size)), 1) AS usual"),
+        F.expr("(1 + sum(double(docs) * size * size)) / (1 + sum(docs * size)) AS usual"),
     )
     sources = totals.limit(MAX_SOURCES + 1).toArrow()
     if len(sources) > MAX_SOURCES:
@@ -141,7 +141,7 @@ def mix_sources(
     ``rate`` and ``copies``, which is the rate rounded up or down. The result depends only on the
     rows and the seed. A null source is a source. Null and empty texts have size 0 and are taken
     once; long texts are counted whole. Rows with the same id, source and size, such as repeated
-    rows, all count and get the same number of copies; null ids count as the same. No rows give none.
+    rows, all count and get the same number of copies; null ids count as equal. No rows give none.
     """
     size = word_count(whole_text()) if size is None else size
     sized = docs.select(

@@ -23,14 +23,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm import tiles
-from reelmart.llm.batches import binary_rows, map_values, slices
+from reelmart.llm.batches import Rows, as_rows, binary_rows, map_values, slices
 from reelmart.llm.columns import whole_text
 from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
 from reelmart.llm.lookups import look_up
 from reelmart.llm.shingles import min_max_signatures, scramble, shingle_sets
-from reelmart.llm.tiles import TILE, Rows
-from reelmart.sources.scratch import materialize
+from reelmart.llm.tiles import BLOCK_ROWS, TILE, deal_tiles, involved, map_tiles, pairs_where
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 
 # A block of long texts has fewer rows, so that it holds about this many shingles at most.
 BLOCK_SHINGLES = 500_000
@@ -53,7 +52,7 @@ class MinMaxHash:
     bands: int = 40
     permutations_per_band: int = 3
     seed: int = 0
-    block_rows: int = tiles.BLOCK_ROWS
+    block_rows: int = BLOCK_ROWS
 
     @property
     def signature_length(self) -> int:
@@ -83,11 +82,11 @@ class MinMaxHash:
             differing += np.bitwise_count(unequal)
         is_close = differing <= expected + 4.5 * math.sqrt(expected * (1 - chance))
         is_open = left["component"][:, None] != right["component"]
-        one, other = tiles.pairs_where(is_close & is_open, left, right)
+        one, other = pairs_where(is_close & is_open, left, right)
         sizes = left["n_shingles"][one], right["n_shingles"][other]
         fits = np.minimum(*sizes) >= np.floor(self.threshold * np.maximum(*sizes))
         seat = ["anchor", *TILE[1:], "block", "node"]
-        return tiles.involved(left, right, one[fits], other[fits], seat)
+        return involved(left, right, one[fits], other[fits], seat)
 
     def read_sets(self, batch: pa.RecordBatch) -> Rows:
         """Seats with the ``set`` of shingles in place of their text."""
@@ -95,7 +94,7 @@ class MinMaxHash:
         for part in slices(texts):
             shingles, offsets = shingle_sets(texts[part], self.words)
             sets += [shingles[start:stop] for start, stop in pairwise(offsets.tolist())]
-        return tiles.as_rows(batch.drop_columns("text")) | {"set": np.fromiter(sets, object)}
+        return as_rows(batch.drop_columns("text")) | {"set": np.fromiter(sets, object)}
 
     def confirm(self, left: Rows, right: Rows) -> list[np.ndarray]:
         """Links that join the nodes just as all pairs whose whole sets are similar enough do."""
@@ -114,15 +113,16 @@ class MinMaxHash:
             is_ours[ours] = True
             shared = np.add.reduceat(is_ours[theirs], offsets[first:-1] - offsets[first], dtype=int)
             is_ours[ours] = False
-            others = np.flatnonzero(whole * shared >= needed * (sizes[one] + sizes[first:] - shared))
-            links.append([np.full(len(others), one), first + others])
+            united = sizes[one] + sizes[first:] - shared
+            others = first + np.flatnonzero(whole * shared >= needed * united)
+            links.append([np.full(len(others), one), others])
         reached = nodes[roots(len(nodes), *np.hstack(links))]
         return [nodes[reached != nodes], reached[reached != nodes]]
 
 
 def _keyed(docs: DataFrame, *kept: str | Column) -> DataFrame:
-    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    return docs.select(F.xxhash64("doc_id", "text").alias("row_hash"), row_id.alias("row_id"), *kept)
+    row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id")
+    return docs.select(F.xxhash64("doc_id", "text").alias("row_hash"), row_id, *kept)
 
 
 def _once_each(rows: DataFrame, may_repeat: Column) -> DataFrame:
@@ -131,7 +131,10 @@ def _once_each(rows: DataFrame, may_repeat: Column) -> DataFrame:
 
 
 def _shared_seats(nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, with their count and the first of them."""
+    """Each ``node`` of each ``bucket`` that has several, and the bucket's measures.
+
+    These are its ``members``, the first of them (``anchor``), and their shingles (``load``).
+    """
     width = 2 * hashing.permutations_per_band
     bands = nodes.selectExpr("*", f"explode(sequence(0, {hashing.bands - 1})) AS band")
     bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
@@ -146,8 +149,9 @@ def _shared_seats(nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
     alike = buckets.where("members > 1").groupBy(
         "members", "anchor", "last", "load", F.expr("if(members > 2, bucket, NULL)")
     )
-    shared = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "members", "anchor", "load")
-    seated = look_up(seats, materialize(shared), ["bucket"])
+    shared = alike.agg(F.min("bucket").alias("bucket"))
+    measures = materialize(shared.select("bucket", "members", "anchor", "load"))
+    seated = look_up(seats, measures, ["bucket"])
     return materialize(seated.join(nodes.select("node", "summary"), "node"))
 
 
@@ -162,13 +166,13 @@ def _links(tiled: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFrame
     """The confirmed links in the tiles.
 
     Buckets with the same anchor, of which there is at most one per band, have much the same
-    members. Their tiles are laid over each other after the screening, so that a text goes there once.
+    members. Their tiles are laid over each other after the screening, to send each text once.
     """
     compared = tiled.select(*TILE, "block", "node", "anchor", "component", "n_shingles", "summary")
     fields = "bucket long, left_block int, right_block int, block int, node long"
-    seats = tiles.map_tiles(compared, hashing.screen, fields).distinct()
+    seats = map_tiles(compared, hashing.screen, fields).distinct()
     sent = texts.join(seats, "node").select(*seats.columns, whole_text().alias("text"))
-    return tiles.map_tiles(sent, hashing.confirm, "one long, other long", hashing.read_sets)
+    return map_tiles(sent, hashing.confirm, "one long, other long", hashing.read_sets)
 
 
 def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -176,33 +180,36 @@ def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataF
     texts = _texts_of(docs, nodes, seats)
     members, is_anchor = F.col("members"), F.col("node") == F.col("anchor")
     apart = seats.withColumn("component", F.col("node"))
-    block_rows = F.least(F.ceil(BLOCK_SHINGLES * members / F.col("load")), F.lit(hashing.block_rows))
-    stars = tiles.deal_tiles(apart, is_anchor, F.lit(1), members - 1, block_rows)
+    block_rows = F.expr(f"least(ceil({BLOCK_SHINGLES} * members / load), {hashing.block_rows})")
+    stars = deal_tiles(apart, is_anchor, F.lit(1), members - 1, block_rows)
     labels = label_components(_links(stars, texts, hashing))
 
     labelled = look_up(seats, labels, ["node"], "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     parties = labelled.groupBy("bucket", "component").count()
     tally = parties.groupBy("bucket").agg(
-        F.expr("max(struct(count AS settled, component AS largest)) AS top"), F.expr("count(*) AS n")
+        F.expr("max(struct(count AS settled, component AS largest)) AS top"),
+        F.expr("count(*) AS parties"),
     )
-    mixed = look_up(labelled, materialize(tally.where("n > 1").select("bucket", "top.*")), ["bucket"])
+    divided = materialize(tally.where("parties > 1").select("bucket", "top.*"))
+    mixed = look_up(labelled, divided, ["bucket"])
     settled, is_outside = F.col("settled"), F.col("component") != F.col("largest")
-    rest = tiles.deal_tiles(mixed, is_outside, members - settled, settled, block_rows)
+    rest = deal_tiles(mixed, is_outside, members - settled, settled, block_rows)
     return label_components(_links(rest, texts, hashing).union(labels))
 
 
 def _led_rows(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Every row's sketch with the row itself as ``own`` and the first of its group as ``leader``."""
+    """Every row's sketch, with its ``own`` keys and those of its group's ``leader``."""
     fields = "n_shingles long, print_high long, print_low long, signature binary, summary binary"
     keyed, carried = _keyed(docs, "doc_id", "text"), ["doc_id", *_ROW_KEY]
     sketches = materialize(map_values(keyed, carried, whole_text(), hashing.sketch, fields))
     rows = sketches.withColumn("own", F.struct(F.isnull("doc_id").alias("is_nameless"), *carried))
     sets = rows.where("n_shingles > 0").groupBy(*FINGERPRINT, "n_shingles", "signature", "summary")
     distinct = sets.agg(F.min("own").alias("first"), F.count("*").alias("copies"))
-    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-    labels = _components(docs, nodes, hashing)
-    leaders = with_leaders(nodes.select("node", "first", "copies", *FINGERPRINT), labels)
+    with short_lived_intermediates(docs.sparkSession) as keep:
+        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        labels = _components(docs, nodes, hashing)
+        leaders = keep(with_leaders(nodes.select("node", "first", "copies", *FINGERPRINT), labels))
     led = look_up(rows, leaders, FINGERPRINT, "left")
     return led.withColumn("leader", F.coalesce("leader", "own"))
 
@@ -226,10 +233,11 @@ def drop_near_duplicates(docs: DataFrame, hashing: MinMaxHash = MinMaxHash()) ->
     If several texts of a group have that id, a hash of the text decides, and of repeated rows one
     stays. Rows without words are in no group and all stay.
     """
-    leading = _led_rows(docs, hashing).where("own <=> leader")
-    repeats = F.expr("count_if(n_shingles > 0) > 1 AS repeats")
-    kept = materialize(leading.groupBy(*_ROW_KEY).agg(repeats))
-    rows = look_up(_keyed(docs, F.struct("*").alias("document")), kept, _ROW_KEY)
-    if not kept.where("repeats").isEmpty():
-        rows = _once_each(rows, F.col("repeats"))
+    worded = _led_rows(docs, hashing).where("n_shingles > 0")
+    fates = worded.groupBy(*_ROW_KEY).agg(F.expr("count_if(own <=> leader) AS leading_rows"))
+    exceptions = materialize(fates.where("leading_rows != 1"))
+    keyed = _keyed(docs, F.struct("*").alias("document"))
+    rows = look_up(keyed, exceptions, _ROW_KEY, "left").where("leading_rows IS DISTINCT FROM 0")
+    if not exceptions.where("leading_rows > 1").isEmpty():
+        rows = _once_each(rows, F.isnotnull("leading_rows"))
     return rows.select("document.*")

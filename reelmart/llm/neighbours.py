@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm import vectors
-from reelmart.llm.batches import binary_rows, map_values, to_numpy
+from reelmart.llm.batches import binary_rows, to_numpy
 from reelmart.operators.frames import literal_rows, spread
 from reelmart.sources.scratch import materialize
 
@@ -142,7 +142,7 @@ def build_index(
     sample = vectors.sample_vectors(given.where(vectors.is_usable(length)), sample_rows)
     quantiser, items = Quantiser.fit(sample, seed), _items(given, length)
     fields = "code binary, norm double, alignment double"
-    coded = map_values(items, items.columns, F.col("embedding"), quantiser.encode, fields, 2**17)
+    coded = vectors.map_vectors(items, items.columns, quantiser.encode, fields)
     return OneBitIndex(quantiser, materialize(coded))
 
 
@@ -153,11 +153,11 @@ def nearest_neighbours(
     margin: float = 3.5,
     block_values: int = BLOCK_VALUES,
 ) -> DataFrame:
-    """For each query (``vec_id``, ``embedding``), the ``k`` nearest rows found that have another id.
+    """For each query (``vec_id``, ``embedding``), the ``k`` nearest rows found with another id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance in
     double precision. Ties go to the smaller id, and a query gets all rows if there are fewer than
-    ``k``. A neighbour is missed only if its estimate is off by more than ``margin`` standard errors.
+    ``k``. A neighbour is missed only if its estimate is off by over ``margin`` standard errors.
     Queries are screened like the rows of :func:`build_index`; no rows on either side give none.
     """
     spark, quantiser = queries.sparkSession, index.quantiser

@@ -21,9 +21,11 @@ from reelmart.llm.batches import bytes_of
 
 # Symbols. The last four depend on what follows: a space or other white space before something
 # visible, and an apostrophe before one or two letters of a contraction.
-LETTER, NUMBER, OTHER, BLANK, LEADING_SPACE, LAST_BLANK, SHORT_QUOTE, LONG_QUOTE = SYMBOLS = range(8)
+SYMBOLS = range(8)
+LETTER, NUMBER, OTHER, BLANK, LEADING_SPACE, LAST_BLANK, SHORT_QUOTE, LONG_QUOTE = SYMBOLS
 # States: the kind of piece that is open. The first four are named after the symbols they repeat.
-LETTERS, NUMBERS, OTHERS, BLANKS, AFTER_SPACE, CLOSED, ONE_TO_GO, TWO_TO_GO = STATES = range(8)
+STATES = range(8)
+LETTERS, NUMBERS, OTHERS, BLANKS, AFTER_SPACE, CLOSED, ONE_TO_GO, TWO_TO_GO = STATES
 
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 

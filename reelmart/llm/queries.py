@@ -91,7 +91,8 @@ def secret_spans(spark: SparkSession, corpus_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        spelt = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelt, ",")
 
     kinds = [rule.kind for rule in secrets.RULES]
     return secrets.scan_secrets(open_corpus(spark, corpus_dir)["documents"]).select(

@@ -129,7 +129,9 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
             entering, leaving = symbols[at], F.get(symbols, at - window)
             gained = gains[before.counts[entering] - same(entering, leaving)]
             lost = F.when(at < window, 0).otherwise(gains[before.counts[leaving] - 1])
-            counts = F.transform(before.counts, lambda n, x: n + same(x, entering) - same(x, leaving))
+            counts = F.transform(
+                before.counts, lambda count, own: count + same(own, entering) - same(own, leaving)
+            )
             mass = before.mass + gained - lost
             return state(counts, mass, F.when(at >= window - 1, F.least(before.least, mass)))
 
@@ -138,8 +140,8 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
         return F.aggregate(F.transform(symbols, lambda _, at: at), empty, step).least
 
     characters = F.regexp_extract_all(value, F.lit("."), 0)
-    least_mass = bind(F.transform(characters, lambda c: F.instr(F.lit(alphabet), c) - 1), slide_over)
-    return math.log2(window) - least_mass / (window * _FIXED_POINT)
+    numbered = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
+    return math.log2(window) - bind(numbered, slide_over) / (window * _FIXED_POINT)
 
 
 def _entropy_spans(

@@ -48,7 +48,8 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place, firsts = _places(chunks)
     bytes_left = np.repeat(lengths, chunks) - 8 * place
     padded = np.append(data, np.zeros(8, np.uint8))
-    eights = np.ndarray(len(data), "<u8", padded, strides=(1,))[np.repeat(starts, chunks) + 8 * place]
+    from_each_byte = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    eights = from_each_byte[np.repeat(starts, chunks) + 8 * place]
     eights &= _FIRST_BYTES[np.minimum(bytes_left, 8)]
     parts = scramble(scramble(eights) + bytes_left.view(np.uint64) * _GOLDEN)
     return np.add.reduceat(parts, firsts[:-1]), np.searchsorted(starts, offsets)

@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmart.llm.batches import binary_rows, to_numpy
+from reelmart.llm.batches import Rows, as_rows
 from reelmart.operators.frames import spread
 
 BLOCK_ROWS = 1_000
 TILE = ["bucket", "left_block", "right_block"]
 
-Rows = dict[str, np.ndarray]
 Compare = Callable[[Rows, Rows], Sequence[np.ndarray]]
 
 
@@ -39,13 +38,8 @@ def deal_tiles(
     dealt = seats.select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
-    sides = {"left_block": F.least, "right_block": F.greatest}
-    return dealt.withColumns({x: end("block", "partner") for x, end in sides.items()}).drop("partner")
-
-
-def as_rows(batch: pa.RecordBatch) -> Rows:
-    """The columns by name. Binary and list columns must have one length, and become matrices."""
-    return {name: to_numpy(batch[name]) for name in batch.schema.names}
+    sides = "least(block, partner) AS left_block", "greatest(block, partner) AS right_block"
+    return dealt.selectExpr("*", *sides).drop("partner")
 
 
 def _whole_tiles(batches: Iterator[Rows]) -> Iterator[tuple[Rows, list[int]]]:
@@ -70,8 +64,7 @@ def map_tiles(
 ) -> DataFrame:
     """Call ``compare(left, right)`` on the two blocks of each tile, for columns of ``results``.
 
-    A block that meets itself is passed as the same object twice. A matrix of bytes in the results
-    becomes a binary column.
+    A block that meets itself is passed as the same object twice.
     """
     schema = StructType.fromDDL(results)
     arrow_schema = to_arrow_schema(schema)
@@ -88,7 +81,7 @@ def map_tiles(
                 yield compare(left, {name: values[middle:stop] for name, values in rows.items()})
 
     def as_batch(found: list[Sequence[np.ndarray]]) -> pa.RecordBatch:
-        columns = [binary_rows(x) if x.ndim > 1 else x for x in map(np.concatenate, zip(*found))]
+        columns = [np.concatenate(parts) for parts in zip(*found)]
         return pa.record_batch(columns, names=arrow_schema.names).cast(arrow_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

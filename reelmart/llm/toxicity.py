@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelmart.llm import logistic
 from reelmart.llm.columns import bind, constant_lookup, plain_words, whole_text
 from reelmart.operators.frames import spread
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, short_lived_intermediates
 
 # Words for groups of people. Those on a line can stand for each other; the last names no group.
 IDENTITY_TERMS = (
@@ -132,6 +132,45 @@ def _entries(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return pc.list_parent_indices(whole).to_numpy(), whole.flatten().to_numpy()
 
 
+def _numbered(found: Column, terms: list[str]) -> Column:
+    """The places in the list of those terms that are in it."""
+    number_of = constant_lookup({term: at for at, term in enumerate(terms)}, "int")
+    return F.sort_array(F.array_compact(F.transform(found, number_of)))
+
+
+def _design(examples: DataFrame, terms: list[str]) -> tuple[logistic.SparseRows, np.ndarray]:
+    """Which terms each example has, with a last column of ones for the bias, and the labels."""
+    present = _numbered(F.col("terms"), terms).alias("present")
+    rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", present).toArrow()
+    rows = rows.sort_by("draw")
+    row, column = _entries(rows["present"])
+    design = logistic.SparseRows(
+        np.append(row, np.arange(len(rows))),
+        np.append(column, np.full(len(rows), len(terms))),
+        np.ones(len(row) + len(rows)),
+        (len(rows), len(terms) + 1),
+    )
+    return design, rows["toxic"].to_numpy()
+
+
+def _changes(swaps: DataFrame, terms: list[str], strength: float) -> logistic.SparseRows:
+    """The distinct ways in which the swaps change the terms, scaled by how often they occur."""
+    before, after = (_numbered(_terms(F.col(name)), terms) for name in ("words", "swapped"))
+    sides = swaps.select(before.alias("before"), after.alias("after"))
+    edits = sides.selectExpr("array_except(before, after) lost", "array_except(after, before) won")
+    counted = edits.groupBy("lost", "won").count()
+    rows = counted.selectExpr("*", "xxhash64(lost, size(lost), won) draw").toArrow().sort_by("draw")
+    counts = rows["count"].to_numpy()
+    scale = np.sqrt(2 * strength * counts / max(counts.sum(), 1))
+    (lost_row, lost), (won_row, won) = _entries(rows["lost"]), _entries(rows["won"])
+    return logistic.SparseRows(
+        np.append(lost_row, won_row),
+        np.append(lost, won),
+        np.append(-scale[lost_row], scale[won_row]),
+        (len(rows), len(terms) + 1),
+    )
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -151,43 +190,15 @@ def train(
     labels is toxic. Without both kinds of label, the model gives every text the same score, which
     is below one half unless the labels are all toxic.
     """
-    sample = spread(_sample(docs, labels, max_rows), "text")
-    examples = materialize(sample.select("*", _terms(plain_words(F.col("text"))).alias("terms")))
-    terms = _telling_terms(examples, max_terms)
-    number_of = constant_lookup({term: at for at, term in enumerate(terms)}, "int")
-
-    def numbered(found: Column) -> Column:
-        return F.sort_array(F.array_compact(F.transform(found, number_of)))
-
-    rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", numbered(F.col("terms")))
-    rows = rows.toArrow().sort_by("draw")
-    if not terms:
-        toxic = np.count_nonzero(rows["toxic"].to_numpy())
-        return ToxicityModel({}, math.log((toxic + 0.5) / (len(rows) - toxic + 1)))
-    row, column = _entries(rows.columns[-1])
-    design = logistic.SparseRows(
-        np.append(row, np.arange(len(rows))),
-        np.append(column, np.full(len(rows), len(terms))),
-        np.ones(len(row) + len(rows)),
-        (len(rows), len(terms) + 1),
-    )
-
-    before, after = (numbered(_terms(F.col(name))) for name in ("words", "swapped"))
-    edits = counterfactuals(examples, identity_terms).groupBy(
-        F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("gained")
-    )
-    edits = edits.count().withColumn("draw", F.xxhash64("lost", F.size("lost"), "gained"))
-    edits = edits.toArrow().sort_by("draw")
-    shares = edits["count"].to_numpy() / max(edits["count"].to_numpy().sum(), 1)
-    scale = np.sqrt(2 * pairing * len(rows) * shares)
-    (lost_row, lost), (gained_row, gained) = _entries(edits["lost"]), _entries(edits["gained"])
-    changes = logistic.SparseRows(
-        np.append(lost_row, gained_row),
-        np.append(lost, gained),
-        np.append(-scale[lost_row], scale[gained_row]),
-        (len(edits), len(terms) + 1),
-    )
-    *weights, bias = logistic.fit(design, rows["toxic"].to_numpy(), changes, ridge).tolist()
+    with short_lived_intermediates(docs.sparkSession):
+        sample = spread(_sample(docs, labels, max_rows), "text")
+        examples = materialize(sample.withColumn("terms", _terms(plain_words(F.col("text")))))
+        terms = _telling_terms(examples, max_terms)
+        design, toxic = _design(examples, terms)
+        if not terms:
+            return ToxicityModel({}, math.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
+        changes = _changes(counterfactuals(examples, identity_terms), terms, pairing * len(toxic))
+    *weights, bias = logistic.fit(design, toxic, changes, ridge).tolist()
     return ToxicityModel(dict(zip(terms, weights)), bias)
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import to_numpy
+from reelmart.llm.batches import map_values, to_numpy
 
 SAMPLE_ROWS = 8_192
 
+# Encoding makes many doubles of each component, so vectors are taken in smaller slices than texts.
+_SLICE_VALUES = 2**16
+
 
 def _is_sound() -> Column:
     is_finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
@@ -34,6 +40,16 @@ def sample_vectors(vectors: DataFrame, max_rows: int) -> np.ndarray:
     return to_numpy(drawn.toArrow()["embedding"]).astype(float)
 
 
+def map_vectors(
+    rows: DataFrame,
+    carried: Sequence[str],
+    encode: Callable[[pa.Array], Sequence[pa.Array]],
+    results: str,
+) -> DataFrame:
+    """For each row, its ``carried`` columns and the ``results`` computed from its embedding."""
+    return map_values(rows, carried, F.col("embedding"), encode, results, _SLICE_VALUES)
+
+
 def rescaled(vectors: np.ndarray) -> np.ndarray:
     """The vectors in double precision, each scaled exactly so that its square cannot overflow."""
     doubles = vectors.astype(float)

@@ -61,8 +61,3 @@ def smallest_reachable(ids: Sequence[int | None], links: Iterable[tuple[int, int
             for place in list(groups[other]):
                 groups[place] = groups[one]
     return [min({ids[place] for place in group} - {None}, default=None) for group in groups]
-
-
-def plan_of(result: DataFrame) -> str:
-    """The physical plan as text."""
-    return result._jdf.queryExecution().executedPlan().toString()

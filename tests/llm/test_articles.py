@@ -11,11 +11,12 @@ from reelmart.operators.frames import literal_rows
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows
 
-ONE = "The river rose overnight, flooding the lower town, the market, and two schools near the bridge."
-TWO = "By noon, volunteers had filled sandbags, moved the archive, and opened the hall to neighbours."
-OTHER = "Well, honestly, I think, as always, that, whatever they say, this, too, will pass, friends."
+ONE = "The river rose overnight, flooding the lower town, the market, and two nearby schools."
+TWO = "By noon, volunteers had filled sandbags, moved the archive, and opened the town hall."
+OTHER = "Well, honestly, I think, as always, that, whatever they say, this, too, will pass."
 LINKS = "".join(f'<li><a href="/{n}">Another story, and more, number {n}</a>' for n in range(30))
 BOTH = f"<p>{ONE}</p><p>{TWO}</p>"
+SOUP = '<p> </p> <div> </div> <li> <td> </body> <svg> </svg> <a/href> <article> <nav> < > & x, ="'
 
 
 @pytest.mark.parametrize(
@@ -28,11 +29,12 @@ BOTH = f"<p>{ONE}</p><p>{TWO}</p>"
         f'<div class="part"><p>{ONE}</div><div>Buy now</div><div class="part"><p>{TWO}</div>',
         f'<p>{ONE}</p><div id="story"><p>{TWO}</p></div><p>Back to top</p>',
         f'<main>{BOTH}<section id="userComments"><article>{f"<p>{OTHER}" * 20}</section></main>',
-        f'<article><p>{ONE}<div class="ad-slot">Buy</div><p>{TWO}<form>Name<input></form></article>',
-        f'<div role="dialog">{OTHER}</div><div class="page has-sidebar">{BOTH}<ul>{LINKS}</ul></div>',
+        f'<article><p>{ONE}<div class="ad-slot">Buy</div><p>{TWO}<form>Name<input></form>',
+        f'<div role="dialog">{OTHER}</div><div class="page has-sidebar">{BOTH}<ul>{LINKS}</ul>',
         f'<div><p hidden>{OTHER}<p style="display: none">{OTHER}{BOTH}<button>More</button></div>',
         f'<title>T</title><script>x = "</p><p>{OTHER}"</script><!-- <p>{OTHER} -->{BOTH}<style>p',
         f'<form><nav>Home</nav><ARTICLE title="a > b">{BOTH}</ARTICLE></form>',
+        f'<p>Skip</p><div class="content-sidebar-wrap"><main>{BOTH}</main><aside>Also</aside>',
         f"</div></p><article><section><p><b>{ONE}</section><section><p>{TWO}",
     ],
 )
@@ -43,7 +45,7 @@ def test_only_the_article_is_kept(page):
 def test_blocks_are_decoded_trimmed_and_joined():
     page = (
         "<article><header><h1> Fish &amp;\n\tchips </h1></header><p>caf&eacute;&#x20;<i>au</i> "
-        "l<b>ai</b>t&nbsp;&lt;p&gt; 1 < 2<p>Hi.<ul><li>a<li>b</ul><p><a href='/'>Source</a></article>"
+        "l<b>ai</b>t&nbsp;&lt;p&gt; 1 < 2<p>Hi.<ul><li>a<li>b</ul><p><a href='/'>Source</a>"
     )
     assert main_text(page) == "Fish & chips café au lait <p> 1 < 2 Hi. a b Source"
 
@@ -64,9 +66,7 @@ def test_deep_or_unfinished_markup_takes_linear_time(unit):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(
-    "<p> </p> <div> </div> <li> <td> </body> <svg> </svg> <a/href> <article> <nav> < > & x, =\"".split()
-)))
+@given(st.lists(st.sampled_from(SOUP.split())))
 def test_any_soup_of_tags_gives_a_trimmed_text(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
@@ -85,5 +85,6 @@ def test_odd_rows_and_very_long_pages(spark):
         *[(4, "e", BOTH, f"{ONE} {TWO}")] * 2,
         (5, "f", BOTH * 10_000, " ".join([ONE, TWO] * 10_000)),
     ]
-    assert_rows(extract([(*row[:3], "extra") for row in rows]), [(*row[:2], row[3]) for row in rows])
+    found = extract([(*row[:3], "extra") for row in rows])
+    assert_rows(found, [(*row[:2], row[3]) for row in rows])
     assert extract([]).collect() == []

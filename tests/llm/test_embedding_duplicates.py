@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from reelmart.llm import binary_codes
 from reelmart.llm.binary_codes import fit_index, learn_rotation
 from reelmart.llm.embedding_duplicates import group_embeddings
 from reelmart.llm.lookups import BROADCAST_ROWS_SETTING
@@ -41,7 +42,9 @@ def test_the_learnt_rotation_quantises_better_than_random_ones():
     assert loss(learnt) < min(loss(random_rotation(8, random)) for _ in range(20))
 
 
-@pytest.mark.parametrize(("length", "offset", "rows"), [(64, 0, 10**6), (200, 0.3, 10**4), (3, 0, 99)])
+@pytest.mark.parametrize(
+    ("length", "offset", "rows"), [(64, 0, 10**6), (200, 0.3, 10**4), (3, 0, 99)]
+)
 def test_codes_are_balanced_and_find_unseen_pairs_at_the_threshold(length, offset, rows):
     random = np.random.default_rng(1)
     sample, unseen = (unit(random.standard_normal((2_000, length)) + offset) for _ in range(2))
@@ -52,9 +55,11 @@ def test_codes_are_balanced_and_find_unseen_pairs_at_the_threshold(length, offse
     assert np.unpackbits(ours, axis=1).mean(axis=0) == pytest.approx(0.5, abs=0.1)
 
 
-@pytest.mark.parametrize(("block_rows", "broadcast_rows"), [(40, -1), (1000, 1000)])
-def test_links_and_groups_are_those_of_all_pairs(spark, settings, block_rows, broadcast_rows):
-    settings({BROADCAST_ROWS_SETTING: broadcast_rows})
+@pytest.mark.parametrize("as_if_large", [True, False])
+def test_links_and_groups_are_those_of_all_pairs(spark, settings, monkeypatch, as_if_large):
+    if as_if_large:
+        settings({BROADCAST_ROWS_SETTING: -1})
+        monkeypatch.setattr(binary_codes, "BUCKET_ROWS", 1)
     random = np.random.default_rng(2)
     loners = unit(random.standard_normal((300, 32)))
     chain = [loners[1:2]]
@@ -65,11 +70,12 @@ def test_links_and_groups_are_those_of_all_pairs(spark, settings, block_rows, br
     copies = [loners[[50] * 30], 1e200 * loners[51:53], 1e-200 * loners[51:52], crowd[:5]]
     points = np.vstack([loners, *chain[1:], crowd, *borderline, *copies])
     ids = [*random.permutation(len(points) - 3).tolist(), None, 7, 7]
-    unusable = [None, [], [0.0] * 32, [1.0] * 31, *([x] + [1.0] * 31 for x in (None, math.nan, math.inf))]
+    unusable = [None, [], [0.0] * 32, [1.0] * 31]
+    unusable += [[component] + [1.0] * 31 for component in (None, math.nan, math.inf)]
     odd = list(enumerate(unusable * 2, 1_000))
     rows = embeddings(spark, [*zip(ids, points.tolist()), *odd])
     assert_rows(
-        group_embeddings(rows, recall=0.9999, block_rows=block_rows),
+        group_embeddings(rows, recall=0.9999, block_rows=40 if as_if_large else 1_000),
         [*brute_force(ids, points), *((no, 0, no, True) for no, _ in odd)],
     )
 
@@ -79,7 +85,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark, settings, block_rows, br
     [
         ([], []),
         ([(1, None), (None, [0.0])], [(1, 0, 1, True), (None, 0, None, True)]),
-        ([(2, [1.0]), (1, [3.0]), (3, [-1.0])], [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]),
+        ([(2, [1]), (1, [3]), (3, [-1])], [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]),
     ],
     ids=["empty", "unusable", "one dimension"],
 )

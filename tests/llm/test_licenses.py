@@ -12,8 +12,8 @@ import pytest
 from reelmart.llm import license_texts
 from reelmart.llm.license_texts import Template, common_templates
 from reelmart.llm.licenses import MAX_GAP, scan_licenses
-from tests.llm.corpus import PYTHON_STEPS, documents, plan_of, prose
-from tests.support import assert_rows
+from tests.llm.corpus import PYTHON_STEPS, documents, prose
+from tests.support import assert_rows, plan_of
 
 
 def bigrams(text: str) -> list[tuple[str, str]]:
@@ -66,8 +66,8 @@ def test_pruning_changes_no_result(spark):
         return " ".join(word for part in parts for word in part)
 
     def text() -> str:
-        notices = [damaged(template.text) for template in random.sample(common_templates(), 2)]
-        return random.choice(["\n", " "]).join([notices[0], " ".join(prose(random, 12)), notices[1]])
+        first, last = (damaged(template.text) for template in random.sample(common_templates(), 2))
+        return random.choice(["\n", " "]).join([first, " ".join(prose(random, 12)), last])
 
     texts = [text() for _ in range(150)]
     found = scan_licenses(documents(spark, enumerate(texts))).collect()
@@ -88,7 +88,7 @@ def test_the_threshold_is_inclusive_and_ties_go_to_the_earlier_template(spark):
 def test_odd_rows_and_very_long_texts(spark):
     notice = "Released under the MIT License."
     long_text = "one of the 1 2 3 4 5 6 7 8 9 words\n" * 5_000 + notice
-    rows = [(1, None), (2, ""), (3, "one"), (None, notice), (4, notice), (4, notice), (5, long_text)]
+    rows = [(1, None), (2, ""), (3, "one"), (None, notice), *[(4, notice)] * 2, (5, long_text)]
     result = names(spark, rows)
     assert_rows(result, [(no, ["MIT"] if notice in (text or "") else []) for no, text in rows])
     assert not PYTHON_STEPS.search(plan_of(result))

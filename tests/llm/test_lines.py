@@ -11,8 +11,8 @@ import pytest
 from reelmart.llm.line_runs import LINE_HASH, LineRuns
 from reelmart.llm.lines import dedup_batch, dedup_lines
 from reelmart.llm.lookups import BROADCAST_ROWS_SETTING
-from tests.llm.corpus import PYTHON_STEPS, documents, lower_ascii, plan_of
-from tests.support import assert_rows
+from tests.llm.corpus import PYTHON_STEPS, documents, lower_ascii
+from tests.support import assert_rows, plan_of
 
 NOTICE = "Subscribe to our newsletter today"
 SUMMARY = ("document.doc_id", "document.text", "n_lines", "n_dropped")
@@ -59,7 +59,7 @@ def odd_rows():
 
 
 @pytest.mark.parametrize(("batches", "broadcast_rows"), [(1, 1000), (5, -1)])
-def test_the_result_is_that_of_brute_force_for_any_batches(spark, settings, batches, broadcast_rows):
+def test_any_batches_give_the_result_of_brute_force(spark, settings, batches, broadcast_rows):
     settings({BROADCAST_ROWS_SETTING: broadcast_rows})
     docs = documents(spark, odd_rows())
     result = dedup_lines(docs, batches=batches)
@@ -70,7 +70,8 @@ def test_the_result_is_that_of_brute_force_for_any_batches(spark, settings, batc
 
 def test_it_takes_three_documents_not_three_lines(spark):
     twice = "This line is in two documents"
-    rows = [(1, f"{NOTICE}\n{twice}\n{twice}"), (2, f"{twice}\n{NOTICE}"), (3, f"{NOTICE}\n{NOTICE}")]
+    texts = [NOTICE, twice, twice], [twice, NOTICE], [NOTICE, NOTICE]
+    rows = list(enumerate(map("\n".join, texts), start=1))
     assert_rows(
         dedup_lines(documents(spark, rows), batches=2).select(*SUMMARY),
         [(1, f"{twice}\n{twice}", 3, 1), (2, twice, 2, 1), (3, rows[2][1], 2, 0)],

@@ -72,7 +72,8 @@ def test_rates_meet_the_conditions_of_the_entropy_optimum(by_source):
 def test_copies_round_the_rates_and_come_near_the_targets(by_source):
     for rows in by_source.values():
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)
-        assert sum(row.copies * row.size for row in rows) == pytest.approx(rows[0].target, rel=0.005)
+        taken = sum(row.copies * row.size for row in rows)
+        assert taken == pytest.approx(rows[0].target, rel=0.005)
 
 
 def test_another_plan_and_row_order_give_the_same_copies(spark, settings, mix):

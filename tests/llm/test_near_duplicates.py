@@ -52,7 +52,8 @@ def corpus() -> list[tuple]:
     return [
         *enumerate(map(" ".join, texts)),
         *[(-1, None), (-2, None), (-3, ""), (-4, " \n"), (-5, "One"), (-6, " oNE\t"), (-7, "É")],
-        *[(-8, "é"), (-9, "a b c d e"), (-10, "a b c d e f"), (-11, "v w x y"), (-12, "v w x y z")],
+        *[(-8, "é"), (-9, "a b c d e"), (-10, "a b c d e f")],
+        *[(-11, "v w x y"), (-12, "v w x y z")],
         *[(None, "one"), (None, "no id"), (500, "twice"), (500, "twice"), (500, "ONE")],
     ]
 
@@ -72,7 +73,8 @@ def test_hashed_sets_overlap_like_the_sets_of_words(width):
 
 
 def test_minima_and_maxima_are_unbiased_and_vary_less_together():
-    pairs = np.random.default_rng(0).integers(0, 2**63, (4_000, 4), np.uint64)[:, [0, 1, 2, 1, 2, 3]]
+    items = np.random.default_rng(0).integers(0, 2**63, (4_000, 4), np.uint64)
+    pairs = items[:, [0, 1, 2, 1, 2, 3]]
     signatures = min_max_signatures(pairs.ravel(), np.arange(0, pairs.size + 1, 3), 8, seed=0)
     agree = signatures[::2] == signatures[1::2]
     assert [agree[:, ::2].mean(), agree[:, 1::2].mean()] == pytest.approx([0.5, 0.5], abs=0.01)
@@ -109,7 +111,8 @@ def test_no_rows_give_none(spark):
 def test_components_of_shuffled_chains(spark, per_task):
     nodes = Random(11).sample(range(10**6), 120)
     links = [*pairwise(nodes[:100]), *pairwise(nodes[100:]), (nodes[0], nodes[0])]
-    labels = dict(label_components(literal_rows(spark, links, "a long, b long"), per_task).collect())
+    frame = literal_rows(spark, links, "one long, other long")
+    labels = dict(label_components(frame, per_task).collect())
     for chain in (nodes[:100], nodes[100:]):
         (label,) = {labels[node] for node in chain}
         assert label in chain

@@ -53,7 +53,7 @@ def test_recall_and_exact_scores(spark, block_values):
 
 
 def test_ties_odd_rows_and_too_few_candidates(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
     copies = [(number, [1.0, 1.0]) for number in range(40)]
     others = [(None, [1.0, 1.0]), (50, [4.0, 5.0]), (50, [4.0, 5.0]), (50, [1.0, 1.0])]
     rows = embeddings(spark, [*copies, *others, *enumerate(unusable, 100)])

@@ -54,7 +54,7 @@ def table(generated):
 
 @pytest.fixture(scope="module")
 def results(spark, generated):
-    return run_together(spark, lambda name: getattr(queries, name)(spark, generated), LEADING_COLUMNS)
+    return run_together(spark, lambda x: getattr(queries, x)(spark, generated), LEADING_COLUMNS)
 
 
 @pytest.mark.parametrize("name", LEADING_COLUMNS)

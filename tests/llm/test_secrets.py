@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.secrets import ALLOW_LIST, peak_entropy, scan_secrets
 from reelmart.operators.frames import literal_rows
-from tests.llm.corpus import PYTHON_STEPS, documents, plan_of
-from tests.support import assert_rows
+from tests.llm.corpus import PYTHON_STEPS, documents
+from tests.support import assert_rows, plan_of
 
 # All keys, tokens and passwords in this file are made up for the tests.
 RANDOM_TOKEN = "q8Zr3Kx+V1mTb7Lw0YdN5sHc"
