@@ -7,11 +7,14 @@ treats nulls, empty texts, ties and repeated rows is stated by the operator that
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm import bpe, lines, mixing, near_duplicates, queries, toxicity
-from reelmart.sources.scratch import materialize
+from reelmart.session import get_session
+from reelmart.sources.scratch import short_lived_intermediates
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +59,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each on the stored result of the one before."""
     docs = queries.open_corpus(spark, sf_dir)["documents"]
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with short_lived_intermediates(spark) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder of the documents and labels")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    args = parser.parse_args()
+    run(get_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
