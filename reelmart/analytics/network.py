@@ -27,8 +27,8 @@ def collaboration_clusters(views: Views, min_shared: int = 2) -> DataFrame:
     shared = shared_series(views)
     with short_lived_intermediates(shared.members.sparkSession) as keep:
         links, partners = shared.network(min_shared)
-        components = connected_components(links, "member1", "member2").toDF("sk_person", "component")
-        people = keep(components.join(partners.toDF("sk_person", "link_count"), "sk_person"))
+        labels = connected_components(links, "member1", "member2").toDF("sk_person", "component")
+        people = keep(labels.join(partners.toDF("sk_person", "link_count"), "sk_person"))
     return _name_after_first_person(people, ["component"], "cluster").select(
         "sk_person", "cluster_id", "cluster_size", "link_count"
     )

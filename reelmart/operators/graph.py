@@ -131,7 +131,7 @@ class _Propagation:
         return join_lookup(seats, lookup, self.group, how, self._crowded)
 
     def labelled(self, seats: DataFrame, moves: DataFrame | None) -> DataFrame:
-        """Add the ``label`` of each seat's group, at first its id, and all that it has ``tried``."""
+        """Add the ``label`` of each seat's group, at first its id, and all it has ``tried``."""
         if moves is None:
             return seats.selectExpr("*", "group_id AS label", "array(group_id) AS tried")
         return self.by_group(seats, moves, "left").selectExpr(

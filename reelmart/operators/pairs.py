@@ -307,10 +307,9 @@ class SharedGroups:
         if crowds is None:
             return self.pairs.select(ends, worth(F.col("shared")).alias("part"))
         beyond_large = worth(F.col("shared")) - worth(F.col("large"))
-        sides = crowds.overlaps.selectExpr(
-            "*",
-            "stack(2, crowd1, heads2, crowd2, if(crowd1 = crowd2, -1L, heads1)) AS (crowd, partners)",
-        )
+        # Within a crowd, the second side only takes the member off their own partners.
+        facing = "stack(2, crowd1, heads2, crowd2, if(crowd1 = crowd2, -1L, heads1))"
+        sides = crowds.overlaps.selectExpr("*", f"{facing} AS (crowd, partners)")
         crowd = ["crowd", *self.scope]
         parts = sides.groupBy(*crowd).agg(F.sum(worth(sides.shared) * sides.partners).alias("part"))
         by_crowd = join_lookup(crowds.members, parts, crowd).select("member", "part")
@@ -322,7 +321,7 @@ class SharedGroups:
         return listed.where(F.col("shared") >= at_least)
 
     def network(self, at_least: int = 2) -> tuple[DataFrame, DataFrame]:
-        """Links that connect the members just as :meth:`repeated` does, and each one's ``partners``.
+        """Links that connect the members as :meth:`repeated` does, and each one's ``partners``.
 
         The members of a crowd are linked only through its first, so the links are never quadratic.
         """
@@ -371,7 +370,8 @@ class SharedGroups:
         _, overlaps, pairs = self._crowds
         between = "if(crowd1 = crowd2, heads1 * (heads1 - 1) div 2, heads1 * heads2)"
         moved = pairs.selectExpr(*self.scope, "stack(2, shared, 1L, large, -1L) AS (shared, pairs)")
-        several = moved.union(overlaps.selectExpr(*self.scope, "shared", between)).where("shared > 1")
+        by_crowd = overlaps.selectExpr(*self.scope, "shared", between)
+        several = moved.union(by_crowd).where("shared > 1")
         # Whatever these pairs leave of the groups' n(n-1)/2 are pairs that share one group.
         explained = several.selectExpr(
             *self.scope, "stack(2, shared, pairs, 1L, -shared * pairs) AS (shared, pairs)"

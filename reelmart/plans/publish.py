@@ -66,7 +66,13 @@ def _digest(described: object) -> str:
 
 
 def _load_once(
-    target: Target, journal: Journal, table: str, rows: DataFrame, size: int, version: str, mode: str
+    target: Target,
+    journal: Journal,
+    table: str,
+    rows: DataFrame,
+    size: int,
+    version: str,
+    mode: str,
 ) -> tuple[str, int, int]:
     """Load one table; return its status, the rows loaded and its size. No stop doubles a row.
 

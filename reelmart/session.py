@@ -11,7 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sorting when every partition of one join side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Sketches for every genre and year fit in memory. Beyond this many groups Spark sorts its input.
+    # Sketches for every genre and year fit in memory. With more groups, Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 

@@ -47,7 +47,7 @@ class Target(ABC):
 
     @abstractmethod
     def finish_append(self, table: str, load_id: str) -> None:
-        """Make sure that an append which has stopped leaves all of its rows in the table or none."""
+        """Make sure that a stopped append leaves all of its rows in the table or none."""
 
     def __contains__(self, table: str) -> bool:
         return table in self.table_names()

@@ -84,7 +84,7 @@ UPDATES = [
     (5, date(2026, 2, 1), 5, "e2", "1.0", 2),
     (6, date(2026, 2, 1), 6, "new", "5.0", 3),
 ]
-RATING_LINES = ["header", "t1\t11.0\t5", "t1\t7.0\t5", "t1\t8.0\t6", "t2\t\\N\t-1", "t3\t7.25\t1", ""]
+RATING_LINES = ["id", "t1\t11.0\t5", "t1\t7.0\t5", "t1\t8.0\t6", "t2\t\\N\t-1", "t3\t7.25\t1", ""]
 
 # For each query, the columns that are compared and their rows.
 EXPECTED = {
@@ -176,7 +176,7 @@ def answers(spark, tmp_path_factory):
             (number, day, datetime(2026, month, 25, tzinfo=UTC), tconst, Decimal(rating), votes)
             for number, day, month, tconst, rating, votes in UPDATES
         ],
-        "dump_lines": [(n, "title_ratings", "a", n, line) for n, line in enumerate(RATING_LINES, 1)],
+        "dump_lines": [(n, "title_ratings", "a", n, x) for n, x in enumerate(RATING_LINES, 1)],
     }
     catalog = write_catalog(tmp_path_factory.mktemp("by_hand"), tables)
 

@@ -133,7 +133,7 @@ def test_an_append_torn_between_its_files_is_finished(spark, silver, target, mon
     assert_rows(target.read("numbers"), zip([*range(40)] * 2))
 
 
-def test_rows_that_no_append_accounts_for_are_reported_instead_of_repeated(silver, target, monkeypatch):
+def test_rows_that_no_append_accounts_for_are_reported(silver, target, monkeypatch):
     publish(silver, target, MANIFEST)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_second_table(patch, target, 1)

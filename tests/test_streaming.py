@@ -80,7 +80,8 @@ def test_a_stop_between_the_two_writes_of_a_batch(
 
 
 def test_a_small_batch_reads_only_a_part_of_the_stored_credits(spark, awkward, tmp_path):
-    credits, job = open_catalog(spark, awkward)["title_principals"], CreditLoad(spark, str(tmp_path))
+    credits = open_catalog(spark, awkward)["title_principals"]
+    job = CreditLoad(spark, str(tmp_path))
     job.apply(credits, 0)
     title = credits.first().tconst
     near = job.table.read(near=credits.where(credits.tconst == title))
