@@ -1,6 +1,6 @@
 """Byte-level byte-pair encoding and decoding with a given table of ranks.
 
-Each task cuts a few megabytes of text into pieces at once, merges only the distinct pieces that
+Each task cuts about a megabyte of text into pieces at once, merges only the distinct pieces that
 its cache lacks, and gathers the rest. Nothing is shuffled.
 """
 
@@ -9,23 +9,24 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import binary_array, bytes_of, map_values, offsets_of
+from reelmart.llm.batches import binary_array, binary_rows, bytes_of, map_values, offsets_of
 from reelmart.llm.columns import whole_text
 from reelmart.llm.pieces import PieceCutter
 
-# Pieces up to this many bytes are merged by scanning, and cached: about 60 MB in a full cache.
+# Pieces up to this many bytes are merged side by side, and cached: about 60 MB in a full cache.
 SHORT_PIECE = 64
 CACHED_PIECES = 400_000
 
-_NO_RANK = 2**31
+_NO_RANK = 2**31 - 1
 _ENCODED = "token_ids array<int>, token_offsets array<int>"
 
 
@@ -35,24 +36,60 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def _merge_short(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """Join the neighbours whose bytes have the lowest rank, leftmost first, while any have one."""
-    rank = ranks.get
-    parts = [piece[at : at + 1] for at in range(len(piece))]
-    pairs = [rank(piece[at : at + 2], _NO_RANK) for at in range(len(piece) - 1)]
-    while pairs and (lowest := min(pairs)) != _NO_RANK:
-        at = pairs.index(lowest)
-        joined = parts[at] = parts[at] + parts.pop(at + 1)
-        del pairs[at]
-        if at:
-            pairs[at - 1] = rank(parts[at - 1] + joined, _NO_RANK)
-        if at < len(pairs):
-            pairs[at] = rank(joined + parts[at + 1], _NO_RANK)
-    return parts
-
-
-def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
-    """The same merges through a heap, so that the time is not quadratic in the length."""
+class _PairMerger:
+    """Merges many short pieces side by side.
+
+    In each piece, the neighbours whose bytes have the lowest rank are joined, leftmost first, for
+    as long as any have a rank. Pieces with equally many parts form a matrix; after one merge, those
+    that are not finished join the pieces that have one part less.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        joined = {
+            ranks[token[:cut]] << 32 | ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        self._pairs = pd.Index(list(joined), np.int64)
+        self._ranks = np.array([*joined.values(), _NO_RANK], np.int32)
+
+    def _rank(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        pairs = lefts.astype(np.int64) << 32 | rights
+        return self._ranks[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+
+    def _join(self, ids: np.ndarray, ranks: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+        """Join part ``at`` of each row with the next. A part's rank is that of joining it so."""
+        rows, width = np.arange(len(ids)), ids.shape[1] - 1
+        ids[rows, at] = ranks[rows, at]
+        stays = np.arange(width + 1) != at[:, None] + 1
+        ids, ranks = (x[stays].reshape(-1, width) for x in (ids, ranks))
+        for left in (at - 1, at):
+            ranks[rows, left] = self._rank(ids[rows, left], ids[rows, (left + 1) % width])
+        return [ids, ranks]
+
+    def merge(self, pieces: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places of the pieces that end with equally many tokens, and a matrix of their ids."""
+        data, offsets = bytes_of(pieces)
+        lengths, unfinished = np.diff(offsets), []
+        for width in range(lengths.max(initial=0), 0, -1):
+            places = np.flatnonzero(lengths == width)
+            ids = self._byte_ids[data[offsets[places, None] + np.arange(width)]]
+            entering = [places, ids, self._rank(ids, np.roll(ids, -1, axis=1))]
+            places, ids, ranks = map(np.concatenate, zip(entering, *unfinished))
+            ranks[:, -1] = _NO_RANK
+            best = ranks.argmin(axis=1)
+            goes_on = ranks[np.arange(len(best)), best] != _NO_RANK
+            yield places[~goes_on], ids[~goes_on]
+            unfinished = []
+            if goes_on.any():
+                joined = self._join(ids[goes_on], ranks[goes_on], best[goes_on])
+                unfinished.append([places[goes_on], *joined])
+
+
+def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The ids after the same merges, made through a heap so that the time is not quadratic."""
     size = len(piece)
     end_of, start_before = array("i", range(1, size + 2)), array("i", range(-1, size))
     waiting: list[tuple[int, int, int]] = []
@@ -69,7 +106,7 @@ def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[bytes]:
             end_of[start], end_of[middle], start_before[end] = end, 0, start
             offer(start_before[start])
             offer(start)
-    return [piece[start : end_of[start]] for start in range(size) if end_of[start]]
+    return [ranks[piece[start : end_of[start]]] for start in range(size) if end_of[start]]
 
 
 class Tokenizer:
@@ -82,27 +119,31 @@ class Tokenizer:
         by_id = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         self._lengths = np.diff(offsets_of(self._tokens))
-        self._cutter = PieceCutter()
+        self._cutter, self._merger = PieceCutter(), _PairMerger(ranks)
         self._cache: dict[bytes, bytes] = {}
 
-    def _packed_ids(self, piece: bytes) -> bytes:
-        is_short = len(piece) <= SHORT_PIECE
-        merge = _merge_short if is_short else _merge_long
-        parts = [piece] if piece in self._ranks else merge(piece, self._ranks)
-        packed = array("i", [self._ranks[part] for part in parts]).tobytes()
-        if is_short:
-            if len(self._cache) >= CACHED_PIECES:
-                self._cache.clear()
-            self._cache[piece] = packed
+    def _packed_ids(self, pieces: pa.Array) -> np.ndarray:
+        """The ids of each piece as the bytes of 32-bit numbers, from the cache where possible."""
+        spelt = pieces.to_numpy(zero_copy_only=False)
+        if not 0 < len(self._cache) < len(self._ranks) + CACHED_PIECES:
+            # A piece that is a token is never merged, even if its merges would end elsewhere.
+            self._cache = {x: array("i", [rank]).tobytes() for x, rank in self._ranks.items()}
+        packed = np.fromiter(map(self._cache.get, spelt), object, len(spelt))
+        is_new, is_short = ~packed.astype(bool), np.diff(offsets_of(pieces)) <= SHORT_PIECE
+        due = np.flatnonzero(is_new & is_short)
+        for places, ids in self._merger.merge(pieces.take(due)):
+            packed[due[places]] = binary_rows(ids.view(np.uint8)).to_numpy(zero_copy_only=False)
+        self._cache.update(zip(spelt[due], packed[due]))
+        for at in np.flatnonzero(is_new & ~is_short):
+            packed[at] = array("i", _merge_long(spelt[at], self._ranks)).tobytes()
         return packed
 
     def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array]:
         """Each text's token ids, and the byte of the text at which each token starts."""
         data, text_offsets, piece_offsets = self._cutter.cut(texts)
         pieces = binary_array(data, piece_offsets).dictionary_encode()
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._cache.get(piece) or self._packed_ids(piece) for piece in distinct]
-        gathered, ends = bytes_of(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        packed = pa.array(self._packed_ids(pieces.dictionary), pa.large_binary())
+        gathered, ends = bytes_of(packed.take(pieces.indices))
         ids = gathered.view(np.int32)
         bounds = ends[np.searchsorted(piece_offsets, text_offsets)] // ids.itemsize
         lengths = self._lengths.take(ids)
