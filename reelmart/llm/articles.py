@@ -27,6 +27,8 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article main content entry post story body text".split())
 # Elements that are part of a flow of text, and so never the container of an article.
 PARAGRAPH_TAGS = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figcaption".split())
+# Elements that are a menu, even inside the article, if most of their text is links.
+MENU_TAGS = frozenset("div section table ul ol dl".split())
 
 # What a container starts with: any element, and one that is marked as an article.
 CONTAINER_POINTS = 5
@@ -118,8 +120,8 @@ def _chosen(elements: list[Element], blocks: list[Block]) -> set[Element]:
             if density[element] < MAX_LINK_DENSITY / 2:
                 chosen.add(element)
     for element in elements:
-        is_text = element.tag == "p" or element.tag in HEADINGS
-        if element.parent in chosen and (is_text or density[element] <= MAX_LINK_DENSITY):
+        is_menu = element.tag in MENU_TAGS and density[element] > MAX_LINK_DENSITY
+        if element.parent in chosen and not is_menu:
             chosen.add(element)
     return chosen
 

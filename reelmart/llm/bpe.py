@@ -31,7 +31,7 @@ _ENCODED = "token_ids array<int>, token_offsets array<int>"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
-    """The tokens of a ``.tiktoken`` file on the driver: lines of base64 bytes and their rank."""
+    """The tokens of a local ``.tiktoken`` file: lines of base64 bytes and their rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 

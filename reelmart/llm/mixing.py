@@ -23,7 +23,7 @@ from reelmart.llm.columns import whole_text, word_count
 from reelmart.llm.lookups import look_up
 from reelmart.sources.scratch import materialize
 
-# The driver holds a few numbers for each source.
+# The solver collects and broadcasts a few numbers for each source.
 MAX_SOURCES = 1_000_000
 
 # The documents of one source and size are dealt into this many lots, each rounded as a whole.

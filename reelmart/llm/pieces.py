@@ -76,7 +76,7 @@ def _code_point_classes() -> np.ndarray:
 
 
 class PieceCutter:
-    """The tables of the automaton: built once on the driver, used by every task."""
+    """The tables of the automaton: built once, and sent to every task."""
 
     def __init__(self) -> None:
         self._classes = _code_point_classes()

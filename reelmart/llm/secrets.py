@@ -161,7 +161,8 @@ def _entropy_spans(
             verdict = verdict.when(fits, measure(match, among))
         return verdict
 
-    candidates = _matches(text, rf"[A-Za-z0-9+/_-]{{{window},}}")
+    any_class = _any_of("".join(among.alphabet for among in classes))
+    candidates = _matches(text, f"{any_class}{{{window},}}")
     return F.array_compact(F.transform(candidates, judge))
 
 
@@ -178,10 +179,10 @@ def scan_secrets(
     found by entropy, its ``bits``. Spans are ordered by start and then like the rules, entropy
     last; those of different kinds may overlap.
 
-    Every match of a rule is a span. Besides, each run of at least ``window`` base64 characters is
-    a candidate. Unless the allow-list matches it, it is measured in the first class that has all
-    its characters, and is a span as a whole if any of its windows reaches that class's limit, so
-    padding does not hide a secret.
+    Every match of a rule is a span. Besides, each run of at least ``window`` characters of the
+    classes is a candidate. Unless the allow-list matches it, it is measured in the first class that
+    has all its characters, and is a span as a whole if any of its windows reaches that class's
+    limit, so padding does not hide a secret.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Every row gives
     one row, also if it is repeated or its id is null; no rows give none.

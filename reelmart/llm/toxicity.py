@@ -182,7 +182,7 @@ def train(
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_rows`` whole texts are used, and the driver receives only which of at most
+    At most ``max_rows`` whole texts are used, and all that is collected is which of at most
     ``max_terms`` terms each has. The loss is the mean log loss plus ``pairing`` times the mean
     squared logit change over all counterfactuals; with 0, the classifier is a plain one.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelmart.operators.frames import literal_rows
 
 PYTHON_STEPS = re.compile("Python|Pandas|Arrow|ExistingRDD")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = """value size lot rate copies target known document node bucket block first score kept

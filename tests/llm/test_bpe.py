@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import sys
 from itertools import pairwise
 from random import Random
@@ -10,44 +9,31 @@ from random import Random
 import pyarrow as pa
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmart.llm import bpe
 from reelmart.llm.pieces import PieceCutter
-from reelmart.llm.queries import VOCABULARY_FILE
 from reelmart.operators.frames import literal_rows
-from tests.llm.corpus import documents
+from tests.llm.corpus import SPLIT_PATTERN, documents
 from tests.support import assert_rows
 
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = "'''   \n\t\x1c\x85 　strevmldS1²Ⅷé字́.!😀\x00"
 
 CUTTER = PieceCutter()
 
 
-@pytest.fixture(scope="module")
-def ranks():
-    return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-
 @pytest.fixture(scope="module")
 def tokenizer(ranks):
     return bpe.Tokenizer(ranks)
 
 
-@pytest.fixture(scope="module")
-def library(ranks):
-    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(TRICKY, max_size=12), min_size=1, max_size=6))
 def test_the_scan_finds_the_matches_of_the_pattern(texts):
     data, _, offsets = CUTTER.cut(pa.array(["skipped '", *texts])[1:])
     pieces = [data[start:stop].tobytes().decode() for start, stop in pairwise(offsets)]
-    assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
+    assert pieces == [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
 
 
 def test_ids_are_those_of_the_library_for_all_sorts_of_text(tokenizer, library, monkeypatch):

@@ -29,7 +29,7 @@ def write_corpus(spark, folder, rows, labels) -> str:
 
 
 @pytest.fixture(scope="module")
-def stages(spark, tmp_path_factory) -> list[list]:
+def stages(spark, tmp_path_factory, ranks) -> list[list]:
     """The rows that go into the first stage, and those that come out of each."""
     random = Random(12)
     texts = [" ".join(prose(random, random.randint(60, 120))) for _ in range(300)]
@@ -76,5 +76,5 @@ def test_every_copy_is_encoded(stages):
     assert all(row.n_tokens == len(row.token_ids) for row in stages[5])
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through(spark, tmp_path, ranks):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []

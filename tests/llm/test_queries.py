@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import html
-import os
 import re
 import zlib
 from collections import Counter
@@ -13,14 +12,12 @@ import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-import tiktoken
 
 from reelmart import statements
 from reelmart.concurrency import run_together
-from reelmart.llm import bpe, queries
+from reelmart.llm import queries
 from tests.llm import test_embedding_duplicates, test_licenses, test_near_duplicates
 from tests.llm.corpus import words_of
-from tests.llm.test_bpe import PATTERN
 from tests.llm.test_secrets import rule_spans
 from tests.support import assert_rows
 
@@ -53,7 +50,7 @@ def table(generated):
 
 
 @pytest.fixture(scope="module")
-def results(spark, generated):
+def results(spark, generated, ranks):
     return run_together(spark, lambda x: getattr(queries, x)(spark, generated), LEADING_COLUMNS)
 
 
@@ -90,9 +87,7 @@ def test_nearest_embeddings(results, table):
     assert len(found) == len(expected) and len(found & expected) >= 0.98 * len(expected)
 
 
-def test_token_round_trip(results, table):
-    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.VOCABULARY_FILE))
-    library = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+def test_token_round_trip(results, table, library):
     coded = [(no, x, library.encode_ordinary(x)) for no, x in table("documents", "doc_id", "text")]
     expected = [(no, len(ids), digest(",".join(map(str, ids))), digest(x)) for no, x, ids in coded]
     assert_rows(results["token_round_trip"], expected)
