@@ -13,11 +13,12 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import union_all
+from reelmart.operators.frames import shuffle_partitions, union_all
 from reelmart.operators.joins import hot_values, join_lookup
-from reelmart.sources.scratch import materialize
+from reelmart.sources.scratch import materialize, materialize_bucketed
 
 LINKS_PER_TASK = 1_000_000
+_BUCKETS_PER_FULL_TASK = 10
 
 # Longer plans cost more to optimise than storing their result does.
 _ITERATIONS_PER_PLAN = 4
@@ -81,7 +82,8 @@ def weighted_page_rank(
     A member (*node*) offers score / strength to each group (*hub*), and receives the sum of each
     group's offers less their own. That deduction is one more hub, private to the member and with
     a negative ``weight``, so that an iteration reads the previous scores only once. The links of
-    busy members and large groups are salted into parts of about ``per_task``.
+    busy members and large groups are salted into parts of about ``per_task``, and all links are
+    stored in buckets by either end, so that no iteration shuffles them.
     """
     sizes = members.groupBy("group_id").agg(F.count("*").alias("size")).where("size > 1")
     hubs = materialize(_numbered(sizes, "hub", "size", per_task))
@@ -96,6 +98,10 @@ def weighted_page_rank(
     to_self = nodes.selectExpr(*node, "-1 - node AS hub", "1 AS hub_parts", "-groups AS weight")
     salts = ("pmod(hash(hub), node_parts) AS node_part", "pmod(hash(node), hub_parts) AS hub_part")
     links = materialize(to_groups.unionByName(to_self).selectExpr("*", *salts))
+    buckets = min(1 + links.count() * _BUCKETS_PER_FULL_TASK // per_task, shuffle_partitions(links))
+    by_node, by_hub = (
+        materialize_bucketed(links, [end, f"{end}_part"], buckets) for end in ("node", "hub")
+    )
 
     equal_share = 1 / max(nodes.count(), 1)
     received = F.expr("sum(weight * value)") * damping + (1 - damping) * equal_share
@@ -103,9 +109,9 @@ def weighted_page_rank(
     for iteration in range(iterations):
         if iteration and iteration % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        offered = _pass_on(scores.selectExpr("*", "score / strength AS value"), links, "node")
+        offered = _pass_on(scores.selectExpr("*", "score / strength AS value"), by_node, "node")
         pooled = offered.groupBy("hub", "hub_parts").agg(F.sum("value").alias("value"))
-        scores = _pass_on(pooled, links, "hub").groupBy(*node).agg(received.alias("score"))
+        scores = _pass_on(pooled, by_hub, "hub").groupBy(*node).agg(received.alias("score"))
     return scores.join(nodes, "node").select("member", "score")
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -78,3 +78,18 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     The copy lasts as long as the application, or the enclosing :func:`short_lived_intermediates`.
     """
     return _store(_intermediates_folder(frame.sparkSession), frame, partition_by)
+
+
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Like :func:`materialize`, for a frame that is joined on the keys again and again.
+
+    Those joins then shuffle only their other side. Spark knows buckets only of tables, so one is
+    registered for a moment; being external, it leaves its files behind.
+    """
+    spark, table = frame.sparkSession, f"reelmart_{uuid4().hex}"
+    writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    try:
+        writer.saveAsTable(table, "parquet", path=f"{_intermediates_folder(spark)}/{table}")
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
