@@ -1,125 +1,27 @@
 """Groups of nearly equal texts, found by banded min-max hashing and confirmed on whole sets.
 
-1. One pass sketches every text. Texts with equal sets become one *node*.
-2. Nodes that agree in a band of their signatures share a *bucket*.
-3. Each bucket's members are compared with one of them. That joins most near copies with a linear
-   number of comparisons, however many they are.
-4. Where a bucket still holds several groups, those outside the largest meet all other members. So
-   no bucket is capped and no link in it is lost.
-
-Both rounds work in tiles of bounded size. Short summaries first show which members may have a link
-in a tile; only their texts are sent there, and a tile reports one link per member, never its pairs.
+One pass sketches every text, and texts with equal sets of shingles become one *node*. A second pass
+fetches the texts of the nodes that share a band with another; ``text_links`` tells which of those
+are linked. Everything else works on sketches and ids.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.batches import Rows, as_rows, binary_rows, map_values, slices
+from reelmart.llm.batches import map_values
 from reelmart.llm.columns import whole_text
-from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
+from reelmart.llm.groups import FINGERPRINT, with_leaders
 from reelmart.llm.lookups import look_up
-from reelmart.llm.shingles import min_max_signatures, scramble, shingle_sets
-from reelmart.llm.tiles import BLOCK_ROWS, TILE, deal_tiles, involved, map_tiles, pairs_where
+from reelmart.llm.min_max_hash import MinMaxHash
+from reelmart.llm.text_links import band_seats, link_nodes
 from reelmart.sources.scratch import materialize, short_lived_intermediates
 
-# A block of long texts has fewer rows, so that it holds about this many shingles at most.
-BLOCK_SHINGLES = 500_000
-
 # What finds a row again: its id with 0 for null, and a hash of its id and text.
 _ROW_KEY = ["row_hash", "row_id"]
 
 
-@dataclass(frozen=True)
-class MinMaxHash:
-    """What makes two texts near duplicates, and how they are found.
-
-    Texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of at least
-    ``threshold``. With the default bands, about one in 50,000 pairs at exactly 0.8 is overlooked,
-    and practically none above it. Lower thresholds need more or narrower bands.
-    """
-
-    words: int = 5
-    threshold: float = 0.8
-    bands: int = 40
-    permutations_per_band: int = 3
-    seed: int = 0
-    block_rows: int = BLOCK_ROWS
-
-    @property
-    def signature_length(self) -> int:
-        """The number of values in a signature: two for each permutation."""
-        return 2 * self.bands * self.permutations_per_band
-
-    def sketch(self, texts: pa.Array) -> list[pa.Array]:
-        """Each set's size and fingerprint, and its signature at eight and at two bits a value."""
-        shingles, offsets = shingle_sets(texts, self.words)
-        sums = (np.append(np.uint64(0), np.cumsum(x)) for x in (shingles, scramble(shingles)))
-        halves = [np.diff(running[offsets]).view(np.int64) for running in sums]
-        extremes = min_max_signatures(shingles, offsets, self.signature_length // 2, self.seed)
-        signature = scramble(extremes.astype(np.uint64)).astype(np.uint8)
-        padded = np.pad(signature, ((0, 0), (0, -self.signature_length % 64)))
-        summary = np.packbits(np.hstack([padded & 1, padded & 2]), axis=1)
-        return [np.diff(offsets), *halves, binary_rows(signature), binary_rows(summary)]
-
-    def screen(self, left: Rows, right: Rows) -> list[np.ndarray]:
-        """The seats for which sizes and summaries do not rule out a link with another group."""
-        chance = (1 - self.threshold) * 3 / 4
-        expected = self.signature_length * chance
-        ours, theirs = (side["summary"].view(np.uint64).T for side in (left, right))
-        differing = np.zeros((ours.shape[1], theirs.shape[1]), np.uint16)
-        half = len(ours) // 2
-        for low, high in zip(range(half), range(half, len(ours))):
-            unequal = (ours[low, :, None] ^ theirs[low]) | (ours[high, :, None] ^ theirs[high])
-            differing += np.bitwise_count(unequal)
-        is_close = differing <= expected + 4.5 * math.sqrt(expected * (1 - chance))
-        is_open = left["component"][:, None] != right["component"]
-        one, other = pairs_where(is_close & is_open, left, right)
-        sizes = left["n_shingles"][one], right["n_shingles"][other]
-        fits = np.minimum(*sizes) >= np.floor(self.threshold * np.maximum(*sizes))
-        seat = ["anchor", *TILE[1:], "block", "node"]
-        return involved(left, right, one[fits], other[fits], seat)
-
-    def read_sets(self, batch: pa.RecordBatch) -> Rows:
-        """Seats with the ``set`` of shingles in place of their text."""
-        texts, sets = batch["text"], []
-        for part in slices(texts):
-            shingles, offsets = shingle_sets(texts[part], self.words)
-            sets += [shingles[start:stop] for start, stop in pairwise(offsets.tolist())]
-        return as_rows(batch.drop_columns("text")) | {"set": np.fromiter(sets, object)}
-
-    def confirm(self, left: Rows, right: Rows) -> list[np.ndarray]:
-        """Links that join the nodes just as all pairs whose whole sets are similar enough do."""
-        sets, nodes = left["set"], left["node"]
-        if left is not right:
-            sets, nodes = np.append(sets, right["set"]), np.append(nodes, right["node"])
-        sizes = np.array([len(own) for own in sets])
-        offsets = np.append(0, np.cumsum(sizes))
-        distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        is_ours = np.zeros(len(distinct), bool)
-        needed, whole = Fraction(str(self.threshold)).as_integer_ratio()
-        links = []
-        for one in range(min(len(left["node"]), len(nodes) - 1)):
-            first = one + 1 if left is right else len(left["node"])
-            ours, theirs = codes[offsets[one] : offsets[one + 1]], codes[offsets[first] :]
-            is_ours[ours] = True
-            shared = np.add.reduceat(is_ours[theirs], offsets[first:-1] - offsets[first], dtype=int)
-            is_ours[ours] = False
-            united = sizes[one] + sizes[first:] - shared
-            others = first + np.flatnonzero(whole * shared >= needed * united)
-            links.append([np.full(len(others), one), others])
-        reached = nodes[roots(len(nodes), *np.hstack(links))]
-        return [nodes[reached != nodes], reached[reached != nodes]]
-
-
 def _keyed(docs: DataFrame, *kept: str | Column) -> DataFrame:
     row_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("row_id")
     return docs.select(F.xxhash64("doc_id", "text").alias("row_hash"), row_id, *kept)
@@ -130,31 +32,6 @@ def _once_each(rows: DataFrame, may_repeat: Column) -> DataFrame:
     return rows.where(~may_repeat).unionByName(rows.where(may_repeat).dropDuplicates(_ROW_KEY))
 
 
-def _shared_seats(nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that has several, and the bucket's measures.
-
-    These are its ``members``, the first of them (``anchor``), and their shingles (``load``).
-    """
-    width = 2 * hashing.permutations_per_band
-    bands = nodes.selectExpr("*", f"explode(sequence(0, {hashing.bands - 1})) AS band")
-    bucket = f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
-    seats = bands.selectExpr(bucket, "node", "n_shingles")
-    buckets = seats.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.min("node").alias("anchor"),
-        F.max("node").alias("last"),
-        F.sum("n_shingles").alias("load"),
-    )
-    # Two nodes that are alone together in many bands need to meet only once.
-    alike = buckets.where("members > 1").groupBy(
-        "members", "anchor", "last", "load", F.expr("if(members > 2, bucket, NULL)")
-    )
-    shared = alike.agg(F.min("bucket").alias("bucket"))
-    measures = materialize(shared.select("bucket", "members", "anchor", "load"))
-    seated = look_up(seats, measures, ["bucket"])
-    return materialize(seated.join(nodes.select("node", "summary"), "node"))
-
-
 def _texts_of(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
     seated = nodes.join(seats.select("node").distinct(), "node", "left_semi")
     wanted = seated.select("node", "copies", *(f"first.{part}" for part in _ROW_KEY))
@@ -162,42 +39,6 @@ def _texts_of(docs: DataFrame, nodes: DataFrame, seats: DataFrame) -> DataFrame:
     return _once_each(materialize(texts), F.col("copies") > 1)
 
 
-def _links(tiled: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    """The confirmed links in the tiles.
-
-    Buckets with the same anchor, of which there is at most one per band, have much the same
-    members. Their tiles are laid over each other after the screening, to send each text once.
-    """
-    compared = tiled.select(*TILE, "block", "node", "anchor", "component", "n_shingles", "summary")
-    fields = "bucket long, left_block int, right_block int, block int, node long"
-    seats = map_tiles(compared, hashing.screen, fields).distinct()
-    sent = texts.join(seats, "node").select(*seats.columns, whole_text().alias("text"))
-    return map_tiles(sent, hashing.confirm, "one long, other long", hashing.read_sets)
-
-
-def _components(docs: DataFrame, nodes: DataFrame, hashing: MinMaxHash) -> DataFrame:
-    seats = _shared_seats(nodes, hashing)
-    texts = _texts_of(docs, nodes, seats)
-    members, is_anchor = F.col("members"), F.col("node") == F.col("anchor")
-    apart = seats.withColumn("component", F.col("node"))
-    block_rows = F.expr(f"least(ceil({BLOCK_SHINGLES} * members / load), {hashing.block_rows})")
-    stars = deal_tiles(apart, is_anchor, F.lit(1), members - 1, block_rows)
-    labels = label_components(_links(stars, texts, hashing))
-
-    labelled = look_up(seats, labels, ["node"], "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    parties = labelled.groupBy("bucket", "component").count()
-    tally = parties.groupBy("bucket").agg(
-        F.expr("max(struct(count AS settled, component AS largest)) AS top"),
-        F.expr("count(*) AS parties"),
-    )
-    divided = materialize(tally.where("parties > 1").select("bucket", "top.*"))
-    mixed = look_up(labelled, divided, ["bucket"])
-    settled, is_outside = F.col("settled"), F.col("component") != F.col("largest")
-    rest = deal_tiles(mixed, is_outside, members - settled, settled, block_rows)
-    return label_components(_links(rest, texts, hashing).union(labels))
-
-
 def _led_rows(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
     """Every row's sketch, with its ``own`` keys and those of its group's ``leader``."""
     fields = "n_shingles long, print_high long, print_low long, signature binary, summary binary"
@@ -208,7 +49,8 @@ def _led_rows(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
     distinct = sets.agg(F.min("own").alias("first"), F.count("*").alias("copies"))
     with short_lived_intermediates(docs.sparkSession) as keep:
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        labels = _components(docs, nodes, hashing)
+        seats = band_seats(nodes, hashing)
+        labels = link_nodes(seats, _texts_of(docs, nodes, seats), hashing)
         leaders = keep(with_leaders(nodes.select("node", "first", "copies", *FINGERPRINT), labels))
     led = look_up(rows, leaders, FINGERPRINT, "left")
     return led.withColumn("leader", F.coalesce("leader", "own"))

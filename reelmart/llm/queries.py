@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from reelmart.llm import articles, bpe, licenses, lines, mixing, neighbours, secrets, toxicity
 from reelmart.llm.columns import whole_text, word_count
 from reelmart.llm.embedding_duplicates import group_embeddings
-from reelmart.llm.near_duplicates import MinMaxHash, group_near_duplicates
+from reelmart.llm.min_max_hash import MinMaxHash
+from reelmart.llm.near_duplicates import group_near_duplicates
 from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import TableFolder
 

@@ -9,9 +9,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmart.llm import text_links
 from reelmart.llm.groups import label_components
 from reelmart.llm.lookups import BROADCAST_ROWS_SETTING
-from reelmart.llm.near_duplicates import MinMaxHash, drop_near_duplicates, group_near_duplicates
+from reelmart.llm.min_max_hash import MinMaxHash
+from reelmart.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from reelmart.llm.shingles import min_max_signatures, shingle_sets
 from reelmart.operators.frames import literal_rows
 from tests.llm.corpus import documents, lower_ascii, prose, smallest_reachable, words_of
@@ -86,7 +88,8 @@ def test_minima_and_maxima_are_unbiased_and_vary_less_together():
     [(MinMaxHash(words=2, block_rows=8), -1), (MinMaxHash(), 1000)],
     ids=["word pairs in small tiles without broadcasts", "five words"],
 )
-def test_groups_are_those_of_all_pairs(spark, settings, hashing, broadcast_rows):
+def test_groups_are_those_of_all_pairs(spark, settings, monkeypatch, hashing, broadcast_rows):
+    monkeypatch.setattr(text_links, "CROWDED_BLOCKS", 1_000)
     settings({BROADCAST_ROWS_SETTING: broadcast_rows})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     expected = brute_force(corpus(), hashing.words)
@@ -94,6 +97,31 @@ def test_groups_are_those_of_all_pairs(spark, settings, hashing, broadcast_rows)
     assert 0.1 < np.mean([kept for *_, kept in expected]) < 0.9
 
 
+def test_meeting_by_rare_shingles_loses_no_link(spark, monkeypatch):
+    """Every open bucket counts as crowded, and the rare shingles as the cheaper way."""
+    costs = iter([2, 1])
+    monkeypatch.setattr(text_links, "CROWDED_BLOCKS", 0)
+    monkeypatch.setattr(text_links, "_comparisons", lambda _: next(costs))
+    found = group_near_duplicates(documents(spark, corpus()), MinMaxHash(words=2, block_rows=20))
+    assert_rows(found, brute_force(corpus(), width=2))
+
+
+def test_texts_that_share_only_a_long_passage_are_not_all_compared(spark, monkeypatch):
+    def recorded(buckets, measure=text_links._comparisons):
+        costs.append(measure(buckets))
+        return costs[-1]
+
+    random, costs = Random(12), []
+    passage = prose(random, 80)
+    rows = [(number, " ".join(passage + prose(random, 14))) for number in range(3_000)]
+    rows += [(-1 - number, f"{text} and more") for number, text in rows[:50]]
+    monkeypatch.setattr(text_links, "_comparisons", recorded)
+    found = group_near_duplicates(documents(spark, rows), MinMaxHash(words=2, block_rows=100))
+    assert_rows(found.where("NOT kept"), [(no, 93, -1 - no, False) for no in range(50)])
+    by_bands, by_rare_shingles = costs
+    assert by_rare_shingles < len(rows) and by_bands > 1_000 * len(rows)
+
+
 def test_one_whole_row_of_each_group_stays_even_of_thousands(spark):
     base = " ".join(prose(Random(10), 80))
     crowd = [(number, f"{base} {number % 4_000}") for number in range(10, 6_000)]

@@ -8,7 +8,7 @@ import sys
 from pyspark import cloudpickle
 
 from reelmart.llm import articles, bpe, embedding_duplicates, groups, mixing, neighbours, tiles
-from reelmart.llm.near_duplicates import MinMaxHash
+from reelmart.llm.min_max_hash import MinMaxHash
 
 
 def test_task_code_carries_all_that_it_needs():
