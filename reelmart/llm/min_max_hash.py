@@ -14,6 +14,9 @@ from reelmart.llm.batches import Rows, as_rows, binary_rows, slices
 from reelmart.llm.shingles import min_max_signatures, scramble, shingle_sets
 from reelmart.llm.tiles import BLOCK_ROWS, TILE, involved, pairs_where
 
+# A pair passes the screening unless it looks this many standard deviations below the threshold.
+_SCREEN_DEVIATIONS = 5
+
 
 @dataclass(frozen=True)
 class MinMaxHash:
@@ -59,6 +62,7 @@ class MinMaxHash:
 
     def screen(self, left: Rows, right: Rows) -> list[np.ndarray]:
         """The seats for which sizes and summaries do not rule out a link with another group."""
+        # Two bits of unequal values differ three times in four.
         chance = (1 - self.threshold) * 3 / 4
         expected = self.signature_length * chance
         ours, theirs = (side["summary"].view(np.uint64).T for side in (left, right))
@@ -67,7 +71,7 @@ class MinMaxHash:
         for low, high in zip(range(half), range(half, len(ours))):
             unequal = (ours[low, :, None] ^ theirs[low]) | (ours[high, :, None] ^ theirs[high])
             differing += np.bitwise_count(unequal)
-        is_close = differing <= expected + 4.5 * math.sqrt(expected * (1 - chance))
+        is_close = differing <= expected + _SCREEN_DEVIATIONS * math.sqrt(expected * (1 - chance))
         is_open = left["component"][:, None] != right["component"]
         one, other = pairs_where(is_close & is_open, left, right)
         sizes = left["n_shingles"][one], right["n_shingles"][other]
