@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.analytics import (
@@ -257,10 +259,16 @@ def weighted_genre_totals(spark: SparkSession, catalog_dir: str) -> DataFrame:
 def genre_year_heatmap(
     spark: SparkSession, catalog_dir: str, gold_dir: str | None = None
 ) -> DataFrame:
-    """The mean season rating by year and genre, also stored as the matrix ``genre_year_matrix``."""
+    """The mean season rating by year and genre, also stored as the matrix ``genre_year_matrix``.
+
+    If the genres are too many for columns, there is a warning in place of the matrix.
+    """
     heatmap = seasons.genre_year_heatmap(CatalogViews(spark, catalog_dir))
     gold = TableFolder(spark, gold_dir or new_folder(spark, "gold"))
-    gold.write("genre_year_matrix", seasons.genre_year_matrix(heatmap))
+    try:
+        gold.write("genre_year_matrix", seasons.genre_year_matrix(heatmap))
+    except seasons.TooManyColumnsError as error:
+        warnings.warn(f"The matrix was not stored: {error}", stacklevel=2)
     return heatmap
 
 

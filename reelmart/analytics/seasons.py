@@ -25,6 +25,10 @@ from reelmart.warehouse.views import Views
 MODEL_FEATURES = ("sk_season", "num_episodes", "series_seasons", "years_since_2000")
 
 
+class TooManyColumnsError(ValueError):
+    """A matrix would be wider than a pivot may be."""
+
+
 def _avg_rating() -> Column:
     return mean_rating("rating_tenths").alias("avg_rating")
 
@@ -143,7 +147,7 @@ def genre_year_matrix(heatmap: DataFrame) -> DataFrame:
     most = int(heatmap.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     listed = heatmap.select("genre_nm").distinct().orderBy("genre_nm").take(most + 1)
     if len(listed) > most:
-        raise ValueError(f"more than {most} genres: raise spark.sql.pivotMaxValues")
+        raise TooManyColumnsError(f"more than {most} genres: raise spark.sql.pivotMaxValues")
     genres = [row.genre_nm for row in listed]
     if not genres:
         return heatmap.select("year")

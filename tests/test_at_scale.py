@@ -150,6 +150,15 @@ def test_season_analyses_read_the_titles_only_for_their_series(
     assert scans and all("EqualTo(title_type,tvSeries)" in scan for scan in scans)
 
 
+def test_only_the_leaders_are_looked_up_for_their_names(spark, awkward, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1000})
+    plan = plan_of(QUERIES["top_rated_people"](spark, awkward))
+    for table in ("title_principals", "name_basics"):
+        above, _ = plan.split(f"{table}.parquet")
+        nearest = re.findall(r"\w*(?:Join|Exchange) .*", above)[-1]
+        assert re.match(r"BroadcastHashJoin .*\[sk_person#\d+\], LeftSemi", nearest)
+
+
 def test_sketches_of_a_thousand_cells_do_not_fall_back_to_sorting(spark, settings):
     settings({"spark.sql.adaptive.enabled": False})
     credits = spark.range(0, 5_000, 1, 1).selectExpr(

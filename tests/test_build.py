@@ -173,6 +173,13 @@ def test_the_heat_map_is_also_stored_as_a_matrix(spark, awkward, tmp_path):
     assert_rows(matrix, [(year, *(rating.get((year, name)) for name in genres)) for year in years])
 
 
+def test_too_many_genres_for_a_matrix_leave_the_heat_map_whole(spark, awkward, settings, tmp_path):
+    settings({"spark.sql.pivotMaxValues": 2})
+    with pytest.warns(UserWarning, match="pivotMaxValues"):
+        cells = analytics.genre_year_heatmap(spark, awkward, str(tmp_path))
+    assert_as_stated(cells, "genre_year_heatmap", awkward)
+
+
 def test_the_saved_coefficients_give_the_predictions(spark, awkward, tmp_path):
     scored = analytics.season_rating_model(spark, awkward, str(tmp_path)).collect()
     terms = dict(TableFolder(spark, str(tmp_path))["season_rating_coefficients"].collect())
