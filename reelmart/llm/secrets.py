@@ -115,32 +115,34 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
     counts and that sum (the *mass*) are carried along, and each step corrects them only for the
     character that enters and the one that leaves. All characters must be in the alphabet.
     """
+    if not 0 < window < 256:
+        raise ValueError("a window must have 1 to 255 characters")
     masses = [round(c * math.log2(max(c, 1)) * _FIXED_POINT) for c in range(window + 1)]
     gains = F.array(*(F.lit(more - less).cast("long") for less, more in zip(masses, masses[1:])))
 
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
-    def same(one: Column, other: Column) -> Column:
-        return one.eqNullSafe(other).cast("int")
+    # The counts are the code points of a short string, in which one can be changed cheaply.
+    def count_of(counts: Column, symbol: Column) -> Column:
+        return F.ascii(F.substr(counts, symbol, F.lit(1)))
 
     def slide_over(symbols: Column) -> Column:
         def step(before: Column, at: Column) -> Column:
-            entering, leaving = symbols[at], F.get(symbols, at - window)
-            gained = gains[before.counts[entering] - same(entering, leaving)]
-            lost = F.when(at < window, 0).otherwise(gains[before.counts[leaving] - 1])
-            counts = F.transform(
-                before.counts, lambda count, own: count + same(own, entering) - same(own, leaving)
-            )
-            mass = before.mass + gained - lost
+            entering, leaving, is_full = symbols[at], F.get(symbols, at - window), at >= window
+            remaining = count_of(before.counts, leaving) - 1
+            present = count_of(before.counts, entering) - entering.eqNullSafe(leaving).cast("int")
+            mass = before.mass + gains[present] - F.when(is_full, gains[remaining]).otherwise(0)
+            fewer = F.when(is_full, F.overlay(before.counts, F.char(remaining), leaving))
+            counts = F.overlay(fewer.otherwise(before.counts), F.char(present + 1), entering)
             return state(counts, mass, F.when(at >= window - 1, F.least(before.least, mass)))
 
-        nothing = F.array_repeat(F.lit(0), len(alphabet))
+        nothing = F.repeat(F.char(F.lit(0)), len(alphabet))
         empty = state(nothing, F.lit(0).cast("long"), F.lit(None).cast("long"))
         return F.aggregate(F.transform(symbols, lambda _, at: at), empty, step).least
 
     characters = F.regexp_extract_all(value, F.lit("."), 0)
-    numbered = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character) - 1)
+    numbered = F.transform(characters, lambda character: F.instr(F.lit(alphabet), character))
     return math.log2(window) - bind(numbered, slide_over) / (window * _FIXED_POINT)
 
 
