@@ -6,8 +6,8 @@ for another, and the squared change of the logit is added to the loss (counterfa
 Garg et al. 2019).
 
 The model is a logistic regression on the *terms* that a text has: its words, and their beginnings,
-which carry over to unseen forms. Presence is used rather than frequency, so a long text does not
-dilute an insult. It is fitted on a bounded sample, and applied as a column expression.
+which carry over to unseen forms. Presence is used rather than share, so a long text does not dilute
+an insult. It is fitted on a bounded sample, and applied as a column expression.
 """
 
 from __future__ import annotations
@@ -53,8 +53,12 @@ class ToxicityModel:
     def score(self, text_column: str = "text") -> Column:
         """The chance that a text is toxic. Null and empty texts get that of the bias alone."""
         weight_of = constant_lookup(self.weights, "double")
+        # A word can only bring terms that start as it does, so most words need no further look.
+        head = min(STEM_LENGTHS)
+        is_head = constant_lookup({term[:head]: True for term in self.weights}, "boolean")
+        words = plain_words(whole_text(text_column))
         logit = F.aggregate(
-            _terms(plain_words(whole_text(text_column))),
+            _terms(F.filter(words, lambda word: is_head(F.substring(word, 1, head)))),
             F.lit(self.bias),
             lambda total, term: total + F.coalesce(weight_of(term), F.lit(0.0)),
         )
@@ -62,17 +66,23 @@ class ToxicityModel:
 
 
 def _terms(words: Column) -> Column:
-    """The distinct words, and their beginnings followed by a hyphen."""
+    """The distinct words, their beginnings with a ``-``, and with a ``+`` those of several."""
 
     def stems(distinct: Column, length: int) -> Column:
         longer = F.filter(distinct, lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("-")))
+        return F.transform(longer, lambda word: F.substring(word, 1, length))
+
+    def marked(ordered: Column) -> Column:
+        def mark(stem: Column, at: Column) -> Column:
+            return F.concat(stem, F.when(F.get(ordered, at - 1) == stem, "+").otherwise("-"))
+
+        return F.transform(ordered, mark)
 
     def with_stems(distinct: Column) -> Column:
         beginnings = F.concat(*(stems(distinct, length) for length in STEM_LENGTHS))
-        return F.concat(distinct, F.array_distinct(beginnings))
+        return F.concat(distinct, F.array_distinct(bind(beginnings, marked)))
 
-    return bind(F.array_distinct(words), with_stems)
+    return bind(F.sort_array(F.array_distinct(words)), with_stems)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -87,17 +97,17 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return sample.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0]))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose presence says most about the label, by the G-test.
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms that say most about the label, by the G-test, and how often they mean toxic.
 
-    The best of ``n`` unrelated terms reaches a statistic of about ``2 log n`` by chance. Terms
+    Among ``n`` sightings of terms, chance hardly gives one a statistic of ``2 log n``. Terms
     below that are left out, for together they would outvote the real ones in a long text.
     """
     total, toxic, sightings = examples.selectExpr(
         "count(*)", "count_if(toxic = 1)", "sum(size(terms))"
     ).first()
     if not 0 < toxic < total or not sightings:
-        return []
+        return {}
     seen = examples.select(F.explode("terms").alias("term"), "toxic")
     counts = seen.groupBy("term").agg(F.count("*").alias("texts"), F.sum("toxic").alias("hits"))
 
@@ -108,7 +118,19 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     hits, texts = F.col("hits"), F.col("texts")
     statistic = deviance(hits, texts) + deviance(toxic - hits, total - texts)
     telling = counts.where(statistic >= 2 * math.log(sightings))
-    return [row.term for row in telling.orderBy(statistic.desc(), "term").take(max_terms)]
+    best = telling.orderBy(statistic.desc(), "term").take(max_terms)
+    return {row.term: row.hits / row.texts for row in best}
+
+
+def _vocabulary(examples: DataFrame, max_terms: int) -> list[str]:
+    """The telling terms of all examples, and of those that no sure sign of abuse explains.
+
+    The second look finds rarer abuse, such as that in a small language, which the rest drowns out.
+    """
+    common = _telling_terms(examples, max_terms // 2)
+    is_sure = constant_lookup({x: True for x, share in common.items() if share >= 0.95}, "boolean")
+    unexplained = examples.where(F.size(F.filter("terms", is_sure)) == 0)
+    return list(common | _telling_terms(unexplained, max_terms // 2))
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
@@ -177,7 +199,7 @@ def train(
     pairing: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     max_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = 5_000,
+    max_terms: int = 8_000,
     ridge: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
@@ -193,7 +215,7 @@ def train(
     with short_lived_intermediates(docs.sparkSession):
         sample = spread(_sample(docs, labels, max_rows), "text")
         examples = materialize(sample.withColumn("terms", _terms(plain_words(F.col("text")))))
-        terms = _telling_terms(examples, max_terms)
+        terms = _vocabulary(examples, max_terms)
         design, toxic = _design(examples, terms)
         if not terms:
             return ToxicityModel({}, math.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))

@@ -93,6 +93,13 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
     assert toxicity.score_documents(documents(spark, []), model).collect() == []
 
 
+def test_a_term_counts_once_and_a_beginning_again_if_several_words_have_it(spark):
+    model = toxicity.ToxicityModel({"oaf": 1.0, "grum-": 2.0, "grump+": 4.0, "grumpy": 8.0}, -8.0)
+    texts = ["Oaf, oaf!", "oafs grum", "grumble grumps grumps", "grumps, GRUMPY", "grumpyish"]
+    logits = [np.log(score / (1 - score)) + 8 for score in scores(spark, model, texts)]
+    assert logits == pytest.approx([1, 0, 2, 14, 2], abs=1e-9)
+
+
 def test_a_score_at_the_threshold_is_rejected(spark):
     undecided = toxicity.ToxicityModel({}, 0.0)
     assert toxicity.drop_toxic(documents(spark, [(1, "a")]), undecided).collect() == []
