@@ -30,11 +30,11 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     This is Borůvka's contraction. Every node points to the neighbour that comes first in a fresh
     hash order. The pointers soon lead to two nodes that point at each other, and all nodes that
     arrive at the same two are merged. Each pass shrinks the graph by a constant factor, so their
-    number is logarithmic even for a single long chain.
+    number is logarithmic even for a single long chain. Hubs and the nodes they point to are salted.
     """
 
     def look_up(rows: DataFrame, column: str, pointers: DataFrame, name: str) -> DataFrame:
-        return join_lookup(rows, pointers.toDF(column, name), [column])
+        return join_lookup(rows, pointers.toDF(column, name), [column], hot=hubs)
 
     links = edges.selectExpr(f"{source} AS one", f"{target} AS other")
     merges: list[DataFrame] = []
@@ -42,6 +42,9 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         ends = links.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)")
         first = F.expr(f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour AS first")
         steps = materialize(ends.groupBy("node").agg(first))
+        hubs = hot_values(ends, "node")
+        if hubs:
+            hubs = [*hubs, *(first for _, first in steps.where(steps.node.isin(hubs)).collect())]
         walked = look_up(look_up(steps, "first", steps, "second"), "second", steps, "third")
         merged = materialize(walked.selectExpr("node", "least(second, third) AS component"))
         merges.append(merged)
@@ -53,7 +56,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     labels = merges.pop()
     for earlier in reversed(merges):
         onward = labels.selectExpr("node AS component", "component AS final")
-        labels = join_lookup(earlier, onward, ["component"], "left").selectExpr(
+        large = hot_values(earlier, "component")
+        labels = join_lookup(earlier, onward, ["component"], "left", large).selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels

@@ -69,12 +69,12 @@ class IncrementalTable:
         self._shard_by = shard_by
         self._known: list[_Commit] = []
 
-    def _next_folder(self) -> str:
-        return f"{self.root}/commit_no={len(self._known)}"
+    def _folder(self, number: int) -> str:
+        return f"{self.root}/commit_no={number}"
 
     def _commits(self) -> list[_Commit]:
         """All commits. The markers are listed again only if someone else has begun another."""
-        if not self._known or storage.exists(self.spark, self._next_folder()):
+        if not self._known or storage.exists(self.spark, self._folder(len(self._known))):
             markers = storage.list_names(self.spark, f"{self.root}/_commits")
             parts = (name.split("-", 1) for name in markers)
             self._known = [_Commit(int(number), label) for number, label in parts]
@@ -94,17 +94,17 @@ class IncrementalTable:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         shard = f", {SHARD} int" if self._shard_by else ""
         reader = self.spark.read.schema(f"{self._schema}, commit_no int{shard}")
-        paths = [f"{self.root}/commit_no={commit.number}" for commit in commits]
+        paths = [self._folder(commit.number) for commit in commits]
         return reader.option("basePath", self.root).parquet(*paths)
 
     def _write(self, label: str, rows: DataFrame) -> None:
-        commit, rows = _Commit(len(self._commits()), label), rows.select(*self.columns)
+        number, rows = len(self._commits()), rows.select(*self.columns)
         if self._shard_by:
-            sharded(rows, self._shard_by).write.parquet(self._next_folder(), "overwrite", SHARD)
+            sharded(rows, self._shard_by).write.parquet(self._folder(number), "overwrite", SHARD)
         else:
-            rows.write.parquet(self._next_folder(), "overwrite")
-        storage.write_marker(self.spark, f"{self.root}/_commits/{commit.number:010d}-{label}")
-        self._known.append(commit)
+            rows.write.parquet(self._folder(number), "overwrite")
+        storage.write_marker(self.spark, f"{self.root}/_commits/{number:010d}-{label}")
+        self._known = [*self._known[:number], _Commit(number, label)]
         _log.info("Committed %s to %s", label, self.root)
 
     def _compact(self) -> None:

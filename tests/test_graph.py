@@ -9,6 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from reelmart.operators import joins
 from reelmart.operators.frames import literal_rows
 from reelmart.operators.graph import communities, connected_components, weighted_page_rank
 from tests.support import assert_rows
@@ -26,9 +27,11 @@ def as_members(spark, casts):
     return literal_rows(spark, rows, "group_id string, member string")
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_TABLE_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
     chain = [f"c{number:04d}" for number in range(400)]
-    star = ["hub", *(f"s{number}" for number in range(50))]
+    star = ["hub", *(f"s{number}" for number in range(150))]
     edges = [*pairwise(chain), *((point, "hub") for point in star[1:]), ("x", "y")]
     labels = connected_components(literal_rows(spark, edges, "a string, b string"), "a", "b")
     found = labels.collect()
