@@ -24,10 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, each line that three of them share left only in the last, and recounted."""
-    cleaned = lines.dedup_lines(docs).select("document.*")
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    cleaned = lines.dedup_lines(docs)
+    if "n_chars" in docs.columns:
+        length = F.expr("if(n_dropped > 0, length(document.text), document.n_chars)")
+        cleaned = cleaned.withColumn("document", F.col("document").withField("n_chars", length))
+    return cleaned.select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
