@@ -1,87 +1,22 @@
-"""Groups of nearly equal embeddings: retrieved by binary codes, decided by the exact cosine.
+"""Groups of nearly equal embeddings.
 
-Equal vectors become one *node* first. The Hamming tables then hold only the heads of the codes; a
-vector travels only to the tiles in which it has a close partner. A pair belongs to the first table
-that brings it together, so links are counted where they are found, and none is ever listed.
+Equal vectors become one *node*. A sample of the nodes fits the index of ``binary_codes``, through
+which ``embedding_links`` links all of them.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm import vectors
-from reelmart.llm.batches import Rows, binary_rows, to_numpy
-from reelmart.llm.binary_codes import HEAD_BITS, HammingIndex, fit_index
-from reelmart.llm.groups import FINGERPRINT, label_components, roots, with_leaders
+from reelmart.llm.binary_codes import fit_index
+from reelmart.llm.embedding_links import CosineSearch, find_links
+from reelmart.llm.groups import FINGERPRINT, label_components, with_leaders
 from reelmart.llm.lookups import look_up
-from reelmart.llm.tiles import BLOCK_ROWS, TILE, deal_tiles, involved, map_tiles, pairs_where
+from reelmart.llm.tiles import BLOCK_ROWS
 from reelmart.sources.scratch import materialize, short_lived_intermediates
 
-_SEAT = [*TILE, "block", "node"]
-_SEAT_FIELDS = "bucket long, left_block int, right_block int, block int, node long"
-
-
-@dataclass(frozen=True)
-class _Search:
-    """What the tasks do with an index."""
-
-    index: HammingIndex
-    threshold: float
-
-    def encode(self, embeddings: pa.Array) -> list[pa.Array]:
-        codes = self.index.encode(to_numpy(embeddings))
-        buckets = self.index.buckets(codes).ravel()
-        return [binary_rows(codes), pa.FixedSizeListArray.from_arrays(buckets, self.index.tables)]
-
-    def candidates(self, left: Rows, right: Rows) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of close codes that share no bucket in an earlier table."""
-        one, other = pairs_where(self.index.within_radius(left["code"], right["code"]), left, right)
-        if len(one):
-            table = left["bucket"][0] >> self.index.key_bits
-            earlier = (self.index.buckets(side["code"]).T[:table] for side in (left, right))
-            for ours, theirs in zip(*earlier):
-                is_new = ours[one] != theirs[other]
-                one, other = one[is_new], other[is_new]
-        return one, other
-
-    def retrieve(self, left: Rows, right: Rows) -> list[np.ndarray]:
-        """The seats that are part of a candidate pair."""
-        return involved(left, right, *self.candidates(left, right), _SEAT)
-
-    def rerank(self, left: Rows, right: Rows) -> list[np.ndarray]:
-        """Each linked node, the number of vectors it links with, and a node for all it reaches."""
-        one, other = self.candidates(left, right)
-        ours, theirs = (vectors.rescaled(side["embedding"]) for side in (left, right))
-        norms = np.linalg.norm(ours, axis=1)[one] * np.linalg.norm(theirs, axis=1)[other]
-        is_link = (ours @ theirs.T)[one, other] / norms >= self.threshold
-        one, other = one[is_link], other[is_link] + (0 if left is right else len(ours))
-        nodes, copies = (np.append(left[name], right[name]) for name in ("node", "copies"))
-        links = np.zeros(len(nodes), np.int64)
-        np.add.at(links, one, copies[other])
-        np.add.at(links, other, copies[one])
-        linked = np.flatnonzero(links)
-        return [nodes[linked], links[linked], nodes[roots(len(nodes), one, other)[linked]]]
-
-
-def _findings(nodes: DataFrame, search: _Search, block_rows: int) -> DataFrame:
-    """For each tile and linked ``node`` in it: its ``links`` there, and a ``root`` it reaches."""
-    fields = "code binary, buckets array<long>"
-    coded = materialize(vectors.map_vectors(nodes, ["node"], search.encode, fields))
-    head = F.substring("code", 1, HEAD_BITS // 8).alias("code")
-    seats = coded.select("node", head, F.explode("buckets").alias("bucket"))
-    crowded = materialize(seats.groupBy("bucket").count().where(F.col("count") > block_rows))
-    counted = look_up(seats, crowded, ["bucket"], "left")
-    tiled = deal_tiles(counted, F.lit(True), F.coalesce("count", F.lit(1)), F.lit(0), block_rows)
-    retrieved = map_tiles(tiled.select(*_SEAT, "code"), search.retrieve, _SEAT_FIELDS)
-    whole = nodes.select("node", "copies", "embedding").join(coded.drop("buckets"), "node")
-    loaded = retrieved.join(whole, "node")
-    return materialize(map_tiles(loaded, search.rerank, "node long, links long, root long"))
-
 
 def group_embeddings(
     embeddings: DataFrame,
@@ -116,7 +51,7 @@ def group_embeddings(
         nodes = materialize(numbered)
         sample = vectors.sample_vectors(nodes, sample_rows)
         index = fit_index(sample, nodes.count(), threshold, recall, seed)
-        findings = _findings(nodes, _Search(index, threshold), block_rows)
+        findings = find_links(nodes, CosineSearch(index, threshold), block_rows)
         labels = label_components(findings.where("node != root").select("node", "root"))
         degrees = findings.groupBy("node").agg(F.sum("links").alias("links"))
         linked = materialize(labels.join(degrees, "node"))

@@ -65,7 +65,7 @@ def test_links_and_groups_are_those_of_all_pairs(spark, settings, monkeypatch, a
     chain = [loners[1:2]]
     for _ in range(12):
         chain.append(turned(chain[-1], 0.93, random))
-    crowd = turned(loners[[0] * 150], 0.99, random)
+    crowd = np.vstack([turned(loners[[0] * 70], cosine, random) for cosine in (0.995, 0.98, 0.95)])
     borderline = [turned(loners[2:22], 0.9001, random), turned(loners[22:42], 0.8999, random)]
     copies = [loners[[50] * 30], 1e200 * loners[51:53], 1e-200 * loners[51:52], crowd[:5]]
     points = np.vstack([loners, *chain[1:], crowd, *borderline, *copies])
@@ -80,6 +80,14 @@ def test_links_and_groups_are_those_of_all_pairs(spark, settings, monkeypatch, a
     )
 
 
+def test_a_large_group_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    size = 100_000
+    noise = "transform(sequence(1, 16), place -> 1 + pmod(xxhash64(id, place), 1000) / 10000)"
+    rows = spark.range(size).selectExpr("id AS vec_id", f"{noise} AS embedding")
+    found = group_embeddings(rows).groupBy("n_links", "component_id").count()
+    assert_rows(found, [(size - 1, 0, size)])
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [

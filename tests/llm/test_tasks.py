@@ -7,7 +7,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from reelmart.llm import articles, bpe, embedding_duplicates, groups, mixing, neighbours, tiles
+from reelmart.llm import articles, bpe, embedding_links, groups, mixing, neighbours, tiles
 from reelmart.llm.min_max_hash import MinMaxHash
 
 
@@ -15,7 +15,7 @@ def test_task_code_carries_all_that_it_needs():
     code = [
         articles.main_text,
         bpe.Tokenizer,
-        embedding_duplicates._Search,
+        embedding_links.CosineSearch,
         groups._contract,
         mixing._round_source,
         neighbours.Quantiser,
