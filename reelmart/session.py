@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Sketches for every genre and year fit in memory. With more groups, Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Long texts go to Python in small batches, whose buffers lie outside the executors' heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # These can only be chosen at start-up. They cut the cost of planning many short steps.
