@@ -6,20 +6,22 @@ for another, and the squared change of the logit is added to the loss (counterfa
 Garg et al. 2019).
 
 The model is a logistic regression on the *terms* that a text has: its words, and their beginnings,
-which carry over to unseen forms. Presence is used rather than share, so a long text does not dilute
-an insult. It is fitted on a bounded sample, and applied as a column expression.
+which carry over to unseen forms. A long text picks up doubtful terms by chance, so its length is
+discounted, but never if it has an unmistakable insult. The model is fitted on a bounded sample, and
+applied as a column expression.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm import logistic
@@ -40,15 +42,31 @@ IDENTITY_TERMS = (
 )
 
 STEM_LENGTHS = (4, 5)
+# What follows a beginning that at least one, two, three or four different words of a text have.
+STEM_MARKS = ("-", "+", "++", "+++")
+# A term is a sure sign of abuse if this share of the texts that have it are toxic.
+SURE_SHARE = 0.95
 MAX_TRAINING_ROWS = 30_000
 
 
+class Sightings(NamedTuple):
+    """The number of labelled ``texts`` that have a term, and of the toxic ``hits`` among them."""
+
+    hits: int
+    texts: int
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is the ``bias`` plus the ``weights`` of the terms that it has."""
+    """The logit of a text is the ``bias`` plus the ``weights`` of the terms that it has.
+
+    Unless one of its words is among the ``insults``, its length adds with the ``length_weight``.
+    """
 
     weights: Mapping[str, float]
     bias: float
+    length_weight: float = 0.0
+    insults: Collection[str] = ()
 
     def score(self, text_column: str = "text") -> Column:
         """The chance that a text is toxic. Null and empty texts get that of the bias alone."""
@@ -56,17 +74,33 @@ class ToxicityModel:
         # A word can only bring terms that start as it does, so most words need no further look.
         head = min(STEM_LENGTHS)
         is_head = constant_lookup({term[:head]: True for term in self.weights}, "boolean")
-        words = plain_words(whole_text(text_column))
-        logit = F.aggregate(
-            _terms(F.filter(words, lambda word: is_head(F.substring(word, 1, head)))),
-            F.lit(self.bias),
-            lambda total, term: total + F.coalesce(weight_of(term), F.lit(0.0)),
-        )
-        return 1 / (1 + F.exp(-logit))
+
+        def logit(words: Column, terms: Column) -> Column:
+            start = self.bias + self.length_weight * _exposure(F.size(words), terms, self.insults)
+            return F.aggregate(terms, start, lambda x, term: x + F.nvl(weight_of(term), F.lit(0.0)))
+
+        def judge(words: Column) -> Column:
+            suspects = F.filter(words, lambda word: is_head(F.substring(word, 1, head)))
+            return bind(_terms(suspects), lambda terms: logit(words, terms))
+
+        return 1 / (1 + F.exp(-bind(_distinct_words(whole_text(text_column)), judge)))
+
+
+def _distinct_words(text: Column) -> Column:
+    return F.array_distinct(plain_words(text))
+
+
+def _has_any(terms: Column, wanted: Collection[str]) -> Column:
+    return F.size(F.filter(terms, constant_lookup(dict.fromkeys(wanted, True), "boolean"))) > 0
+
+
+def _exposure(distinct_words: Column, terms: Column, insults: Collection[str]) -> Column:
+    """How much room a text leaves for chance: its length on a log scale, or none with an insult."""
+    return F.when(_has_any(terms, insults), 0.0).otherwise(F.log1p(distinct_words / 100))
 
 
 def _terms(words: Column) -> Column:
-    """The distinct words, their beginnings with a ``-``, and with a ``+`` those of several."""
+    """The distinct words, and their beginnings with a mark for each word that has them."""
 
     def stems(distinct: Column, length: int) -> Column:
         longer = F.filter(distinct, lambda word: F.length(word) > length)
@@ -74,7 +108,11 @@ def _terms(words: Column) -> Column:
 
     def marked(ordered: Column) -> Column:
         def mark(stem: Column, at: Column) -> Column:
-            return F.concat(stem, F.when(F.get(ordered, at - 1) == stem, "+").otherwise("-"))
+            fewer = [
+                F.when(~F.get(ordered, at - back).eqNullSafe(stem), sign)
+                for back, sign in enumerate(STEM_MARKS[:-1], start=1)
+            ]
+            return F.concat(stem, F.coalesce(*fewer, F.lit(STEM_MARKS[-1])))
 
         return F.transform(ordered, mark)
 
@@ -97,11 +135,12 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return sample.where(F.xxhash64("text") <= F.lit(draws.agg(F.max("draw")).first()[0]))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
-    """The terms that say most about the label, by the G-test, and how often they mean toxic.
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, Sightings]:
+    """The terms that say most about the label, by the G-test.
 
     Among ``n`` sightings of terms, chance hardly gives one a statistic of ``2 log n``. Terms
-    below that are left out, for together they would outvote the real ones in a long text.
+    below that are left out, for together they would outvote the real ones in a long text. The terms
+    of one beginning pool their statistics, so a few texts with many such words can establish it.
     """
     total, toxic, sightings = examples.selectExpr(
         "count(*)", "count_if(toxic = 1)", "sum(size(terms))"
@@ -117,20 +156,31 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
 
     hits, texts = F.col("hits"), F.col("texts")
     statistic = deviance(hits, texts) + deviance(toxic - hits, total - texts)
-    telling = counts.where(statistic >= 2 * math.log(sightings))
-    best = telling.orderBy(statistic.desc(), "term").take(max_terms)
-    return {row.term: row.hits / row.texts for row in best}
+    same_stem = Window.partitionBy(F.regexp_replace("term", r"\++$", STEM_MARKS[0]))
+    pooled = counts.withColumn("evidence", F.sum(statistic).over(same_stem))
+    telling = pooled.where(F.col("evidence") >= 2 * math.log(sightings))
+    # Rounding keeps the order of a sum's parts from deciding a tie.
+    best = telling.orderBy(F.round("evidence", 6).desc(), "term").take(max_terms)
+    return {row.term: Sightings(row.hits, row.texts) for row in best}
 
 
-def _vocabulary(examples: DataFrame, max_terms: int) -> list[str]:
+def _vocabulary(examples: DataFrame, max_terms: int) -> dict[str, Sightings]:
     """The telling terms of all examples, and of those that no sure sign of abuse explains.
 
     The second look finds rarer abuse, such as that in a small language, which the rest drowns out.
     """
     common = _telling_terms(examples, max_terms // 2)
-    is_sure = constant_lookup({x: True for x, share in common.items() if share >= 0.95}, "boolean")
-    unexplained = examples.where(F.size(F.filter("terms", is_sure)) == 0)
-    return list(common | _telling_terms(unexplained, max_terms // 2))
+    sure = [term for term, seen in common.items() if seen.hits >= SURE_SHARE * seen.texts]
+    unexplained = examples.where(~_has_any(F.col("terms"), sure))
+    return _telling_terms(unexplained, max_terms // 2) | common
+
+
+def _insults(vocabulary: Mapping[str, Sightings], identity_terms: Sequence[str]) -> list[str]:
+    """The words that would stay sure signs after three clean sightings, but no identity term."""
+    spared = set(" ".join(identity_terms).split())
+    words = {x: seen for x, seen in vocabulary.items() if not x.endswith(STEM_MARKS)}
+    sure = {x for x, seen in words.items() if seen.hits >= SURE_SHARE * (seen.texts + 3)}
+    return sorted(sure - spared)
 
 
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
@@ -140,7 +190,7 @@ def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_T
         for term in group[:-1]:
             stand_ins.setdefault(term, set()).update(set(group) - {term})
     others = constant_lookup({term: sorted(x) for term, x in stand_ins.items()}, "array<string>")
-    sentences = F.transform(F.split("text", r"[.!?\n]"), lambda x: F.array_distinct(plain_words(x)))
+    sentences = F.transform(F.split("text", r"[.!?\n]"), _distinct_words)
     mentions = texts.select(F.explode_outer(sentences).alias("words")).select(
         "words", F.explode(F.filter("words", lambda word: others(word).isNotNull())).alias("term")
     )
@@ -160,19 +210,36 @@ def _numbered(found: Column, terms: list[str]) -> Column:
     return F.sort_array(F.array_compact(F.transform(found, number_of)))
 
 
-def _design(examples: DataFrame, terms: list[str]) -> tuple[logistic.SparseRows, np.ndarray]:
-    """Which terms each example has, with a last column of ones for the bias, and the labels."""
-    present = _numbered(F.col("terms"), terms).alias("present")
-    rows = examples.select(F.xxhash64("text").alias("draw"), "toxic", present).toArrow()
-    rows = rows.sort_by("draw")
-    row, column = _entries(rows["present"])
-    design = logistic.SparseRows(
-        np.append(row, np.arange(len(rows))),
-        np.append(column, np.full(len(rows), len(terms))),
-        np.ones(len(row) + len(rows)),
-        (len(rows), len(terms) + 1),
+def _features(examples: DataFrame, terms: list[str], insults: Collection[str]) -> pa.Table:
+    """Each example's label, its ``exposure`` and the terms ``present`` in it, in a fixed order."""
+    rows = examples.select(
+        F.xxhash64("text").alias("draw"),
+        "toxic",
+        _exposure(F.col("length"), F.col("terms"), insults).alias("exposure"),
+        _numbered(F.col("terms"), terms).alias("present"),
     )
-    return design, rows["toxic"].to_numpy()
+    return rows.toArrow().sort_by("draw")
+
+
+def _fit(features: pa.Table, changes: logistic.SparseRows, ridge: float) -> list[float]:
+    """The weights of the terms, then the bias and the weight of the exposure.
+
+    The exposure is left out if being very long or very short would by itself make a text toxic.
+    """
+    row, column = _entries(features["present"])
+    every, width = np.arange(len(features)), changes.shape[1]
+
+    def solve(exposure: np.ndarray) -> np.ndarray:
+        design = logistic.SparseRows(
+            np.concatenate([row, every, every]),
+            np.append(column, np.repeat([width - 2, width - 1], len(every))),
+            np.append(np.ones(len(row) + len(every)), exposure),
+            (len(every), width),
+        )
+        return logistic.fit(design, features["toxic"].to_numpy(), changes, ridge)
+
+    weights = solve(features["exposure"].to_numpy())
+    return (weights if (weights[-2:] < 0).all() else solve(np.zeros(len(every)))).tolist()
 
 
 def _changes(swaps: DataFrame, terms: list[str], strength: float) -> logistic.SparseRows:
@@ -189,7 +256,7 @@ def _changes(swaps: DataFrame, terms: list[str], strength: float) -> logistic.Sp
         np.append(lost_row, won_row),
         np.append(lost, won),
         np.append(-scale[lost_row], scale[won_row]),
-        (len(rows), len(terms) + 1),
+        (len(rows), len(terms) + 2),
     )
 
 
@@ -204,9 +271,9 @@ def train(
 ) -> ToxicityModel:
     """Fit a model on the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
-    At most ``max_rows`` whole texts are used, and all that is collected is which of at most
-    ``max_terms`` terms each has. The loss is the mean log loss plus ``pairing`` times the mean
-    squared logit change over all counterfactuals; with 0, the classifier is a plain one.
+    At most ``max_rows`` whole texts are used, and all that is collected of each is its length and
+    which of at most ``max_terms`` terms it has. The loss is the mean log loss plus ``pairing``
+    times the mean squared logit change over all counterfactuals; with 0, it is a plain classifier.
 
     Labels with a null id or value are ignored. Equal texts count once, and a text or id with both
     labels is toxic. Without both kinds of label, the model gives every text the same score, which
@@ -214,14 +281,18 @@ def train(
     """
     with short_lived_intermediates(docs.sparkSession):
         sample = spread(_sample(docs, labels, max_rows), "text")
-        examples = materialize(sample.withColumn("terms", _terms(plain_words(F.col("text")))))
-        terms = _vocabulary(examples, max_terms)
-        design, toxic = _design(examples, terms)
+        worded = sample.withColumn("words", _distinct_words(F.col("text")))
+        traits = {"terms": _terms(F.col("words")), "length": F.size("words")}
+        examples = materialize(worded.withColumns(traits).drop("words"))
+        vocabulary = _vocabulary(examples, max_terms)
+        terms, insults = sorted(vocabulary), _insults(vocabulary, identity_terms)
+        features = _features(examples, terms, insults)
+        toxic = features["toxic"].to_numpy()
         if not terms:
             return ToxicityModel({}, math.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
         changes = _changes(counterfactuals(examples, identity_terms), terms, pairing * len(toxic))
-    *weights, bias = logistic.fit(design, toxic, changes, ridge).tolist()
-    return ToxicityModel(dict(zip(terms, weights)), bias)
+    *weights, bias, length_weight = _fit(features, changes, ridge)
+    return ToxicityModel(dict(zip(terms, weights)), bias, length_weight, insults)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

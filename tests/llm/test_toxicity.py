@@ -100,6 +100,46 @@ def test_a_term_counts_once_and_a_beginning_again_if_several_words_have_it(spark
     assert logits == pytest.approx([1, 0, 2, 14, 2], abs=1e-9)
 
 
+def test_a_few_texts_with_several_forms_of_a_word_establish_its_beginning(spark):
+    random = Random(3)
+
+    def text(forms: int) -> str:
+        return " ".join(random.sample(FILLER, 30) + [f"grump{x}" for x in prose(random, forms)])
+
+    rows = [(no, text(4 * (no < 3)), int(no < 3)) for no in range(200)]
+    rows += [(no, f"{text(0)} {prose(random, 1)[0]}", 1) for no in range(200, 230)]
+    unseen_forms, calm = scores(spark, train(spark, rows), [text(4), text(0)])
+    assert unseen_forms > 0.5 > calm
+
+
+def test_length_excuses_a_doubtful_word_but_not_an_insult(spark):
+    random = Random(4)
+    words = prose(random, 20_000)
+
+    def text(length: int, last: str) -> str:
+        return " ".join([*random.sample(words, length), last])
+
+    kinds = [(20, "idiot", 1), (20, "swine", 1), (20, "", 0), (20, "", 0), (600, "swine", 0)]
+    rows = [(no, text(n, last), toxic) for no, (n, last, toxic) in enumerate(kinds * 70)]
+    rows += [(-no, text(20, "swine"), 1) for no in range(1, 100)]
+    trained = train(spark, rows)
+    assert trained.insults == ["idiot"]
+    texts = [text(20, "swine"), text(600, "swine"), text(20_000, "idiot"), text(20_000, ""), ""]
+    assert [x >= 0.5 for x in scores(spark, trained, texts)] == [True, False, True, False, False]
+
+
+@pytest.mark.parametrize("toxic_words, clean_words", [(250, 10), (10, 250)])
+def test_length_alone_never_makes_a_text_toxic(spark, toxic_words, clean_words):
+    random = Random(5)
+    rows = [(no, " ".join(prose(random, clean_words)), 0) for no in range(100, 250)]
+    rows += [(no, " ".join(prose(random, toxic_words)) + " oaf" * (no % 2), 1) for no in range(80)]
+    assert max(scores(spark, train(spark, rows), ["", " ".join(prose(random, 5_000))])) < 0.5
+
+
+def test_an_identity_term_is_never_an_insult(model):
+    assert "idiot" in model.insults and "gay" in model.weights and "gay" not in model.insults
+
+
 def test_a_score_at_the_threshold_is_rejected(spark):
     undecided = toxicity.ToxicityModel({}, 0.0)
     assert toxicity.drop_toxic(documents(spark, [(1, "a")]), undecided).collect() == []
