@@ -47,22 +47,67 @@ def _is_furniture(element: Element) -> bool:
     return bool(marks) and not is_headline
 
 
+def _is_marked(element: Element) -> bool:
+    return element.tag in ARTICLE_TAGS or bool(element.words & ARTICLE_WORDS)
+
+
+def _wrapped_article(elements: list[Element], furniture: set[Element]) -> Element | None:
+    """The first element marked as an article that only the page's layout hides.
+
+    Layout can pass for furniture: a form around the whole page, or a ``content-sidebar-wrap``. It
+    is told from a real form or sidebar by holding further furniture.
+    """
+    holders: set[Element | None] = set()
+    for element in reversed(elements):
+        if element in furniture or element in holders:
+            holders.add(element.parent)
+    is_wrapped: dict[Element | None, bool] = {None: False}
+    for element in elements:
+        if element.parent not in is_wrapped:
+            continue
+        if element not in furniture:
+            is_wrapped[element] = is_wrapped[element.parent]
+            if is_wrapped[element] and _is_marked(element):
+                return element
+        elif element in holders and (element.tag == "form" or _is_marked(element)):
+            is_wrapped[element] = True
+    return None
+
+
+def _has_article(elements: list[Element], blocks: list[Block]) -> bool:
+    """Whether any of the blocks is prose, or lies in an element that is marked as an article."""
+    marked: set[Element] = set()
+    for element in elements:
+        if element.parent in marked or _is_marked(element):
+            marked.add(element)
+    return any(
+        element in marked or len(text) - link_chars >= LONE_PARAGRAPH_CHARS
+        for element, text, link_chars in blocks
+    )
+
+
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """The blocks outside furniture.
 
-    What wraps the page's main element is layout, whatever it is called. If nothing would be left,
-    so is what wraps its first article.
+    What wraps the page's main element is layout, whatever it is called. If only scraps would be
+    left, so is what hides a marked article; and if nothing would, whatever wraps the first article.
     """
+    furniture = set(filter(_is_furniture, elements))
+
+    def first(tag: str) -> Element | None:
+        return next((element for element in elements if element.tag == tag), None)
 
-    def remaining(wrapped: str) -> list[Block]:
-        first = next((element for element in elements if element.tag == wrapped), None)
-        spared, dropped = set(first.lineage()) if first else set(), set()
+    def remaining(wrapped: Element | None) -> list[Block]:
+        dropped = furniture.difference(wrapped.lineage() if wrapped else ())
         for element in elements:
-            if element.parent in dropped or (_is_furniture(element) and element not in spared):
+            if element.parent in dropped:
                 dropped.add(element)
         return [block for block in blocks if block.element not in dropped]
 
-    return remaining("main") or remaining("article")
+    kept = remaining(first("main"))
+    if not _has_article(elements, kept) and (wrapped := _wrapped_article(elements, furniture)):
+        kept = remaining(wrapped)
+    return kept or remaining(first("article"))
 
 
 def _link_densities(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
@@ -100,8 +145,7 @@ def _chosen(elements: list[Element], blocks: list[Block]) -> set[Element]:
     density, points = _link_densities(elements, blocks), _points(elements, blocks)
 
     def score(element: Element) -> float:
-        is_marked = element.tag in ARTICLE_TAGS or element.words & ARTICLE_WORDS
-        start = ARTICLE_POINTS if is_marked else CONTAINER_POINTS if element.parent else 0
+        start = ARTICLE_POINTS if _is_marked(element) else CONTAINER_POINTS if element.parent else 0
         return (start + points[element]) * (1 - density[element])
 
     best = max(points, key=score)

@@ -17,6 +17,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# These enclose everything, and are often hidden only until a script has run.
+PAGE_TAGS = frozenset({"html", "head", "body"})
 # The open elements that a start tag ends, besides a paragraph or heading.
 ENDED_BY = {
     "li": {"li"},
@@ -26,6 +28,8 @@ ENDED_BY = {
     "th": {"td", "th"},
     "tr": {"td", "th", "tr"},
 }
+# Any other element that is left open ends with its paragraph.
+_ENCLOSING_TAGS = BLOCK_TAGS | UNREAD_TAGS
 
 # Whatever is left open runs to the end of the page, so no part of it is searched twice.
 _MARKUP = re.compile(
@@ -37,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HIDING_HINT = re.compile("hidden|none", re.IGNORECASE)
 # Classes such as has-sidebar or tag-social say something about an element, not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:tag|category|(?:\S*[-_])?(?:has|no|with))[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -44,7 +49,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass(eq=False)
 class Element:
-    """A block element, with the ``words`` of its class, id and role."""
+    """A block or unread element, with the ``words`` of its class, id and role."""
 
     tag: str
     parent: Element | None = None
@@ -77,6 +82,11 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     return words, "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
 
 
+def _is_unread(tag: str, attributes: str) -> bool:
+    """Whether an inline start tag opens something that a reader does not see as text."""
+    return tag in UNREAD_TAGS or bool(_HIDING_HINT.search(attributes)) and _described(attributes)[1]
+
+
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, each after its parent and the root first, and the blocks in page order."""
     current = Element("body")
@@ -86,7 +96,8 @@ def outline(html: str) -> tuple[list[Element], list[Block]]:
     def end_block() -> None:
         nonlocal link_chars
         if runs and (text := " ".join("".join(runs).split())):
-            blocks.append(Block(current, text, min(link_chars, len(text))))
+            shown = next(element for element in current.lineage() if not element.is_hidden)
+            blocks.append(Block(shown, text, min(link_chars, len(text))))
         runs.clear()
         link_chars = 0
 
@@ -96,12 +107,19 @@ def outline(html: str) -> tuple[list[Element], list[Block]]:
         open_tags[closed.tag] -= 1
         return closed.tag
 
+    def enter(tag: str, words: frozenset[str] = frozenset(), is_hidden: bool = False) -> None:
+        nonlocal current
+        is_hidden = is_hidden or current.is_hidden
+        current = Element(tag, current, words, is_hidden, open_tags["article"] > 0)
+        elements.append(current)
+        open_tags[tag] += 1
+
     parts = [None, None, None, None, *_MARKUP.split(html)]
     for slash, name, attributes, text in zip(*(parts[at::5] for at in range(1, 5))):
         tag = name and name.lower()
         if tag == "a":
             in_link = not slash and "href" in attributes.lower()
-        elif tag in VOID_TAGS:
+        if not tag or tag in VOID_TAGS or tag in PAGE_TAGS:
             runs.append(" " if tag in ("br", "hr") else "")
         elif slash and open_tags[tag]:
             if tag in BLOCK_TAGS:
@@ -109,19 +127,19 @@ def outline(html: str) -> tuple[list[Element], list[Block]]:
                 in_link = False
             while close() != tag:
                 pass
-        elif not slash and (tag in BLOCK_TAGS or tag in UNREAD_TAGS and attributes[-1:] != "/"):
-            if tag in BLOCK_TAGS:
-                end_block()
+        elif tag in BLOCK_TAGS:
+            end_block()
+            if not slash:
+                while open_tags["p"] and current.tag not in _ENCLOSING_TAGS:
+                    close()
                 while current.tag in ("p", *HEADINGS, *ENDED_BY.get(tag, ())):
                     close()
                 current.is_leaf = False
-            words, is_hidden = _described(attributes) if attributes else (frozenset(), False)
-            is_hidden = is_hidden or current.is_hidden or tag in UNREAD_TAGS
-            current = Element(tag, current, words, is_hidden, open_tags["article"] > 0)
-            elements.append(current)
-            open_tags[tag] += 1
-        elif tag in BLOCK_TAGS:
-            end_block()
+                enter(tag, *(_described(attributes) if attributes else ()))
+        elif not slash and not attributes.endswith("/"):
+            # Namesakes inside an unread element are followed, or their end would pass for its own.
+            if open_tags[tag] or _is_unread(tag, attributes):
+                enter(tag, is_hidden=True)
         if text and not current.is_hidden:
             runs.append(unescape(text))
             link_chars += len(runs[-1].strip()) if in_link else 0

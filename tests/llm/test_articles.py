@@ -17,6 +17,7 @@ OTHER = "Well, honestly, I think, as always, that, whatever they say, this, too,
 LINKS = "".join(f'<li><a href="/{n}">Another story, and more, number {n}</a>' for n in range(30))
 BOTH = f"<p>{ONE}</p><p>{TWO}</p>"
 SOUP = '<p> </p> <div> </div> <li> <td> </body> <svg> </svg> <a/href> <article> <nav> < > & x, ="'
+SOUP += " <form> <b/hidden> <b> </b>"
 
 
 @pytest.mark.parametrize(
@@ -36,12 +37,29 @@ SOUP = '<p> </p> <div> </div> <li> <td> </body> <svg> </svg> <a/href> <article>
         f'<form><nav>Home</nav><ARTICLE title="a > b">{BOTH}</ARTICLE></form>',
         f'<p>Skip</p><div class="content-sidebar-wrap"><main>{BOTH}</main><aside>Also</aside>',
         f"</div></p><article><section><p><b>{ONE}</section><section><p>{TWO}",
+        f'<a href="#c">Skip</a><form><div id="menu">Home</div><div id="content">{BOTH}</div>',
+        f'<p>Skip<div class="content-sidebar-wrap"><div id="post">{BOTH}</div><aside>{OTHER}',
+        f"<p>Skip</p><form><nav>Home</nav><article>{BOTH}</article></form>",
+        f'<p>{ONE}<span hidden><span>a</span> b</span><p><a style="display:none">c</a>{TWO}',
+        f'<body style="display:none"><p><i class="hidden-xs">{ONE}</i><span hidden>a<p>{TWO}',
     ],
 )
 def test_only_the_article_is_kept(page):
     assert main_text(page) == f"{ONE} {TWO}"
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f'<form><div class="text">{OTHER}</div></form>',
+        f'<div class="comments"><div class="text">{OTHER}</div><div class="reply">Reply</div>',
+    ],
+)
+def test_furniture_is_not_taken_for_layout_beside_a_short_text(furniture):
+    assert main_text(f"<div><p>Closed today.</p></div>{furniture}") == "Closed today."
+    assert main_text(furniture) == ""
+
+
 def test_blocks_are_decoded_trimmed_and_joined():
     page = (
         "<article><header><h1> Fish &amp;\n\tchips </h1></header><p>caf&eacute;&#x20;<i>au</i> "
