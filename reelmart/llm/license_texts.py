@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a ``license``, and the ``terms`` on which it allows reuse."""
+    """One wording of a ``license``, and the ``terms`` on which it allows reuse.
+
+    Most of a short notice would fit any licence, so a match must have its ``required`` words.
+    """
 
     license: str
     terms: str
     text: str
+    required: str = ""
 
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -96,12 +100,17 @@ NOTICE_OPENINGS = ("Licensed under", "Released under", "This work is licensed un
 
 
 def _wordings(spdx_id: str, terms: str, names: list[str], *texts: str) -> list[Template]:
-    notices = [f"{opening} {name}." for name in names for opening in NOTICE_OPENINGS]
-    return [Template(spdx_id, terms, text) for text in (*notices, *texts)]
+    notices = [
+        Template(spdx_id, terms, f"{opening} {name}.", " ".join(name.split()[:2]))
+        for name in names
+        for opening in NOTICE_OPENINGS
+    ]
+    tag = Template(spdx_id, terms, f"SPDX-License-Identifier: {spdx_id}", f"Identifier: {spdx_id}")
+    return [*notices, tag, *(Template(spdx_id, terms, text) for text in texts)]
 
 
 def common_templates() -> list[Template]:
-    """The notices, headers and short full texts of some twenty licences."""
+    """The notices, SPDX tags, headers and short full texts of some twenty licences."""
     two_clauses, three_clauses = (BSD.format(third_clause=x) for x in ("", BSD_THIRD_CLAUSE))
     unlicense = "This is free and unencumbered software released into the public domain."
     templates = [

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Sequence
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ from reelmart.llm.license_texts import Template, common_templates
 # A name, a year or an address inside a licence breaks at most about this many bigrams in a row.
 MAX_GAP = 8
 
-_CATALOG = "array<struct<license string, terms string, precedence int, bigrams array<string>>>"
+_CATALOG = """array<struct<
+    license string, terms string, precedence int, bigrams array<string>, required array<string>
+>>"""
 
 
 def _template_bigrams(text: str) -> list[str]:
@@ -30,6 +32,20 @@ def _template_bigrams(text: str) -> list[str]:
     return sorted({" ".join(pair) for pair in pairwise(words)})
 
 
+def _catalog_entry(place: int, template: Template) -> dict[str, object]:
+    return {
+        "license": template.license,
+        "terms": template.terms,
+        "precedence": -place,
+        "bigrams": _template_bigrams(template.text),
+        "required": _template_bigrams(template.required),
+    }
+
+
+def _has_required(bigrams: Column, template: Column) -> Column:
+    return F.forall(template.required, lambda bigram: F.array_contains(bigrams, bigram))
+
+
 def _bigrams(text: Column) -> Column:
     """The text's bigrams in order, with repeats."""
 
@@ -59,16 +75,17 @@ def _stretches(bigrams: Column, places: Column) -> Column:
 def _best_match(passage: Column, templates: Column, threshold: float) -> Column:
     size = F.size(passage)
 
-    def fits_in_size(template: Column) -> Column:
+    def is_candidate(template: Column) -> Column:
         other = F.size(template.bigrams)
-        return _dice(F.least(size, other), size, other) >= threshold
+        fits_in_size = _dice(F.least(size, other), size, other) >= threshold
+        return fits_in_size & _has_required(passage, template)
 
     def compare(template: Column) -> Column:
         shared = F.size(F.array_intersect(passage, template.bigrams))
         dice = _dice(shared, size, F.size(template.bigrams)).alias("dice")
         return F.struct(dice, *(template[x].alias(x) for x in ("precedence", "license", "terms")))
 
-    return F.array_max(F.transform(F.filter(templates, fits_in_size), compare))
+    return F.array_max(F.transform(F.filter(templates, is_candidate), compare))
 
 
 def _best_per_license(matches: Column) -> Column:
@@ -84,18 +101,16 @@ def scan_licenses(
 
     The passages of a text are its lines, its sentences, and its stretches of licence wording, in
     which at most ``MAX_GAP`` bigrams in a row are in no template. Each passage is credited to the
-    template that it is most like, if their coefficient reaches the threshold. A licence is listed
-    once, with its best coefficient, best first. Ties go to the earlier template.
+    template that it is most like among those whose required words it has, if their coefficient
+    reaches the threshold. A licence is listed once, with its best coefficient, best first. Ties go
+    to the earlier template.
 
     A text is only cut into passages if, as a whole, it shares enough bigrams with some template.
     That and the size bounds never change the result. Null and empty texts have no licences, and
     texts of any length are scanned whole. Every row gives one row, also if it is repeated or its
     id is null; no rows give none.
     """
-    entries = [
-        {"license": name, "terms": terms, "precedence": -at, "bigrams": _template_bigrams(text)}
-        for at, (name, terms, text) in enumerate(templates or common_templates())
-    ]
+    entries = list(starmap(_catalog_entry, enumerate(templates or common_templates())))
     if not all(entry["bigrams"] for entry in entries):
         raise ValueError("a template needs at least two words")
     catalog = F.from_json(F.lit(json.dumps(entries)), _CATALOG)
@@ -111,7 +126,7 @@ def scan_licenses(
                 return _dice(shared, shared, F.size(template.bigrams)) >= threshold
 
             shared = F.size(F.array_intersect(template.bigrams, known))
-            return suffices(F.size(known)) & bind(shared, suffices)
+            return suffices(F.size(known)) & _has_required(known, template) & bind(shared, suffices)
 
         return F.filter(catalog, is_reached)
 

@@ -20,15 +20,18 @@ def bigrams(text: str) -> list[tuple[str, str]]:
     return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
 
 
+TEMPLATES = [(x.license, {*bigrams(x.text)}, {*bigrams(x.required)}) for x in common_templates()]
+
+
 def brute_force(text: str) -> dict[str, float]:
-    templates = [(name, set(bigrams(wording))) for name, _, wording in common_templates()]
-    known, whole = set().union(*(own for _, own in templates)), bigrams(text)
+    known, whole = set().union(*(own for _, own, _ in TEMPLATES)), bigrams(text)
     marks = "".join("x" if bigram in known else " " for bigram in whole)
     passages = [whole[slice(*run.span())] for run in re.finditer(f"x( {{0,{MAX_GAP}}}x)*", marks)]
     passages += map(bigrams, [*text.split("\n"), *re.split(r"[.!?]\s", text)])
     best: dict[str, float] = {}
     for passage in map(set, passages):
-        scores = [(2 * len(passage & own) / (len(passage) + len(own)), x) for x, own in templates]
+        named = [(name, own) for name, own, required in TEMPLATES if required <= passage]
+        scores = [(2 * len(passage & own) / (len(passage) + len(own)), x) for x, own in named]
         dice, name = max(scores, key=lambda score: score[0])
         if dice >= 0.8:
             best[name] = max(dice, best.get(name, 0))
@@ -56,6 +59,19 @@ def test_notices_and_wrapped_headers_are_named(spark):
     assert_rows(names(spark, enumerate(cases)), enumerate(cases.values()))
 
 
+def test_a_notice_or_tag_counts_only_for_the_licence_that_it_names(spark):
+    cases = {
+        "He was released under the supervision of a judge.": [],
+        "This work is licensed under the Acme Commercial Terms.": [],
+        "This work is licensed under the Acme License, Version 2.0.": [],
+        "Released under the Unlicense.": ["Unlicense"],
+        "// SPDX-License-Identifier: GPL-2.0-only\n#include <stdio.h>": ["GPL-2.0"],
+        "<!-- SPDX-License-Identifier: CC-BY-NC-SA-4.0 -->": ["CC-BY-NC-SA-4.0"],
+        "# SPDX-License-Identifier: Zlib": [],
+    }
+    assert_rows(names(spark, enumerate(cases)), enumerate(cases.values()))
+
+
 def test_pruning_changes_no_result(spark):
     random = Random(4)
 
