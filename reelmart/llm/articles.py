@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 
 from reelmart.llm.batches import map_values
 from reelmart.llm.columns import whole_text
-from reelmart.llm.markup import HEADINGS, Block, Element, outline
+from reelmart.llm.markup import ADVERT_WORDS, HEADINGS, Block, Element, outline
 
 # Elements, roles and words in classes or ids that mark the furniture around an article.
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar header
     masthead banner footer contentinfo sidebar aside complementary widget related recommended share
     sharing social newsletter subscribe signup login search cookie cookies consent gdpr notice alert
-    popup modal dialog ad ads advert adverts advertisement advertising sponsor sponsored promo
-    comment comments reply replies discussion""".split()
+    popup modal dialog sponsor promo comment comments reply replies discussion""".split()
 )
 ARTICLE_TAGS = frozenset({"article", "main"})
 ARTICLE_WORDS = frozenset("article main content entry post story body text".split())

@@ -17,6 +17,8 @@ BLOCK_TAGS = HEADINGS | frozenset(
 )
 UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Words in a class, id or role that mark an advert, even inside a paragraph.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsored".split())
 # These enclose everything, and are often hidden only until a script has run.
 PAGE_TAGS = frozenset({"html", "head", "body"})
 # The open elements that a start tag ends, besides a paragraph or heading.
@@ -41,10 +43,15 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_HIDING_HINT = re.compile("hidden|none", re.IGNORECASE)
-# Classes such as has-sidebar or tag-social say something about an element, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:tag|category|(?:\S*[-_])?(?:has|no|with))[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_UNREAD_HINT = re.compile("hidden|style|class|id|role", re.IGNORECASE)
+# Classes such as has-sidebar or ads-enabled say something about an element, not what it is.
+_DESCRIPTIVE_NAME = re.compile(
+    r"""(?<!\S) (?: (?:tag|category|(?:\S*[-_])?(?:has|no|with))[-_]\S*
+                  | \S*[-_](?:enabled|disabled|allowed|open|closed|free)(?!\S) )""",
+    re.VERBOSE,
+)
+# A word may end in a number, which is cut off. Generated mixes of letters and digits stay whole.
+_NAME_WORD = re.compile(r"([A-Z]?[a-z]++|[A-Z]+)[0-9]*+(?![a-z])|[A-Z]?[a-z0-9]++")
 
 
 @dataclass(eq=False)
@@ -78,13 +85,15 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     """The words that name an element, and whether it is hidden."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
-    words = frozenset(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))))
+    found = _NAME_WORD.finditer(_DESCRIPTIVE_NAME.sub("", names))
+    words = frozenset((word[1] or word[0]).lower() for word in found)
     return words, "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
 
 
 def _is_unread(tag: str, attributes: str) -> bool:
-    """Whether an inline start tag opens something that a reader does not see as text."""
-    return tag in UNREAD_TAGS or bool(_HIDING_HINT.search(attributes)) and _described(attributes)[1]
+    """Whether an inline start tag opens a control, an advert or something hidden."""
+    words, is_hidden = _described(attributes) if _UNREAD_HINT.search(attributes) else ((), False)
+    return tag in UNREAD_TAGS or is_hidden or not ADVERT_WORDS.isdisjoint(words)
 
 
 def outline(html: str) -> tuple[list[Element], list[Block]]:

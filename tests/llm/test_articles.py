@@ -42,6 +42,10 @@ SOUP += " <form> <b/hidden> <b> </b>"
         f"<p>Skip</p><form><nav>Home</nav><article>{BOTH}</article></form>",
         f'<p>{ONE}<span hidden><span>a</span> b</span><p><a style="display:none">c</a>{TWO}',
         f'<body style="display:none"><p><i class="hidden-xs">{ONE}</i><span hidden>a<p>{TWO}',
+        f'<article><div class="article-body ads-enabled"><p>{ONE}</div><p>{TWO}</article>',
+        f'<article><p id="3ad4">{ONE}<p class="css-ad9f">{TWO}<div id="ad2">Buy</div></article>',
+        f'<article><p>{ONE}<span class="ad">Buy</span><p>{TWO}</p><ins id="topAdvert">Buy</ins>',
+        f'<div class="css-1x9">{BOTH}</div><div class="css-7k2">Imprint</div>',
     ],
 )
 def test_only_the_article_is_kept(page):
