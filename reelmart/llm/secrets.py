@@ -149,22 +149,25 @@ def peak_entropy(value: Column, alphabet: str, window: int = WINDOW) -> Column:
 def _entropy_spans(
     text: Column, classes: Sequence[CharacterClass], window: int, allowed: Sequence[str], order: int
 ) -> Column:
+    def long_run(alphabet: str) -> str:
+        return f"{_any_of(alphabet)}{{{window},}}"
+
     def measure(match: Column, among: CharacterClass) -> Column:
+        runs = F.regexp_extract_all(match.value, F.lit(long_run(among.alphabet)), 0)
         return bind(
-            peak_entropy(match.value, among.alphabet, window),
+            F.array_max(F.transform(runs, lambda run: peak_entropy(run, among.alphabet, window))),
             lambda bits: F.when(bits >= among.min_bits, _span(match, order, among.kind, bits)),
         )
 
     def judge(match: Column) -> Column:
+        verdict = F.lit(None)
+        for among in reversed(classes):
+            is_wider = ~match.value.rlike(rf"\A{_any_of(among.alphabet)}++\z")
+            verdict = F.coalesce(measure(match, among), F.when(is_wider, verdict))
         harmless = "|".join(f"(?:{pattern})" for pattern in allowed)
-        verdict = F.when(match.value.rlike(rf"\A(?:{harmless})\z"), F.lit(None))
-        for among in classes:
-            fits = match.value.rlike(rf"\A{_any_of(among.alphabet)}++\z")
-            verdict = verdict.when(fits, measure(match, among))
-        return verdict
-
-    any_class = _any_of("".join(among.alphabet for among in classes))
-    candidates = _matches(text, f"{any_class}{{{window},}}")
+        return F.when(~match.value.rlike(rf"\A(?:{harmless})\z"), verdict)
+
+    candidates = _matches(text, long_run("".join(among.alphabet for among in classes)))
     return F.array_compact(F.transform(candidates, judge))
 
 
@@ -182,9 +185,9 @@ def scan_secrets(
     last; those of different kinds may overlap.
 
     Every match of a rule is a span. Besides, each run of at least ``window`` characters of the
-    classes is a candidate. Unless the allow-list matches it, it is measured in the first class that
-    has all its characters, and is a span as a whole if any of its windows reaches that class's
-    limit, so padding does not hide a secret.
+    classes is a candidate. Unless the allow-list matches it, each class in turn measures the
+    windows of its own characters, up to the first class that has them all. The whole candidate is a
+    span once a window reaches its class's limit, so neither a prefix nor padding hides a secret.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Every row gives
     one row, also if it is repeated or its id is null; no rows give none.

@@ -75,6 +75,11 @@ def test_random_strings_are_judged_in_their_own_class_even_when_padded(spark):
     assert flagged_by_entropy(spark, texts) == [*([item] for item in secrets.items()), [], []]
 
 
+def test_a_prefix_from_a_wider_class_does_not_hide_a_hexadecimal_key(spark):
+    keys = [f"{prefix}9F3B71C0E8A43B97F1C08E3A" for prefix in ("0x", "SK", "key-")]
+    assert flagged_by_entropy(spark, keys) == [[("entropy_hex", key)] for key in keys]
+
+
 def test_the_allow_list_suppresses_entropy_spans_but_not_those_of_rules(spark):
     harmless = [
         "thequickbrownfoxjumpsoverlazydogs",
