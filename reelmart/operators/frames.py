@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -39,6 +40,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(rows: DataFrame, count: int, per_task: int) -> int:
+    """The session's number of shuffle partitions, or as many more as ``count`` rows need."""
+    return max(shuffle_partitions(rows), math.ceil(count / per_task))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out rows that are about to multiply.
 

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import list_items, numeric_text
-from reelmart.operators.frames import union_all
+from reelmart.operators.frames import partitions_for, union_all
+from reelmart.operators.joins import hot_values
 from reelmart.sources.schemas import Range, SourceTable
 from reelmart.sources.tables import TableFolder
 
+# Counting this many keys takes a task about 200 MB.
+KEYS_PER_TASK = 750_000
+
 
 class ForeignKey(NamedTuple):
     """A column whose values, or the items of whose lists, must occur in another table."""
@@ -35,6 +39,24 @@ def is_outside(number: Column, allowed: Range) -> Column:
     return too_low if allowed.high is None else too_low | (number > allowed.high)
 
 
+def repeated_keys(table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that several rows of a stored table hold, with the ``count`` of those rows.
+
+    Nearly all keys are unique, so counting before the shuffle would hold a whole input split in
+    memory and save nothing. They also compress so well that partitions merged by their bytes
+    would hold many millions. They are therefore dealt out by their number and counted afterwards.
+    Only the copies of a hot key are counted where they are read.
+    """
+    keys = table.select(*key)
+    hot = hot_values(keys.select(F.xxhash64(*key).alias("hash")), "hash")
+    is_hot = F.xxhash64(*key).isin(hot)
+    tasks = partitions_for(keys, keys.count(), KEYS_PER_TASK)
+    parts = [keys.where(~is_hot).repartition(tasks, *key)]
+    if hot:
+        parts.append(keys.where(is_hot))
+    return union_all(part.groupBy(*key).count() for part in parts).where("count > 1")
+
+
 def foreign_key_values(tables: TableFolder, keys: Sequence[ForeignKey]) -> DataFrame:
     """Each distinct non-null ``value`` of each foreign key, its ``row_count`` and ``is_orphan``.
 

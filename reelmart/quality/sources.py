@@ -7,8 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.concurrency import run_together
 from reelmart.operators.frames import union_all
-from reelmart.quality.checks import ForeignKey, as_number, foreign_key_values, is_outside
+from reelmart.quality.checks import (
+    ForeignKey,
+    as_number,
+    foreign_key_values,
+    is_outside,
+    repeated_keys,
+)
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.tables import TableFolder
 
@@ -44,12 +51,11 @@ def duplicate_keys(catalog: TableFolder) -> DataFrame:
     def repeated(name: str) -> DataFrame:
         key = SOURCE_TABLES[name].key
         parts = ", ".join(f"string({column})" for column in key)
-        counted = catalog[name].groupBy(*key).count().where("count > 1")
-        return counted.selectExpr(
+        return repeated_keys(catalog[name], key).selectExpr(
             f"'{name}' AS table_name", f"concat_ws(':', {parts}) AS key_value", "count AS row_count"
         )
 
-    return union_all(map(repeated, SOURCE_TABLES))
+    return union_all(run_together(catalog.spark, repeated, SOURCE_TABLES).values())
 
 
 def check_violations(catalog: TableFolder) -> DataFrame:
