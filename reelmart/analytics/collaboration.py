@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.measures import rounded_ratio
 from reelmart.operators.distributions import histogram, quantile, with_running_counts
 from reelmart.operators.joins import hot_values, join_lookup
-from reelmart.operators.pairs import SharedGroups
+from reelmart.operators.pairs import ListedPairs, SharedGroups
 from reelmart.operators.ranking import top
 from reelmart.sources.scratch import materialize
 from reelmart.warehouse.views import Views
@@ -37,7 +37,7 @@ def shared_series(views: Views) -> SharedGroups:
 
 def genre_casts(views: Views) -> DataFrame:
     """Each series' cast, once for each ``genre`` of the series."""
-    return views.casts("genre_names").selectExpr(
+    return views.casts_with_genres.selectExpr(
         "explode(genre_names) AS genre", "sk_title", "sk_person"
     )
 
@@ -47,6 +47,13 @@ def _with_names(views: Views, pairs: DataFrame) -> DataFrame:
     return views.with_name(first, "person2_id", "person2_name")
 
 
+def _with_carried_names(partners: DataFrame, *columns: str) -> DataFrame:
+    """The columns of pairs who carry the lists ``names1`` and ``names2``, and then both names."""
+    first = partners.selectExpr(*columns, "explode_outer(names1) AS person1_name", "names2")
+    both = first.withColumn("person2_name", F.explode_outer("names2")).drop("names2")
+    return both.withColumnsRenamed(_PAIR_COLUMNS)
+
+
 def strongest_collaborations(views: Views, limit: int = 30) -> DataFrame:
     """The pairs who share most series."""
     return _with_names(views, shared_series(views).strongest(limit))
@@ -84,16 +91,44 @@ class GenreCollaborations:
 
     def __init__(self, views: Views) -> None:
         self._views = views
-        self._shared = SharedGroups(genre_casts(views), "sk_title", "sk_person", ["genre"])
+
+    @cached_property
+    def _shared(self) -> SharedGroups | ListedPairs:
+        return SharedGroups(genre_casts(self._views), "sk_title", "sk_person", ["genre"])
+
+    @cached_property
+    def _partners(self) -> DataFrame:
+        """Every pair once, with both lists of names and its ``counts`` of series per genre.
+
+        People are named in their casts, which are far fewer rows to join than their pairs.
+        """
+        casts = self._views.casts_with_genres.dropna()
+        named = self._views.with_name_list(casts).selectExpr(
+            "sk_title",
+            "array_distinct(genre_names) AS genres",
+            "struct(sk_person AS id, names) AS person",
+        )
+        shared = SharedGroups(named, "sk_title", "person", details=["genres"])
+        return shared.pairs_by_label("genres").selectExpr(
+            "member1.id AS member1",
+            "member2.id AS member2",
+            "member1.names AS names1",
+            "member2.names AS names2",
+            "counts",
+        )
+
+    def _by_genre(self) -> DataFrame:
+        return self._partners.selectExpr("*", "inline(counts) AS (genre, shared)")
 
     def stored(self) -> GenreCollaborations:
         """Compute all pairs once, for a caller who wants them and several summaries as well."""
-        self._shared.store_pairs()
+        self._partners = materialize(self._partners)
+        self._shared = ListedPairs(self._by_genre().select("genre", *_PAIR_COLUMNS), ["genre"])
         return self
 
     def pairs(self) -> DataFrame:
         """Every pair of every genre with its number of shared series."""
-        return _with_names(self._views, self._shared.pairs)
+        return _with_carried_names(self._by_genre(), "genre", *_PAIR_COLUMNS)
 
     def strongest(self, limit: int = 5) -> DataFrame:
         """The strongest pairs of each genre."""
@@ -162,17 +197,14 @@ class GenreCollaborations:
 
     def across_genres(self, min_genres: int = 2) -> DataFrame:
         """The pairs who work together in at least so many genres, with those genres listed."""
-        listed = self._shared.scopes_met().groupBy("member1", "member2").agg(
-            F.collect_set("genre").alias("names")
-        )
-        pairs = listed.selectExpr(
+        return _with_carried_names(
+            self._partners.where(F.size("counts") >= min_genres),
             "member1",
             "member2",
-            "bigint(size(names)) AS total_collabs",
-            "bigint(size(names)) AS num_genres",
-            "array_join(sort_array(names), ',') AS genres",
+            "bigint(size(counts)) AS total_collabs",
+            "bigint(size(counts)) AS num_genres",
+            "array_join(sort_array(counts.label), ',') AS genres",
         )
-        return _with_names(self._views, pairs.where(F.col("num_genres") >= min_genres))
 
     def summary(self) -> DataFrame:
         """One row on the size of the networks: genres, pairs, shared series and participants."""

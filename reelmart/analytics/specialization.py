@@ -11,7 +11,7 @@ from reelmart.warehouse.views import Views
 
 
 def _credited_genres(views: Views) -> DataFrame:
-    return views.casts("genre_names").selectExpr(
+    return views.casts_with_genres.selectExpr(
         "sk_person", "sk_title", "posexplode(genre_names) AS (genre_no, genre_nm)"
     )
 

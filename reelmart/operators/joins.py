@@ -54,6 +54,7 @@ def join_lookup(
     how: str = "inner",
     hot: Sequence = (),
     is_sorted_table: bool = False,
+    row_key: str | None = None,
 ) -> DataFrame:
     """Join rows among which a key may be hot with a table that has one row per key.
 
@@ -65,12 +66,15 @@ def join_lookup(
     those can occur, name the ``hot`` values of the first key: their rows are salted instead,
     by the partition that they are in. In a stored table that is sorted by the key they would all be
     in one, so there they are salted by their position, which is as stable when a task is repeated.
+    Rows that a ``row_key`` tells apart are salted by that, however an earlier join bunched them.
     """
     same_keys = {key: F.expr(f"greatest({key}, {key})") for key in keys}
     if not hot:
         return rows.join(lookup.withColumns(same_keys), list(keys), how).withColumns(same_keys)
     salts = F.when(F.col(keys[0]).isin(*hot), shuffle_partitions(rows)).otherwise(1)
     place = F.monotonically_increasing_id() if is_sorted_table else F.spark_partition_id()
+    if row_key:
+        place = F.pmod(F.xxhash64(row_key), salts)
     salted = rows.withColumn("_salt", place % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")

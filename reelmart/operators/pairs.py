@@ -18,12 +18,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.frames import spread
+from reelmart.operators.frames import partitions_for, spread
 from reelmart.operators.joins import hot_values, join_lookup
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import materialize
 
 BLOCK_SIZE = 512
+MEETINGS_PER_TASK = 400_000
 
 _IDS = ("member1.id AS member1", "member2.id AS member2")
 
@@ -120,6 +121,29 @@ def added_pairs(
     return pairs.where("member1.is_new OR member2.is_new").selectExpr(*keys, *_IDS)
 
 
+class ListedPairs:
+    """The summaries of :class:`SharedGroups`, from a list of all pairs with their counts."""
+
+    def __init__(self, pairs: DataFrame, scope: Sequence[str] = ()) -> None:
+        self.pairs = pairs
+        self.scope = list(scope)
+
+    def strongest(self, limit: int) -> DataFrame:
+        """The pairs of each scope that share most, ties to the smaller ids, with ``rank_no``."""
+        order = [F.desc("shared"), "member1", "member2"]
+        return top_per_group(self.pairs, self.scope, order, limit)
+
+    def frequencies(self) -> DataFrame:
+        """For each scope and value of ``shared`` that occurs, its number of ``pairs``."""
+        return self.pairs.groupBy(*self.scope, "shared").agg(F.count("*").alias("pairs"))
+
+    def member_totals(self) -> DataFrame:
+        """Over all scopes, each ``member``'s number of ``pairs`` and their summed ``strength``."""
+        ends = self.pairs.selectExpr("explode(array(member1, member2)) AS member", "shared")
+        each = ends.groupBy("member")
+        return each.agg(F.count("*").alias("pairs"), F.sum("shared").alias("strength"))
+
+
 class _Crowds(NamedTuple):
     """What the large groups contribute. A crowd is named after its smallest member."""
 
@@ -161,7 +185,6 @@ class SharedGroups:
         self._pair = [*scope, "member1", "member2"]
         self._block_size = block_size
         self._large = _large_groups(self.members, self._keys, block_size)
-        self._has_stored_pairs = False
 
     def _counted(self, meetings: DataFrame) -> DataFrame:
         return meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
@@ -210,15 +233,26 @@ class SharedGroups:
         """Every pair once with its count; quadratic in a large group."""
         return self._counted(self.meetings)
 
-    def store_pairs(self) -> None:
-        """Compute :attr:`pairs` once, and derive the summaries from them from now on."""
-        self.pairs = materialize(self.pairs)
-        self._crowds = None
-        self._has_stored_pairs = True
+    def pairs_by_label(self, labels: str) -> DataFrame:
+        """Every pair once, with ``counts``: each ``label`` and the groups ``shared`` that have it.
 
-    def scopes_met(self) -> DataFrame:
-        """Every pair with each scope in which it meets, at least once; the cheapest such list."""
-        return (self.pairs if self._has_stored_pairs else self.meetings).select(*self._pair)
+        ``labels`` is the detail that lists a group's labels. Unlike a scope, they do not multiply
+        the meetings, which cross a single shuffle. The pairs come in order, so whatever their
+        members carry compresses well in later steps.
+        """
+        sizes = self.members.groupBy(*self.scope, "group_id").count()
+        meetings = sizes.selectExpr("coalesce(sum(count * (count - 1) div 2), 0)").first()[0]
+        tasks = partitions_for(self.members, meetings, MEETINGS_PER_TASK)
+        return (
+            self.meetings.select(labels, *self._pair)
+            .repartitionByRange(tasks, *self._pair)
+            .select(*self._pair, F.explode(labels).alias("label"))
+            .groupBy(*self._pair, "label")
+            .agg(F.count("*").alias("shared"))
+            .groupBy(*self._pair)
+            .agg(F.expr("collect_list(struct(label, shared)) AS counts"))
+            .sortWithinPartitions(*self._pair)
+        )
 
     def _of_both(self, pairs: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
         """Add the lookup's columns for both sides of the pairs, ending in 1 and 2."""
@@ -360,13 +394,12 @@ class SharedGroups:
             closest = top_per_group(kinds, [*self.scope, "is_within"], by_first_pair, limit)
             heads = top_per_group(members, [*self.scope, "crowd"], ["member"], limit + 1)
             candidates = self._with_exact(singles, self._spelt_out(closest, heads))
-        order = [F.desc("shared"), "member1", "member2"]
-        return top_per_group(candidates, self.scope, order, limit)
+        return ListedPairs(candidates, self.scope).strongest(limit)
 
     def frequencies(self) -> DataFrame:
         """For each scope and value of ``shared`` that occurs, its number of ``pairs``."""
         if self._crowds is None:
-            return self.pairs.groupBy(*self.scope, "shared").agg(F.count("*").alias("pairs"))
+            return ListedPairs(self.pairs, self.scope).frequencies()
         _, overlaps, pairs = self._crowds
         between = "if(crowd1 = crowd2, heads1 * (heads1 - 1) div 2, heads1 * heads2)"
         moved = pairs.selectExpr(*self.scope, "stack(2, shared, 1L, large, -1L) AS (shared, pairs)")
@@ -383,8 +416,7 @@ class SharedGroups:
     def member_totals(self) -> DataFrame:
         """Over all scopes, each ``member``'s number of ``pairs`` and their summed ``strength``."""
         if self._crowds is None:
-            each = self._summed_over_partners(lambda shared: shared).groupBy("member")
-            return each.agg(F.count("*").alias("pairs"), F.sum("part").alias("strength"))
+            return ListedPairs(self.pairs, self.scope).member_totals()
         seats = join_lookup(self.members, self._sizes().where("size > 1"), self._keys)
         repeats = self._summed_over_partners(lambda shared: F.greatest(shared - 1, F.lit(0)))
         parts = seats.selectExpr("member", "size - 1 AS pairs", "size - 1 AS strength").union(

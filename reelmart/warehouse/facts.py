@@ -25,9 +25,14 @@ def fact_participations(
     The credits that the roles come from only tell which series and people to salt.
     """
     crowded, busy = (hot_values(title_principals, column) for column in ("tconst", "nconst"))
-    titled = join_lookup(dim_roles.drop("title_type"), dim_title, ["sk_title"], "left", crowded)
-    named = join_lookup(titled, dim_person, ["sk_person"], "left", busy)
-    joined = join_lookup(named, bridge_kwn_titles, ["sk_title", "sk_person"], "left", crowded)
+    # A person's known titles stem from one source row. As a list, they spare the roles a shuffle.
+    listed = F.expr("collect_list(struct(sk_title, sk_kwn_title_group)) AS known")
+    known = bridge_kwn_titles.groupBy("sk_person").agg(listed)
+    people = dim_person.join(known, "sk_person", "full")
+    own_group = F.expr("filter(known, title -> title.sk_title = sk_title).sk_kwn_title_group")
+    named = join_lookup(dim_roles.drop("title_type"), people, ["sk_person"], "left", busy)
+    grouped = named.withColumn("sk_kwn_title_group", F.explode_outer(own_group))
+    joined = join_lookup(grouped, dim_title, ["sk_title"], "left", crowded, row_key="sk_role")
     return joined.selectExpr(
         "sk_person",
         "primary_name",

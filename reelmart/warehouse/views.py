@@ -94,12 +94,26 @@ class Views(ABC):
         """Each ``sk_title`` once with each ``sk_person`` credited on it."""
         return self.participations.select("sk_title", "sk_person", *series_columns).distinct()
 
+    @view
+    def casts_with_genres(self) -> DataFrame:
+        """The :meth:`casts` with the ``genre_names`` of their series."""
+        return self.casts("genre_names")
+
     def with_name(self, rows: DataFrame, person: str, name: str) -> DataFrame:
         """Add column ``name`` for the people in column ``person``; null for unknown people."""
         names = self.people.selectExpr(f"sk_person AS {person}", f"primary_name AS {name}")
         named = join_lookup(rows, names, [person], "left", self.busy_people)
         return named.select(*rows.columns, name)
 
+    def with_name_list(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``names`` for each ``sk_person``; null for unknown people.
+
+        Someone who is listed twice has two items, where :meth:`with_name` would give two rows.
+        """
+        listed = F.expr("collect_list(struct(primary_name)).primary_name AS names")
+        names = self.people.groupBy("sk_person").agg(listed)
+        return join_lookup(rows, names, ["sk_person"], "left", self.busy_people)
+
 
 class CatalogViews(Views):
     """Views over the source tables. They need no surrogate keys and so skip all numbering."""
@@ -228,6 +242,10 @@ class StarViews(Views):
         )
         return join_lookup(roles, self.series, ["sk_title"], hot=hot_values(roles, "sk_title"))
 
+    @view
+    def casts_with_genres(self) -> DataFrame:
+        return materialize(self.casts("genre_names"))
+
     @view
     def known_for(self) -> DataFrame:
         return self.silver["bridge_kwn_titles"].select("sk_title", "sk_person")
