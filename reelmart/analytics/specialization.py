collaboration_report: stop reading and aggregating the same rows again

Symptom: The report made extra passes over rows it had already read or written.
Evidence: On 4.7 M credits it parsed its seven outputs again only to count them (2.4 M rows), aggregated each person's genres three times, sized the casts twice, and joined the fact a second time to count participants.
Fix: Each of these is computed once. All three reports count an output while writing it; totals per person are stored and shared; one pass sizes the casts; participants come from the stored casts. Outputs are the same.
Effect: at 1 GB of input CPU 1261 -> 1220 s, shuffle 4.09 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.80 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3678 -> 3972 s, shuffle 26.67 -> 24.71 GB, spill 0.09 -> 0.09 GB, read 27.87 -> 16.76 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1133 -> 1162 s, shuffle 3.88 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.68 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import top, top_per_group
@@ -64,8 +64,11 @@ def genre_diversity(views: Views, limit: int = 20) -> DataFrame:
     )
 
 
-def genre_concentration(views: Views) -> DataFrame:
-    """Each person's Herfindahl index over genres: 1 for one genre, less for a wider spread."""
+def genre_concentration(views: Views, *measures: Column) -> DataFrame:
+    """Each person's Herfindahl index over genres: 1 for one genre, less for a wider spread.
+
+    Further ``measures`` are aggregated over the person's genres in the same pass.
+    """
     return (
         _titles_per_genre(views)
         .groupBy("sk_person")
@@ -74,10 +77,17 @@ def genre_concentration(views: Views) -> DataFrame:
             F.sum("title_count").alias("participation_count"),
             F.expr("sum(pow(title_count, 2)) / pow(sum(title_count), 2) AS herfindahl"),
             F.expr("min(struct(-title_count, genre_nm)).genre_nm AS top_genre"),
+            *measures,
         )
     )
 
 
+def person_totals(views: Views) -> DataFrame:
+    """Each person's number of genres, of series counted once per genre, and of series."""
+    people = genre_concentration(views, F.sum("own_titles").alias("total_titles"))
+    return people.select("sk_person", "num_genres", "participation_count", "total_titles")
+
+
 def concentration_vs_activity(views: Views) -> DataFrame:
     """How the Herfindahl index follows the amount of work, overall and by people's main genre."""
     points = genre_concentration(views).selectExpr(
@@ -87,10 +97,17 @@ def concentration_vs_activity(views: Views) -> DataFrame:
 
 
 def genre_specialization(
-    views: Views, limit: int = 10, specialist_up_to: int = 2, generalist_above: int = 10
+    views: Views,
+    limit: int = 10,
+    specialist_up_to: int = 2,
+    generalist_above: int = 10,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
-    """The busiest people with few genres and the busiest with many."""
-    people = genre_concentration(views).select("sk_person", "num_genres", "participation_count")
+    """The busiest people with few genres and the busiest with many.
+
+    A caller who has stored the :func:`person_totals` can pass them as ``totals``.
+    """
+    people = person_totals(views) if totals is None else totals
     genres = F.col("num_genres")
     profile = F.when(genres <= specialist_up_to, "specialist").when(
         genres > generalist_above, "generalist"
@@ -110,17 +127,16 @@ def genre_specialization(
     )
 
 
-def participation_intensity(views: Views) -> DataFrame:
-    """Each person's number of series with genres, the genres touched, and series per genre."""
-    people = (
-        _titles_per_genre(views)
-        .groupBy("sk_person")
-        .agg(F.sum("own_titles").alias("total_titles"), F.count("*").alias("unique_genres"))
-    )
+def participation_intensity(views: Views, totals: DataFrame | None = None) -> DataFrame:
+    """Each person's number of series with genres, the genres touched, and series per genre.
+
+    A caller who has stored the :func:`person_totals` can pass them as ``totals``.
+    """
+    people = person_totals(views) if totals is None else totals
     return views.with_name(people, "sk_person", "person_name").selectExpr(
         "sk_person",
         "person_name",
         "total_titles",
-        "unique_genres",
-        "total_titles / unique_genres AS avg_titles_per_genre",
+        "num_genres AS unique_genres",
+        "total_titles / num_genres AS avg_titles_per_genre",
     )

@@ -29,10 +29,18 @@ MEETINGS_PER_TASK = 400_000
 _IDS = ("member1.id AS member1", "member2.id AS member2")
 
 
-def _large_groups(members: DataFrame, keys: list[str], block_size: int) -> DataFrame | None:
-    """The keys and ``size`` of the groups that exceed a block, or None if there are none."""
-    large = members.groupBy(*keys).agg(F.count("*").alias("size")).where(f"size > {block_size}")
-    return None if large.isEmpty() else materialize(large)
+def _large_groups(
+    members: DataFrame, keys: list[str], block_size: int
+) -> tuple[DataFrame | None, int]:
+    """The keys and ``size`` of the groups that exceed a block, or None if there are none.
+
+    With them comes the number of meetings in all groups, which the same pass counts.
+    """
+    sizes = members.groupBy(*keys).agg(F.count("*").alias("size"))
+    is_large = F.col("size") > block_size
+    all_meetings = F.expr("coalesce(sum(size * (size - 1) div 2), 0)")
+    large, meetings = sizes.agg(F.count_if(is_large), all_meetings).first()
+    return materialize(sizes.where(is_large)) if large else None, meetings
 
 
 def _pairs_in_task(members: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,7 +108,8 @@ def _expand(
 def _measure_and_expand(
     members: DataFrame, keys: list[str], block_size: int, is_new: str = "true"
 ) -> DataFrame:
-    return _expand(members, keys, _large_groups(members, keys, block_size), block_size, is_new)
+    large, _ = _large_groups(members, keys, block_size)
+    return _expand(members, keys, large, block_size, is_new)
 
 
 def added_pairs(
@@ -184,7 +193,7 @@ class SharedGroups:
         self._keys = [*scope, *self._group]
         self._pair = [*scope, "member1", "member2"]
         self._block_size = block_size
-        self._large = _large_groups(self.members, self._keys, block_size)
+        self._large, self._meeting_count = _large_groups(self.members, self._keys, block_size)
 
     def _counted(self, meetings: DataFrame) -> DataFrame:
         return meetings.groupBy(*self._pair).agg(F.count("*").alias("shared"))
@@ -240,9 +249,7 @@ class SharedGroups:
         the meetings, which cross a single shuffle. The pairs come in order, so whatever their
         members carry compresses well in later steps.
         """
-        sizes = self.members.groupBy(*self.scope, "group_id").count()
-        meetings = sizes.selectExpr("coalesce(sum(count * (count - 1) div 2), 0)").first()[0]
-        tasks = partitions_for(self.members, meetings, MEETINGS_PER_TASK)
+        tasks = partitions_for(self.members, self._meeting_count, MEETINGS_PER_TASK)
         return (
             self.meetings.select(labels, *self._pair)
             .repartitionByRange(tasks, *self._pair)

@@ -1,6 +1,6 @@
 """Silver to gold: the participation, collaboration and market reports.
 
-A report replaces its outputs and returns one row for each, read back from storage: its number of
+A report replaces its outputs and returns one row for each, counted as it is written: its number of
 rows and the sum of a control column, by which a consumer can check what they received.
 """
 
@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.analytics import (
@@ -25,6 +26,7 @@ from reelmart.concurrency import run_together
 from reelmart.operators.frames import literal_rows
 from reelmart.plans.build import finished_build
 from reelmart.sources.csv_files import write_csv
+from reelmart.sources.scratch import materialize
 from reelmart.sources.tables import IncompleteTableError, TableFolder
 from reelmart.warehouse.views import StarViews, Views
 
@@ -88,12 +90,16 @@ def _deliver(views: StarViews, gold_dir: str, outputs: Mapping[str, Output]) ->
 
     def write(name: str) -> tuple[str, str, int, int]:
         analysis, control, file_format = outputs[name]
+        written = Observation()
+        # This must stay the last step: a later sort would sample the rows, and count them twice.
+        rows = analysis(views).observe(
+            written, F.count("*").alias("rows"), F.expr(f"coalesce(sum({control}), 0) AS total")
+        )
         if file_format == "csv":
-            stored = write_csv(analysis(views), gold.root, name)
+            write_csv(rows, gold.root, name)
         else:
-            stored = gold.write(name, analysis(views))
-        rows, total = stored.selectExpr("count(*)", f"coalesce(sum({control}), 0)").first()
-        return name, file_format, rows, total
+            gold.write(name, rows)
+        return name, file_format, written.get["rows"], written.get["total"]
 
     return literal_rows(
         gold.spark,
@@ -121,6 +127,7 @@ def write_collaboration_report(spark: SparkSession, silver_dir: str, gold_dir: s
     """
     with _one_state(spark, silver_dir, PEOPLE_TABLES) as views:
         network = collaboration.GenreCollaborations(views).stored()
+        totals = materialize(specialization.person_totals(views))
 
         def export(rows: DataFrame, control: str, *order: Column | str) -> Output:
             return Output(lambda _: rows.orderBy(*order), control, "csv")
@@ -130,10 +137,10 @@ def write_collaboration_report(spark: SparkSession, silver_dir: str, gold_dir: s
         outputs = {
             "top_collaborations_by_genre": Output(lambda _: network.strongest(), shared),
             "genre_specialization": Output(
-                specialization.genre_specialization, "participation_count"
+                partial(specialization.genre_specialization, totals=totals), "participation_count"
             ),
             "participation_intensity": Output(
-                specialization.participation_intensity, "total_titles"
+                partial(specialization.participation_intensity, totals=totals), "total_titles"
             ),
             "collaborations_by_genre": export(
                 network.pairs(), shared, "genre", F.desc(shared), *pair
@@ -148,7 +155,7 @@ def write_collaboration_report(spark: SparkSession, silver_dir: str, gold_dir: s
                 network.across_genres(min_genres=1), "total_collabs", F.desc("total_collabs"), *pair
             ),
         }
-        participants = views.participations.select("sk_person").distinct().count()
+        participants = views.casts_with_genres.select("sk_person").distinct().count()
         summary = _deliver(views, gold_dir, outputs).selectExpr(
             "*", f"{participants}L AS participants"
         )

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart import statements
 from reelmart.sources.schemas import CATALOG_SCHEMAS, SOURCE_TABLES
@@ -76,6 +77,18 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_of(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of Spark jobs that an action runs."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def busiest_share(result: DataFrame) -> float:
     """The share of the rows that the busiest task of the last step produces."""
     tasks = result.selectExpr("spark_partition_id() AS task").groupBy("task").count()
