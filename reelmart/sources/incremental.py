@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -121,10 +121,13 @@ class IncrementalTable:
     def __contains__(self, label: str) -> bool:
         return any(commit.label == label for commit in self._commits())
 
-    def read(self, before: str | None = None, near: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, near: DataFrame | Observation | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as they were before the commit with some label.
 
-        With ``near``, rows may be left out unless their ``shard_by`` value is in that frame.
+        With ``near``, rows may be left out unless their ``shard_by`` value is in that frame, or in
+        the frame whose :func:`~reelmart.sources.shards.extent` was observed.
         """
         live = self._live(before)
         if not live:

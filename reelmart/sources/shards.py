@@ -7,7 +7,7 @@ pages outside their range.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 SHARD = "shard_no"
@@ -24,8 +24,17 @@ def sharded(rows: DataFrame, key: str) -> DataFrame:
     return dealt.sortWithinPartitions(SHARD, key)
 
 
-def around(wanted: DataFrame, key: str) -> Column:
-    """A filter that reaches a sharded table's scan and keeps at least the rows of these keys."""
-    first, last, shards = wanted.agg(F.min(key), F.max(key), F.collect_set(_shard(key))).first()
-    in_range = F.col(key).between(F.lit(first), F.lit(last)) | F.isnull(key)
-    return F.col(SHARD).isin(shards) & in_range
+def extent(key: str) -> list[Column]:
+    """Aggregates that tell where keys lie: the ``first``, the ``last`` and their ``shards``."""
+    shards = F.collect_set(_shard(key))
+    return [F.min(key).alias("first"), F.max(key).alias("last"), shards.alias("shards")]
+
+
+def around(wanted: DataFrame | Observation, key: str) -> Column:
+    """A filter that reaches a sharded table's scan and keeps at least the rows of these keys.
+
+    If their :func:`extent` was observed while they were written, pass that to spare them a scan.
+    """
+    found = wanted.get if isinstance(wanted, Observation) else wanted.agg(*extent(key)).first()
+    in_range = F.col(key).between(F.lit(found["first"]), F.lit(found["last"])) | F.isnull(key)
+    return F.col(SHARD).isin(found["shards"]) & in_range

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,6 +11,7 @@ from reelmart.operators.pairs import added_pairs
 from reelmart.sources.incremental import IncrementalTable
 from reelmart.sources.schemas import SOURCE_TABLES
 from reelmart.sources.scratch import materialize, short_lived_intermediates
+from reelmart.sources.shards import extent
 from reelmart.sources.tables import TableFolder
 from reelmart.streaming.inbox import Inbox
 from reelmart.warehouse.dimensions import select_series
@@ -46,8 +47,9 @@ class CreditLoad:
         label, key = f"batch-{batch_no}", list(_CREDITS.key)
         if label not in self.table:
             with short_lived_intermediates(self._spark):
-                arrived = materialize(credits.dropDuplicates(key))
-                self.table.commit(label, _unseen(arrived, self.table.read(near=arrived), key))
+                seen = Observation()
+                arrived = materialize(credits.dropDuplicates(key).observe(seen, *extent("tconst")))
+                self.table.commit(label, _unseen(arrived, self.table.read(near=seen), key))
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume the load."""

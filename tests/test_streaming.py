@@ -6,15 +6,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
 from reelmart.cli import STREAMS
+from reelmart.operators.frames import literal_rows
+from reelmart.sources.schemas import CATALOG_SCHEMAS
+from reelmart.sources.scratch import materialize
+from reelmart.sources.shards import extent
 from reelmart.sources.tables import open_catalog
 from reelmart.streaming.credits import CollaborationCounts, CreditLoad
-from reelmart.streaming.inbox import Inbox
+from reelmart.streaming.inbox import Inbox, backfill
 from reelmart.streaming.ratings import MonthlySnapshot
 from reelmart.updates.deliveries import by_position
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated, write_catalog
+from tests.support import assert_as_stated, assert_rows, jobs_of, write_catalog
 
 
 def forget_last_batch(root: Path) -> None:
@@ -90,6 +95,28 @@ def test_a_small_batch_reads_only_a_part_of_the_stored_credits(spark, awkward, t
     assert scan.metrics().apply("numFiles").value() == 1 < len(job.read().inputFiles())
 
 
+def test_an_observed_batch_is_not_read_again_to_find_its_part(spark, awkward, tmp_path):
+    credits = open_catalog(spark, awkward)["title_principals"]
+    job = CreditLoad(spark, str(tmp_path))
+    job.apply(credits, 0)
+    batch, seen = credits.where(credits.tconst == credits.first().tconst), Observation()
+    materialize(batch.observe(seen, *extent("tconst")))
+    assert jobs_of(spark, lambda: job.table.read(near=seen)) == 0
+    assert_rows(job.table.read(near=seen), job.table.read(near=batch).collect())
+
+
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_null_keys_copies_and_empty_batches(spark, tmp_path, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    keys = [(None, None), (None, 0), ("", None), ("", 0), ("t1", None), ("t1", 1), ("t2", 1)]
+    rows = [(*key, None, "actor", None, "") for key in keys]
+    job, inbox = CreditLoad(spark, str(tmp_path / "job")), Inbox(str(tmp_path / "inbox"))
+    batches = [[], rows[:-1] * 2, [], rows[:2], rows * 2]
+    schema = CATALOG_SCHEMAS["title_principals"]
+    backfill([literal_rows(spark, batch, schema) for batch in batches], inbox, job.start)
+    assert_rows(job.read(), rows)
+
+
 def test_a_backfill_delivers_some_copies_in_a_later_batch(spark, awkward):
     first, *later = by_position(open_catalog(spark, awkward)["title_principals"])
     assert any(set(first.collect()) & set(part.collect()) for part in later)
