@@ -59,10 +59,18 @@ def running_sums(numbers: Column) -> Column:
 def constant_lookup(values: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
     """A function from a string to its value, or null, that can be used inside a lambda.
 
-    Spark searches a map from its start, so the entries are dealt into many tiny maps by a checksum.
+    A hash set turns unknown keys away, and is all that it takes if every value is true. Spark
+    searches a map from its start, so other values are dealt into many tiny maps by a checksum.
     """
+
+    def is_known(key: Column) -> Column:
+        # The same as ``isin``, which would make several calls to the JVM for each key.
+        return Column(key._jc.isInCollection(list(values)))
+
+    if value_type == "boolean" and all(values.values()):
+        return lambda key: F.when(is_known(key), True)
     maps: list[dict[str, object]] = [{} for _ in range(len(values) + 1)]
     for key, value in values.items():
         maps[zlib.crc32(key.encode()) % len(maps)][key] = value
     table = F.from_json(F.lit(json.dumps(maps)), f"array<map<string, {value_type}>>")
-    return lambda key: table[(F.crc32(key) % len(maps)).cast("int")][key]
+    return lambda key: F.when(is_known(key), table[(F.crc32(key) % len(maps)).cast("int")][key])

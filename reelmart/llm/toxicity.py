@@ -74,6 +74,7 @@ class ToxicityModel:
         # A word can only bring terms that start as it does, so most words need no further look.
         head = min(STEM_LENGTHS)
         is_head = constant_lookup({term[:head]: True for term in self.weights}, "boolean")
+        known_stems = _stems_among([*self.weights, *self.insults])
 
         def logit(words: Column, terms: Column) -> Column:
             start = self.bias + self.length_weight * _exposure(F.size(words), terms, self.insults)
@@ -81,7 +82,7 @@ class ToxicityModel:
 
         def judge(words: Column) -> Column:
             suspects = F.filter(words, lambda word: is_head(F.substring(word, 1, head)))
-            return bind(_terms(suspects), lambda terms: logit(words, terms))
+            return bind(_terms(suspects, known_stems), lambda terms: logit(words, terms))
 
         return 1 / (1 + F.exp(-bind(_distinct_words(whole_text(text_column)), judge)))
 
@@ -90,8 +91,12 @@ def _distinct_words(text: Column) -> Column:
     return F.array_distinct(plain_words(text))
 
 
+def _those_in(terms: Column, wanted: Collection[str]) -> Column:
+    return F.filter(terms, constant_lookup(dict.fromkeys(wanted, True), "boolean"))
+
+
 def _has_any(terms: Column, wanted: Collection[str]) -> Column:
-    return F.size(F.filter(terms, constant_lookup(dict.fromkeys(wanted, True), "boolean"))) > 0
+    return F.size(_those_in(terms, wanted)) > 0
 
 
 def _exposure(distinct_words: Column, terms: Column, insults: Collection[str]) -> Column:
@@ -99,28 +104,37 @@ def _exposure(distinct_words: Column, terms: Column, insults: Collection[str]) -
     return F.when(_has_any(terms, insults), 0.0).otherwise(F.log1p(distinct_words / 100))
 
 
-def _terms(words: Column) -> Column:
-    """The distinct words, and their beginnings with a mark for each word that has them."""
+def _stems_among(terms: Collection[str]) -> set[str]:
+    return {term.rstrip("".join(STEM_MARKS)) for term in terms if term.endswith(STEM_MARKS)}
+
+
+def _terms(words: Column, only_stems: Collection[str] | None = None) -> Column:
+    """Words that are distinct already, and their beginnings with a mark for each that has them.
+
+    With ``only_stems``, all other beginnings are left out.
+    """
 
     def stems(distinct: Column, length: int) -> Column:
         longer = F.filter(distinct, lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.substring(word, 1, length))
+        found = F.transform(longer, lambda word: F.substring(word, 1, length))
+        return found if only_stems is None else _those_in(found, only_stems)
 
     def marked(ordered: Column) -> Column:
         def mark(stem: Column, at: Column) -> Column:
             fewer = [
                 F.when(~F.get(ordered, at - back).eqNullSafe(stem), sign)
-                for back, sign in enumerate(STEM_MARKS[:-1], start=1)
+                for back, sign in enumerate(STEM_MARKS, start=1)
             ]
-            return F.concat(stem, F.coalesce(*fewer, F.lit(STEM_MARKS[-1])))
+            return F.concat(stem, F.coalesce(*fewer))
 
-        return F.transform(ordered, mark)
+        # Once a beginning has had every mark, further words with it give null.
+        return F.array_compact(F.transform(ordered, mark))
 
     def with_stems(distinct: Column) -> Column:
         beginnings = F.concat(*(stems(distinct, length) for length in STEM_LENGTHS))
-        return F.concat(distinct, F.array_distinct(bind(beginnings, marked)))
+        return F.concat(distinct, bind(beginnings, marked))
 
-    return bind(F.sort_array(F.array_distinct(words)), with_stems)
+    return bind(F.sort_array(words), with_stems)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -183,6 +197,15 @@ def _insults(vocabulary: Mapping[str, Sightings], identity_terms: Sequence[str])
     return sorted(sure - spared)
 
 
+def _naming_a_group(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame:
+    """The examples that can have counterfactuals, and so are worth cutting into sentences."""
+    names = " ".join(identity_terms)
+    # How a Greek sigma is lowered can depend on the next sentence, so the terms cannot tell.
+    if "σ" in names or "ς" in names:
+        return examples
+    return examples.where(_has_any(F.col("terms"), names.split()))
+
+
 def counterfactuals(texts: DataFrame, identity_terms: Sequence[str] = IDENTITY_TERMS) -> DataFrame:
     """The ``words`` of each sentence with an identity term, and those words with it ``swapped``."""
     stand_ins: dict[str, set[str]] = {}
@@ -244,7 +267,9 @@ def _fit(features: pa.Table, changes: logistic.SparseRows, ridge: float) -> list
 
 def _changes(swaps: DataFrame, terms: list[str], strength: float) -> logistic.SparseRows:
     """The distinct ways in which the swaps change the terms, scaled by how often they occur."""
-    before, after = (_numbered(_terms(F.col(name)), terms) for name in ("words", "swapped"))
+    # A swap can bring in a word that the sentence has already.
+    versions = F.col("words"), F.array_distinct("swapped")
+    before, after = (_numbered(_terms(words), terms) for words in versions)
     sides = swaps.select(before.alias("before"), after.alias("after"))
     edits = sides.selectExpr("array_except(before, after) lost", "array_except(after, before) won")
     counted = edits.groupBy("lost", "won").count()
@@ -290,7 +315,8 @@ def train(
         toxic = features["toxic"].to_numpy()
         if not terms:
             return ToxicityModel({}, math.log((toxic.sum() + 0.5) / ((1 - toxic).sum() + 1)))
-        changes = _changes(counterfactuals(examples, identity_terms), terms, pairing * len(toxic))
+        swaps = counterfactuals(_naming_a_group(examples, identity_terms), identity_terms)
+        changes = _changes(swaps, terms, pairing * len(toxic))
     *weights, bias, length_weight = _fit(features, changes, ridge)
     return ToxicityModel(dict(zip(terms, weights)), bias, length_weight, insults)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.llm import logistic, toxicity
+from reelmart.llm.columns import constant_lookup
 from reelmart.operators.frames import literal_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 INSULTS = ("Idiot", "moron,", "SCUM!")
 FILLER = prose(Random(7), 300)
@@ -100,6 +103,69 @@ def test_a_term_counts_once_and_a_beginning_again_if_several_words_have_it(spark
     assert logits == pytest.approx([1, 0, 2, 14, 2], abs=1e-9)
 
 
+def test_scores_are_those_of_all_terms_spelt_out(spark):
+    def terms(words: set[str]) -> set[str]:
+        stems = Counter(word[:n] for word in words for n in toxicity.STEM_LENGTHS if len(word) > n)
+        return words | {x + mark for x, n in stems.items() for mark in toxicity.STEM_MARKS[:n]}
+
+    random = Random(6)
+    words = ["".join(random.choices("aé", k=random.randint(1, 8))) for _ in range(400)]
+    texts = [random.choices(words, k=length) for length in range(0, 300, 10)]
+    weights = {term: random.uniform(-1, 1) for term in random.sample(sorted(terms({*words})), 90)}
+    model = toxicity.ToxicityModel(weights, -1.0, -2.0, [max(words, key=len)])
+
+    def expected(distinct: set[str]) -> float:
+        exposure = 0 if distinct & {*model.insults} else np.log1p(len(distinct) / 100)
+        logit = -1 - 2 * exposure + sum(weights.get(term, 0) for term in terms(distinct))
+        return 1 / (1 + np.exp(-logit))
+
+    found = scores(spark, model, map(" ".join, texts))
+    assert found == pytest.approx([expected({*text}) for text in texts], rel=1e-12)
+
+
+def test_scoring_removes_repeats_once_and_searches_maps_only_for_weights(spark):
+    model = toxicity.ToxicityModel(dict.fromkeys(FILLER, 1.0), 0.0, -1.0, FILLER[:20])
+    docs = spark.range(3).selectExpr("id AS doc_id", "string(id) AS text")
+    plan = plan_of(toxicity.score_documents(docs, model))
+    assert plan.count("array_distinct(") == plan.count("crc32(") == 1 and "INSET" in plan
+
+
+@pytest.mark.parametrize(
+    ("values", "value_type"),
+    [
+        ({}, "boolean"),
+        ({}, "double"),
+        ({"a": True, "": False}, "boolean"),
+        (dict.fromkeys(["é'", *FILLER], True), "boolean"),
+        ({key: at for at, key in enumerate(["", "é'", *FILLER])}, "int"),
+    ],
+)
+def test_a_lookup_gives_null_for_null_and_unknown_keys(spark, values, value_type):
+    keys = [None, "", "a", "A", "é'", *FILLER[:5]]
+    rows = literal_rows(spark, [(key,) for key in keys], "key string")
+    found = rows.select("key", constant_lookup(values, value_type)(F.col("key")))
+    assert found.dtypes[1][1] == value_type
+    assert_rows(found, [(key, values.get(key)) for key in keys])
+
+
+@pytest.mark.parametrize(("group", "kept"), [("tall short some", 1), ("ψηλός tall some", 4)])
+def test_only_texts_that_can_name_a_group_are_cut_into_sentences(spark, group, kept):
+    texts = ["Fine day. Tall Ada!", "Fine day.", "ΨΗΛΌΣ.Fine day", ""]
+    terms = toxicity._terms(toxicity._distinct_words(F.col("text")))
+    examples = literal_rows(spark, [(x,) for x in texts], "text string").withColumn("terms", terms)
+    naming = toxicity._naming_a_group(examples, [group])
+    assert naming.count() == kept
+    everything = toxicity.counterfactuals(examples, [group]).collect()
+    assert_rows(toxicity.counterfactuals(naming, [group]), everything)
+
+
+def test_a_word_that_a_swap_repeats_counts_once(spark):
+    schema = "words array<string>, swapped array<string>"
+    swaps = literal_rows(spark, [(["tall", "short"], ["short", "short"])], schema)
+    changes = toxicity._changes(swaps, ["shor+", "shor-", "short", "tall"], strength=0.5)
+    assert (changes.columns.tolist(), changes.values.tolist()) == ([3], [-1.0])
+
+
 def test_a_few_texts_with_several_forms_of_a_word_establish_its_beginning(spark):
     random = Random(3)
 
